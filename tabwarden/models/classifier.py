@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwarden.models.estimators import build_estimator, is_balanced, model_type_of
 from tabwarden.models.preparation import Preparation
+from tabwarden.models.suite import Settings
 from tabwarden.operators.labels import with_balanced_weights
-from tabwarden.runtime import checkpoint_root
 from tabwarden.sources.published import VersionedFolder
 
 CUTOFF = 0.5
@@ -25,28 +25,30 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Classifier:
-    settings: Mapping[str, Any]
+    """A Spark ML ``model``, the ``settings`` it was fitted with, and how its inputs are encoded."""
+
+    settings: Settings
     preparation: Preparation
     model: Model
 
     @classmethod
     def fit(
         cls,
-        rows: DataFrame,
+        examples: DataFrame,
         label_counts: Mapping[int, int],
         preparation: Preparation,
-        settings: Mapping[str, Any],
+        settings: Settings,
     ) -> Classifier:
-        """Fit on rows with raw features and a ``label``, of which there are ``label_counts``."""
-        if not label_counts:
+        """Fit on rows with encoded ``features`` and a ``label``, as counted in ``label_counts``."""
+        n_rows = sum(label_counts.values())
+        if not n_rows:
             raise ValueError("No rows are left to train on")
-        estimator = build_estimator(settings, sum(label_counts.values()))
-        examples = as_examples(rows, preparation)
+        tasks = math.ceil(n_rows / model_type_of(settings["model_type"]).min_task_rows)
+        label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+        inputs = examples.select("features", label).coalesce(tasks)
         if is_balanced(settings):
-            examples = with_balanced_weights(examples, label_counts)
-        # Boosting cuts its growing lineage only if the context has a checkpoint folder.
-        checkpoint_root(rows.sparkSession)
-        return cls(settings, preparation, estimator.fit(examples))
+            inputs = with_balanced_weights(inputs, label_counts)
+        return cls(settings, preparation, build_estimator(settings, n_rows).fit(inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
@@ -66,22 +68,16 @@ class Classifier:
             store.files.write_json(f"{folder}/settings.json", self.settings)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1 and the ``prediction``, to a table or a stream."""
-        inputs = rows.drop("probability", "prediction").select(
-            F.expr("struct(*) AS own"), _feature_vector(rows, self.preparation)
-        )
+        """Add the ``probability`` of label 1 and the ``prediction`` to raw rows, or to a stream."""
+        return self._scored(rows, self.preparation.vector(rows))
+
+    def score_examples(self, examples: DataFrame) -> DataFrame:
+        """Like ``score``, for rows whose ``features`` this model's preparation has encoded."""
+        return self._scored(examples, F.col("features")).drop("features")
+
+    def _scored(self, rows: DataFrame, features: Column) -> DataFrame:
+        # The rows' own columns travel in a struct, where their names cannot clash with Spark ML's.
+        inputs = rows.drop("probability", "prediction").select(F.expr("struct(*) AS own"), features)
         probability = vector_to_array("probability")[1].alias("probability")
         scored = self.model.transform(inputs).select("own.*", probability)
         return scored.selectExpr("*", f"int(probability > {CUTOFF}) AS prediction")
-
-
-def as_examples(rows: DataFrame, preparation: Preparation) -> DataFrame:
-    """``features`` and ``label`` as Spark ML takes them."""
-    label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return rows.select(_feature_vector(rows, preparation), label)
-
-
-def _feature_vector(rows: DataFrame, preparation: Preparation) -> Column:
-    vector = array_to_vector(F.expr(preparation.features(rows, fallback=0.0)))
-    size = {"ml_attr": {"num_attrs": len(preparation.feature_names)}}
-    return vector.alias("features", metadata=size)

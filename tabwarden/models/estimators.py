@@ -27,10 +27,16 @@ _TREE_SETTINGS = {
 
 @dataclass(frozen=True)
 class ModelType:
+    """Spark ML's classes for a model type, its parameter for each setting, and our defaults.
+
+    ``min_task_rows`` is the fewest rows for which one pass of a fit is worth a task of its own.
+    """
+
     estimator: type[Estimator]
     model: type[Model]
     parameter_of: Mapping[str, str]
     defaults: Mapping[str, Any]
+    min_task_rows: int
 
 
 MODEL_TYPES = {
@@ -44,7 +50,13 @@ MODEL_TYPES = {
             "bootstrap": "bootstrap",
             "max_samples": "subsamplingRate",
         },
-        defaults={"featureSubsetStrategy": "sqrt", "numTrees": 100, "maxDepth": UNLIMITED_DEPTH},
+        defaults={
+            "featureSubsetStrategy": "sqrt",
+            "numTrees": 100,
+            "maxDepth": UNLIMITED_DEPTH,
+            "cacheNodeIds": True,
+        },
+        min_task_rows=2_500,
     ),
     "LR": ModelType(
         classification.LogisticRegression,
@@ -56,6 +68,7 @@ MODEL_TYPES = {
             "fit_intercept": "fitIntercept",
         },
         defaults={"standardization": False, "family": "binomial"},
+        min_task_rows=25_000,
     ),
     "GB": ModelType(
         classification.GBTClassifier,
@@ -67,6 +80,7 @@ MODEL_TYPES = {
             "subsample": "subsamplingRate",
         },
         defaults={"maxIter": 100, "maxDepth": 3},
+        min_task_rows=20_000,
     ),
 }
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwarden.functions.sql import array_of, count_true, is_missing, quote
-from tabwarden.operators.categories import category_literal, is_unknown, vocabulary
+from tabwarden.functions.sql import array_of, count_true, is_missing
+from tabwarden.operators.categories import is_unknown, vocabulary
 from tabwarden.operators.columns import fields_of
-from tabwarden.operators.encoding import indicators_of
+from tabwarden.operators.encoding import indicator_array, indicators_of
 from tabwarden.operators.missing import FillValues, medians
 from tabwarden.runtime import concurrently
 from tabwarden.sources.files import Files
@@ -57,6 +59,11 @@ class Preparation:
         """The names of the encoded entries."""
         return [*self.medians, *(indicator.name for indicator in indicators_of(self.categories))]
 
+    @property
+    def feature_sources(self) -> list[str]:
+        """For each encoded entry, the raw column that it comes from."""
+        return [*self.medians, *(indicator.feature for indicator in indicators_of(self.categories))]
+
     def without(self, columns: Collection[str]) -> Preparation:
         """The preparation of the other columns, which a new fit would find again."""
         parts = (self.medians, self.modes, self.categories)
@@ -66,13 +73,17 @@ class Preparation:
         """A row as ``array<double>``. ``fallback`` fills a feature that never had a value."""
         numbers = {name: fallback if at is None else at for name, at in self.medians.items()}
         filled = FillValues(numbers, self.modes).expressions(rows)
-        entries = [filled[name] for name in self.medians]
+        parts = [array_of((filled[name] for name in self.medians), "double")]
         for field in fields_of(rows, self.categories):
-            for category in self.categories[field.name][1:]:
-                is_mode = category == self.modes[field.name]
-                value = filled[field.name] if is_mode else quote(field.name)
-                entries.append(f"double({value} <=> {category_literal(category, field)})")
-        return array_of(entries, "double")
+            encoded = self.categories[field.name][1:]
+            parts.append(indicator_array(filled[field.name], field, encoded))
+        return f"concat({', '.join(parts)})"
+
+    def vector(self, rows: DataFrame) -> Column:
+        """The column ``features`` as Spark ML takes it, which is without gaps."""
+        size = {"ml_attr": {"num_attrs": len(self.feature_names)}}
+        entries = F.expr(self.features(rows, fallback=0.0))
+        return array_to_vector(entries).alias("features", metadata=size)
 
     def missing_count(self, rows: DataFrame) -> str:
         """The number of a row's features that have to be filled."""

@@ -15,6 +15,7 @@ from tabwarden.models.training import all_for_training
 from tabwarden.operators.columns import keep_columns
 from tabwarden.operators.joins import lookup_join
 from tabwarden.operators.labels import with_label, with_latest_outcome
+from tabwarden.runtime import concurrently
 from tabwarden.spec import DatasetSpec
 from tabwarden.tracking.run_log import RunLog
 
@@ -58,5 +59,7 @@ class TimeSplit:
 
 def train_and_test(trial: Trial, rows: DataFrame, test: DataFrame, log: RunLog) -> TrialResult:
     """A logged run that learns from all of ``rows`` and is judged on ``test``."""
-    with all_for_training(rows, trial.spec) as data:
-        return run_trial(trial, data, test, log, data_stamp(rows))
+    data, stamp = concurrently(
+        rows.sparkSession, [lambda: all_for_training(rows, trial.spec), lambda: data_stamp(rows)]
+    )
+    return run_trial(trial, data, log, stamp, test=test)

@@ -41,9 +41,15 @@ class Trial:
         return self.settings.get("title", f"{self.model_type} {self.configuration}")
 
     @property
-    def spec(self) -> DatasetSpec:
+    def dataset(self) -> DatasetSpec:
+        """The data set with all its features. Trials that agree in it can share their examples."""
         return DatasetSpec.from_settings(self.settings)
 
+    @property
+    def spec(self) -> DatasetSpec:
+        """The data set as this trial's model sees it."""
+        return self.dataset.without(self.extra_drops)
+
     @property
     def extra_drops(self) -> tuple[str, ...]:
         """Features that this trial leaves out, beyond those that the data set always does."""

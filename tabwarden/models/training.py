@@ -1,32 +1,31 @@
-"""From a raw labelled table to fitted and evaluated models."""
+"""From a raw labelled table to the encoded examples that models are fitted and judged on."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, Row
 
 from tabwarden.functions.sql import is_numeric, quote
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.preparation import Preparation
-from tabwarden.models.suite import Trial
+from tabwarden.models.suite import Settings
 from tabwarden.operators import sampling
 from tabwarden.operators.columns import drop_columns, fields_of
 from tabwarden.operators.labels import label_counts, with_label
-from tabwarden.operators.metrics import evaluate
 from tabwarden.operators.quality import quality_report, validate
-from tabwarden.runtime import cached, concurrently
+from tabwarden.runtime import cached, checkpointed, concurrently
 from tabwarden.spec import DatasetSpec
 
 logger = logging.getLogger(__name__)
 
 # A fit makes hundreds of passes, each with a fixed cost per task. Partitions are kept large enough
 # to be worth that cost and small enough to stay cached.
-MIN_PARTITION_ROWS = 10_000
+MIN_PARTITION_ROWS = 2_500
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -62,87 +61,91 @@ def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:
 
 
 def split_by_label(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Add ``label`` and the ``side`` of a split that is stratified by it.
-
-    Rows are placed and ordered by their identity, so that seeded bootstraps draw the same rows
-    whatever the order of the input.
-    """
-    key = spec.key or rows.columns
-    sided = sampling.split(
-        with_label(rows, spec), key, "label", spec.test_size, spec.random_state, keep_copy_no=True
-    )
-    identity = [*map(quote, key), sampling.COPY_NO]
-    placed = sided.repartition(_partitions_for(rows, rows.count()), *identity)
-    return placed.sortWithinPartitions(*identity).drop(sampling.COPY_NO)
+    """Add ``label``, the ``side`` of a split that is stratified by it, and the copy number."""
+    key, seed = spec.key or rows.columns, spec.random_state
+    labelled = with_label(rows, spec)
+    return sampling.split(labelled, key, "label", spec.test_size, seed, keep_copy_no=True)
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Cached raw rows with ``label`` and ``side``, which any number of trials can share."""
+    """Examples with their key, ``label``, ``side`` and ``features``, for any number of trials.
 
-    rows: DataFrame
+    They are checkpointed. A fit then ships no plan with its many passes, and a lost executor costs
+    the re-reading of its partitions instead of a new split.
+    """
+
+    examples: DataFrame
     preparation: Preparation
     train_counts: Mapping[int, int]
 
+    @classmethod
+    def encode(cls, sided: DataFrame, key: Sequence[str], preparation: Preparation) -> TrainingData:
+        encoded = sided.select(*map(quote, key), "label", "side", preparation.vector(sided))
+        examples = checkpointed(encoded)
+        return cls(examples, preparation, label_counts(examples.where(sampling.IS_TRAIN)))
+
     @property
     def train(self) -> DataFrame:
-        return self.rows.where("side = 'train'")
+        return self.examples.where(sampling.IS_TRAIN)
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where("side = 'test'")
+        return self.examples.where(sampling.IS_TEST)
 
     @property
     def train_size(self) -> int:
         return sum(self.train_counts.values())
 
-    def fit(self, trial: Trial) -> Classifier:
-        fields_of(self.rows, trial.extra_drops)
-        preparation = self.preparation.without(trial.extra_drops)
-        return Classifier.fit(self.train, self.train_counts, preparation, trial.settings)
+    def without(self, columns: Sequence[str]) -> TrainingData:
+        """The same examples, less the entries that encode these raw columns."""
+        sources = self.preparation.feature_sources
+        kept = [at for at, source in enumerate(sources) if source not in columns]
+        if len(kept) == len(sources):
+            return self
+        slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=kept)
+        sliced = slicer.transform(self.examples.withColumnRenamed("features", "_all")).drop("_all")
+        return TrainingData(sliced, self.preparation.without(columns), self.train_counts)
+
+    def fit(self, settings: Settings) -> Classifier:
+        return Classifier.fit(self.train, self.train_counts, self.preparation, settings)
 
 
-@contextmanager
 def split_for_training(
     rows: DataFrame, spec: DatasetSpec, statistics_from_train: bool = False
-) -> Iterator[TrainingData]:
+) -> TrainingData:
     """Hold out a stratified test set.
 
     By default fill values and categories come from all rows, which lets the test rows leak into
     the model a little. ``statistics_from_train`` closes that leak.
     """
     spec = checked_spec(rows, spec)
-    sided, preparation = concurrently(
-        rows.sparkSession,
-        [
-            lambda: split_by_label(rows, spec),
-            lambda: None if statistics_from_train else Preparation.fit(rows, spec),
-        ],
-    )
-    with cached(sided):
-        train = sided.where("side = 'train'")
-        counts = label_counts(train)
-        yield TrainingData(sided, preparation or Preparation.fit(train, spec), counts)
+    identity = [*map(quote, spec.key or rows.columns), sampling.COPY_NO]
 
+    def placed_split() -> DataFrame:
+        # Placed and ordered by identity, so that a seeded bootstrap ignores the input's order.
+        placed = split_by_label(rows, spec).repartition(_partitions_for(rows), *identity)
+        return placed.sortWithinPartitions(*identity)
 
-@contextmanager
-def all_for_training(rows: DataFrame, spec: DatasetSpec) -> Iterator[TrainingData]:
-    """Train on every row, for a model that is judged elsewhere."""
-    spec = checked_spec(rows, spec)
-    labelled = with_label(rows, spec).selectExpr("*", "'train' AS side")
-    counts, preparation = concurrently(
-        rows.sparkSession, [lambda: label_counts(labelled), lambda: Preparation.fit(rows, spec)]
-    )
-    with cached(labelled.repartition(_partitions_for(rows, sum(counts.values())))) as spread:
-        yield TrainingData(spread, preparation, counts)
+    if statistics_from_train:
+        with cached(placed_split()) as sided:
+            preparation = Preparation.fit(sided.where(sampling.IS_TRAIN), spec)
+            return TrainingData.encode(sided, spec.key, preparation)
+    tasks = [placed_split, lambda: Preparation.fit(rows, spec)]
+    sided, preparation = concurrently(rows.sparkSession, tasks)
+    return TrainingData.encode(sided, spec.key, preparation)
 
 
-def assess(classifier: Classifier, test: DataFrame, trial: Trial) -> Row:
-    """The confusion counts, the trial's metrics and its gate on labelled rows."""
-    return evaluate(classifier.score(test), trial.thresholds).first()
+def all_for_training(rows: DataFrame, spec: DatasetSpec) -> TrainingData:
+    """Train on every row, for a model that is judged elsewhere."""
+    spec = checked_spec(rows, spec)
+    tasks = [lambda: _partitions_for(rows), lambda: Preparation.fit(rows, spec)]
+    partitions, preparation = concurrently(rows.sparkSession, tasks)
+    sided = with_label(rows, spec).selectExpr("*", "'train' AS side")
+    return TrainingData.encode(sided.repartition(partitions), spec.key, preparation)
 
 
-def _partitions_for(rows: DataFrame, count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _partitions_for(rows: DataFrame) -> int:
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(count / MIN_PARTITION_ROWS))
-    return max(1, busy, math.ceil(count / MAX_PARTITION_ROWS))
+    return max(busy, math.ceil(count / MAX_PARTITION_ROWS))

@@ -18,7 +18,6 @@ from tabwarden.drift.rules import MAX_DRIFT_SHARE
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.retraining import TimeSplit, train_and_test
 from tabwarden.models.suite import Trial
-from tabwarden.models.training import assess
 from tabwarden.operators.metrics import evaluate
 from tabwarden.sources.published import VersionedFolder, publish
 from tabwarden.sources.tables import read_as_found
@@ -125,7 +124,7 @@ def challenge(
     trial = trial.renamed("Retraining", "challenger").reporting(policy.metric)
     rows = publish(split.extend(original_rows), f"{folder}/training_rows")
     result = train_and_test(trial, rows, split.test, RunLog(spark, f"{folder}/run_log"))
-    old = assess(served.classifier, split.test, trial)[policy.metric]
+    old = evaluate(served.classifier.score(split.test), trial.thresholds).first()[policy.metric]
     new = result.metrics[policy.metric]
     wins = result.assessment.passed and None not in (old, new) and new > old
     if wins:

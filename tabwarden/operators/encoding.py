@@ -84,6 +84,21 @@ def indicators_of(
     return indicators
 
 
+def indicator_array(value: str, field: StructField, categories: Sequence[str]) -> str:
+    """An ``array<double>`` with an entry per category: 1 for that of ``value``, otherwise 0.
+
+    It is a window on a constant run of zeros with a single 1 in the middle, so the generated code
+    is as short for thousands of categories as for two.
+    """
+    size = len(categories)
+    if not size:
+        return array_of([], "double")
+    known = ", ".join(category_literal(category, field) for category in categories)
+    position = f"coalesce(array_position(array({known}), {value}), 0)"
+    run = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
+    return f"slice({run}, int({size + 1} - {position}), {size})"
+
+
 class OneHot:
     """The categories of some columns, in ascending order, ready to encode any table with them."""
 

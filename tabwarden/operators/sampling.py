@@ -25,6 +25,7 @@ from tabwarden.operators.selection import PIECES_PER_PASS, histogram, values_at_
 from tabwarden.runtime import cached, shard_rows
 
 COPY_NO = "_copy_no"
+IS_TRAIN, IS_TEST = "side = 'train'", "side = 'test'"
 
 _FIRST_PASS_PIECES = 64
 _ATTEMPTS = 20

@@ -17,7 +17,7 @@ from tabwarden.models.sweep import result_table
 from tabwarden.models.training import all_for_training
 from tabwarden.operators.labels import with_label, with_latest_outcome
 from tabwarden.operators.metrics import METRICS, evaluate
-from tabwarden.runtime import cached, checkpointed, concurrently, output_folder, small_table
+from tabwarden.runtime import checkpointed, concurrently, output_folder, small_table
 from tabwarden.sources.published import VersionedFolder, publish
 from tabwarden.sources.tables import (
     read_dataset,
@@ -79,14 +79,13 @@ def retrain_and_compare(
     trial = _release_trial(suite).reporting("accuracy", "f1", "recall", "auc_roc")
     original = read_dataset(spark, data_dir, trial.spec)
     log = RunLog(spark, f"{output_folder(spark, output_dir, 'retraining')}/run_log")
-    with cached(_labelled_requests(spark, data_dir, trial)) as labelled:
-        split = TimeSplit.of(labelled, trial.spec, test_months)
-        contenders = {"current": original, "retrained": split.extend(original)}
-        tasks = [
-            partial(train_and_test, trial.renamed("Retraining", name), rows, split.test, log)
-            for name, rows in contenders.items()
-        ]
-        results = concurrently(spark, tasks)
+    split = TimeSplit.of(_labelled_requests(spark, data_dir, trial), trial.spec, test_months)
+    contenders = {"current": original, "retrained": split.extend(original)}
+    tasks = [
+        partial(train_and_test, trial.renamed("Retraining", name), rows, split.test, log)
+        for name, rows in contenders.items()
+    ]
+    results = concurrently(spark, tasks)
     columns = (
         "configuration string, train_size bigint, test_size bigint, accuracy double, f1 double, "
         "recall double, auc_roc double, passed boolean"
@@ -116,13 +115,13 @@ def retrain_on_persistent_drift(
         fit_release_model(spark, data_dir, suite).save(spark, f"{folder}/model")
     served = upkeep.Served.load(spark, f"{folder}/model", table_path(data_dir, trial.spec.table))
 
-    with cached(_labelled_requests(spark, data_dir, trial)) as labelled:
-        watched = upkeep.watch(served, read_live_months(spark, data_dir), labelled, trial, policy)
-        months = sorted(watched.collect())
-        verdict = upkeep.Verdict()
-        if trigger := policy.trigger(months):
-            original = read_dataset(spark, data_dir, trial.spec)
-            verdict = upkeep.challenge(served, trigger, original, labelled, trial, policy, folder)
+    labelled = _labelled_requests(spark, data_dir, trial)
+    watched = upkeep.watch(served, read_live_months(spark, data_dir), labelled, trial, policy)
+    months = sorted(watched.collect())
+    verdict = upkeep.Verdict()
+    if trigger := policy.trigger(months):
+        original = read_dataset(spark, data_dir, trial.spec)
+        verdict = upkeep.challenge(served, trigger, original, labelled, trial, policy, folder)
     columns = (
         f"{watched.schema.toDDL()}, trigger string, served_score double, challenger_score double, "
         "replaced boolean"
@@ -134,8 +133,8 @@ def retrain_on_persistent_drift(
 def fit_release_model(spark: SparkSession, data_dir: str, suite: Suite) -> Classifier:
     """The release configuration, fitted on every row of the training table."""
     trial = _release_trial(suite)
-    with all_for_training(read_dataset(spark, data_dir, trial.spec), trial.spec) as data:
-        return data.fit(trial)
+    rows = read_dataset(spark, data_dir, trial.spec)
+    return all_for_training(rows, trial.spec).fit(trial.settings)
 
 
 def _release_trial(suite: Suite) -> Trial:
@@ -144,4 +143,4 @@ def _release_trial(suite: Suite) -> Trial:
 
 def _labelled_requests(spark: SparkSession, data_dir: str, trial: Trial) -> DataFrame:
     outcomes = read_table(spark, data_dir, "outcomes")
-    return labelled_requests(read_live_rows(spark, data_dir), outcomes, trial.spec)
+    return checkpointed(labelled_requests(read_live_rows(spark, data_dir), outcomes, trial.spec))
