@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tabwarden.drift.shifts import AddNoise, Multiply, Overwrite
 from tabwarden.models.suite import Suite
 from tabwarden.spec import DatasetSpec
 
@@ -73,6 +74,19 @@ STAFF = DatasetSpec(
     },
 )
 
+# The categorical features that are stored as integer codes; the others are text.
+CODED_FEATURES = (
+    "education",
+    "environment_satisfaction",
+    "job_involvement",
+    "job_level",
+    "job_satisfaction",
+    "performance_rating",
+    "relationship_satisfaction",
+    "stock_option_level",
+    "work_life_balance",
+)
+
 # The least test metrics of a model fit for release. None reports a metric without enforcing it.
 THRESHOLDS = {"accuracy": 0.84, "f1": 0.35, "precision": None, "recall": 0.30}
 
@@ -90,6 +104,15 @@ FEATURE_GROUPS = {
     "personal": ("age", "gender", "marital_status"),
 }
 
+# The rehearsed change of workforce: higher pay, longer commutes, older, more overtime, more sales.
+REHEARSED_SHIFTS = {
+    "monthly_income": Multiply(1.15, 1.45),
+    "distance_from_home": AddNoise(mean=4.0, deviation=1.5, at_least=1.0),
+    "age": Overwrite(0.2, range(45, 61)),
+    "over_time": Overwrite(0.3, ["Yes"]),
+    "department": Overwrite(0.2, ["Sales"]),
+}
+
 # The sixteen configurations under comparison, and the one among them that is released.
 SUITE = Suite(
     dataset=STAFF.settings(),

@@ -45,7 +45,8 @@ def chi_square_of_counts(
 ) -> DataFrame:
     """``chi_square`` on ``category_counts`` that are at hand, such as those a stream keeps."""
     n, m = "double(reference_rows)", "double(production_rows)"
-    term = f"pow(n_reference * {m} - n_production * {n}, 2) / ({n} * {m} * (n_reference + n_production))"
+    imbalance = f"n_reference * {m} - n_production * {n}"
+    term = f"pow({imbalance}, 2) / ({n} * {m} * (n_reference + n_production))"
     return (
         _sum_over_categories(reference, production, features, by, term)
         .selectExpr(
@@ -70,20 +71,25 @@ def jensen_shannon(
 ) -> DataFrame:
     """The Jensen-Shannon ``distance`` in natural logarithms, from 0 to sqrt(ln 2)."""
     r, p = "(n_reference / reference_rows)", "(n_production / production_rows)"
-    term = " + ".join(f"if({share} = 0, 0, {share} * ln(2 * {share} / ({r} + {p})))" for share in (r, p))
+    term = " + ".join(
+        f"if({share} = 0, 0, {share} * ln(2 * {share} / ({r} + {p})))" for share in (r, p)
+    )
     counts = category_counts(reference, features), category_counts(production, features, by)
     divergence = "(total + reference_only / reference_rows * ln(2)) / 2"
+    distance = f"if({_BOTH_SIDES}, sqrt(greatest({divergence}, 0)), NULL)"
     return (
         _sum_over_categories(*counts, features, by, term)
-        .selectExpr(
-            *by, "feature", *_SIZES, f"if({_BOTH_SIDES}, sqrt(greatest({divergence}, 0)), NULL) AS distance"
-        )
+        .selectExpr(*by, "feature", *_SIZES, f"{distance} AS distance")
         .selectExpr("*", distant("distance", threshold))
     )
 
 
 def _sum_over_categories(
-    reference: DataFrame, production: DataFrame, features: Sequence[str], by: Sequence[str], term: str
+    reference: DataFrame,
+    production: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    term: str,
 ) -> DataFrame:
     """Per group and feature, the ``total`` of ``term`` over the categories seen in production.
 

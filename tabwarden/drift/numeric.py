@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.drift.rules import FEATURE_THRESHOLD, distant, significant
 from tabwarden.functions.distributions import kolmogorov_tail, zero_if_negligible
 from tabwarden.functions.rounding import leading_bits
-from tabwarden.functions.sql import array_of, as_number, count_true, literal, quote
-from tabwarden.operators.cells import all_slots, numeric_cells, slot_name
+from tabwarden.functions.sql import array_of, count_true, literal, quote
+from tabwarden.operators.cells import all_slots, numeric_cells, per_value, slot_name
 from tabwarden.operators.columns import numeric_fields_of, set_columns
-from tabwarden.operators.ordered import group_sum, max_before, shard_sample, sum_before, with_running
+from tabwarden.operators.ordered import group_sum, is_large, max_before, sum_before, with_running
 from tabwarden.operators.summary import observed, summarize
 from tabwarden.runtime import checkpointed
 
@@ -31,6 +31,7 @@ _APPROXIMATE_BITS = 11
 _SIDE = "_is_production"
 _SIZES = ("reference_rows", "production_rows")
 _BOTH_SIDES = "reference_rows > 0 AND production_rows > 0"
+_SIDE_SUMS = ("sum(n_reference) AS n_reference", "sum(n_production) AS n_production")
 _REFERENCE_CURVE = {
     "reference_below": sum_before("n_reference"),
     "reference_rows": group_sum("n_reference"),
@@ -53,13 +54,14 @@ def kolmogorov_smirnov(
     With ``by``, each group of ``production`` is compared with the whole of ``reference``.
     """
     both = _stacked(reference, production, features, by)
-    counts = _paired_counts(both, features, by)
+    curves = _curves(_paired_counts(both, features, by), by, is_large(both))
+    p_value = f"{zero_if_negligible('tail')} AS p_value"
     scale = "sqrt(double(reference_rows) * production_rows / (reference_rows + production_rows))"
     return (
-        _largest_gaps(counts, features, by, _cell_sample(both, features, by))
+        _largest_gaps(curves, features, by)
         .selectExpr("*", f"if({_BOTH_SIDES}, statistic * {scale}, NULL) AS scaled")
         .selectExpr("*", f"{kolmogorov_tail('scaled')} AS tail")
-        .selectExpr(*by, "feature", *_SIZES, "statistic", f"{zero_if_negligible('tail')} AS p_value")
+        .selectExpr(*by, "feature", *_SIZES, "statistic", p_value)
         .selectExpr("*", significant(threshold))
     )
 
@@ -73,25 +75,26 @@ def approximate_kolmogorov_smirnov(
 ) -> DataFrame:
     """The ``statistic`` to within ``tolerance``, from one scan that shuffles only histograms.
 
-    Within a bucket the gap cannot grow by more than the bucket's share of the reference. Features
-    with a bucket that is too full, and holds more than one value, are done exactly.
+    Within a bucket the gap cannot exceed that at its edges by more than the smaller of the two
+    sides' shares. Features for which that is too much, in a bucket of several values, are done
+    exactly.
     """
-    both = _stacked(reference, production, features, by)
-    histograms = checkpointed(
-        _weighted_cells(both, features, by)
-        .withColumns({"raw": F.col("value"), "value": F.expr(leading_bits("value", _APPROXIMATE_BITS))})
-        .groupBy(*_count_keys(by))
-        .agg(*_side_sums(), F.expr("min(raw) AS low"), F.expr("max(raw) AS high"))
-    )
-    crowded = (
-        histograms.groupBy("slot", "value")
-        .agg(F.expr("sum(n_reference) AS n"), F.expr("min(low) < max(high) AS mixed"))
-        .groupBy("slot")
-        .agg(F.expr(f"max(if(mixed, n, 0)) > {literal(tolerance)} * sum(n) AS crowded"))
-        .where("crowded")
+    cells = _weighted_cells(_stacked(reference, production, features, by), features, by)
+    bucket = leading_bits("value", _APPROXIMATE_BITS)
+    histograms = per_value(
+        set_columns(cells, {"raw": "value", "value": bucket}),
+        _count_keys(by),
+        "value",
+        [*_SIDE_SUMS, "min(raw) AS low", "max(raw) AS high"],
     )
-    unsettled = [features[row.slot] for row in crowded.collect()]
-    estimates = _largest_gaps(histograms.drop("low", "high"), features, by, None)
+    in_bucket = "OVER (PARTITION BY slot, value)"
+    marked = histograms.selectExpr("*", f"min(low) {in_bucket} < max(high) {in_bucket} AS mixed")
+    curves = _curves(marked.drop("low", "high"), by, bool(by) and is_large(production))
+    shares = "try_divide(n_reference, reference_rows), try_divide(n_production, production_rows)"
+    doubt = f"max(if(mixed AND {_BOTH_SIDES}, least({shares}), 0)) AS doubt"
+    bounded = checkpointed(_largest_gaps(curves, features, by, doubt))
+    doubtful = bounded.where(F.col("doubt") > tolerance).select("feature").distinct()
+    estimates, unsettled = bounded.drop("doubt"), [row.feature for row in doubtful.collect()]
     if not unsettled:
         return estimates
     exact = kolmogorov_smirnov(reference, production, unsettled, by).select(estimates.columns)
@@ -112,9 +115,8 @@ def wasserstein(
         "previous": max_before("value"),
         "reference_sum": group_sum("n_reference * value"),
     }
-    curves = with_running(
-        _paired_counts(both, features), ["slot"], ["value"], running, _cell_sample(both, features)
-    )
+    counts = _paired_counts(both, features)
+    curves = with_running(counts, ["slot"], ["value"], running, is_large(both))
     gap = _gap("reference_below", "production_below")
     deviation = "value - try_divide(reference_sum, reference_rows)"
     spread = f"greatest(sqrt(try_divide(squares, reference_rows - 1)), {literal(SMALLEST_SPREAD)})"
@@ -142,14 +144,14 @@ def population_stability(
 ) -> DataFrame:
     """The population stability index ``psi`` over ``n_bins`` cut at the reference's deciles."""
     summaries = summarize(reference, features, DECILES, position=observed)
-    cuts = {name: sorted(set(summary.quantiles.values())) for name, summary in summaries.items()}
-    all_cuts = array_of((array_of(map(literal, cuts[name]), "double") for name in features), "array<double>")
+    cuts = (sorted(set(summaries[name].quantiles.values())) for name in features)
+    all_cuts = array_of((array_of(map(literal, one), "double") for one in cuts), "array<double>")
     bin_no = count_true(f"value >= get(cuts, {at})" for at in range(len(DECILES)))
     bins = (
         _weighted_cells(_stacked(reference, production, features), features)
         .selectExpr("*", f"{all_cuts}[slot] AS cuts")
         .groupBy("slot", F.expr(bin_no))
-        .agg(*_side_sums())
+        .agg(*map(F.expr, _SIDE_SUMS))
         .groupBy("slot")
         .agg(
             F.expr("sum(n_reference) AS reference_rows"),
@@ -201,21 +203,12 @@ def _weighted_cells(both: DataFrame, features: Sequence[str], by: Sequence[str]
 
 def _paired_counts(both: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_reference`` and ``n_production`` per feature and distinct value."""
-    return _weighted_cells(both, features, by).groupBy(*_count_keys(by)).agg(*_side_sums())
+    return per_value(_weighted_cells(both, features, by), _count_keys(by), "value", _SIDE_SUMS)
 
 
 def _count_keys(by: Sequence[str]) -> list[str]:
     """With groups, the reference keeps rows of its own, apart even from a group named null."""
-    return ["slot", "value", _SIDE, *by] if by else ["slot", "value"]
-
-
-def _side_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_reference", "n_production")]
-
-
-def _cell_sample(both: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame | None:
-    sample = shard_sample(both, fan_out=len(features))
-    return None if sample is None else numeric_cells(checkpointed(sample), features, [*by, _SIDE])
+    return ["slot", _SIDE, *by] if by else ["slot"]
 
 
 def _gap(reference_count: str, production_count: str) -> str:
@@ -226,35 +219,31 @@ def _gap(reference_count: str, production_count: str) -> str:
 
 
 def _largest_gaps(
-    counts: DataFrame, features: Sequence[str], by: Sequence[str], sample: DataFrame | None
+    curves: DataFrame, features: Sequence[str], by: Sequence[str], *further_aggregates: str
 ) -> DataFrame:
-    if by:
-        curves = _curves_by_group(counts, by, sample)
-    else:
-        both_curves = {**_REFERENCE_CURVE, **_PRODUCTION_CURVE}
-        curves = with_running(counts, ["slot"], ["value"], both_curves, sample)
     before = _gap("reference_below", "production_below")
     after = _gap("reference_below + n_reference", "production_below + n_production")
-    return (
-        curves.groupBy(*by, "slot", *_SIZES)
-        .agg(F.expr(f"max(greatest({before}, {after})) AS statistic"))
-        .selectExpr(*by, f"{slot_name(features)} AS feature", *_SIZES, "statistic")
-    )
+    aggregates = (f"max(greatest({before}, {after})) AS statistic", *further_aggregates)
+    gaps = curves.groupBy(*by, "slot", *_SIZES).agg(*map(F.expr, aggregates))
+    return set_columns(gaps, {"slot": slot_name(features)}).withColumnRenamed("slot", "feature")
 
 
-def _curves_by_group(counts: DataFrame, by: Sequence[str], sample: DataFrame | None) -> DataFrame:
-    """Both distribution functions at each value of each group.
+def _curves(counts: DataFrame, by: Sequence[str], large: bool) -> DataFrame:
+    """Both distribution functions, at each value of either side or, with groups, of each group.
 
     Between two of a group's values its own function is flat, so the largest gap lies just before
     or at one of them. The reference is therefore never copied per group: all groups read their
     position in it from one shared ordering.
     """
+    if not by:
+        both_curves = {**_REFERENCE_CURVE, **_PRODUCTION_CURVE}
+        return with_running(counts, ["slot"], ["value"], both_curves, large)
     latest = max_before(f"if({_SIDE}, NULL, struct(value, n_reference))")
     placed = with_running(
-        counts, ["slot"], ["value", _SIDE, *by], {**_REFERENCE_CURVE, "latest": latest}, sample
+        counts, ["slot"], ["value", _SIDE, *by], {**_REFERENCE_CURVE, "latest": latest}, large
     )
     tied = "if(latest.value = value, latest.n_reference, 0)"
     groups = set_columns(
         placed.where(_SIDE), {"n_reference": tied, "reference_below": f"reference_below - {tied}"}
     )
-    return with_running(groups.drop("latest"), [*by, "slot"], ["value"], _PRODUCTION_CURVE, sample)
+    return with_running(groups.drop("latest"), [*by, "slot"], ["value"], _PRODUCTION_CURVE, large)

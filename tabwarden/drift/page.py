@@ -18,7 +18,8 @@ _STYLE = (
 def by_evidence(report: Sequence[Row]) -> list[Row]:
     """Drifted features first, by ascending p-value and then by descending statistic."""
     return sorted(
-        report, key=lambda row: (not row.drifted, row.p_value or 0, -(row.statistic or 0), row.feature)
+        report,
+        key=lambda row: (not row.drifted, row.p_value or 0, -(row.statistic or 0), row.feature),
     )
 
 
@@ -39,8 +40,8 @@ def html_page(report: Sequence[Row]) -> str:
         cells = "".join(f"<td>{_cell(row[name])}</td>" for name in _COLUMNS)
         lines.append(f'<tr class="{verdict}">{cells}<td>{verdict}</td></tr>\n')
     return (
-        f'<!doctype html>\n<meta charset="utf-8"><title>Drift report</title><style>{_STYLE}</style>\n'
-        f"<h1>Drift report</h1><p>{escape(headline(report))}</p>\n"
+        '<!doctype html>\n<meta charset="utf-8"><title>Drift report</title>\n'
+        f"<style>{_STYLE}</style>\n<h1>Drift report</h1><p>{escape(headline(report))}</p>\n"
         f"<table><tr>{header}</tr>\n{''.join(lines)}</table>\n"
     )
 

@@ -1,4 +1,4 @@
-"""A drift report over all features, each with a suitable test, and the gate on the drifted share."""
+"""A drift report over all features, each with a suitable test, and a gate on the drifted share."""
 
 from __future__ import annotations
 
@@ -47,7 +47,9 @@ def choose_test(declared_numeric: bool, n_distinct: int, n_reference: int) -> st
     return "z_test" if n_distinct <= 2 else "chi_square"
 
 
-def automatic_tests(reference: DataFrame, production: DataFrame, spec: DatasetSpec) -> dict[str, str]:
+def automatic_tests(
+    reference: DataFrame, production: DataFrame, spec: DatasetSpec
+) -> dict[str, str]:
     """``choose_test`` for every feature, from one scan of both sides.
 
     Distinct values are counted by a sketch, which is exact for the handful that decide the choice.
@@ -64,7 +66,7 @@ def automatic_tests(reference: DataFrame, production: DataFrame, spec: DatasetSp
         .groupBy("slot")
         .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(hash))"), F.sum("n"))
     )
-    sizes = {slot: (n_distinct, n_reference) for slot, n_distinct, n_reference in measured.collect()}
+    sizes = {slot: counts for slot, *counts in measured.collect()}
     return {
         name: choose_test(name in spec.numeric, *sizes.get(slot, (0, 0)))
         for slot, name in enumerate(spec.features)
@@ -107,7 +109,8 @@ def drift_report(
 def with_drift_gate(report: DataFrame, max_share: float = MAX_DRIFT_SHARE) -> DataFrame:
     """Add ``drift_share`` and ``exit_code`` to a report that has one row per feature."""
     return report.selectExpr(
-        "collect_list(struct(*)) AS features", "try_divide(count_if(drifted), count(*)) AS drift_share"
+        "collect_list(struct(*)) AS features",
+        "try_divide(count_if(drifted), count(*)) AS drift_share",
     ).selectExpr("inline(features)", "drift_share", f"int({breached(max_share)}) AS exit_code")
 
 

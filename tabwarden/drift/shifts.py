@@ -62,13 +62,20 @@ class Overwrite:
         return f"if({chosen}, array({literals(self.choices)})[{at}], {value})"
 
 
-def apply_shifts(
+def shifted_columns(
     rows: DataFrame, shifts: Mapping[str, Shift], identity: Sequence[str], seed: int
-) -> DataFrame:
-    """Shift each column independently, skipping absent ones. ``identity`` tells the rows apart."""
+) -> dict[str, str]:
+    """The new value of each column, skipping absent ones. ``identity`` tells the rows apart."""
     present = {name: shift for name, shift in shifts.items() if name in rows.columns}
     tasks = [
         partial(shift.shifted, rows, quote(name), identity, f"{seed}/{name}")
         for name, shift in present.items()
     ]
-    return set_columns(rows, dict(zip(present, concurrently(rows.sparkSession, tasks))))
+    return dict(zip(present, concurrently(rows.sparkSession, tasks)))
+
+
+def apply_shifts(
+    rows: DataFrame, shifts: Mapping[str, Shift], identity: Sequence[str], seed: int
+) -> DataFrame:
+    """Shift each column independently of the others."""
+    return set_columns(rows, shifted_columns(rows, shifts, identity, seed))

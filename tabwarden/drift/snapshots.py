@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwarden.drift.rules import FEATURE_THRESHOLD, MAX_DRIFT_SHARE, breached
 from tabwarden.functions.sql import literal
-from tabwarden.operators.ordered import shard_sample, with_place
+from tabwarden.operators.ordered import is_large, with_place
 
 # Only checks of this type hold a feature's p-value as their score.
 _FEATURE_CHECK = "value_drift"
@@ -17,17 +17,19 @@ _DRIFTING_CHECKS = f"""
         entry.check_type = '{_FEATURE_CHECK}'
         AND NOT isnan(entry.threshold)
         AND entry.score <= coalesce(entry.threshold, {literal(FEATURE_THRESHOLD)}))"""
+# Equal scores keep their order in the report. Adding 0 makes -0.0 equal to 0.0.
+_BY_SCORE = f"""
+    sort_array(transform({_DRIFTING_CHECKS}, (entry, at) ->
+        struct(entry.score + 0D AS score, at AS at, entry AS entry))).entry"""
 
 
 def summarize_snapshots(snapshots: DataFrame, max_share: float = MAX_DRIFT_SHARE) -> DataFrame:
     """Per distinct snapshot: the drifted features by ascending score, their share and the gate."""
-    by_score = f"""sort_array(transform({_DRIFTING_CHECKS}, (entry, at) ->
-        struct(entry.score + 0D AS score, at AS at, entry.feature AS feature)))"""
     return (
         snapshots.selectExpr(
             "snapshot_id",
             "run_id",
-            f"{by_score}.feature AS drifted_features",
+            f"{_BY_SCORE}.feature AS drifted_features",
             "coalesce(array_size(feature_names), 0) AS total_columns",
         )
         .distinct()
@@ -43,6 +45,24 @@ def summarize_snapshots(snapshots: DataFrame, max_share: float = MAX_DRIFT_SHARE
     )
 
 
+def drifted_checks(snapshots: DataFrame) -> DataFrame:
+    """One row per drifting check of each distinct snapshot; ``place`` 1 has the lowest score."""
+    return (
+        snapshots.selectExpr("snapshot_id", "run_id", f"{_BY_SCORE} AS entries")
+        .distinct()
+        .selectExpr("snapshot_id", "run_id", "posexplode(entries) AS (at, entry)")
+        .selectExpr(
+            "snapshot_id",
+            "run_id",
+            "at + 1 AS place",
+            "entry.feature",
+            "entry.test_name",
+            "entry.score",
+            f"coalesce(entry.threshold, {literal(FEATURE_THRESHOLD)}) AS threshold",
+        )
+    )
+
+
 def drift_streaks(snapshots: DataFrame) -> DataFrame:
     """For each feature that drifts in a run's last snapshot, how far back that goes unbroken.
 
@@ -56,7 +76,7 @@ def drift_streaks(snapshots: DataFrame) -> DataFrame:
         "snapshot_id",
         f"array_distinct(array_compact({_DRIFTING_CHECKS}.feature)) AS features",
     ).distinct()
-    placed = with_place(reports, ["run_id"], ["taken_at", "snapshot_id"], shard_sample(snapshots))
+    placed = with_place(reports, ["run_id"], ["taken_at", "snapshot_id"], is_large(snapshots))
     sightings = placed.selectExpr(
         "run_id", "snapshot_id", "group_size - place AS age", "explode(features) AS feature"
     )

@@ -29,7 +29,8 @@ def chi_square_tail(statistic: str, degrees_of_freedom: str) -> str:
     terms = f"sequence(100 + int(10 * sqrt({a})), 1, -1)"
     density = f"exp({a} * ln({x}) - {x} - {_log_gamma(a)})"
     series = f"aggregate({terms}, 1D, (rest, k) -> 1 + rest * {x} / ({a} + k))"
-    fraction = f"aggregate({terms}, 0D, (rest, k) -> k * (k - {a}) / ({x} + 2 * k + 1 - {a} - rest))"
+    step = f"k * (k - {a}) / ({x} + 2 * k + 1 - {a} - rest)"
+    fraction = f"aggregate({terms}, 0D, (rest, k) -> {step})"
     return (
         f"CASE WHEN {x} <= 0 THEN 1D WHEN {x} < {a} + 1 THEN 1 - {density} / {a} * {series} "
         f"ELSE {density} / ({x} + 1 - {a} - {fraction}) END"

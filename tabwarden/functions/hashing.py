@@ -1,4 +1,4 @@
-"""Hashes of row content: repeatable random draws, and digests that stand in for wide rows."""
+"""Hashes of row content: repeatable random draws, and the identity of wide rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import StructField
 
-from tabwarden.functions.sql import is_missing, literal, quote, without_nan
+from tabwarden.functions.sql import is_floating, literal, quote
 
 
 def uniform_draw(seed: str, identity: Sequence[str]) -> str:
@@ -26,12 +26,15 @@ def normal_draw(seed: str, identity: Sequence[str]) -> str:
     return f"(sqrt(-2 * ln(1 - {radius})) * cos(2 * pi() * {angle}))"
 
 
-def row_digest(fields: Sequence[StructField]) -> list[str]:
-    """The columns ``digest_high`` and ``digest_low``: 128 bits that identify a row's content.
+def row_content(fields: Sequence[StructField]) -> str:
+    """The fields as a struct whose hash tells rows apart, with null and NaN counting as the same.
 
-    Null and NaN count as the same. Spark's hash skips nulls, so each value is preceded by a flag
-    that tells whether it is missing. Among a trillion different rows, the chance that any two
-    share a digest is about 1e-15.
+    Spark's hash skips nulls, so a missing double becomes NaN and any other value gets a flag.
     """
-    content = ", ".join(f"{is_missing(field)}, {without_nan(field)}" for field in fields)
-    return [f"xxhash64('{half}', {content}) AS digest_{half}" for half in ("high", "low")]
+    parts = (
+        f"coalesce({quote(field.name)}, double('NaN'))"
+        if is_floating(field)
+        else f"{quote(field.name)} IS NULL, {quote(field.name)}"
+        for field in fields
+    )
+    return f"struct({', '.join(parts)})"

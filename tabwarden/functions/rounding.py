@@ -15,7 +15,8 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 4) -> str:
     scale = 10**places
     top = f"CAST({numerator} AS decimal(30, 0))"
     bottom = f"CAST({denominator} AS decimal(30, 0))"
-    return f"if({bottom} = 0, NULL, (({2 * scale} * {top} + {bottom}) div (2 * {bottom})) / {scale}D)"
+    units = f"({2 * scale} * {top} + {bottom}) div (2 * {bottom})"
+    return f"if({bottom} = 0, NULL, ({units}) / {scale}D)"
 
 
 def leading_bits(value: str, bits: int) -> str:

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwarden.functions.sql import array_of, count_true, is_missing
+from tabwarden.functions.sql import array_of, as_number, count_true, is_missing, literal
 from tabwarden.operators.categories import is_unknown, vocabulary
-from tabwarden.operators.columns import fields_of
+from tabwarden.operators.columns import fields_of, numeric_fields_of
 from tabwarden.operators.encoding import indicator_array, indicators_of
 from tabwarden.operators.missing import FillValues, medians
 from tabwarden.runtime import concurrently
@@ -70,10 +70,15 @@ class Preparation:
         return Preparation(*({k: v for k, v in part.items() if k not in columns} for part in parts))
 
     def features(self, rows: DataFrame, fallback: float | None = None) -> str:
-        """A row as ``array<double>``. ``fallback`` fills a feature that never had a value."""
-        numbers = {name: fallback if at is None else at for name, at in self.medians.items()}
-        filled = FillValues(numbers, self.modes).expressions(rows)
-        parts = [array_of((filled[name] for name in self.medians), "double")]
+        """A row as ``array<double>``. ``fallback`` fills a feature that never had a value.
+
+        The lambda keeps the projection out of whole-stage code generation on purpose: there it
+        would be one method, too long for the JVM to compile and several times slower.
+        """
+        numbers = array_of(map(as_number, numeric_fields_of(rows, self.medians)), "double")
+        fills = (literal(fallback if at is None else at) for at in self.medians.values())
+        parts = [f"zip_with({numbers}, {array_of(fills, 'double')}, (x, fill) -> nvl(x, fill))"]
+        filled = FillValues(categories=self.modes).expressions(rows)
         for field in fields_of(rows, self.categories):
             encoded = self.categories[field.name][1:]
             parts.append(indicator_array(filled[field.name], field, encoded))

@@ -38,19 +38,21 @@ def is_unknown(field: StructField, known: Iterable[str]) -> str:
 
 
 def category_totals(counts: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """One row per slot of ``category_counts``, however many categories there are.
+    """One row per slot of ``category_counts`` that has a value, however many categories it has.
 
-    Columns: ``n_values``, ``n_missing``, ``n_distinct``, ``smallest`` and ``mode``, the most
-    frequent category and on ties the smallest.
+    Columns: ``n_values``, ``n_distinct``, ``smallest`` and ``mode``, the most frequent category and
+    on ties the smallest.
     """
-    present = "FILTER (WHERE category IS NOT NULL)"
     order = f"{_number(fields)}, category"
-    return counts.groupBy("slot").agg(
-        F.expr("sum(if(category IS NULL, 0, n)) AS n_values"),
-        F.expr("sum(if(category IS NULL, n, 0)) AS n_missing"),
-        F.expr("count(category) AS n_distinct"),
-        F.expr(f"min_by(category, struct({order})) {present} AS smallest"),
-        F.expr(f"min_by(category, struct(-n, {order})) {present} AS mode"),
+    return (
+        counts.where("category IS NOT NULL")
+        .groupBy("slot")
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            F.expr("count(*) AS n_distinct"),
+            F.expr(f"min_by(category, struct({order})) AS smallest"),
+            F.expr(f"min_by(category, struct(-n, {order})) AS mode"),
+        )
     )
 
 

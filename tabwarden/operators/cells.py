@@ -29,7 +29,19 @@ def category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n``, the number of rows, for each ``slot`` and numeric ``value``, null included."""
-    return numeric_cells(rows, columns).groupBy("slot", "value").agg(F.expr("count(*) AS n"))
+    return per_value(numeric_cells(rows, columns), ["slot"], "value", ["count(*) AS n"])
+
+
+def per_value(
+    cells: DataFrame, by: Sequence[str], value: str, aggregates: Sequence[str]
+) -> DataFrame:
+    """Aggregate by some columns and the double column ``value``.
+
+    Spark's fast aggregation table looks at the low bits of its keys, which are the same for all
+    round doubles. A hash of the value as one more key saves about a quarter of the time.
+    """
+    grouped = cells.groupBy(*by, value, F.hash(value).alias("_hash"))
+    return grouped.agg(*map(F.expr, aggregates)).drop("_hash")
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tabwarden.functions.sql import Scalar, array_of, as_category, literal, quote
-from tabwarden.operators.categories import category_literal, vocabulary
-from tabwarden.operators.cells import category_counts
-from tabwarden.operators.columns import fields_of, numeric_fields_of, set_columns
+from tabwarden.operators.categories import category_literal, category_totals, vocabulary
+from tabwarden.operators.cells import category_counts, slot_name
+from tabwarden.operators.columns import drop_columns, fields_of, numeric_fields_of, set_columns
+from tabwarden.runtime import small_table
 
 
 class Indicator(NamedTuple):
@@ -107,31 +109,64 @@ class OneHot:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHot:
+        """Raises ``TooManyCategories`` where only ``SparseOneHot`` will do."""
         return cls(vocabulary(rows, columns))
 
-    def indicators(self, rows: DataFrame) -> list[Indicator]:
-        return indicators_of(self.categories, self._others(rows))
-
     def apply(self, rows: DataFrame) -> DataFrame:
         """The other columns, then the indicators. Missing and unknown values set none."""
         fields = {field.name: field for field in fields_of(rows, self.categories)}
-        others, indicators = self._others(rows), self.indicators(rows)
+        others = [name for name in rows.columns if name not in self.categories]
+        indicators = indicators_of(self.categories, rows.columns)
         flags = (flag(fields[one.feature], one.category) for one in indicators)
         encoded = rows.selectExpr(*map(quote, others), *flags)
         return encoded.toDF(*others, *(one.column for one in indicators))
 
-    def set_names(self, rows: DataFrame) -> str:
-        """The sparse form: an array with the names of the indicators that are 1 in a row."""
-        names = []
-        for field in fields_of(rows, self.categories):
-            encoded = [category_literal(value, field) for value in self.categories[field.name][1:]]
-            if encoded:
-                name = f"concat({literal(field.name + '_')}, {as_category(field)})"
-                names.append(f"if({quote(field.name)} IN ({', '.join(encoded)}), {name}, NULL)")
-        return f"array_compact({array_of(names, 'string')})"
-
-    def _others(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name not in self.categories]
+    def indicators(self, rows: DataFrame) -> DataFrame:
+        """One row per ``Indicator`` that ``apply`` adds to these rows."""
+        columns = ", ".join(f"{name} string" for name in Indicator._fields)
+        return small_table(rows.sparkSession, indicators_of(self.categories, rows.columns), columns)
+
+    def sparse(self) -> SparseOneHot:
+        firsts = {name: next(iter(values), None) for name, values in self.categories.items()}
+        return SparseOneHot(firsts, len(indicators_of(self.categories)))
+
+
+@dataclass(frozen=True)
+class SparseOneHot:
+    """The same encoding as a list of the indicators that are set, for any number of categories.
+
+    All it has to know of a column is its first category, which sets no indicator.
+    """
+
+    first_categories: Mapping[str, str | None]
+    n_indicators: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> SparseOneHot:
+        totals = category_totals(category_counts(rows, columns), fields_of(rows, columns)).collect()
+        firsts = dict.fromkeys(columns) | {columns[one.slot]: one.smallest for one in totals}
+        return cls(firsts, sum(one.n_distinct - 1 for one in totals))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The other columns, then the array ``set_indicators``."""
+        names = (
+            f"concat({literal(field.name + '_')}, "
+            f"nullif({as_category(field)}, {literal(self.first_categories[field.name])}))"
+            for field in fields_of(rows, self.first_categories)
+        )
+        listed = {"set_indicators": f"array_compact({array_of(names, 'string')})"}
+        return drop_columns(set_columns(rows, listed), self.first_categories)
+
+    def indicators(self, rows: DataFrame) -> DataFrame:
+        """``feature``, ``category`` and ``name`` of each indicator that some row sets."""
+        columns = list(self.first_categories)
+        firsts = array_of(map(literal, self.first_categories.values()), "string")
+        return (
+            category_counts(rows, columns)
+            .where(f"category != {firsts}[slot]")
+            .selectExpr(f"{slot_name(columns)} AS feature", "category")
+            .selectExpr("*", "concat(feature, '_', category) AS name")
+        )
 
 
 def one_hot(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

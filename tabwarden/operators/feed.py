@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tabwarden.functions.sql import (
     array_of,
@@ -38,7 +39,7 @@ def with_violations(
     except TooManyCategories:
         checked = _check_by_join(rows, row_id, reference, spec.categorical)
     out_of_range = _found(
-        (is_outside(field, *spec.ranges[field.name]), _range_violation(field.name, as_number(field)))
+        (is_outside(field, *spec.ranges[field.name]), _range_violation(field))
         for field in numeric_fields_of(rows, spec.ranges)
     )
     return checked.selectExpr(
@@ -53,18 +54,21 @@ def feed_health(
     usual = _missing_counts(reference, spec.features, []).selectExpr(
         "feature", "try_divide(n_missing, n_rows) AS reference_missing_share"
     )
-    known = category_counts(reference, spec.categorical)
+    known = category_counts(reference, spec.categorical).withColumnRenamed("n", "n_known")
+    # Spark would push an anti-join below the aggregation, and shuffle every cell.
     unseen = (
         category_counts(rows, spec.categorical, by)
         .where("category IS NOT NULL")
-        .join(known, ["slot", "category"], "left_anti")
+        .join(known, ["slot", "category"], "left")
+        .where("n_known IS NULL")
         .selectExpr(*by, f"{slot_name(spec.categorical)} AS feature", "n AS n_unseen")
     )
+    counts = ("n_rows", "n_missing", "n_unseen")
     return (
         _missing_counts(rows, spec.features, by)
         .unionByName(unseen, allowMissingColumns=True)
         .groupBy(*by, "feature")
-        .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_rows", "n_missing", "n_unseen")))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
         .join(F.broadcast(usual), "feature")
         .selectExpr(
             *by,
@@ -79,7 +83,8 @@ def feed_health(
 
 
 def _missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    missing = array_of((f"count_if({is_missing(one)})" for one in fields_of(rows, columns)), "bigint")
+    fields = fields_of(rows, columns)
+    missing = array_of((f"count_if({is_missing(field)})" for field in fields), "bigint")
     return (
         rows.groupBy(*by)
         .agg(F.expr("count(*) AS n_rows"), F.expr(f"{missing} AS missing"))
@@ -90,8 +95,8 @@ def _missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
 
 def _check_against_list(rows: DataFrame, known: Vocabulary) -> DataFrame:
     checks = (
-        (is_unknown(field, known[field.name]), _category_violation(literal(field.name), as_category(field)))
-        for field in fields_of(rows, known)
+        (is_unknown(field, values), _category_violation(literal(field.name), as_category(field)))
+        for field, values in zip(fields_of(rows, known), known.values())
     )
     return rows.selectExpr("*", f"{_found(checks)} AS _unknown")
 
@@ -116,15 +121,15 @@ def _found(checks: Iterable[tuple[str, str]]) -> str:
     return f"array_compact({array_of(entries, _VIOLATION)})"
 
 
-def _range_violation(feature: str, number: str) -> str:
+def _range_violation(field: StructField) -> str:
     return (
-        f"struct({literal(feature)} AS feature, 'range' AS rule_name, {number} AS bad_number, "
-        "string(NULL) AS bad_category)"
+        f"struct({literal(field.name)} AS feature, 'range' AS rule_name, "
+        f"{as_number(field)} AS bad_number, string(NULL) AS bad_category)"
     )
 
 
 def _category_violation(feature: str, category: str) -> str:
     return (
-        f"struct({feature} AS feature, 'unknown_category' AS rule_name, double(NULL) AS bad_number, "
-        f"{category} AS bad_category)"
+        f"struct({feature} AS feature, 'unknown_category' AS rule_name, "
+        f"double(NULL) AS bad_number, {category} AS bad_category)"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwarden.functions.sql import quote
 from tabwarden.operators.columns import fields_of, require_choice
-from tabwarden.operators.ordered import max_before, shard_sample, with_running
+from tabwarden.operators.ordered import is_large, max_before, with_running
 from tabwarden.runtime import shard_rows
 
 KEY_SAMPLE_ROWS = 200_000
@@ -57,7 +57,12 @@ def lookup_join(
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, row_id: str, as_of: str, event_order: Sequence[str]
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    row_id: str,
+    as_of: str,
+    event_order: Sequence[str],
 ) -> DataFrame:
     """Add ``event``: the last event of a row's key at or before the time expression ``as_of``.
 
@@ -77,9 +82,8 @@ def as_of_join(
     )
     timeline = happened.unionByName(asked, allowMissingColumns=True)
     order = ["_at", "_event IS NULL", "_event", "_id"]
-    matched = with_running(
-        timeline, ["_key"], order, {"event": max_before("_event")}, shard_sample(timeline)
-    )
+    latest = {"event": max_before("_event")}
+    matched = with_running(timeline, ["_key"], order, latest, is_large(timeline))
     return matched.where("_event IS NULL").select("_row.*", "event")
 
 

@@ -16,8 +16,8 @@ from tabwarden.functions.rounding import leading_bits, rounded_ratio
 from tabwarden.functions.sql import array_of, literal
 from tabwarden.operators.columns import require_choice
 from tabwarden.operators.joins import lookup_join
-from tabwarden.operators.ordered import shard_sample, sum_before, with_running
-from tabwarden.runtime import checkpointed
+from tabwarden.operators.ordered import is_large, sum_before, with_running
+from tabwarden.runtime import broadcast_values, checkpointed
 
 Thresholds = Mapping[str, float | None]
 
@@ -37,6 +37,7 @@ HAS_PREDICTION = "label IN (0, 1) AND prediction IN (0, 1)"
 HAS_PROBABILITY = "label IN (0, 1) AND probability IS NOT NULL AND NOT isnan(probability)"
 
 _SCORE_BITS = 9
+_NEGATIVES_BELOW = {"negatives_below": sum_before("negatives")}
 
 
 def require_metrics(names: Iterable[str]) -> None:
@@ -79,7 +80,7 @@ def with_gate(metrics: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``test_size``, the confusion counts, the metrics in ``thresholds``, and the gate."""
+    """Per group: ``test_size``, confusion counts, the metrics in ``thresholds``, and the gate."""
     require_metrics(thresholds)
     counts = confusion_counts(scored, by)
     area = []
@@ -112,24 +113,27 @@ def area_under_roc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     it. Gives ``n_positive``, ``n_negative``, ``auc_exact`` and the rounded ``auc_roc``, which are
     null if a class is absent.
     """
-    usable = scored.where(HAS_PROBABILITY)
-    tallies = usable.groupBy(*by, "probability").agg(*_class_counts())
-    below = {"negatives_below": sum_before("negatives")}
-    ranked = with_running(tallies, by, ["probability"], below, shard_sample(scored))
-    return ranked.groupBy(*by).agg(*_pair_counts()).selectExpr(
-        *by,
-        "n_positive",
-        "n_negative",
-        "try_divide(double(half_pairs_won), double(half_pairs)) AS auc_exact",
-        f"{rounded_ratio('half_pairs_won', 'half_pairs')} AS auc_roc",
+    tallies = scored.where(HAS_PROBABILITY).groupBy(*by, "probability").agg(*_class_counts())
+    return (
+        with_running(tallies, by, ["probability"], _NEGATIVES_BELOW, is_large(scored))
+        .groupBy(*by)
+        .agg(*_pair_counts(halves_within="1"))
+        .selectExpr(
+            *by,
+            "n_positive",
+            "n_negative",
+            "try_divide(double(half_pairs_won), double(half_pairs)) AS auc_exact",
+            f"{rounded_ratio('half_pairs_won', 'half_pairs')} AS auc_roc",
+        )
     )
 
 
 def approximate_area_under_roc(scored: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
     """``auc_roc`` to within ``tolerance``, from a histogram of each group's probabilities.
 
-    Only pairs within one bucket can be misjudged, so the histogram also bounds its own error.
-    Groups whose bound is too wide, because their probabilities crowd together, are done exactly.
+    Pairs can be misjudged only in buckets where the two classes interleave, so the histogram also
+    bounds its own error. Groups whose bound is too wide, because their probabilities crowd
+    together, are done exactly.
     """
     usable = scored.where(HAS_PROBABILITY)
     extremes = (
@@ -137,14 +141,18 @@ def approximate_area_under_roc(scored: DataFrame, by: Sequence[str], tolerance:
         for end in ("min", "max")
         for label, name in enumerate(("negative", "positive"))
     )
+    known_halves = """CASE
+        WHEN max_negative < min_positive THEN 2
+        WHEN max_positive < min_negative THEN 0
+        WHEN min_negative = max_positive AND min_positive = max_negative THEN 1 END"""
     bucket = F.expr(f"{leading_bits('probability', _SCORE_BITS)} AS bucket")
     tallies = usable.groupBy(*by, bucket).agg(*_class_counts(), *extremes)
-    mixed = "least(min_negative, min_positive) < greatest(max_negative, max_positive)"
-    doubtful = F.expr(f"sum(if({mixed}, double(positives) * negatives, 0)) AS doubtful")
+    tallies = tallies.selectExpr("*", f"{known_halves} AS halves")
+    doubtful = F.expr("sum(if(halves IS NULL, double(positives) * negatives, 0)) AS doubtful")
     estimates = checkpointed(
-        with_running(tallies, by, ["bucket"], {"negatives_below": sum_before("negatives")}, None)
+        with_running(tallies, by, ["bucket"], _NEGATIVES_BELOW, large=False)
         .groupBy(*by)
-        .agg(*_pair_counts(), doubtful)
+        .agg(*_pair_counts(halves_within="coalesce(halves, 1)"), doubtful)
         .selectExpr(
             *by,
             "n_positive",
@@ -154,10 +162,15 @@ def approximate_area_under_roc(scored: DataFrame, by: Sequence[str], tolerance:
         )
     )
     settled, unsettled = estimates.where("settled").drop("settled"), estimates.where("NOT settled")
-    if unsettled.isEmpty():
+    n_unsettled = unsettled.count()
+    if not n_unsettled:
         return settled
     group = F.struct(*by).alias("_group")
-    open_rows = lookup_join(usable.select("*", group), unsettled.select(group), ["_group"], "left_semi")
+    grouped, open_groups = usable.select("*", group), unsettled.select(group)
+    if n_unsettled <= broadcast_values(scored.sparkSession):
+        open_rows = grouped.join(F.broadcast(open_groups), "_group", "left_semi")
+    else:
+        open_rows = lookup_join(grouped, open_groups, ["_group"], "left_semi")
     exact = area_under_roc(open_rows, by).withColumn("auc_roc", F.col("auc_exact"))
     return settled.unionByName(exact.drop("auc_exact"))
 
@@ -179,7 +192,8 @@ def cutoff_sweep(scored: DataFrame, by: Sequence[str], percents: Sequence[int])
         .groupBy(*by)
         .agg(*_class_counts(), F.expr(f"array({above}) AS cutoffs"))
         .selectExpr("*", "inline(cutoffs)")
-        .selectExpr(*by, "cutoff_percent", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn")
+        .selectExpr("*", "positives - tp AS fn", "negatives - fp AS tn")
+        .select(*by, "cutoff_percent", *CONFUSION)
     )
     by_merit = Window.partitionBy(*by).orderBy(F.desc("f1"), "cutoff_percent")
     return with_metrics(counts).withColumn("is_best", F.row_number().over(by_merit) == 1)
@@ -207,9 +221,13 @@ def _class_counts() -> list[Column]:
     return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def _pair_counts() -> list[Column]:
-    """Pairs are counted in halves, for the ties, and as decimals, since they outgrow a bigint."""
-    won = "CAST(positives AS decimal(16, 0)) * (2 * negatives_below + negatives)"
+def _pair_counts(halves_within: str) -> list[Column]:
+    """Pairs are counted in halves, for the ties, and as decimals, since they outgrow a bigint.
+
+    ``halves_within`` is what a positive wins against a negative of its own tally.
+    """
+    halves = f"2 * negatives_below + {halves_within} * negatives"
+    won = f"CAST(positives AS decimal(16, 0)) * ({halves})"
     return [
         F.expr("coalesce(sum(positives), 0) AS n_positive"),
         F.expr("coalesce(sum(negatives), 0) AS n_negative"),

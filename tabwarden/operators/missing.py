@@ -79,7 +79,8 @@ def handle_missing(
         dragged = robust and outliers.shows_outliers(summary, outlier_method, outlier_threshold)
         return summary.median if dragged else summary.mean
 
-    summaries = summarize(rows, columns, MEDIAN + outliers.METHODS[outlier_method] if robust else ())
+    quantiles = MEDIAN + outliers.METHODS[outlier_method] if robust else ()
+    summaries = summarize(rows, columns, quantiles)
     return FillValues({name: centre(summary) for name, summary in summaries.items()}).apply(rows)
 
 

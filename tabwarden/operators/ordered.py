@@ -1,25 +1,25 @@
 """Running totals and ranks within groups of any size.
 
 A plain window hands a whole group to one task. Here a sample of the sort keys cuts large groups
-into ranges ("shards"). The window runs per shard, and each shard adds what the shards before it
-amount to. The cuts are constants of the plan, so a retried task puts each row where it was, and
-the result does not depend on where they fall.
+into ranges ("shards"). The window runs per shard, and each shard adds what the other shards of its
+group amount to. The cuts are constants of the plan, so a retried task puts each row where it was,
+and the result does not depend on where they fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tabwarden.runtime import shard_rows
+from tabwarden.runtime import checkpointed, shard_rows
 
 SAMPLES_PER_SHARD = 16
-MAX_SAMPLE_ROWS = 500_000
+# Beyond this many cuts, shards grow instead of multiplying.
+MAX_CUTS = 100_000
 
 # Up to this many rows per group, Spark prunes a ranking in every map task before the shuffle.
 _PRUNED_RANK_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -33,6 +33,10 @@ class Running:
     expression: str
     whole_group: bool = False
 
+    @property
+    def aggregate(self) -> Column:
+        return F.expr(f"{self.function}({self.expression})")
+
 
 def sum_before(expression: str) -> Running:
     """The sum over the earlier rows of the group; 0 for the first row."""
@@ -49,16 +53,9 @@ def group_sum(expression: str) -> Running:
     return Running("sum", expression, whole_group=True)
 
 
-def shard_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame | None:
-    """A sample from which to cut shards, or None if all of ``rows`` fit in one.
-
-    ``fan_out`` is the number of rows that the caller will make of each sampled row.
-    """
-    limit, count = shard_rows(rows.sparkSession), rows.count()
-    if count <= limit:
-        return None
-    fraction = min(1.0, SAMPLES_PER_SHARD / limit, MAX_SAMPLE_ROWS / (count * fan_out))
-    return rows.sample(fraction=fraction, seed=0)
+def is_large(rows: DataFrame) -> bool:
+    """Whether a group among these rows could be too much for one task."""
+    return rows.count() > shard_rows(rows.sparkSession)
 
 
 def with_running(
@@ -66,42 +63,37 @@ def with_running(
     by: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, Running],
-    sample: DataFrame | None,
+    large: bool = True,
 ) -> DataFrame:
     """Add ``aggregates`` over the groups ``by``, ascending by the expressions ``order``.
 
-    ``order`` must tell all rows of a group apart. ``sample`` comes from ``shard_sample``; it may be
-    drawn from the rows before they were aggregated, as long as ``by`` and ``order`` apply to it.
+    ``order`` must tell all rows of a group apart. A caller who knows that no group is ``large``,
+    by construction or from ``is_large`` on the source table, gets a plain window.
     """
-    shard = None if sample is None else _shard_number(sample, [*by, *order])
-    if shard is None:
+    if not large:
         return rows.withColumns(_windows(by, order, aggregates))
 
-    keys = [*by, "_shard"]
-    sharded = rows.withColumn("_shard", shard)
-    per_shard = sharded.groupBy(*keys).agg(
-        *(F.expr(f"{one.function}({one.expression}) AS _own_{name}") for name, one in aggregates.items())
-    )
-    carries = {
-        f"_carry_{name}": Running(one.function, f"_own_{name}", one.whole_group)
-        for name, one in aggregates.items()
-    }
-    carried = per_shard.withColumns(_windows(by, ["_shard"], carries)).select(
-        *(F.col(key).alias(f"_of_{key}") for key in keys), *carries
+    # Sample, carries and windows each read the rows, which would otherwise be computed thrice.
+    rows = checkpointed(rows)
+    sharded = _with_shard(rows, by, order)
+    if sharded is None:
+        return rows.withColumns(_windows(by, order, aggregates))
+    keys, carried = [*by, "_shard"], _carries(sharded, by, aggregates)
+    same_shard = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+    return (
+        sharded.withColumns(_windows(keys, order, aggregates))
+        .join(F.broadcast(carried), same_shard, "left")
+        .withColumns({name: _with_carry(name, one) for name, one in aggregates.items()})
+        .drop("_shard", *carried.columns)
     )
-    local = {name: one for name, one in aggregates.items() if not one.whole_group}
-    same_shard = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys))
-    joined = sharded.withColumns(_windows(keys, order, local)).join(carried, same_shard)
-    combined = {name: _combine(name, one) for name, one in aggregates.items()}
-    return joined.withColumns(combined).drop("_shard", *carried.columns)
 
 
 def with_place(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], sample: DataFrame | None
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], large: bool = True
 ) -> DataFrame:
     """Add ``place``, counted from 1 within each group, and ``group_size``."""
     aggregates = {"place": sum_before("1"), "group_size": group_sum("1")}
-    return with_running(rows, by, order, aggregates, sample).withColumn("place", F.col("place") + 1)
+    return with_running(rows, by, order, aggregates, large).withColumn("place", F.col("place") + 1)
 
 
 def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
@@ -111,7 +103,7 @@ def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: in
     if n <= int(rows.sparkSession.conf.get(_PRUNED_RANK_SETTING)):
         window = Window.partitionBy(*by).orderBy(*map(F.expr, order))
         return rows.withColumn("place", F.row_number().over(window)).where(f"place <= {n}")
-    placed = with_place(rows, by, order, shard_sample(rows)).where(f"place <= {n}")
+    placed = with_place(rows, by, order).where(f"place <= {n}")
     return placed.withColumn("place", F.col("place").cast("int")).drop("group_size")
 
 
@@ -123,29 +115,61 @@ def _windows(
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
     for name, one in aggregates.items():
-        value = F.expr(f"{one.function}({one.expression})").over(whole if one.whole_group else before)
+        value = one.aggregate.over(whole if one.whole_group else before)
         columns[name] = F.coalesce(value, F.lit(0)) if one.function == "sum" else value
     return columns
 
 
-def _combine(name: str, aggregate: Running) -> Column:
-    carry = F.col(f"_carry_{name}")
+def _carries(sharded: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    """What each piece of a group that was cut needs to know of the other pieces.
+
+    A cut runs through one group at most, so this has no more than ``2 * MAX_CUTS`` rows.
+    """
+    own = (one.aggregate.alias(f"_own_{name}") for name, one in aggregates.items())
+    carries = {
+        f"_carry_{name}": replace(one, expression=f"_own_{name}")
+        for name, one in aggregates.items()
+    }
+    return (
+        sharded.groupBy(*by, "_shard")
+        .agg(*own)
+        .withColumns(_windows(by, ["_shard"], {**carries, "_pieces": group_sum("1")}))
+        .where("_pieces > 1")
+        .select(*(F.col(key).alias(f"_of_{key}") for key in (*by, "_shard")), *carries)
+    )
+
+
+def _with_carry(name: str, aggregate: Running) -> Column:
+    carry, own = F.col(f"_carry_{name}"), F.col(name)
     if aggregate.whole_group:
-        return carry
-    return carry + F.col(name) if aggregate.function == "sum" else F.greatest(carry, name)
-
-
-def _shard_number(sample: DataFrame, sort_key: Sequence[str]) -> Column:
-    """The number of cuts at or below a row's sort key, found by binary search."""
-    key = F.struct(*(F.expr(part).alias(f"part_{at}") for at, part in enumerate(sort_key)))
-    keys = sample.select(key.alias("key")).limit(2 * MAX_SAMPLE_ROWS)
-    every_nth = f"(key, at) -> at % {SAMPLES_PER_SHARD} = 0"
-    chosen = keys.selectExpr(f"filter(sort_array(collect_list(key)), {every_nth}) AS cuts")
-    as_json, n_cuts = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType)
-    steps = F.lit([2**power for power in range(n_cuts.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
+        return F.coalesce(carry, own)
+    return F.coalesce(carry + own, own) if aggregate.function == "sum" else F.greatest(carry, own)
+
+
+def _with_shard(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Add ``_shard``, the number of cuts at or below a row; None if no group needs cutting."""
+    limit, count = shard_rows(rows.sparkSession), rows.count()
+    if count <= limit:
+        return None
+    key = F.struct(*(F.expr(part).alias(f"part_{at}") for at, part in enumerate([*by, *order])))
+    keyed = rows.withColumn("_sort_key", key)
+    fraction = min(1.0, SAMPLES_PER_SHARD / max(limit, 2 * count / MAX_CUTS))
+    chosen = (
+        keyed.sample(fraction=fraction, seed=0)
+        .withColumn("_no", F.row_number().over(Window.partitionBy(*by).orderBy("_sort_key")))
+        .where(f"_no % {SAMPLES_PER_SHARD} = 0")
+        .orderBy("_sort_key")
+        .select(F.to_json("_sort_key"))
     )
+    cuts = [cut for (cut,) in chosen.take(MAX_CUTS)]
+    if not cuts:
+        return None
+
+    # A binary search with one projection per level. As JSON, the cuts suit keys of any type.
+    cut_list = ArrayType(keyed.schema["_sort_key"].dataType)
+    searched = keyed.withColumn("_shard", F.lit(0))
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        level = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
+        passed = F.when(F.get(level, F.col("_shard")) <= F.col("_sort_key"), 1).otherwise(0)
+        searched = searched.withColumn("_shard", 2 * F.col("_shard") + passed)
+    return searched.drop("_sort_key")

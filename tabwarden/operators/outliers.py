@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tabwarden.functions.sql import is_outside, literal, quote
 from tabwarden.operators.cells import value_counts
 from tabwarden.operators.columns import numeric_fields_of, require_choice
-from tabwarden.operators.summary import Summary, summarize, summarize_cells
+from tabwarden.operators.summary import Summary, summarize, summarize_counts
 from tabwarden.runtime import cached
 
 DEFAULT_THRESHOLD = 1.5
@@ -104,11 +104,11 @@ def screen_outliers(
             outside = is_outside(field, lower, upper) if worth_counting else "false"
             entries.append(
                 f"struct({literal(field.name)} AS feature, {literal(method)} AS outlier_method, "
-                f"double({literal(lower)}) AS lower_bound, double({literal(upper)}) AS upper_bound, "
-                f"count_if({outside}) AS outlier_rows)"
+                f"double({literal(lower)}) AS lower_bound, "
+                f"double({literal(upper)}) AS upper_bound, count_if({outside}) AS outlier_rows)"
             )
-    counted = rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
-    return counted.selectExpr("*", "outlier_rows > 0 AS has_outliers")
+    counted = rows.selectExpr(f"array({', '.join(entries)}) AS entries")
+    return counted.selectExpr("inline(entries)").selectExpr("*", "outlier_rows > 0 AS has_outliers")
 
 
 def trim_until_stable(
@@ -141,4 +141,4 @@ def _summary(rows: DataFrame, column: str, method: str) -> Summary:
 
 
 def _summary_of_counts(counts: DataFrame) -> Summary:
-    return summarize_cells(lambda slots: counts, 1, METHODS["iqr"])[0]
+    return summarize_counts(counts, METHODS["iqr"]).get(0, Summary())

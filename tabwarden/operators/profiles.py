@@ -49,18 +49,14 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str], rank_error: float =
 
 def category_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every category of every column, with its count, its share and whether it is the mode."""
-    counts = category_counts(rows, columns)
+    counts = category_counts(rows, columns).where("category IS NOT NULL")
     per_column = category_totals(counts, fields_of(rows, columns))
-    return (
-        counts.where("category IS NOT NULL")
-        .join(F.broadcast(per_column), "slot")
-        .selectExpr(
-            f"{slot_name(columns)} AS feature",
-            "category",
-            "n AS n_rows",
-            "n / n_values AS row_share",
-            "category = mode AS is_mode",
-            "n_distinct",
-            "n_missing",
-        )
+    return counts.join(F.broadcast(per_column), "slot").selectExpr(
+        f"{slot_name(columns)} AS feature",
+        "category",
+        "n AS n_rows",
+        "n / n_values AS row_share",
+        "category = mode AS is_mode",
+        "n_distinct",
+        f"{rows.count()} - n_values AS n_missing",
     )

@@ -1,4 +1,4 @@
-"""Is a table fit to train on? Structure, acceptance checks, gaps, duplicates and a version stamp."""
+"""Is a table fit to train on? Structure, acceptance checks, gaps, duplicates and its version."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwarden.functions.hashing import row_digest
+from tabwarden.functions.hashing import row_content
 from tabwarden.functions.rounding import rounded_ratio
 from tabwarden.functions.sql import (
     as_category,
@@ -84,8 +84,9 @@ def quality_report(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
         f"coalesce(sum({count_true(map(is_missing, rows.schema))}), 0) AS total_nulls",
         *(f"{aggregate} AS {quote(name)}" for name, aggregate in ranges.items()),
     )
-    distinct = rows.selectExpr(*row_digest(rows.schema)).distinct().selectExpr("count(*) AS n_distinct")
-    percentage = rounded_ratio("100 * max(total_nulls)", f"{len(rows.columns)} * max(total_rows)", 2)
+    distinct = _digests(rows).distinct().selectExpr("count(*) AS n_distinct")
+    n_cells = f"{len(rows.columns)} * max(total_rows)"
+    percentage = rounded_ratio("100 * max(total_nulls)", n_cells, 2)
     return totals.unionByName(distinct, allowMissingColumns=True).selectExpr(
         "max(total_rows) AS total_rows",
         "max(total_nulls) AS total_nulls",
@@ -96,11 +97,10 @@ def quality_report(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 
 def duplicate_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The groups of rows equal in all columns but ``key``: ``first_key``, ``n_rows``, ``n_keys``."""
+    """Groups of rows equal in all columns but ``key``: ``first_key``, ``n_rows``, ``n_keys``."""
     fields_of(rows, [key])
-    content = [field for field in rows.schema if field.name != key]
     return (
-        rows.selectExpr(*row_digest(content), f"{quote(key)} AS key")
+        _digests(rows, key)
         .groupBy("digest_high", "digest_low")
         .agg(
             F.expr("min(key) AS first_key"),
@@ -120,6 +120,19 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     """
     sums = (f"sum(CAST(digest_{half} AS decimal(28, 0)))" for half in ("high", "low"))
     content = f"concat_ws('/', {literal(rows.schema.simpleString())}, count(*), {', '.join(sums)})"
-    return rows.selectExpr(*row_digest(rows.schema)).selectExpr(
-        "count(*) AS n_rows", f"{len(rows.columns)} AS n_columns", f"sha2({content}, 256) AS data_version"
+    return _digests(rows).selectExpr(
+        "count(*) AS n_rows",
+        f"{len(rows.columns)} AS n_columns",
+        f"sha2({content}, 256) AS data_version",
     )
+
+
+def _digests(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Per row its ``key``, and 128 bits for all other columns: ``digest_high`` and ``digest_low``.
+
+    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    """
+    content = row_content([field for field in rows.schema if field.name != key])
+    keyed = rows.selectExpr(f"{quote(key) if key else 'NULL'} AS key", f"{content} AS content")
+    halves = (f"xxhash64('{half}', content) AS digest_{half}" for half in ("high", "low"))
+    return keyed.selectExpr("key", *halves)

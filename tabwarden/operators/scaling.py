@@ -22,7 +22,7 @@ def scale(rows: DataFrame, columns: Sequence[str], method: str = "min-max") -> D
     fields = numeric_fields_of(rows, columns)
     require_choice("scaling method", method, METHODS)
     summaries = summarize(rows, columns)
-    scaled = {field.name: _scaled(as_number(field), summaries[field.name], method) for field in fields}
+    scaled = {one.name: _scaled(as_number(one), summaries[one.name], method) for one in fields}
     return set_columns(rows, scaled)
 
 

@@ -8,24 +8,24 @@ a bounded histogram per column, which gives everything but the quantiles of fine
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabwarden.functions.rounding import leading_bits
 from tabwarden.functions.sql import literals
-from tabwarden.operators.cells import numeric_cells
+from tabwarden.operators.cells import numeric_cells, per_value
 from tabwarden.operators.selection import CellSource, histogram, values_at_ranks
 
 MEDIAN = (0.5,)
 QUARTILES = (0.25, 0.5, 0.75)
 
-_HISTOGRAM_BITS = 10
+_BUCKET = leading_bits("value", 10)
 
+Piece = Mapping[str, float]
 PositionRule = Callable[[Fraction, int], Fraction]
 
 
@@ -77,32 +77,83 @@ def summarize(
         cells = numeric_cells(rows, [columns[slot] for slot in slots])
         return cells.selectExpr(f"array({literals(slots)})[slot] AS slot", "value", "1L AS n")
 
-    summaries = summarize_cells(cells_of, len(columns), probabilities, rank_error, position)
-    return dict(zip(columns, summaries))
+    if not columns:
+        return {}
+    bucket = _BUCKET if probabilities else "if(value IS NULL, NULL, 0D)"
+    aggregates = ("count(*) AS count", "avg(value) AS mean", "var_pop(value) AS variance")
+    pieces, missing = _first_pass(numeric_cells(rows, columns), bucket, aggregates)
+    quantiles = _quantiles(cells_of, pieces, probabilities, rank_error, position)
+    summaries = {name: Summary(missing=missing[slot]) for slot, name in enumerate(columns)}
+    for slot, own in pieces.items():
+        count, low, high = _extent(own)
+        summary = Summary(count, missing[slot], low, high, *_moments(own), quantiles[slot])
+        summaries[columns[slot]] = summary
+    return summaries
+
+
+def summarize_counts(counts: DataFrame, probabilities: Sequence[float]) -> dict[int, Summary]:
+    """Count, range and exact quantiles of each slot of ``value_counts`` that has a value."""
+    pieces, missing = _first_pass(counts, _BUCKET, ["sum(n) AS count"])
+    quantiles = _quantiles(lambda slots: counts, pieces, probabilities, 0.0, interpolated)
+    summaries = {}
+    for slot, own in pieces.items():
+        count, low, high = _extent(own)
+        summaries[slot] = Summary(count, missing[slot], low, high, quantiles=quantiles[slot])
+    return summaries
+
+
+def _first_pass(
+    cells: DataFrame, bucket: str, aggregates: Sequence[str]
+) -> tuple[dict[int, list[Piece]], Counter[int]]:
+    """Per slot, the pieces of its histogram and its number of missing cells."""
+    bucketed = cells.selectExpr("*", f"{bucket} AS bucket")
+    extremes = ("min(value) AS low", "max(value) AS high")
+    counted = per_value(bucketed, ["slot"], "bucket", [*extremes, *aggregates])
+    pieces, missing = {}, Counter()
+    for piece in counted.toArrow().to_pylist():
+        if piece["bucket"] is None:
+            missing[piece["slot"]] = piece["count"]
+        else:
+            pieces.setdefault(piece["slot"], []).append(piece)
+    return pieces, missing
+
+
+def _extent(pieces: Sequence[Piece]) -> tuple[int, float, float]:
+    counts, lows, highs = ([piece[name] for piece in pieces] for name in ("count", "low", "high"))
+    return sum(counts), min(lows), max(highs)
+
+
+def _moments(pieces: Sequence[Piece]) -> tuple[float, float | None]:
+    """Mean and sample standard deviation, from the spread within and between the pieces."""
+    count, low, high = _extent(pieces)
+    if low == high:
+        # Rounding in the sums must not move a constant column off its value.
+        return low, 0.0 if count > 1 else None
+    mean = math.fsum(piece["count"] * piece["mean"] for piece in pieces) / count
+    squares = math.fsum(
+        piece["count"] * (piece["variance"] + (piece["mean"] - mean) * (piece["mean"] - mean))
+        for piece in pieces
+    )
+    return mean, math.sqrt(squares / (count - 1))
 
 
-def summarize_cells(
+def _quantiles(
     cells_of: CellSource,
-    n_slots: int,
-    probabilities: Sequence[float] = (),
-    rank_error: float = 0.0,
-    position: PositionRule = interpolated,
-) -> list[Summary]:
-    """A ``Summary`` per slot of the rows ``(slot, value, n)``, each standing for ``n`` cells."""
-    if not n_slots:
-        return []
-    pieces, missing = _first_pass(cells_of(range(n_slots)))
-    summaries = [_moments(pieces[slot], missing[slot]) for slot in range(n_slots)]
+    pieces: Mapping[int, Sequence[Piece]],
+    probabilities: Sequence[float],
+    rank_error: float,
+    position: PositionRule,
+) -> dict[int, dict[float, float]]:
+    counts = {slot: sum(piece["count"] for piece in own) for slot, own in pieces.items()}
     positions = {
-        slot: {p: position(Fraction(str(p)), summary.count) for p in probabilities}
-        for slot, summary in enumerate(summaries)
-        if summary.count
+        slot: {p: position(Fraction(str(p)), count) for p in probabilities}
+        for slot, count in counts.items()
     }
     ranks = {
         slot: {to_rank(at) for at in places.values() for to_rank in (math.floor, math.ceil)}
         for slot, places in positions.items()
     }
-    histograms = {slot: histogram(pieces[slot]) for slot in ranks}
+    histograms = {slot: histogram(own) for slot, own in pieces.items()}
     values = values_at_ranks(cells_of, histograms, ranks, rank_error)
 
     def quantile(slot: int, at: Fraction) -> float:
@@ -110,48 +161,7 @@ def summarize_cells(
         share = float(at % 1)
         return low if low == high else low * (1 - share) + high * share
 
-    for slot, places in positions.items():
-        quantiles = {p: quantile(slot, at) for p, at in places.items()}
-        summaries[slot] = replace(summaries[slot], quantiles=quantiles)
-    return summaries
-
-
-def _first_pass(cells: DataFrame) -> tuple[dict[int, list[dict]], dict[int, int]]:
-    """Per slot, its histogram pieces and its number of missing cells.
-
-    Sums are taken of the distance from the bucket's centre, which keeps the variance accurate
-    when the values are large and close together.
-    """
-    counted = (
-        cells.selectExpr("*", f"{leading_bits('value', _HISTOGRAM_BITS)} AS centre")
-        .groupBy("slot", "centre")
-        .agg(
-            F.expr("sum(n) AS count"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("sum(n * (value - centre)) AS offsets"),
-            F.expr("sum(n * (value - centre) * (value - centre)) AS squares"),
-        )
-    )
-    pieces, missing = defaultdict(list), defaultdict(int)
-    for piece in counted.toArrow().to_pylist():
-        if piece["centre"] is None:
-            missing[piece["slot"]] = piece["count"]
-        else:
-            pieces[piece["slot"]].append(piece)
-    return pieces, missing
-
-
-def _moments(pieces: Sequence[Mapping], missing: int) -> Summary:
-    if not pieces:
-        return Summary(missing=missing)
-    count = sum(piece["count"] for piece in pieces)
-    low, high = min(piece["low"] for piece in pieces), max(piece["high"] for piece in pieces)
-    if low == high:
-        return Summary(count, missing, low, high, low, 0.0 if count > 1 else None)
-    mean = sum(piece["count"] * piece["centre"] + piece["offsets"] for piece in pieces) / count
-    squares = 0.0
-    for piece in pieces:
-        shift = piece["centre"] - mean
-        squares += piece["squares"] + shift * (2 * piece["offsets"] + shift * piece["count"])
-    return Summary(count, missing, low, high, mean, math.sqrt(max(squares, 0.0) / (count - 1)))
+    return {
+        slot: {p: quantile(slot, at) for p, at in places.items()}
+        for slot, places in positions.items()
+    }

@@ -11,15 +11,17 @@ from tabwarden.functions.sql import quote
 from tabwarden.models.preparation import Preparation
 from tabwarden.models.training import checked_spec, report_quality, split_by_label
 from tabwarden.operators import encoding, sampling
+from tabwarden.operators.categories import TooManyCategories
 from tabwarden.operators.columns import keep_columns, nan_to_null
 from tabwarden.operators.labels import with_balanced_weights, with_label
 from tabwarden.runtime import concurrently, output_folder
-from tabwarden.sources.published import VersionedFolder
+from tabwarden.sources.published import VersionedFolder, publish
 from tabwarden.sources.tables import read_dataset, read_live_rows
 from tabwarden.spec import DatasetSpec
 
 # The two-valued columns of the staff table, each with the value that becomes 1.
 POSITIVE_VALUES = {"attrition": "Yes", "over_time": "Yes", "over18": "Y"}
+MAX_INDICATOR_COLUMNS = 1000
 
 
 def encode_binary_columns(
@@ -49,21 +51,28 @@ def bin_income(
 def one_hot_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: DatasetSpec = STAFF
 ) -> DataFrame:
-    """Replace categorical features by indicator columns. Returns the indicators set in each row.
+    """Replace categorical features by indicators. Returns the indicators set in each row.
 
-    Writes the wide table to 'encoded', and beside it _indicators.json, which names its indicators.
+    Writes the table 'encoded' and the list of its 'indicators'. Each is a 0/1 column, unless that
+    would make the table too wide; then a row holds the names of those that are set.
     """
     rows = read_dataset(spark, data_dir, spec)
-    encoder = encoding.OneHot.fit(rows, spec.categorical)
-    indicators = encoder.indicators(rows)
-    table = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'one-hot')}/encoded")
-    with table.new_version() as folder:
-        encoder.apply(rows).write.parquet(folder)
-        table.files.write_json(f"{folder}/_indicators.json", [one._asdict() for one in indicators])
-    return rows.selectExpr(
-        *map(quote, spec.key),
-        f"{encoder.set_names(rows)} AS set_indicators",
-        f"{len(indicators)} AS n_indicators",
+    try:
+        wide = encoding.OneHot.fit(rows, spec.categorical)
+        sparse = wide.sparse()
+        encoder = wide if sparse.n_indicators <= MAX_INDICATOR_COLUMNS else sparse
+    except TooManyCategories:
+        encoder = sparse = encoding.SparseOneHot.fit(rows, spec.categorical)
+    folder = output_folder(spark, output_dir, "one-hot")
+    concurrently(
+        spark,
+        [
+            lambda: publish(encoder.apply(rows), f"{folder}/encoded"),
+            lambda: publish(encoder.indicators(rows), f"{folder}/indicators"),
+        ],
+    )
+    return sparse.apply(rows).selectExpr(
+        *map(quote, spec.key), "set_indicators", f"{sparse.n_indicators} AS n_indicators"
     )
 
 
@@ -133,7 +142,8 @@ def prepare_training_table(
             lambda: split_by_label(rows, spec),
         ],
     )
-    examples = sided.selectExpr(
+    # A partitioned write sorts by side, which is cheaper before the rows are encoded.
+    examples = sided.sortWithinPartitions("side").selectExpr(
         *map(quote, spec.key), "label", f"{preparation.features(sided)} AS features", "side"
     )
     table = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'training-table')}/examples")

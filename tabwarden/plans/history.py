@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwarden.attrition import SUITE
+from tabwarden.models.suite import Suite
 from tabwarden.operators.metrics import METRICS
 from tabwarden.runtime import output_folder
 from tabwarden.sources.tables import read_table
@@ -91,8 +93,15 @@ def analyze_experiments(
     experiment_name: str | None = None,
     metric: str = "f1",
     top_n: int = 5,
+    scenario: str | None = None,
+    suite: Suite = SUITE,
 ) -> DataFrame:
-    """Compare the finished runs of each experiment, or of one: its best runs and model types."""
+    """Compare the finished runs of each experiment: its best runs and its model types.
+
+    One experiment can be picked by its name, or by the scenario whose runs it holds.
+    """
+    if experiment_name is None and scenario is not None:
+        experiment_name = suite.title(scenario)
     comparison = RunHistory(spark, data_dir).comparison(metric, top_n, experiment_name)
     return named_after(comparison, metric)
 

@@ -11,7 +11,7 @@ from tabwarden.attrition import STAFF
 from tabwarden.operators.quality import acceptance_checks
 from tabwarden.runtime import output_folder
 from tabwarden.sources.csv_files import read_lines
-from tabwarden.sources.exports import ExportTable, validate_files
+from tabwarden.sources.exports import ExportTable, parse_lines, rejection_summary, validate_files
 from tabwarden.sources.tables import SCHEMAS, read_dataset, read_table
 from tabwarden.spec import DatasetSpec
 
@@ -46,6 +46,17 @@ def validate_export_files(
     return validate_files(_export_lines(spark, data_dir, csv_path), spec.features, spec.target)
 
 
+def export_rejection_summary(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None
+) -> DataFrame:
+    """Dry-run a load: per file and reason, how many lines would be rejected and which comes first.
+
+    This is the list to send back to whoever produces the exports.
+    """
+    lines = _export_lines(spark, data_dir, csv_path)
+    return rejection_summary(parse_lines(lines, StructType.fromDDL(SCHEMAS["staff"]), STAFF.key))
+
+
 def accept_dataset(spark: SparkSession, data_dir: str, spec: DatasetSpec = STAFF) -> DataFrame:
     """Check a delivery's columns, target values and ranges. The command fails unless all hold."""
     return acceptance_checks(read_dataset(spark, data_dir, spec), spec)

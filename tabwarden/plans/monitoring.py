@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwarden.attrition import STAFF
+from tabwarden.attrition import REHEARSED_SHIFTS, STAFF
 from tabwarden.drift import categorical, numeric, page, report, snapshots
+from tabwarden.drift.rehearsal import filled_separately, rehearse
 from tabwarden.drift.rules import FEATURE_THRESHOLD, MAX_DRIFT_SHARE
-from tabwarden.drift.shifts import AddNoise, Multiply, Overwrite, apply_shifts
-from tabwarden.operators import sampling
 from tabwarden.operators.categories import UNKNOWN
 from tabwarden.operators.columns import set_columns
-from tabwarden.operators.missing import fill_by_type
-from tabwarden.runtime import cached, concurrently, output_folder, small_table
+from tabwarden.runtime import output_folder, small_table
 from tabwarden.sources.files import Files
+from tabwarden.sources.published import publish
 from tabwarden.sources.tables import (
     read_as_found,
     read_dataset,
@@ -30,15 +28,6 @@ from tabwarden.spec import DatasetSpec
 
 logger = logging.getLogger(__name__)
 
-# The rehearsed change of workforce: higher pay, longer commutes, older, more overtime, more sales.
-REHEARSED_SHIFTS = {
-    "monthly_income": Multiply(1.15, 1.45),
-    "distance_from_home": AddNoise(mean=4.0, deviation=1.5, at_least=1.0),
-    "age": Overwrite(0.2, range(45, 61)),
-    "over_time": Overwrite(0.3, ["Yes"]),
-    "department": Overwrite(0.2, ["Sales"]),
-}
-
 
 def monitor_live_drift(
     spark: SparkSession,
@@ -57,7 +46,7 @@ def monitor_live_drift(
     """
     reference = read_as_found(spark, reference_path or table_path(data_dir, spec.table))
     production = read_as_found(spark, production_path or table_path(data_dir, "live_rows"))
-    sides = _filled_separately(reference, production, spec)
+    sides = filled_separately([reference, production], spec)
     tested = report.drift_report(*sides, report.standard_tests(spec), threshold=threshold)
     gated = _gate_and_write(tested, max_drift_share, report_path)
     return gated.drop("reference_rows", "production_rows")
@@ -75,19 +64,25 @@ def monitor_holdout_drift(
 
     Writes and gates like monitor-live-drift. A monitor that works finds all five.
     """
-    rows = read_dataset(spark, data_dir, spec)
-    key, seed = spec.key or rows.columns, spec.random_state
-    sided = sampling.split(rows, key, spec.target, spec.test_size, seed, keep_copy_no=True)
-    is_kept, is_held_out = "side = 'train'", "side = 'test'"
-    with cached(sided):
-        kept, held = sided.selectExpr(f"count_if({is_kept})", f"count_if({is_held_out})").first()
-        reference, batch = _filled_separately(sided.where(is_kept), sided.where(is_held_out), spec)
-        shifted = apply_shifts(batch, REHEARSED_SHIFTS, [*key, sampling.COPY_NO], seed)
-        tested = report.drift_report(reference, shifted, report.standard_tests(spec), (), threshold)
-        sized = set_columns(tested, {"reference_rows": f"{kept}L", "production_rows": f"{held}L"})
+    tests = report.standard_tests(spec)
+    with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
+        tested = report.drift_report(staged.reference, staged.production, tests, (), threshold)
+        sizes = {"reference_rows": staged.reference_rows, "production_rows": staged.production_rows}
+        sized = set_columns(tested, {name: f"{size}L" for name, size in sizes.items()})
         return _gate_and_write(sized, max_drift_share, report_path).drop("statistic")
 
 
+def simulate_production_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: DatasetSpec = STAFF
+) -> DataFrame:
+    """Write 'batch': held-out training rows with five features shifted, to drill monitors with.
+
+    These are the rows that monitor-holdout-drift tests, and the same on every run.
+    """
+    with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
+        return publish(staged.production, f"{output_folder(spark, output_dir, 'rehearsal')}/batch")
+
+
 def drift_report_auto_method(
     spark: SparkSession,
     data_dir: str,
@@ -201,6 +196,11 @@ def summarize_drift_snapshots(
     return snapshots.summarize_snapshots(raw, max_drift_share)
 
 
+def list_drifted_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the evidence in each outside report: every drifted feature's test, score and limit."""
+    return snapshots.drifted_checks(read_table(spark, data_dir, "drift_snapshots"))
+
+
 def persistent_drift(spark: SparkSession, data_dir: str, min_streak: int = 3) -> DataFrame:
     """Find features that drifted in each of a model's latest reports: the signal to retrain."""
     streaks = snapshots.drift_streaks(read_table(spark, data_dir, "drift_snapshots"))
@@ -211,13 +211,6 @@ def _sides(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> tuple[DataF
     return read_dataset(spark, data_dir, spec), read_live_rows(spark, data_dir)
 
 
-def _filled_separately(
-    reference: DataFrame, production: DataFrame, spec: DatasetSpec
-) -> list[DataFrame]:
-    tasks = [partial(fill_by_type, side, spec.features) for side in (reference, production)]
-    return concurrently(reference.sparkSession, tasks)
-
-
 def _gate_and_write(tested: DataFrame, max_share: float, report_path: str | None) -> DataFrame:
     """Write the report, one row per feature, whichever way the gate falls."""
     spark = tested.sparkSession

@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwarden.attrition import SUITE
-from tabwarden.drift.rules import MAX_DRIFT_SHARE
-from tabwarden.models import upkeep
+from tabwarden.attrition import REHEARSED_SHIFTS, SUITE
+from tabwarden.drift.numeric import kolmogorov_smirnov
+from tabwarden.drift.rules import FEATURE_THRESHOLD, MAX_DRIFT_SHARE
+from tabwarden.drift.shifts import shifted_columns
+from tabwarden.models import diagnostics, upkeep
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.retraining import TimeSplit, labelled_requests, train_and_test
 from tabwarden.models.suite import Suite, Trial
@@ -17,7 +19,7 @@ from tabwarden.models.sweep import result_table
 from tabwarden.models.training import all_for_training
 from tabwarden.operators.labels import with_label, with_latest_outcome
 from tabwarden.operators.metrics import METRICS, evaluate
-from tabwarden.runtime import checkpointed, concurrently, output_folder, small_table
+from tabwarden.runtime import cached, checkpointed, concurrently, output_folder, small_table
 from tabwarden.sources.published import VersionedFolder, publish
 from tabwarden.sources.tables import (
     read_dataset,
@@ -55,10 +57,7 @@ def live_model_quality(
 ) -> DataFrame:
     """Review a model month by month on the production requests whose outcome is known by now."""
     spec = _release_trial(suite).spec
-    if model_path:
-        classifier = Classifier.load(spark, model_path)
-    else:
-        classifier = fit_release_model(spark, data_dir, suite)
+    classifier = _saved_or_fitted(spark, data_dir, model_path, suite)
     scored = classifier.score(read_live_months(spark, data_dir))
     outcomes = read_table(spark, data_dir, "outcomes")
     known = with_latest_outcome(scored.select("month_start", *SCORE_COLUMNS), outcomes, spec)
@@ -68,6 +67,43 @@ def live_model_quality(
     )
 
 
+def score_drift_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    threshold: float = FEATURE_THRESHOLD,
+    suite: Suite = SUITE,
+) -> DataFrame:
+    """Test each month's scores against those of the training rows: a warning that needs no labels.
+
+    Features may drift where the model does not look. Drifting scores show that it matters.
+    """
+    classifier = _saved_or_fitted(spark, data_dir, model_path, suite)
+    reference = classifier.score(read_dataset(spark, data_dir, _release_trial(suite).spec))
+    production = classifier.score(read_live_months(spark, data_dir))
+    tested = kolmogorov_smirnov(reference, production, ["probability"], ["month_start"], threshold)
+    return tested.drop("feature")
+
+
+def drift_impact_on_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    suite: Suite = SUITE,
+) -> DataFrame:
+    """Ask what the rehearsed shifts would do to production scores, one at a time and together.
+
+    Writes 'impact': per shift the mean probability, the share predicted 1 and the flipped requests.
+    """
+    classifier = _saved_or_fitted(spark, data_dir, model_path, suite)
+    seed = _release_trial(suite).spec.random_state
+    with cached(read_live_rows(spark, data_dir).distinct()) as requests:
+        changes = shifted_columns(requests, REHEARSED_SHIFTS, ["request_id"], seed)
+        impact = diagnostics.sensitivity(classifier, requests, changes)
+        return publish(impact, f"{output_folder(spark, output_dir, 'drift-impact')}/impact")
+
+
 def retrain_and_compare(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +173,14 @@ def fit_release_model(spark: SparkSession, data_dir: str, suite: Suite) -> Class
     return all_for_training(rows, trial.spec).fit(trial.settings)
 
 
+def _saved_or_fitted(
+    spark: SparkSession, data_dir: str, model_path: str | None, suite: Suite
+) -> Classifier:
+    if model_path:
+        return Classifier.load(spark, model_path)
+    return fit_release_model(spark, data_dir, suite)
+
+
 def _release_trial(suite: Suite) -> Trial:
     return suite.trials("release")[-1]
 

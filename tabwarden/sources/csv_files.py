@@ -47,7 +47,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(
         F.expr("min(position) AS first"), F.expr("count(*) AS size")
     )
-    placed = with_running(blocks, ["file_name"], ["block"], {"earlier": sum_before("size")}, None)
+    earlier = {"earlier": sum_before("size")}
+    placed = with_running(blocks, ["file_name"], ["block"], earlier, large=False)
     return lines.join(placed, ["file_name", "block"]).selectExpr(
         "file_name", "earlier + position - first + 1 AS line_no", "line_text"
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tabwarden.functions import csv_fields
 from tabwarden.functions.sql import array_of, literal, literals, quote
@@ -19,6 +19,10 @@ from tabwarden.sources.published import VersionedFolder
 
 _LINE = csv_fields.without_carriage_return("line_text")
 _IS_DATA = f"line_no != 1 AND {_LINE} != ''"
+_SHAPE_FAULT = """CASE
+    WHEN coalesce(array_min(positions), -1) < 0 THEN 'missing_columns'
+    WHEN fields IS NULL THEN 'broken_quoting'
+    WHEN size(fields) != width THEN 'wrong_field_count' END"""
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -48,26 +52,34 @@ def parse_lines(lines: DataFrame, schema: StructType, key: Sequence[str]) -> Dat
 
     Columns are found by name, so their order and any further columns do not matter.
     """
-    positions = array_of((f"array_position(names, {literal(name)}) - 1" for name in schema.names), "int")
+    positions = (f"array_position(names, {literal(name)}) - 1" for name in schema.names)
     layouts = file_headers(lines).selectExpr(
-        "file_name", "array_size(names) AS width", f"{positions} AS positions"
+        "file_name", "array_size(names) AS width", f"{array_of(positions, 'int')} AS positions"
     )
     data = lines.where(_IS_DATA).selectExpr("file_name", "line_no", f"{_LINE} AS line_text")
     texts = f"transform(positions, at -> {csv_fields.unless_missing('get(fields, at)')})"
-    values = (
-        f"{csv_fields.typed_value(f'_texts[{at}]', field.dataType)} AS {quote(field.name)}"
-        for at, field in enumerate(schema)
-    )
-    typed = (
+    split = (
         lookup_join(data, layouts, ["file_name"])
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr(*data.columns, f"{_shape_fault()} AS _fault", f"{texts} AS _texts")
-        .selectExpr("*", *values)
+        .selectExpr(*data.columns, f"{_SHAPE_FAULT} AS _fault", f"{texts} AS _texts")
     )
-    reason = f"coalesce(_fault, {_value_fault(schema, key)}) AS reason"
+    typed = _with_typed_columns(split, schema)
+    no_key = [f"if({quote(name)} IS NULL, {literal(f'missing_key {name}')}, NULL)" for name in key]
+    faults = ", ".join(["_fault", "concat('bad_number in ', _bad_column)", *no_key])
+    reason = f"coalesce({faults}) AS reason"
     return typed.selectExpr(*data.columns, reason, *map(quote, schema.names))
 
 
+def rejection_summary(parsed: DataFrame) -> DataFrame:
+    """Per file and ``reason`` of ``parse_lines``: ``n_lines`` and ``first_line_no``."""
+    return (
+        parsed.groupBy("file_name", "reason")
+        .agg(F.expr("count(reason) AS n_lines"), F.expr("min(line_no) AS first_line_no"))
+        # A filter on the reason itself would be pushed down, and parse every line a second time.
+        .where("n_lines > 0")
+    )
+
+
 class ExportTable:
     """The typed rows of all export files loaded so far, with what was rejected and why.
 
@@ -75,7 +87,9 @@ class ExportTable:
     not at all. Files on the list of an earlier load are skipped, so loading again doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+    ) -> None:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._key = key
@@ -120,7 +134,7 @@ class ExportTable:
         return refused.select("file_name", "reason", "missing_columns")
 
     def file_report(self) -> DataFrame:
-        """Per file: whether its header was accepted, and how many lines were loaded and rejected."""
+        """Per file: whether its header was accepted, and its loaded and rejected lines."""
         rejected = F.expr("count_if(part = 'rejected')")
         return (
             self._part("files", "rejected")
@@ -153,20 +167,19 @@ def _lacking(columns: Sequence[str]) -> str:
     return f"array_except({array_of(map(literal, columns), 'string')}, coalesce(names, array()))"
 
 
-def _shape_fault() -> str:
-    return """CASE
-        WHEN coalesce(array_min(positions), -1) < 0 THEN 'missing_columns'
-        WHEN fields IS NULL THEN 'broken_quoting'
-        WHEN size(fields) != width THEN 'wrong_field_count' END"""
-
+def _with_typed_columns(split: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the array ``_texts`` into columns; ``_bad_column`` is the first that will not convert.
 
-def _value_fault(schema: StructType, key: Sequence[str]) -> str:
-    """The first field that is not of its column's type, or else the first empty key column."""
-    faults = [
-        (f"{quote(field.name)} IS NULL AND _texts[{at}] IS NOT NULL", f"bad_number in {field.name}")
-        for at, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    ]
-    faults += [(f"{quote(name)} IS NULL", f"missing_key {name}") for name in key]
-    found = (f"if({condition}, {literal(reason)}, NULL)" for condition, reason in faults)
-    return f"coalesce({', '.join([*found, 'string(NULL)'])})"
+    The columns of one type share a loop, which keeps the generated code short enough to compile.
+    """
+    loops, failures, columns = [], [], []
+    for number, data_type in enumerate(dict.fromkeys(field.dataType for field in schema)):
+        places = [at for at, field in enumerate(schema) if field.dataType == data_type]
+        listed, values = f"array({literals(places)})", f"_values_{number}"
+        converted = csv_fields.typed_value("_texts[at]", data_type)
+        loops.append(f"transform({listed}, at -> {converted}) AS {values}")
+        failed = "if(value IS NULL AND _texts[at] IS NOT NULL, at, NULL)"
+        failures.append(f"zip_with({listed}, {values}, (at, value) -> {failed})")
+        columns += [f"{values}[{no}] AS {quote(schema[at].name)}" for no, at in enumerate(places)]
+    first_bad = f"get(array({literals(schema.names)}), array_min(concat({', '.join(failures)})))"
+    return split.selectExpr("*", *loops).selectExpr("*", *columns, f"{first_bad} AS _bad_column")

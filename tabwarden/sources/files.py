@@ -79,7 +79,8 @@ class Files:
         options = self._gateway.new_array(mode, 1)
         options[0] = mode.OVERWRITE
         contexts = self._java_class("org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(system.getUri(), self._configuration).rename(draft, location, options)
+        context = contexts.getFileContext(system.getUri(), self._configuration)
+        context.rename(draft, location, options)
 
 
 def escape_glob(path: str) -> str:

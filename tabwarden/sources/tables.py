@@ -7,26 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwarden.attrition import STAFF
+from tabwarden.attrition import CODED_FEATURES, STAFF
 from tabwarden.functions.periods import month_start
 from tabwarden.sources.csv_files import read_csv
 from tabwarden.sources.files import Files, escape_glob
 from tabwarden.spec import DatasetSpec
 
-_CODED_FEATURES = (
-    "education",
-    "environment_satisfaction",
-    "job_involvement",
-    "job_level",
-    "job_satisfaction",
-    "performance_rating",
-    "relationship_satisfaction",
-    "stock_option_level",
-    "work_life_balance",
-)
 _FEATURES = ", ".join(
     [f"{name} double" for name in STAFF.numeric]
-    + [f"{name} {'int' if name in _CODED_FEATURES else 'string'}" for name in STAFF.categorical]
+    + [f"{name} {'int' if name in CODED_FEATURES else 'string'}" for name in STAFF.categorical]
 )
 
 SCHEMAS = {
@@ -36,7 +25,9 @@ SCHEMAS = {
         "request_id bigint, employee_number bigint, site_code string, observed_at timestamp_ntz, "
         f"received_at timestamp_ntz, {_FEATURES}"
     ),
-    "outcomes": "outcome_id bigint, employee_number bigint, attrition string, known_at timestamp_ntz",
+    "outcomes": (
+        "outcome_id bigint, employee_number bigint, attrition string, known_at timestamp_ntz"
+    ),
     "predictions": (
         "prediction_id bigint, run_id string, employee_number bigint, scored_at timestamp_ntz, "
         "y_true int, y_pred int, y_prob double"
@@ -47,11 +38,13 @@ SCHEMAS = {
         "started_at timestamp_ntz, ended_at timestamp_ntz"
     ),
     "run_params": "run_id string, param_key string, param_value string",
-    "run_metrics": "run_id string, metric_name string, metric_value double, logged_at timestamp_ntz",
+    "run_metrics": (
+        "run_id string, metric_name string, metric_value double, logged_at timestamp_ntz"
+    ),
     "run_requests": (
         "submission_id bigint, experiment_id bigint, submitted_at timestamp_ntz, data_path string, "
-        "config_json string, "
-        "sidecar array<struct<md5: string, byte_size: bigint, hash_kind: string, file_name: string>>"
+        "config_json string, sidecar "
+        "array<struct<md5: string, byte_size: bigint, hash_kind: string, file_name: string>>"
     ),
     "drift_snapshots": (
         "snapshot_id bigint, run_id string, taken_at timestamp_ntz, feature_names array<string>, "

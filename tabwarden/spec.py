@@ -54,4 +54,5 @@ class DatasetSpec:
         return self.numeric + self.categorical
 
     def without(self, names: Iterable[str]) -> DatasetSpec:
-        return replace(self, features_to_drop=tuple(dict.fromkeys([*self.features_to_drop, *names])))
+        dropped = dict.fromkeys([*self.features_to_drop, *names])
+        return replace(self, features_to_drop=tuple(dropped))

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType
 from tabwarden.functions.csv_fields import typed_value
 from tabwarden.functions.sql import literal, literals, quote
 from tabwarden.operators.categories import UNKNOWN
-from tabwarden.operators.ordered import first_places, shard_sample, with_place
+from tabwarden.operators.ordered import first_places, is_large, with_place
 from tabwarden.sources.tables import read_table
 
 FINISHED, FAILED, KILLED, RUNNING = "FINISHED", "FAILED", "KILLED", "RUNNING"
@@ -101,10 +101,8 @@ class RunHistory:
     def ranking(self, metrics: Sequence[str]) -> DataFrame:
         """Every finished run's ``place`` within its experiment, on each metric."""
         values = self.finished_values(metrics).drop("run_name")
-        sample = shard_sample(self.metric_log)
-        if sample is not None:
-            sample = sample.join(self.runs, "run_id")
-        ranked = with_place(values, ["experiment_id", "metric_name"], BEST_FIRST, sample)
+        by = ["experiment_id", "metric_name"]
+        ranked = with_place(values, by, BEST_FIRST, is_large(self.runs))
         return ranked.withColumnRenamed("group_size", "run_count")
 
     def top_runs(self, metric: str, n: int) -> DataFrame:

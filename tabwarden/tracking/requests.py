@@ -35,7 +35,7 @@ def request_parameters(requests: DataFrame) -> DataFrame:
         f"{_FILE_NAME} AS file_name",
         f"{_CHECKSUM} AS checksum",
     ).distinct()
-    own = f"map_filter(settings, (key, value) -> NOT map_contains_key({_STAMP}, key))"
+    own = "map_filter(settings, (key, value) -> key NOT IN ('data_version', 'data_version_source'))"
     return distinct.withColumn("settings", flattened("config_json")).selectExpr(
         "submission_id",
         "experiment_id",
