@@ -15,6 +15,8 @@ from tabwarden.operators.columns import require_choice
 
 # The deepest tree that Spark grows; it stands in for a ``max_depth`` of None.
 UNLIMITED_DEPTH = 30
+# Remembering each row's node in each tree makes a forest about 30% faster, if it fits in memory.
+MAX_CACHED_NODE_IDS = 100_000_000
 
 _TREE_SETTINGS = {
     "max_depth": "maxDepth",
@@ -50,12 +52,7 @@ MODEL_TYPES = {
             "bootstrap": "bootstrap",
             "max_samples": "subsamplingRate",
         },
-        defaults={
-            "featureSubsetStrategy": "sqrt",
-            "numTrees": 100,
-            "maxDepth": UNLIMITED_DEPTH,
-            "cacheNodeIds": True,
-        },
+        defaults={"featureSubsetStrategy": "sqrt", "numTrees": 100, "maxDepth": UNLIMITED_DEPTH},
         min_task_rows=2_500,
     ),
     "LR": ModelType(
@@ -107,6 +104,8 @@ def build_estimator(settings: Mapping[str, Any], n_rows: int) -> Estimator:
         parameters["featureSubsetStrategy"] = str(parameters["featureSubsetStrategy"])
     if settings["model_type"] == "LR":
         parameters["regParam"] = 1 / (settings.get("C", 1.0) * n_rows)
+    if settings["model_type"] == "RF":
+        parameters["cacheNodeIds"] = n_rows * parameters["numTrees"] <= MAX_CACHED_NODE_IDS
     if is_balanced(settings):
         parameters["weightCol"] = "class_weight"
     return kind.estimator(**parameters)

@@ -123,9 +123,8 @@ class Suite:
         return chosen
 
     def trial(self, model_type: str, configuration: str) -> Trial:
-        """A configuration as the first scenario that has it runs it."""
-        require_choice("configuration", configuration, self._configurations(model_type))
-        return self.trials(model_type=model_type, configuration=configuration)[0]
+        """Any one configuration, with the defaults of the first scenario."""
+        return self._trial(next(iter(self.scenarios)), model_type, configuration)
 
     def _configurations(self, model_type: str) -> Mapping[str, Settings]:
         require_choice("model type", model_type, self.models)

@@ -23,7 +23,7 @@ Vocabulary = dict[str, dict[str, int]]
 
 
 class TooManyCategories(ValueError):
-    """The distinct values do not fit in ``spark.tabwarden.broadcastValues``."""
+    """There are too many distinct values to collect them and list them in a plan."""
 
 
 def category_literal(category: str | None, field: StructField) -> str:

@@ -11,29 +11,29 @@ from pyspark.sql import functions as F
 from tabwarden.functions.sql import quote
 from tabwarden.operators.columns import fields_of, require_choice
 from tabwarden.operators.ordered import is_large, max_before, with_running
-from tabwarden.runtime import shard_rows
+from tabwarden.runtime import fair_share, shard_rows
 
 KEY_SAMPLE_ROWS = 200_000
+# Any further key has under 1/256 of the rows, and is joined like all others.
 MAX_SALTED_KEYS = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the keys too frequent for one task, by their hash: over how many tasks to spread them."""
-    spark = rows.sparkSession
     count = rows.count()
-    fair_share = max(shard_rows(spark), count / int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if count <= fair_share:
+    if count <= shard_rows(rows.sparkSession):
         return {}
     fraction = min(1.0, KEY_SAMPLE_ROWS / count)
+    fair = fair_share(rows.sparkSession, count) * fraction
     frequent = (
         rows.sample(fraction=fraction, seed=0)
         .groupBy(F.expr(_key_hash(rows, keys)))
         .agg(F.expr("count(*) AS sampled"))
-        .where(F.col("sampled") > max(1.0, fair_share * fraction))
+        .where(F.col("sampled") > max(1.0, fair))
         .orderBy(F.desc("sampled"))
         .take(MAX_SALTED_KEYS)
     )
-    return {key: math.ceil(4 * sampled / fraction / fair_share) for key, sampled in frequent}
+    return {key: math.ceil(4 * sampled / fair) for key, sampled in frequent}
 
 
 def lookup_join(

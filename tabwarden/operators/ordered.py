@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwarden.runtime import checkpointed, shard_rows
+from tabwarden.runtime import checkpointed, fair_share, shard_rows
 
 SAMPLES_PER_SHARD = 16
 # Beyond this many cuts, shards grow instead of multiplying.
@@ -153,7 +153,8 @@ def _with_shard(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
         return None
     key = F.struct(*(F.expr(part).alias(f"part_{at}") for at, part in enumerate([*by, *order])))
     keyed = rows.withColumn("_sort_key", key)
-    fraction = min(1.0, SAMPLES_PER_SHARD / max(limit, 2 * count / MAX_CUTS))
+    shard_size = max(min(limit, fair_share(rows.sparkSession, count) / 4), 2 * count / MAX_CUTS)
+    fraction = min(1.0, SAMPLES_PER_SHARD / shard_size)
     chosen = (
         keyed.sample(fraction=fraction, seed=0)
         .withColumn("_no", F.row_number().over(Window.partitionBy(*by).orderBy("_sort_key")))

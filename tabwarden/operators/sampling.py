@@ -3,7 +3,7 @@
 ``randomSplit`` and ``sampleBy`` toss a coin per row, so their sizes vary, and their choice moves
 with the partitioning. Here each row gets a draw hashed from the seed, its key and its number among
 its copies. The k smallest draws of a stratum are chosen: ``selection`` finds the k-th without a
-sort, and comparing with it is a plain projection.
+sort, and comparing with it is a plain projection. Only strata too many to list need a ranking.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from tabwarden.functions.sql import array_of, as_category, literal, quote
 from tabwarden.operators.categories import TooManyCategories
 from tabwarden.operators.columns import fields_of, keep_columns
 from tabwarden.operators.joins import hot_keys
-from tabwarden.operators.selection import PIECES_PER_PASS, histogram, values_at_ranks
-from tabwarden.runtime import cached, shard_rows
+from tabwarden.operators.ordered import group_sum, sum_before, with_running
+from tabwarden.operators.selection import histogram, values_at_ranks
+from tabwarden.runtime import cached, shard_rows, shuffle_tasks
 
 COPY_NO = "_copy_no"
 IS_TRAIN, IS_TEST = "side = 'train'", "side = 'test'"
 
+MAX_LISTED_STRATA = 256
+
 _FIRST_PASS_PIECES = 64
 _ATTEMPTS = 20
 
@@ -42,9 +45,8 @@ def number_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
     if spread:
         spark = rows.sparkSession
         block = max(1, shard_rows(spark) // 10)
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         blocks = groups.selectExpr("*", f"explode(sequence(0L, _copies - 1, {block}L)) AS _block")
-        groups = blocks.repartition(tasks, *map(quote, blocks.columns))
+        groups = blocks.repartition(shuffle_tasks(spark), *map(quote, blocks.columns))
         numbers = f"sequence(_block, least(_block + {block}, _copies) - 1)"
     return groups.selectExpr(*map(quote, rows.columns), f"explode({numbers}) AS {COPY_NO}")
 
@@ -66,14 +68,14 @@ def split(
         raise ValueError(f"The test fraction must lie between 0 and 1, not {test_fraction}")
     share = Fraction(str(test_fraction))
     numbered, chosen = _number_and_choose(rows, key, stratum, lambda n: math.ceil(n * share), seed)
-    sided = numbered.selectExpr("*", f"if({chosen}, 'test', 'train') AS side")
-    return sided if keep_copy_no else sided.drop(COPY_NO)
+    kept = [*rows.columns, COPY_NO] if keep_copy_no else rows.columns
+    return numbered.selectExpr(*map(quote, kept), f"if({chosen}, 'test', 'train') AS side")
 
 
 def pick(rows: DataFrame, key: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """``fraction`` of the rows, rounded down but at least one, drawn without replacement."""
     numbered, chosen = _number_and_choose(rows, key, None, pick_size(fraction), seed)
-    return numbered.where(chosen).drop(COPY_NO)
+    return keep_columns(numbered.where(chosen), rows.columns)
 
 
 def pick_size(fraction: float) -> Callable[[int], int]:
@@ -125,8 +127,30 @@ def _number_and_choose(
     """The numbered rows and the choice among them, which is worked out on their keys alone."""
     spread = bool(hot_keys(rows, key))
     narrow = keep_columns(rows, dict.fromkeys([*key, stratum] if stratum else key))
-    chosen = choose_exactly(number_copies(narrow, spread), [*key, COPY_NO], stratum, size, seed)
-    return number_copies(rows, spread), chosen
+    numbered, identity = number_copies(rows, spread), [*key, COPY_NO]
+    try:
+        chosen = choose_exactly(number_copies(narrow, spread), identity, stratum, size, seed)
+    except TooManyCategories:
+        return _choose_at_even_steps(numbered, identity, stratum, size(rows.count()), seed)
+    return numbered, chosen
+
+
+def _choose_at_even_steps(
+    rows: DataFrame, identity: Sequence[str], stratum: str, n_chosen: int, seed: int
+) -> tuple[DataFrame, str]:
+    """Line up the strata, each in random order, and take rows at even steps along the line."""
+    line = [
+        as_category(*fields_of(rows, [stratum])),
+        uniform_draw(str(seed), identity),
+        *map(quote, identity),
+    ]
+    counts = {"_before": sum_before("1"), "_total": group_sum("1")}
+    placed = with_running(rows.selectExpr("*", "0 AS _line"), ["_line"], line, counts)
+    here, before = (
+        f"(CAST({place} AS decimal(18, 0)) * {n_chosen}L) div _total"
+        for place in ("_before + 1", "_before")
+    )
+    return placed, f"({here} > {before})"
 
 
 def _draw_limits(draws: DataFrame, size: Callable[[int], int]) -> dict[str | None, float] | None:
@@ -134,13 +158,13 @@ def _draw_limits(draws: DataFrame, size: Callable[[int], int]) -> dict[str | Non
     counted = (
         draws.groupBy("stratum", F.expr(f"floor(value * {_FIRST_PASS_PIECES})"))
         .agg(*map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS count")))
-        .take(PIECES_PER_PASS + 1)
+        .take(MAX_LISTED_STRATA * _FIRST_PASS_PIECES + 1)
     )
-    if len(counted) > PIECES_PER_PASS:
-        raise TooManyCategories("The stratum column has too many distinct values to be a class")
     pieces = defaultdict(list)
     for piece in counted:
         pieces[piece["stratum"]].append(piece)
+    if len(pieces) > MAX_LISTED_STRATA:
+        raise TooManyCategories(f"There are more than {MAX_LISTED_STRATA} strata")
     strata = sorted(pieces, key=lambda stratum: (stratum is None, stratum))
     sizes = [sum(piece["count"] for piece in pieces[stratum]) for stratum in strata]
     quotas = apportion(sizes, size(sum(sizes)))

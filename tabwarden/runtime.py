@@ -31,10 +31,19 @@ def build_session(name: str = "tabwarden") -> SparkSession:
 
 
 def shard_rows(spark: SparkSession) -> int:
-    """How many rows of one group a task may be handed before the group is split over several."""
+    """How many rows one task can easily take; a table of no more needs no guard against skew."""
     return int(spark.conf.get(SHARD_ROWS_SETTING, "300000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fair_share(spark: SparkSession, n_rows: int) -> float:
+    """Each task's part of an even shuffle, but never so little that splitting is not worth it."""
+    return max(n_rows / shuffle_tasks(spark), shard_rows(spark) / 10)
+
+
 def broadcast_values(spark: SparkSession) -> int:
     """How many distinct category values may be collected and sent along with a plan."""
     return int(spark.conf.get(BROADCAST_VALUES_SETTING, "10000"))

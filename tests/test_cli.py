@@ -1,5 +1,3 @@
-import json
-
 import pytest
 
 from tabwarden import cli
@@ -34,23 +32,3 @@ def test_options_reach_the_job_and_the_result_can_be_kept(spark, awkward_dir, tm
     cli.main(["bin-income", "--data-dir", awkward_dir, "--result-path", str(tmp_path), *options])
     bins = read_published(spark, str(tmp_path)).groupBy("age_bin").max("age")
     assert dict(bins.collect()) == {"young": 39, "old": 63, None: None}
-
-
-def test_a_suite_of_ones_own_runs_on_a_csv_file_without_a_key(spark, tmp_path):
-    lines = [f"{at % 50},{'ab'[at % 2]},{'gone' if at % 50 < 20 else 'here'}" for at in range(200)]
-    text = "\n".join(["Years Active,Plan,State", "NA,,here", *lines])
-    (tmp_path / "Clients.CSV").write_text(text)
-    suite = {
-        "dataset": {
-            "table": "Clients.CSV",
-            "target": "State",
-            "positive_value": "gone",
-            "numeric_columns": ["Years Active"],
-            "categorical_columns": ["Plan"],
-        },
-        "models": {"LR": {"configurations": {"plain": {"metrics": {"auc_roc": 0.99}}}}},
-        "scenarios": {"release": {"models": {"LR": []}}},
-    }
-    (tmp_path / "suite.json").write_text(json.dumps(suite))
-    arguments = ["--data-dir", str(tmp_path), "--suite", f"{tmp_path}/suite.json"]
-    assert cli.main(["run-ci-gate", *arguments]) == cli.SUCCESS

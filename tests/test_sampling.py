@@ -58,6 +58,17 @@ def test_the_choice_is_unrelated_to_the_size_of_the_key(spark):
     assert list(tenths.values()) == pytest.approx([6000] * 10, abs=260)
 
 
+def test_strata_too_many_to_list_are_split_just_as_exactly(spark, as_if_huge):
+    rows = spark.range(6001).selectExpr("id", "if(id % 3 = 0, NULL, id % 700) AS stratum")
+    sided = split(rows, ["id"], "stratum", 0.2, seed=1)
+    assert sided.columns == ["id", "stratum", "side"]
+    counts = Counter(row[1:] for row in sided.collect())
+    assert sum(count for (_, side), count in counts.items() if side == "test") == 1201
+    for stratum in [None, *range(700)]:
+        tested, trained = counts[stratum, "test"], counts[stratum, "train"]
+        assert abs(tested - 1201 * (tested + trained) / 6001) < 1
+
+
 def test_small_strata_do_not_each_round_up(spark):
     rows = spark.range(6).selectExpr("id", "id % 2 AS class")
     assert split(rows, ["id"], "class", 0.5, seed=1).where("side = 'test'").count() == 3

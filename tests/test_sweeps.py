@@ -27,6 +27,10 @@ def test_filters_select_trials():
             SUITE.trials(*filters)
 
 
+def test_a_configuration_outside_all_scenarios_can_still_be_trained():
+    assert SMALL_SUITE.trial("LR", "l1_sparse").settings["l1_ratio"] == 1
+
+
 def test_a_suite_logs_every_run_and_a_rerun_adds_more(spark, learnable_dir, tmp_path):
     run = experiments.run_experiment_suite
     results = run(spark, learnable_dir, str(tmp_path), suite=SMALL_SUITE).collect()
