@@ -81,6 +81,7 @@ def jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, result_path, show = (options.pop(name) for name in ("job", "result_path", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")

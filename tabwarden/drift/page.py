@@ -24,6 +24,7 @@ def by_evidence(report: Sequence[Row]) -> list[Row]:
 
 
 def headline(report: Sequence[Row]) -> str:
+    """The gate's verdict and the drifted features, in one line."""
     drifted = [row.feature for row in by_evidence(report) if row.drifted]
     verdict = "failed" if report[0].exit_code else "passed"
     return (
@@ -33,6 +34,7 @@ def headline(report: Sequence[Row]) -> str:
 
 
 def html_page(report: Sequence[Row]) -> str:
+    """The headline above a table of all features."""
     header = "".join(f"<th>{name}</th>" for name in (*_COLUMNS, "verdict"))
     lines = []
     for row in by_evidence(report):

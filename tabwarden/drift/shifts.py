@@ -20,6 +20,8 @@ from tabwarden.runtime import concurrently
 
 
 class Shift(Protocol):
+    """A way of changing one column."""
+
     def shifted(self, rows: DataFrame, value: str, identity: Sequence[str], seed: str) -> str:
         """The expression that replaces the expression ``value`` in ``rows``."""
 

@@ -33,6 +33,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: DatasetSpec) -> Preparation:
+        """Learn the medians, modes and categories of the features in ``rows``."""
         tasks = [lambda: medians(rows, spec.numeric), lambda: vocabulary(rows, spec.categorical)]
         centres, counts = concurrently(rows.sparkSession, tasks)
         return cls(

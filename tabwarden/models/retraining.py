@@ -41,6 +41,7 @@ class TimeSplit:
 
     @classmethod
     def of(cls, labelled: DataFrame, spec: DatasetSpec, test_months: int) -> TimeSplit:
+        """Test on the last ``test_months`` calendar months up to the latest labelled request."""
         if test_months < 1:
             raise ValueError(f"At least one month is needed for testing, not {test_months}")
         (test_from,) = labelled.select(F.add_months(F.max("month_start"), 1 - test_months)).first()

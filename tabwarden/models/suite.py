@@ -69,6 +69,7 @@ class Trial:
         return replace(self, experiment=experiment, configuration=configuration)
 
     def with_settings(self, **changes: Any) -> Trial:
+        """The same trial with ``changes`` layered over its settings."""
         return replace(self, settings=layered(self.settings, changes))
 
     def reporting(self, *metrics: str) -> Trial:

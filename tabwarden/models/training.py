@@ -17,7 +17,7 @@ from tabwarden.models.suite import Settings
 from tabwarden.operators import sampling
 from tabwarden.operators.columns import drop_columns, fields_of
 from tabwarden.operators.labels import label_counts, with_label
-from tabwarden.operators.quality import quality_report, validate
+from tabwarden.operators.quality import gaps_and_duplicates, validate
 from tabwarden.runtime import cached, checkpointed, concurrently
 from tabwarden.spec import DatasetSpec
 
@@ -49,7 +49,7 @@ def checked_spec(rows: DataFrame, spec: DatasetSpec) -> DatasetSpec:
 
 def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:
     """Log the gaps and duplicates of the columns that training sees, before any cleaning."""
-    quality = quality_report(drop_columns(rows, spec.features_to_drop), spec.numeric).first()
+    quality = gaps_and_duplicates(drop_columns(rows, spec.features_to_drop)).first()
     logger.info(
         "Training data: %d rows, %d missing cells (%s%%), %d duplicate rows",
         quality.total_rows,
@@ -81,6 +81,7 @@ class TrainingData:
 
     @classmethod
     def encode(cls, sided: DataFrame, key: Sequence[str], preparation: Preparation) -> TrainingData:
+        """Encode raw rows that have ``label`` and ``side``, keeping their partitions."""
         encoded = sided.select(*map(quote, key), "label", "side", preparation.vector(sided))
         examples = checkpointed(encoded)
         return cls(examples, preparation, label_counts(examples.where(sampling.IS_TRAIN)))
@@ -108,6 +109,7 @@ class TrainingData:
         return TrainingData(sliced, self.preparation.without(columns), self.train_counts)
 
     def fit(self, settings: Settings) -> Classifier:
+        """Fit a model on the train side."""
         return Classifier.fit(self.train, self.train_counts, self.preparation, settings)
 
 

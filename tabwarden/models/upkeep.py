@@ -60,6 +60,7 @@ class Served:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, default_rows_path: str) -> Served:
+        """``default_rows_path`` is for a first model, which has not noted its training rows."""
         classifier = Classifier.load(spark, path)
         return cls(
             classifier,
@@ -77,6 +78,8 @@ class Served:
 
 @dataclass(frozen=True)
 class Verdict:
+    """Why a challenger was called for, if it was, and how the contest ended."""
+
     trigger: str | None = None
     served_score: float | None = None
     challenger_score: float | None = None

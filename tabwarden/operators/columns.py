@@ -11,6 +11,7 @@ from tabwarden.functions.sql import is_numeric, quote, without_nan
 
 
 def require_choice(what: str, value: object, choices: Collection[str]) -> None:
+    """Refuse an option that is not among the ``choices``, and list them."""
     if value not in choices:
         raise ValueError(f"Unknown {what} {value!r}; choose from: {', '.join(choices)}")
 
@@ -46,6 +47,7 @@ def set_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 
 
 def keep_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Select columns by their exact names, dots and spaces included."""
     return rows.selectExpr(*(quote(field.name) for field in fields_of(rows, columns)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwarden.functions.sql import quote
 from tabwarden.operators.columns import fields_of, require_choice
 from tabwarden.operators.ordered import is_large, max_before, with_running
-from tabwarden.runtime import fair_share, shard_rows
+from tabwarden.runtime import broadcast_rows, fair_share, shard_rows
 
 KEY_SAMPLE_ROWS = 200_000
 # Any further key has under 1/256 of the rows, and is joined like all others.
@@ -56,6 +56,18 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def small_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` for short lookup rows that are usually few: if a count says so, broadcast.
+
+    Spark learns the size of a filtered or aggregated side only after it has begun to shuffle both.
+    """
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tabwarden.functions.rounding import leading_bits, rounded_ratio
 from tabwarden.functions.sql import array_of, literal
 from tabwarden.operators.columns import require_choice
-from tabwarden.operators.joins import lookup_join
+from tabwarden.operators.joins import small_lookup_join
 from tabwarden.operators.ordered import is_large, sum_before, with_running
-from tabwarden.runtime import broadcast_values, checkpointed
+from tabwarden.runtime import checkpointed
 
 Thresholds = Mapping[str, float | None]
 
@@ -162,15 +162,11 @@ def approximate_area_under_roc(scored: DataFrame, by: Sequence[str], tolerance:
         )
     )
     settled, unsettled = estimates.where("settled").drop("settled"), estimates.where("NOT settled")
-    n_unsettled = unsettled.count()
-    if not n_unsettled:
+    if unsettled.isEmpty():
         return settled
     group = F.struct(*by).alias("_group")
     grouped, open_groups = usable.select("*", group), unsettled.select(group)
-    if n_unsettled <= broadcast_values(scored.sparkSession):
-        open_rows = grouped.join(F.broadcast(open_groups), "_group", "left_semi")
-    else:
-        open_rows = lookup_join(grouped, open_groups, ["_group"], "left_semi")
+    open_rows = small_lookup_join(grouped, open_groups, ["_group"], "left_semi")
     exact = area_under_roc(open_rows, by).withColumn("auc_roc", F.col("auc_exact"))
     return settled.unionByName(exact.drop("auc_exact"))
 

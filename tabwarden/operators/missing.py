@@ -47,6 +47,7 @@ class FillValues:
 def medians(
     rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
 ) -> dict[str, float | None]:
+    """Each column's median, or None if it has no value."""
     summaries = summarize(rows, columns, MEDIAN, rank_error)
     return {name: summary.median for name, summary in summaries.items()}
 

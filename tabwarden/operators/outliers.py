@@ -25,6 +25,8 @@ METHODS = {"iqr": (0.25, 0.75), "zscore": ()}
 
 @dataclass(frozen=True)
 class Fences:
+    """The inclusive bounds outside which a value is an outlier."""
+
     lower: float
     upper: float
 
@@ -38,6 +40,8 @@ class Fences:
 
 
 class TrimStep(NamedTuple):
+    """One step of ``trim_until_stable``."""
+
     rows_before: int
     lower_bound: float
     upper_bound: float
@@ -73,6 +77,7 @@ def keep_inside(rows: DataFrame, column: str, fences: Fences | None) -> DataFram
 def has_outliers(
     rows: DataFrame, column: str, method: str = "iqr", threshold: float = DEFAULT_THRESHOLD
 ) -> bool:
+    """Whether any value of the column lies outside its fences."""
     return shows_outliers(_summary(rows, column, method), method, threshold)
 
 

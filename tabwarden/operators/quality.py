@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tabwarden.functions.hashing import row_content
 from tabwarden.functions.rounding import rounded_ratio
@@ -23,6 +24,8 @@ from tabwarden.functions.sql import (
 from tabwarden.operators.columns import fields_of
 from tabwarden.spec import DatasetSpec
 
+_DIGEST = ("digest_high", "digest_low")
+
 
 def validate(rows: DataFrame, required: Sequence[str], target: str) -> None:
     """Refuse a table that lacks a required column, lacks the target or is empty, in that order."""
@@ -69,39 +72,47 @@ def acceptance_checks(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def quality_report(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """One row: size, missing cells, duplicate rows and the range of each numeric column present.
+def gaps_and_duplicates(rows: DataFrame) -> DataFrame:
+    """One row, from one scan: the table's size, its missing cells and its duplicate rows.
 
-    Duplicates are counted on row digests, so the shuffle carries 16 bytes per distinct row.
+    Duplicates are counted on row digests, so the shuffle is narrow however wide the table is.
     """
-    ranges = {
-        f"{field.name}_{end}": f"{end}({as_number(field)})"
+    n_missing = f"{count_true(map(is_missing, rows.schema))} AS n_missing"
+    percentage = rounded_ratio("100 * sum(n_missing)", f"{len(rows.columns)} * sum(n)", 2)
+    return (
+        _digests(rows, rows.schema, n_missing)
+        .groupBy(*_DIGEST)
+        .agg(F.expr("count(*) AS n"), F.expr("sum(n_missing) AS n_missing"))
+        .selectExpr(
+            "coalesce(sum(n), 0) AS total_rows",
+            "coalesce(sum(n_missing), 0) AS total_nulls",
+            f"{percentage} AS null_percentage",
+            "coalesce(sum(n - 1), 0) AS duplicate_rows",
+        )
+    )
+
+
+def quality_report(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """``gaps_and_duplicates``, and the range of each numeric column that is present."""
+    counts = gaps_and_duplicates(rows)
+    ranges = [
+        f"{end}({as_number(field)}) AS {quote(f'{field.name}_{end}')}"
         for field in fields_of(rows, [name for name in numeric if name in rows.columns])
         for end in ("min", "max")
-    }
-    totals = rows.selectExpr(
-        "count(*) AS total_rows",
-        f"coalesce(sum({count_true(map(is_missing, rows.schema))}), 0) AS total_nulls",
-        *(f"{aggregate} AS {quote(name)}" for name, aggregate in ranges.items()),
-    )
-    distinct = _digests(rows).distinct().selectExpr("count(*) AS n_distinct")
-    n_cells = f"{len(rows.columns)} * max(total_rows)"
-    percentage = rounded_ratio("100 * max(total_nulls)", n_cells, 2)
-    return totals.unionByName(distinct, allowMissingColumns=True).selectExpr(
-        "max(total_rows) AS total_rows",
-        "max(total_nulls) AS total_nulls",
-        f"{percentage} AS null_percentage",
-        "max(total_rows) - max(n_distinct) AS duplicate_rows",
-        *(f"max({quote(name)}) AS {quote(name)}" for name in ranges),
-    )
+    ]
+    if not ranges:
+        return counts
+    both = counts.unionByName(rows.selectExpr(*ranges), allowMissingColumns=True)
+    return both.selectExpr(*(f"max({name}) AS {name}" for name in map(quote, both.columns)))
 
 
 def duplicate_groups(rows: DataFrame, key: str) -> DataFrame:
     """Groups of rows equal in all columns but ``key``: ``first_key``, ``n_rows``, ``n_keys``."""
     fields_of(rows, [key])
+    content = [field for field in rows.schema if field.name != key]
     return (
-        _digests(rows, key)
-        .groupBy("digest_high", "digest_low")
+        _digests(rows, content, f"{quote(key)} AS key")
+        .groupBy(*_DIGEST)
         .agg(
             F.expr("min(key) AS first_key"),
             F.expr("count(*) AS n_rows"),
@@ -118,21 +129,20 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     Row digests are added up exactly. A sum ignores the order of the rows and, unlike an exclusive
     or, does not let two copies cancel out.
     """
-    sums = (f"sum(CAST(digest_{half} AS decimal(28, 0)))" for half in ("high", "low"))
+    sums = (f"sum(CAST({half} AS decimal(28, 0)))" for half in _DIGEST)
     content = f"concat_ws('/', {literal(rows.schema.simpleString())}, count(*), {', '.join(sums)})"
-    return _digests(rows).selectExpr(
+    return _digests(rows, rows.schema).selectExpr(
         "count(*) AS n_rows",
         f"{len(rows.columns)} AS n_columns",
         f"sha2({content}, 256) AS data_version",
     )
 
 
-def _digests(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Per row its ``key``, and 128 bits for all other columns: ``digest_high`` and ``digest_low``.
+def _digests(rows: DataFrame, fields: Sequence[StructField], *further: str) -> DataFrame:
+    """Per row, 128 bits that stand for the content of ``fields``, and the ``further`` expressions.
 
     Among a trillion different rows, the chance that any two share a digest is about 1e-15.
     """
-    content = row_content([field for field in rows.schema if field.name != key])
-    keyed = rows.selectExpr(f"{quote(key) if key else 'NULL'} AS key", f"{content} AS content")
-    halves = (f"xxhash64('{half}', content) AS digest_{half}" for half in ("high", "low"))
-    return keyed.selectExpr("key", *halves)
+    halves = (f"xxhash64('{half}', _content) AS {half}" for half in _DIGEST)
+    narrow = rows.selectExpr(*further, f"{row_content(fields)} AS _content")
+    return narrow.selectExpr("*", *halves).drop("_content")

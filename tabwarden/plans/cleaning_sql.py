@@ -27,6 +27,7 @@ END AS @"""
 
 
 def filled_by_type(table: str) -> str:
+    """The table with numbers filled by their median and text by its mode."""
     texts = [name for name in CATEGORICAL if name not in CODED_FEATURES]
     return f"""(
         SELECT * REPLACE (

@@ -44,6 +44,7 @@ def _gaps(reference: str, production: str, parts: str) -> str:
 
 
 def ks_tests(reference: str, production: str, parts: str = _WHOLE) -> str:
+    """The Kolmogorov-Smirnov test per part and feature."""
     return f"""(
         SELECT part, feature, {_SIZES}, statistic, {_VERDICT}
         FROM (
@@ -60,6 +61,7 @@ def ks_tests(reference: str, production: str, parts: str = _WHOLE) -> str:
 
 
 def chi_square_tests(reference: str, production: str, parts: str = _WHOLE) -> str:
+    """The chi-square test per part and feature; the tail is one minus a power series."""
     return f"""(
         SELECT part, feature, {_SIZES}, statistic, degrees_of_freedom, {_VERDICT}
         FROM (

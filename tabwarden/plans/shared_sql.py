@@ -51,6 +51,7 @@ def mode_of(table: str) -> str:
 
 
 def half_up(numerator: str, denominator: str, places: int = 4) -> str:
+    """A ratio of counts, rounded with exact halves going up."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)"
     return f"(({2 * 10**places} * {top} + {bottom}) // (2 * {bottom}))::DOUBLE / {10**places}"
 

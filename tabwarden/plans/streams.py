@@ -21,8 +21,15 @@ from tabwarden.operators.columns import require_choice
 from tabwarden.plans.ingest import staff_export_table
 from tabwarden.plans.serving import SCORE_COLUMNS, fit_release_model
 from tabwarden.runtime import cached, output_folder, small_table
+from tabwarden.sources.csv_files import number_lines, unnumbered_lines
 from tabwarden.sources.published import VersionedFolder, publish, read_published
-from tabwarden.sources.tables import PREDICTION_NAMES, read_dataset, read_table, stream_table
+from tabwarden.sources.tables import (
+    PREDICTION_NAMES,
+    file_stream,
+    read_dataset,
+    read_table,
+    stream_table,
+)
 from tabwarden.streaming import feed, runner
 from tabwarden.streaming.labelling import LabelJoin
 from tabwarden.streaming.scoreboards import Leaderboard, running_metrics_table
@@ -34,15 +41,21 @@ def stream_load_exports(
     output_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Load export files as they land. Returns the loaded and rejected lines of each file.
 
-    All lines of an export must arrive in the same batch. The output is that of load-staff-exports.
+    Watches the folder csv_path, or else the table export_lines, where all lines of an export must
+    arrive in the same batch. The output is that of load-staff-exports.
     """
     folder = output_folder(spark, output_dir, "staff-exports")
     table = staff_export_table(spark, folder)
-    lines = stream_table(spark, data_dir, "export_lines", files_per_batch)
-    runner.for_each_batch(lines, table.load, folder, interval)
+    if csv_path:
+        raw = unnumbered_lines(file_stream(spark, files_per_batch), csv_path)
+        runner.for_each_batch(raw, lambda batch: table.load(number_lines(batch)), folder, interval)
+    else:
+        lines = stream_table(spark, data_dir, "export_lines", files_per_batch)
+        runner.for_each_batch(lines, table.load, folder, interval)
     return table.file_report()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 SHARD_ROWS_SETTING = "spark.tabwarden.shardRows"
 BROADCAST_VALUES_SETTING = "spark.tabwarden.broadcastValues"
+BROADCAST_ROWS_SETTING = "spark.tabwarden.broadcastRows"
 
 
 def build_session(name: str = "tabwarden") -> SparkSession:
@@ -49,6 +50,11 @@ def broadcast_values(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_VALUES_SETTING, "10000"))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many short rows a table may have and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "200000"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

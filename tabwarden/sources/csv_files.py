@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tabwarden.functions.csv_fields import typed_value, unless_missing
@@ -31,19 +32,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` for every line of the files at ``path``.
+    """``file_name``, ``line_no`` and ``line_text`` for every line of the files at ``path``."""
+    return number_lines(unnumbered_lines(spark.read, path))
+
+
+def unnumbered_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of files, as a table or a stream, each with the ``block`` of its file."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "value AS line_text",
+    )
+
+
+def number_lines(unnumbered: DataFrame) -> DataFrame:
+    """Turn the ``block`` of lines that come straight from their files into a ``line_no``.
 
     A large file is read by many tasks. Each numbers its own block, and the sizes of the earlier
     blocks are added. The numbered blocks are checkpointed, so both steps see the same numbers.
     """
-    lines = checkpointed(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
-        )
-    )
+    lines = checkpointed(unnumbered.withColumn("position", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(
         F.expr("min(position) AS first"), F.expr("count(*) AS size")
     )

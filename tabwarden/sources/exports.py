@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabwarden.functions import csv_fields
 from tabwarden.functions.sql import array_of, literal, literals, quote
-from tabwarden.operators.joins import lookup_join
+from tabwarden.operators.joins import small_lookup_join
 from tabwarden.sources.published import VersionedFolder
 
 _LINE = csv_fields.without_carriage_return("line_text")
@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: StructType, key: Sequence[str]) -> Dat
     data = lines.where(_IS_DATA).selectExpr("file_name", "line_no", f"{_LINE} AS line_text")
     texts = f"transform(positions, at -> {csv_fields.unless_missing('get(fields, at)')})"
     split = (
-        lookup_join(data, layouts, ["file_name"])
+        small_lookup_join(data, layouts, ["file_name"])
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
         .selectExpr(*data.columns, f"{_SHAPE_FAULT} AS _fault", f"{texts} AS _texts")
     )
@@ -102,7 +102,7 @@ class ExportTable:
         """Load the files of ``lines`` that are new. Each must be there with all its lines."""
         if self._folder.versions():
             loaded = self._part("files").select("file_name")
-            lines = lookup_join(lines, loaded, ["file_name"], "left_anti")
+            lines = small_lookup_join(lines, loaded, ["file_name"], "left_anti")
             if lines.isEmpty():
                 return
         parsed = parse_lines(lines, self._schema, self._key).withColumns(
@@ -127,9 +127,11 @@ class ExportTable:
         return self._part("rows").select("file_name", "line_no", *map(quote, self._schema.names))
 
     def rejected_lines(self) -> DataFrame:
+        """The lines set aside, each with its text and its ``reason``."""
         return self._part("rejected").select("file_name", "line_no", "line_text", "reason")
 
     def rejected_files(self) -> DataFrame:
+        """The files of which nothing was loaded, with the columns that their header lacks."""
         refused = self._part("files").where("reason IS NOT NULL")
         return refused.select("file_name", "reason", "missing_columns")
 

@@ -35,6 +35,7 @@ class VersionedFolder:
         return [f"{self.path}/{marker.partition('/')[0]}" for marker in markers]
 
     def current(self) -> str:
+        """The folder of the latest complete version."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
@@ -117,14 +118,6 @@ class MergedTable:
         rows = self._folder.read(parts, self._schema)
         return self._resolve(rows).select(self._schema.names) if len(parts) > 1 else rows
 
-    def unresolved(self) -> DataFrame:
-        """The stored rows, superseded ones included, for a reader that filters before resolving."""
-        return self._folder.read(self._parts(), self._schema)
-
-    def is_empty(self) -> bool:
-        """Whether nothing has been merged yet."""
-        return not self._parts()
-
     def _parts(self) -> list[str]:
         """The last whole version and the changes since."""
         versions = self._folder.versions()

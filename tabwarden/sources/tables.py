@@ -6,6 +6,7 @@ A table ``name`` lies in the data folder as ``name.parquet``, a file or a folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tabwarden.attrition import CODED_FEATURES, STAFF
 from tabwarden.functions.periods import month_start
@@ -93,6 +94,7 @@ def read_live_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of past models, under the names that the metric operators use."""
     return read_table(spark, data_dir, "predictions").withColumnsRenamed(PREDICTION_NAMES)
 
 
@@ -104,7 +106,10 @@ def stream_table(
     if not Files(spark).is_folder(path):
         folder, _, file_name = path.rpartition("/")
         path = f"{escape_glob(folder)}/{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they land, which skips none for having an old modification time."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -54,5 +54,6 @@ class DatasetSpec:
         return self.numeric + self.categorical
 
     def without(self, names: Iterable[str]) -> DatasetSpec:
+        """The same data set with further features dropped."""
         dropped = dict.fromkeys([*self.features_to_drop, *names])
         return replace(self, features_to_drop=tuple(dropped))

@@ -2,22 +2,60 @@
 
 A stream-to-stream join without a watermark would hold every row in state for ever, and would emit
 all pairs of a person's requests and outcomes. Here both histories are Parquet tables. Each batch
-looks up only the people and the span of time that it concerns, and matches them by an as-of join.
+looks up only the people and the months that it concerns, and matches them by an as-of join.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwarden.operators.joins import lookup_join
+from tabwarden.functions.periods import month_start
+from tabwarden.operators.joins import small_lookup_join
 from tabwarden.operators.labels import OUTCOME_ORDER, with_outcome_within
 from tabwarden.runtime import cached, concurrently
+from tabwarden.sources.files import Files
 from tabwarden.sources.published import MergedTable
 from tabwarden.spec import DatasetSpec
 
 
+@dataclass(frozen=True)
+class _History:
+    """Every row that has arrived, by the month of its ``time``. Readers ignore repeats."""
+
+    path: str
+    time: str
+    person: tuple[str, ...]
+
+    def append(self, rows: DataFrame) -> None:
+        by_month = rows.withColumn("month", month_start(self.time))
+        by_month.write.mode("append").partitionBy("month").parquet(self.path)
+
+    def with_stored(
+        self, new: DataFrame, partners: DataFrame, first_day: Column, days: int
+    ) -> DataFrame:
+        """``new`` and the stored rows of the partners' people, for ``days`` from ``first_day``."""
+        spark = new.sparkSession
+        if not Files(spark).exists(self.path):
+            return new.distinct()
+        earliest, latest = partners.select(F.min(first_day), F.max(first_day)).first()
+        if earliest is None:
+            return new.distinct()
+        in_reach = (
+            spark.read.schema(f"{new.schema.toDDL()}, month date")
+            .parquet(self.path)
+            .where(F.col("month").between(earliest.replace(day=1), latest + timedelta(days)))
+            .drop("month")
+        )
+        people = partners.select(*self.person).distinct()
+        stored = small_lookup_join(in_reach, people, self.person, "left_semi")
+        return new.unionByName(stored).distinct()
+
+
 class LabelJoin:
     """Feed ``arrivals`` to ``update``, batch by batch; ``labelled`` is the resulting table."""
 
@@ -27,8 +65,8 @@ class LabelJoin:
         spark = requests.sparkSession
         self._spec = spec
         self._days = days
-        self._requests = MergedTable(spark, f"{folder}/requests", requests.schema, _distinct)
-        self._outcomes = MergedTable(spark, f"{folder}/outcomes", outcomes.schema, _distinct)
+        self._requests = _History(f"{folder}/requests", "observed_at", spec.key)
+        self._outcomes = _History(f"{folder}/outcomes", "known_at", spec.key)
         added = [outcomes.schema[name] for name in (*OUTCOME_ORDER, spec.target)]
         schema = StructType([*requests.schema, *added]).add("label", "integer")
         self.labelled = MergedTable(spark, f"{folder}/labelled", schema, _with_latest_label)
@@ -42,48 +80,28 @@ class LabelJoin:
     def update(self, arrivals: DataFrame) -> None:
         """Match new requests with all outcomes, and new outcomes with all requests.
 
-        Only a later outcome replaces a label, and the histories ignore repeats, so the three
+        Only a later outcome replaces a label, and repeats in the histories do no harm, so the three
         writes need no common commit: a batch that is replayed completes whichever were missed.
         """
+        days = self._days
         with cached(arrivals):
-            new_requests = arrivals.where("request IS NOT NULL").select("request.*")
-            new_outcomes = arrivals.where("outcome IS NOT NULL").select("outcome.*")
-            reach = F.make_dt_interval(F.lit(self._days))
-            requests = self._with_stored(
-                new_requests, self._requests, "observed_at", new_outcomes, F.col("known_at") - reach
-            )
-            outcomes = self._with_stored(
-                new_outcomes, self._outcomes, "known_at", new_requests, F.col("observed_at")
+            requests = arrivals.where("request IS NOT NULL").select("request.*")
+            outcomes = arrivals.where("outcome IS NOT NULL").select("outcome.*")
+            labels = with_outcome_within(
+                self._requests.with_stored(requests, outcomes, F.date_sub("known_at", days), days),
+                self._outcomes.with_stored(outcomes, requests, F.to_date("observed_at"), days),
+                self._spec,
+                days,
             )
-            labels = with_outcome_within(requests, outcomes, self._spec, self._days)
             concurrently(
                 arrivals.sparkSession,
                 [
                     lambda: self.labelled.merge(labels),
-                    lambda: self._requests.merge(new_requests),
-                    lambda: self._outcomes.merge(new_outcomes),
+                    lambda: self._requests.append(requests),
+                    lambda: self._outcomes.append(outcomes),
                 ],
             )
 
-    def _with_stored(
-        self, new: DataFrame, history: MergedTable, time: str, partners: DataFrame, start: Column
-    ) -> DataFrame:
-        """``new`` and the stored rows of the partners' people, from ``start`` to the days after."""
-        if history.is_empty():
-            return new.distinct()
-        end = start + F.make_dt_interval(F.lit(self._days))
-        span = partners.select(F.min(start).cast("string"), F.max(end).cast("string")).first()
-        if span[0] is None:
-            return new.distinct()
-        first, last = (F.lit(bound).cast(new.schema[time].dataType) for bound in span)
-        in_span = history.unresolved().where(F.col(time).between(first, last))
-        people = partners.select(*self._spec.key).distinct()
-        return new.unionByName(lookup_join(in_span, people, self._spec.key, "left_semi")).distinct()
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
 
 def _with_latest_label(rows: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("request_id").orderBy(*map(F.desc, OUTCOME_ORDER))

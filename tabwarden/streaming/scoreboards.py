@@ -51,6 +51,7 @@ class Leaderboard:
         )
 
     def update(self, metric_log: DataFrame) -> None:
+        """Merge in a piece of the metric log, and publish the leaders anew."""
         logged = current_values(metric_log.where(F.col("metric_name") == self._metric))
         self._values.merge(logged.join(self._finished, "run_id"))
         publish(self._leaders(), self._path)

@@ -28,6 +28,7 @@ Record = dict[str, Any]
 # Limits so low that a few hundred rows take the paths meant for billions.
 AS_IF_HUGE = {
     "spark.tabwarden.shardRows": "40",
+    "spark.tabwarden.broadcastRows": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -69,7 +69,7 @@ def test_outlier_removal(spark, data_dir):
 @pytest.mark.parametrize("broadcast_limit", ["10000", "0"])
 def test_area_under_roc(spark, data_dir, broadcast_limit):
     exact = {row["run_id"]: row for row in by_sql(data_dir, evaluation_sql.AUC_BY_RUN)}
-    with settings(spark, {"spark.tabwarden.broadcastValues": broadcast_limit}):
+    with settings(spark, {"spark.tabwarden.broadcastRows": broadcast_limit}):
         estimates = evaluation.approx_auc_by_run(spark, data_dir).collect()
     assert sorted(row.run_id for row in estimates) == sorted(exact)
     for run_id, n_positive, n_negative, area in estimates:

@@ -76,7 +76,8 @@ def test_folding_a_merged_table_keeps_its_content(spark, tmp_path):
     for start in range(4):
         merged.merge(spark.range(start, start + 2))
         assert sorted(column(merged.read(), "id")) == list(range(start + 2))
-    assert merged.unresolved().count() == 6
+    kinds = [version.name.rpartition("-")[2] for version in sorted(tmp_path.iterdir())]
+    assert kinds == ["whole", "changes", "whole", "changes"]
 
 
 def test_a_file_is_replaced_whole_and_a_folder_never(spark, tmp_path):

@@ -1,8 +1,11 @@
 """Rows arrive out of order over several runs, one of which is stopped before it can commit."""
 
+from random import Random
+
 import pytest
 
 from tabwarden.plans import serving, streams, streams_sql
+from tests.made_up import STAFF_COLUMNS, export_line
 from tests.support import add_file, assert_same_rows, by_sql, records, stopped_at, stored
 
 
@@ -42,6 +45,17 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, job,
     assert_same_rows(job(spark, data_dir, output_dir), by_sql(awkward_dir, statement))
 
 
+def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The last line of each file is cut short on purpose.
+    lines = [",".join(STAFF_COLUMNS), export_line(Random(0), STAFF_COLUMNS), "1,2"]
+    for arrived, name in enumerate(["a.csv", "b.csv"], start=1):
+        (landing / name).write_text("\n".join(lines))
+        report = streams.stream_load_exports(spark, "", f"{tmp_path}/out", csv_path=str(landing))
+        assert [row[1:] for row in report.collect()] == [(True, 1, 1)] * arrived
+
+
 def test_streamed_scores_equal_batch_scores(spark, learnable_dir, model_path, tmp_path):
     data_dir, output_dir = f"{tmp_path}/in", f"{tmp_path}/out"
     arrive(learnable_dir, data_dir, "live_rows", half=0)
