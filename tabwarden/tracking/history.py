@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType
 from tabwarden.functions.csv_fields import typed_value
 from tabwarden.functions.sql import literal, literals, quote
 from tabwarden.operators.categories import UNKNOWN
-from tabwarden.operators.ordered import first_places, is_large, with_place
+from tabwarden.operators.ordered import first_places, group_sum, is_large, with_place, with_running
 from tabwarden.sources.tables import read_table
 
 FINISHED, FAILED, KILLED, RUNNING = "FINISHED", "FAILED", "KILLED", "RUNNING"
@@ -178,18 +178,15 @@ class RunHistory:
             )
             .distinct()
         )
-        return (
+        failures = (
             current_values(self.metric_log)
             .join(thresholds, ["run_id", "metric_name"])
             .where("metric_value < threshold")
-            .selectExpr(
-                "run_id",
-                "metric_name",
-                "metric_value",
-                "threshold",
-                "int(count(*) OVER (PARTITION BY run_id)) AS n_failures",
-            )
+            .drop("logged_at")
         )
+        total = {"n_failures": group_sum("1")}
+        counted = with_running(failures, ["run_id"], ["metric_name"], total, is_large(self.params))
+        return counted.withColumn("n_failures", F.col("n_failures").cast("int"))
 
     def _logged(self, metrics: Sequence[str]) -> DataFrame:
         return self.metric_log.where(f"metric_name IN ({literals(metrics)})")
