@@ -70,15 +70,26 @@ def jensen_shannon(
     threshold: float = FEATURE_THRESHOLD,
 ) -> DataFrame:
     """The Jensen-Shannon ``distance`` in natural logarithms, from 0 to sqrt(ln 2)."""
+    counts = category_counts(reference, features), category_counts(production, features, by)
+    return jensen_shannon_of_counts(*counts, features, by, threshold)
+
+
+def jensen_shannon_of_counts(
+    reference: DataFrame,
+    production: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    threshold: float = FEATURE_THRESHOLD,
+) -> DataFrame:
+    """``jensen_shannon`` on ``category_counts`` that are at hand."""
     r, p = "(n_reference / reference_rows)", "(n_production / production_rows)"
     term = " + ".join(
         f"if({share} = 0, 0, {share} * ln(2 * {share} / ({r} + {p})))" for share in (r, p)
     )
-    counts = category_counts(reference, features), category_counts(production, features, by)
     divergence = "(total + reference_only / reference_rows * ln(2)) / 2"
     distance = f"if({_BOTH_SIDES}, sqrt(greatest({divergence}, 0)), NULL)"
     return (
-        _sum_over_categories(*counts, features, by, term)
+        _sum_over_categories(reference, production, features, by, term)
         .selectExpr(*by, "feature", *_SIZES, f"{distance} AS distance")
         .selectExpr("*", distant("distance", threshold))
     )

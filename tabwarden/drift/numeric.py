@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tabwarden.drift.rules import FEATURE_THRESHOLD, distant, significant
 from tabwarden.functions.distributions import kolmogorov_tail, zero_if_negligible
 from tabwarden.functions.rounding import leading_bits
-from tabwarden.functions.sql import array_of, count_true, literal, quote
+from tabwarden.functions.sql import array_of, count_true, literal
 from tabwarden.operators.cells import all_slots, numeric_cells, per_value, slot_name
-from tabwarden.operators.columns import numeric_fields_of, set_columns
+from tabwarden.operators.columns import set_columns
 from tabwarden.operators.ordered import group_sum, is_large, max_before, sum_before, with_running
 from tabwarden.operators.summary import observed, summarize
 from tabwarden.runtime import checkpointed
@@ -53,8 +53,21 @@ def kolmogorov_smirnov(
 
     With ``by``, each group of ``production`` is compared with the whole of ``reference``.
     """
-    both = _stacked(reference, production, features, by)
-    curves = _curves(_paired_counts(both, features, by), by, is_large(both))
+    cells = _single_cells(reference, features), _single_cells(production, features, by)
+    large = is_large(reference, production)
+    return kolmogorov_smirnov_of_counts(*cells, features, by, threshold, large)
+
+
+def kolmogorov_smirnov_of_counts(
+    reference: DataFrame,
+    production: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    threshold: float = FEATURE_THRESHOLD,
+    large: bool = True,
+) -> DataFrame:
+    """``kolmogorov_smirnov`` on ``value_counts`` that are at hand."""
+    curves = _curves(_per_value(_stacked(reference, production, features), by), by, large)
     p_value = f"{zero_if_negligible('tail')} AS p_value"
     scale = "sqrt(double(reference_rows) * production_rows / (reference_rows + production_rows))"
     return (
@@ -79,14 +92,10 @@ def approximate_kolmogorov_smirnov(
     sides' shares. Features for which that is too much, in a bucket of several values, are done
     exactly.
     """
-    cells = _weighted_cells(_stacked(reference, production, features, by), features, by)
+    cells = _stacked_cells(reference, production, features, by)
     bucket = leading_bits("value", _APPROXIMATE_BITS)
-    histograms = per_value(
-        set_columns(cells, {"raw": "value", "value": bucket}),
-        _count_keys(by),
-        "value",
-        [*_SIDE_SUMS, "min(raw) AS low", "max(raw) AS high"],
-    )
+    bucketed = set_columns(cells, {"raw": "value", "value": bucket})
+    histograms = _per_value(bucketed, by, "min(raw) AS low", "max(raw) AS high")
     in_bucket = "OVER (PARTITION BY slot, value)"
     marked = histograms.selectExpr("*", f"min(low) {in_bucket} < max(high) {in_bucket} AS mixed")
     curves = _curves(marked.drop("low", "high"), by, bool(by) and is_large(production))
@@ -108,15 +117,26 @@ def wasserstein(
     threshold: float = FEATURE_THRESHOLD,
 ) -> DataFrame:
     """The area between the distribution functions, also in the reference's standard deviations."""
-    both = _stacked(reference, production, features)
+    cells = _single_cells(reference, features), _single_cells(production, features)
+    return wasserstein_of_counts(*cells, features, threshold, is_large(reference, production))
+
+
+def wasserstein_of_counts(
+    reference: DataFrame,
+    production: DataFrame,
+    features: Sequence[str],
+    threshold: float = FEATURE_THRESHOLD,
+    large: bool = True,
+) -> DataFrame:
+    """``wasserstein`` on ``value_counts`` that are at hand."""
     running = {
         **_REFERENCE_CURVE,
         **_PRODUCTION_CURVE,
         "previous": max_before("value"),
         "reference_sum": group_sum("n_reference * value"),
     }
-    counts = _paired_counts(both, features)
-    curves = with_running(counts, ["slot"], ["value"], running, is_large(both))
+    counts = _per_value(_stacked(reference, production, features), ())
+    curves = with_running(counts, ["slot"], ["value"], running, large)
     gap = _gap("reference_below", "production_below")
     deviation = "value - try_divide(reference_sum, reference_rows)"
     spread = f"greatest(sqrt(try_divide(squares, reference_rows - 1)), {literal(SMALLEST_SPREAD)})"
@@ -148,7 +168,7 @@ def population_stability(
     all_cuts = array_of((array_of(map(literal, one), "double") for one in cuts), "array<double>")
     bin_no = count_true(f"value >= get(cuts, {at})" for at in range(len(DECILES)))
     bins = (
-        _weighted_cells(_stacked(reference, production, features), features)
+        _stacked_cells(reference, production, features)
         .selectExpr("*", f"{all_cuts}[slot] AS cuts")
         .groupBy("slot", F.expr(bin_no))
         .agg(*map(F.expr, _SIDE_SUMS))
@@ -172,43 +192,39 @@ def population_stability(
     ).selectExpr("*", distant("psi", threshold))
 
 
-def _stacked(
-    reference: DataFrame, production: DataFrame, features: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of both sides, flagged. Reference rows belong to no group."""
+def _single_cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    return numeric_cells(rows, features, by).selectExpr("*", "1L AS n")
 
-    def side(rows: DataFrame, groups: Sequence[str], is_production: bool) -> DataFrame:
-        names = [quote(field.name) for field in numeric_fields_of(rows, features)]
-        return rows.selectExpr(*groups, *names, f"{literal(is_production)} AS {_SIDE}")
 
-    return side(reference, (), False).unionByName(side(production, by, True), True)
+def _stacked_cells(
+    reference: DataFrame, production: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    cells = _single_cells(reference, features), _single_cells(production, features, by)
+    return _stacked(*cells, features)
 
 
-def _weighted_cells(both: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Cells that count 1 for their side.
+def _stacked(reference: DataFrame, production: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The counts of both sides, as ``n_reference`` and ``n_production``.
 
     Missing cells stay, counting 0, and so does one cell added per feature. That way every feature
     and group reaches the result, also those without a value.
     """
-    cells = numeric_cells(both, features, [*by, _SIDE]).selectExpr(
-        "*",
-        f"if(value IS NULL OR {_SIDE}, 0, 1) AS n_reference",
-        f"if(value IS NULL OR NOT {_SIDE}, 0, 1) AS n_production",
+    placeholders = all_slots(reference.sparkSession, features)
+    complete = reference.unionByName(placeholders, allowMissingColumns=True)
+    both = complete.withColumn(_SIDE, F.lit(False)).unionByName(
+        production.withColumn(_SIDE, F.lit(True)), allowMissingColumns=True
     )
-    placeholders = all_slots(both.sparkSession, features).selectExpr(
-        "slot", f"false AS {_SIDE}", "0 AS n_reference", "0 AS n_production"
+    return both.selectExpr(
+        "* EXCEPT (n)",
+        f"if(value IS NULL OR {_SIDE}, 0, n) AS n_reference",
+        f"if(value IS NULL OR NOT {_SIDE}, 0, n) AS n_production",
     )
-    return cells.unionByName(placeholders, allowMissingColumns=True)
-
-
-def _paired_counts(both: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``n_reference`` and ``n_production`` per feature and distinct value."""
-    return per_value(_weighted_cells(both, features, by), _count_keys(by), "value", _SIDE_SUMS)
 
 
-def _count_keys(by: Sequence[str]) -> list[str]:
+def _per_value(stacked: DataFrame, by: Sequence[str], *further_aggregates: str) -> DataFrame:
     """With groups, the reference keeps rows of its own, apart even from a group named null."""
-    return ["slot", _SIDE, *by] if by else ["slot"]
+    keys = ["slot", _SIDE, *by] if by else ["slot"]
+    return per_value(stacked, keys, "value", [*_SIDE_SUMS, *further_aggregates])
 
 
 def _gap(reference_count: str, production_count: str) -> str:

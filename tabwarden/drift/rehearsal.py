@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tabwarden.drift.shifts import Shift, apply_shifts
 from tabwarden.operators.missing import fill_by_type
 from tabwarden.operators.sampling import COPY_NO, IS_TEST, IS_TRAIN, split
-from tabwarden.runtime import cached, concurrently
+from tabwarden.runtime import cached
 from tabwarden.spec import DatasetSpec
 
 
@@ -30,16 +29,10 @@ class Rehearsal:
 def rehearse(
     rows: DataFrame, spec: DatasetSpec, shifts: Mapping[str, Shift]
 ) -> Iterator[Rehearsal]:
-    """Split by the raw target, fill each side's gaps from its own rows, then shift the batch."""
+    """Split by the raw target, fill the batch's gaps from its own rows, then shift it."""
     key, seed = spec.key or rows.columns, spec.random_state
     with cached(split(rows, key, spec.target, spec.test_size, seed, keep_copy_no=True)) as sided:
         sizes = sided.selectExpr(f"count_if({IS_TRAIN})", f"count_if({IS_TEST})").first()
-        reference, batch = filled_separately([sided.where(IS_TRAIN), sided.where(IS_TEST)], spec)
-        shifted = apply_shifts(batch, shifts, [*key, COPY_NO], seed)
-        yield Rehearsal(reference.drop("side", COPY_NO), shifted.drop("side", COPY_NO), *sizes)
-
-
-def filled_separately(sides: Sequence[DataFrame], spec: DatasetSpec) -> list[DataFrame]:
-    """Each table with the gaps of its features filled by type, from its own statistics."""
-    tasks = [partial(fill_by_type, side, spec.features) for side in sides]
-    return concurrently(sides[0].sparkSession, tasks)
+        batch = fill_by_type(sided.where(IS_TEST), spec.features)
+        sides = sided.where(IS_TRAIN), apply_shifts(batch, shifts, [*key, COPY_NO], seed)
+        yield Rehearsal(*(side.drop("side", COPY_NO) for side in sides), *sizes)

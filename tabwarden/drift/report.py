@@ -2,30 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tabwarden.drift import categorical, numeric
 from tabwarden.drift.rules import FEATURE_THRESHOLD, MAX_DRIFT_SHARE, breached
-from tabwarden.functions.sql import as_number, is_numeric, literal, without_nan
+from tabwarden.drift.tally import Tally
+from tabwarden.functions.sql import literal
 from tabwarden.operators.columns import fields_of, require_choice
 from tabwarden.spec import DatasetSpec
 
-# Each test's function, and the expressions for its statistic and its p-value.
+
+class Measure(NamedTuple):
+    """A test's function, and the expressions that find statistic and p-value in its result."""
+
+    compare: Callable[..., DataFrame]
+    statistic: str
+    p_value: str = "double(NULL)"
+
+
 TESTS = {
-    "ks": (numeric.kolmogorov_smirnov, "statistic", "p_value"),
-    "chi_square": (categorical.chi_square, "statistic", "p_value"),
-    "z_test": (categorical.chi_square, "sqrt(statistic)", "p_value"),
-    "jensen_shannon": (categorical.jensen_shannon, "distance", "double(NULL)"),
-    "wasserstein": (numeric.wasserstein, "normed_distance", "double(NULL)"),
-    "psi": (numeric.population_stability, "psi", "double(NULL)"),
+    "ks": Measure(numeric.kolmogorov_smirnov, "statistic", "p_value"),
+    "chi_square": Measure(categorical.chi_square, "statistic", "p_value"),
+    "z_test": Measure(categorical.chi_square, "sqrt(statistic)", "p_value"),
+    "jensen_shannon": Measure(categorical.jensen_shannon, "distance"),
+    "wasserstein": Measure(numeric.wasserstein, "normed_distance"),
+    "psi": Measure(numeric.population_stability, "psi"),
 }
 GROUPED_TESTS = ("ks", "chi_square", "z_test", "jensen_shannon")
 
+# The same tests for counts in place of rows.
+_OF_NUMBERS = {
+    "ks": numeric.kolmogorov_smirnov_of_counts,
+    "wasserstein": numeric.wasserstein_of_counts,
+}
+_OF_CATEGORIES = {
+    "chi_square": categorical.chi_square_of_counts,
+    "z_test": categorical.chi_square_of_counts,
+    "jensen_shannon": categorical.jensen_shannon_of_counts,
+}
+
 # With more reference values than this, a test finds every trifling difference significant.
 LARGE_SAMPLE = 1000
 # A numeric feature with at most this many distinct values is really a set of codes.
@@ -47,24 +67,15 @@ def choose_test(declared_numeric: bool, n_distinct: int, n_reference: int) -> st
     return "z_test" if n_distinct <= 2 else "chi_square"
 
 
-def automatic_tests(
-    reference: DataFrame, production: DataFrame, spec: DatasetSpec
-) -> dict[str, str]:
-    """``choose_test`` for every feature, from one scan of both sides.
-
-    Distinct values are counted by a sketch, which is exact for the handful that decide the choice.
-    """
-
-    def cells(rows: DataFrame, weight: int) -> DataFrame:
-        hashes = ", ".join(_value_hash(field) for field in fields_of(rows, spec.features))
-        return rows.selectExpr(f"posexplode(array({hashes})) AS (slot, hash)", f"{weight} AS n")
-
+def automatic_tests(reference: Tally, production: Tally, spec: DatasetSpec) -> dict[str, str]:
+    """``choose_test`` for every feature, by the distinct values of both sides together."""
+    uncounted = production.categories_of(spec.features).withColumn("n", F.lit(0))
     measured = (
-        cells(reference, 1)
-        .union(cells(production, 0))
-        .where("hash IS NOT NULL")
+        reference.categories_of(spec.features)
+        .unionByName(uncounted)
+        .where("category IS NOT NULL")
         .groupBy("slot")
-        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(hash))"), F.sum("n"))
+        .agg(F.count_distinct("category"), F.sum("n"))
     )
     sizes = {slot: counts for slot, *counts in measured.collect()}
     return {
@@ -81,29 +92,33 @@ def drift_report(
     threshold: float = FEATURE_THRESHOLD,
 ) -> DataFrame:
     """One row per feature of ``tests``, and per group of ``production`` if ``by`` is given."""
-    if not tests:
-        raise ValueError("There are no features to compare")
     for rows in (reference, production):
         fields_of(rows, tests)
-    grouping = {"by": by} if by else {}
-    parts = []
-    for test in dict.fromkeys(tests.values()):
-        require_choice("drift test", test, GROUPED_TESTS if by else TESTS)
-        compare, statistic, p_value = TESTS[test]
-        features = [name for name, chosen in tests.items() if chosen == test]
-        parts.append(
-            compare(reference, production, features, threshold=threshold, **grouping).selectExpr(
-                *by,
-                "feature",
-                f"{literal(test)} AS test_name",
-                "reference_rows",
-                "production_rows",
-                f"{statistic} AS statistic",
-                f"{p_value} AS p_value",
-                "drifted",
-            )
-        )
-    return reduce(lambda whole, part: whole.unionByName(part), parts)
+    options = {"threshold": threshold, **({"by": by} if by else {})}
+    results = {
+        test: TESTS[test].compare(reference, production, features, **options)
+        for test, features in _features_by_test(tests, GROUPED_TESTS if by else TESTS).items()
+    }
+    return _as_report(results, by)
+
+
+def tally_report(
+    reference: Tally,
+    production: Tally,
+    tests: Mapping[str, str],
+    threshold: float = FEATURE_THRESHOLD,
+) -> DataFrame:
+    """``drift_report`` for tables that have been tallied."""
+    results = {}
+    for test, features in _features_by_test(tests, _OF_NUMBERS | _OF_CATEGORIES).items():
+        if test in _OF_NUMBERS:
+            sides = reference.numbers_of(features), production.numbers_of(features)
+            compare = partial(_OF_NUMBERS[test], large=reference.is_large or production.is_large)
+        else:
+            sides = reference.categories_of(features), production.categories_of(features)
+            compare = _OF_CATEGORIES[test]
+        results[test] = compare(*sides, features, threshold=threshold)
+    return _as_report(results)
 
 
 def with_drift_gate(report: DataFrame, max_share: float = MAX_DRIFT_SHARE) -> DataFrame:
@@ -138,6 +153,28 @@ def gate_by_group(
     )
 
 
-def _value_hash(field: StructField) -> str:
-    value = as_number(field) if is_numeric(field) else without_nan(field)
-    return f"if({value} IS NULL, NULL, xxhash64({value}))"
+def _features_by_test(tests: Mapping[str, str], allowed: Collection[str]) -> dict[str, list[str]]:
+    if not tests:
+        raise ValueError("There are no features to compare")
+    features = {}
+    for feature, test in tests.items():
+        require_choice("drift test", test, allowed)
+        features.setdefault(test, []).append(feature)
+    return features
+
+
+def _as_report(results: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    parts = (
+        result.selectExpr(
+            *by,
+            "feature",
+            f"{literal(test)} AS test_name",
+            "reference_rows",
+            "production_rows",
+            f"{TESTS[test].statistic} AS statistic",
+            f"{TESTS[test].p_value} AS p_value",
+            "drifted",
+        )
+        for test, result in results.items()
+    )
+    return reduce(lambda whole, part: whole.unionByName(part), parts)

@@ -1,21 +1,23 @@
-"""Reduce a table to the counts of its features' values, which is all that a drift test needs.
+"""Reduce a table to the counts of its features' values, which is all that a drift report needs.
 
-Gaps are filled on the counts, not on the rows: the median or mode is found among them, and takes
-over the count of the missing cells. Each column is therefore read only once.
+Choosing tests, filling gaps and testing then all work on the counts, so each column of the table
+is read only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tabwarden.functions.sql import array_of, code_text, is_numeric, literal
 from tabwarden.operators.categories import UNKNOWN, category_totals
 from tabwarden.operators.cells import category_counts, value_counts
 from tabwarden.operators.columns import fields_of
+from tabwarden.operators.ordered import is_large
 from tabwarden.operators.summary import MEDIAN, Summary, summarize_counts
 from tabwarden.runtime import checkpointed, concurrently
 from tabwarden.spec import DatasetSpec
@@ -23,44 +25,77 @@ from tabwarden.spec import DatasetSpec
 
 @dataclass(frozen=True)
 class Tally:
-    """The ``value_counts`` of the numeric features and the ``category_counts`` of the others."""
+    """The stored ``value_counts`` of the numeric features and ``category_counts`` of the others.
 
+    ``is_large`` tells whether the distinct numbers are too many for one task to put in order.
+    """
+
+    numeric: Sequence[StructField]
+    categorical: Sequence[StructField]
     numbers: DataFrame
     categories: DataFrame
+    is_large: bool
 
     @classmethod
-    def filled(cls, rows: DataFrame, spec: DatasetSpec) -> Tally:
-        """The counts that ``rows`` would have after ``fill_by_type``."""
-        fields_of(rows, spec.features)
+    def of(cls, rows: DataFrame, spec: DatasetSpec) -> Tally:
+        fields = fields_of(rows, spec.numeric), fields_of(rows, spec.categorical)
         tasks = [
-            lambda: _filled_numbers(rows, spec.numeric),
-            lambda: _filled_categories(rows, spec.categorical),
+            lambda: checkpointed(value_counts(rows, spec.numeric)),
+            lambda: checkpointed(category_counts(rows, spec.categorical)),
         ]
-        return cls(*concurrently(rows.sparkSession, tasks))
-
-
-def _filled_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = checkpointed(value_counts(rows, columns))
-    fills = array_of(_medians(counts, len(columns)), "double")
-    return counts.withColumn("value", F.expr(f"coalesce(value, {fills}[slot])"))
-
-
-def _filled_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    fields, counts = fields_of(rows, columns), checkpointed(category_counts(rows, columns))
-    is_code = array_of((literal(is_numeric(field)) for field in fields), "boolean")
-    codes = counts.where(f"{is_code}[slot]").selectExpr("slot", "double(category) AS value", "n")
-    modes = category_totals(counts, fields).select("slot", "mode")
-    medians, commonest = concurrently(
-        rows.sparkSession, [lambda: _medians(codes, len(columns)), lambda: dict(modes.collect())]
-    )
-    fills = (
-        code_text(medians[slot]) if is_numeric(field) else literal(commonest.get(slot, UNKNOWN))
-        for slot, field in enumerate(fields)
-    )
-    filled = F.expr(f"coalesce(category, {array_of(fills, 'string')}[slot]) AS category")
-    return counts.groupBy("slot", filled).agg(F.expr("sum(n) AS n"))
+        numbers, categories = concurrently(rows.sparkSession, tasks)
+        return cls(*fields, numbers, categories, is_large(numbers))
+
+    def filled(self) -> Tally:
+        """The tally after ``fill_by_type``: medians and modes take over the missing cells."""
+        tasks = [self._filled_numbers, self._filled_categories]
+        numbers, categories = concurrently(self.numbers.sparkSession, tasks)
+        return replace(self, numbers=numbers, categories=categories)
+
+    def numbers_of(self, features: Sequence[str]) -> DataFrame:
+        """The value counts of some numeric features, with slots that follow their order."""
+        return _renumbered(self.numbers, self.numeric, features)
+
+    def categories_of(self, features: Sequence[str]) -> DataFrame:
+        """The category counts of some features. The values of a numeric one count as codes."""
+        codes = f"{code_text('value')} AS category"
+        coded = self.numbers_of(features).selectExpr("slot", codes, "n")
+        return _renumbered(self.categories, self.categorical, features).unionByName(coded)
+
+    def _filled_numbers(self) -> DataFrame:
+        fills = array_of(_medians(self.numbers, len(self.numeric)), "double")
+        return _with_fills(self.numbers, "value", fills)
+
+    def _filled_categories(self) -> DataFrame:
+        fields = self.categorical
+        is_code = array_of((literal(is_numeric(field)) for field in fields), "boolean")
+        coded = self.categories.where(f"{is_code}[slot]")
+        codes = coded.selectExpr("slot", "try_cast(category AS double) AS value", "n")
+        totals = category_totals(self.categories, fields).select("slot", "mode")
+        tasks = [lambda: _medians(codes, len(fields)), lambda: dict(totals.collect())]
+        medians, modes = concurrently(codes.sparkSession, tasks)
+        fills = (
+            code_text(medians[slot]) if is_numeric(field) else literal(modes.get(slot, UNKNOWN))
+            for slot, field in enumerate(fields)
+        )
+        return _with_fills(self.categories, "category", array_of(fills, "string"))
+
+
+def _renumbered(
+    counts: DataFrame, counted: Sequence[StructField], wanted: Sequence[str]
+) -> DataFrame:
+    slots = [wanted.index(field.name) if field.name in wanted else None for field in counted]
+    if all(slot is None for slot in slots):
+        return counts.where("false")
+    new_slot = F.expr(f"{array_of(map(literal, slots), 'int')}[slot]")
+    return counts.withColumn("slot", new_slot).where("slot IS NOT NULL")
 
 
 def _medians(counts: DataFrame, n_slots: int) -> list[str]:
     summaries = summarize_counts(counts, MEDIAN)
     return [f"double({literal(summaries.get(slot, Summary()).median)})" for slot in range(n_slots)]
+
+
+def _with_fills(counts: DataFrame, column: str, fills: str) -> DataFrame:
+    filled = F.expr(f"coalesce({column}, {fills}[slot]) AS {column}")
+    return counts.groupBy("slot", filled).agg(F.expr("sum(n) AS n"))

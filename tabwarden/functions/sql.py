@@ -85,7 +85,10 @@ def as_number(field: StructField) -> str:
 def as_category(field: StructField) -> str:
     """The column as text, null where it is missing. The code 3 is '3' in any numeric type."""
     value = without_nan(field)
-    if not is_floating(field):
-        return f"string({value})"
-    whole = f"try_cast({value} AS bigint)"
-    return f"if({whole} = {value}, string({whole}), string({value}))"
+    return code_text(value) if is_floating(field) else f"string({value})"
+
+
+def code_text(number: str) -> str:
+    """A floating-point number as text, without decimals if it is whole."""
+    whole = f"try_cast({number} AS bigint)"
+    return f"if({whole} = {number}, string({whole}), string({number}))"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,8 +54,9 @@ def group_sum(expression: str) -> Running:
     return Running("sum", expression, whole_group=True)
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether a group among these rows could be too much for one task."""
+def is_large(*tables: DataFrame) -> bool:
+    """Whether a group among the rows of these tables could be too much for one task."""
+    rows = reduce(lambda rows, more: rows.union(more), (table.select() for table in tables))
     return rows.count() > shard_rows(rows.sparkSession)
 
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwarden.attrition import REHEARSED_SHIFTS, STAFF
 from tabwarden.drift import categorical, numeric, page, report, snapshots
-from tabwarden.drift.rehearsal import filled_separately, rehearse
+from tabwarden.drift.rehearsal import rehearse
 from tabwarden.drift.rules import FEATURE_THRESHOLD, MAX_DRIFT_SHARE
+from tabwarden.drift.tally import Tally
 from tabwarden.operators.categories import UNKNOWN
 from tabwarden.operators.columns import set_columns
-from tabwarden.runtime import output_folder, small_table
+from tabwarden.runtime import concurrently, output_folder, small_table
 from tabwarden.sources.files import Files
 from tabwarden.sources.published import publish
 from tabwarden.sources.tables import (
@@ -46,8 +48,7 @@ def monitor_live_drift(
     """
     reference = read_as_found(spark, reference_path or table_path(data_dir, spec.table))
     production = read_as_found(spark, production_path or table_path(data_dir, "live_rows"))
-    sides = filled_separately([reference, production], spec)
-    tested = report.drift_report(*sides, report.standard_tests(spec), threshold=threshold)
+    tested = _fill_and_test(reference, production, spec, threshold)
     gated = _gate_and_write(tested, max_drift_share, report_path)
     return gated.drop("reference_rows", "production_rows")
 
@@ -64,9 +65,8 @@ def monitor_holdout_drift(
 
     Writes and gates like monitor-live-drift. A monitor that works finds all five.
     """
-    tests = report.standard_tests(spec)
     with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
-        tested = report.drift_report(staged.reference, staged.production, tests, (), threshold)
+        tested = _fill_and_test(staged.reference, staged.production, spec, threshold)
         sizes = {"reference_rows": staged.reference_rows, "production_rows": staged.production_rows}
         sized = set_columns(tested, {name: f"{size}L" for name, size in sizes.items()})
         return _gate_and_write(sized, max_drift_share, report_path).drop("statistic")
@@ -96,8 +96,9 @@ def drift_report_auto_method(
     Small samples get a significance test, which drifts at a p-value up to the threshold. Large
     ones, where anything is significant, get a distance, which drifts from the threshold upwards.
     """
-    sides = _sides(spark, data_dir, spec)
-    tested = report.drift_report(*sides, report.automatic_tests(*sides, spec), threshold=threshold)
+    tasks = [partial(Tally.of, side, spec) for side in _sides(spark, data_dir, spec)]
+    tallies = concurrently(spark, tasks)
+    tested = report.tally_report(*tallies, report.automatic_tests(*tallies, spec), threshold)
     return _gate_and_write(tested, max_drift_share, report_path)
 
 
@@ -211,6 +212,16 @@ def _sides(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> tuple[DataF
     return read_dataset(spark, data_dir, spec), read_live_rows(spark, data_dir)
 
 
+def _fill_and_test(
+    reference: DataFrame, production: DataFrame, spec: DatasetSpec, threshold: float
+) -> DataFrame:
+    tallies = concurrently(
+        reference.sparkSession,
+        [lambda: Tally.of(reference, spec).filled(), lambda: Tally.of(production, spec).filled()],
+    )
+    return report.tally_report(*tallies, report.standard_tests(spec), threshold)
+
+
 def _gate_and_write(tested: DataFrame, max_share: float, report_path: str | None) -> DataFrame:
     """Write the report, one row per feature, whichever way the gate falls."""
     spark = tested.sparkSession

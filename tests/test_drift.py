@@ -116,6 +116,12 @@ def test_the_rehearsal_finds_the_shifts_and_writes_its_report(spark, learnable_d
     assert "Drift gate failed" in (tmp_path / "report/report.html").read_text()
 
 
+@pytest.mark.parametrize("kind", [STAFF.numeric, STAFF.categorical])
+def test_a_data_set_may_have_one_kind_of_feature_only(spark, awkward_dir, kind):
+    tested = monitoring.monitor_live_drift(spark, awkward_dir, spec=STAFF.without(kind))
+    assert tested.count() == len(STAFF.features) - len(kind)
+
+
 def test_an_input_that_lacks_a_feature_is_refused(spark, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/staff.parquet").drop("age").write.parquet(f"{tmp_path}/rows")
     with pytest.raises(ValueError, match="lacks the columns: age"):
