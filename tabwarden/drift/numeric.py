@@ -27,7 +27,7 @@ DECILES = tuple(k / 10 for k in range(1, 10))
 SMALLEST_BIN_SHARE = 0.0001
 SMALLEST_SPREAD = 0.001
 
-_APPROXIMATE_BITS = 11
+_APPROXIMATE_BITS = 13
 _SIDE = "_is_production"
 _SIZES = ("reference_rows", "production_rows")
 _BOTH_SIDES = "reference_rows > 0 AND production_rows > 0"
@@ -89,18 +89,20 @@ def approximate_kolmogorov_smirnov(
     """The ``statistic`` to within ``tolerance``, from one scan that shuffles only histograms.
 
     Within a bucket the gap cannot exceed that at its edges by more than the smaller of the two
-    sides' shares. Features for which that is too much, in a bucket of several values, are done
-    exactly.
+    sides' shares. Features where a bucket of several values could thus hide a gap too far above the
+    largest one found are done exactly.
     """
     cells = _stacked_cells(reference, production, features, by)
-    bucket = leading_bits("value", _APPROXIMATE_BITS)
+    # Real data piles up on round numbers, so a bucket's centre is kept apart from its two flanks.
+    centre = leading_bits("value", _APPROXIMATE_BITS)
+    bucket = f"{centre} + signum(value - {centre}) * abs({centre}) / {4**_APPROXIMATE_BITS}"
     bucketed = set_columns(cells, {"raw": "value", "value": bucket})
     histograms = _per_value(bucketed, by, "min(raw) AS low", "max(raw) AS high")
     in_bucket = "OVER (PARTITION BY slot, value)"
     marked = histograms.selectExpr("*", f"min(low) {in_bucket} < max(high) {in_bucket} AS mixed")
     curves = _curves(marked.drop("low", "high"), by, bool(by) and is_large(production))
     shares = "try_divide(n_reference, reference_rows), try_divide(n_production, production_rows)"
-    doubt = f"max(if(mixed AND {_BOTH_SIDES}, least({shares}), 0)) AS doubt"
+    doubt = f"max(gap + if(mixed, least({shares}), 0)) - max(gap) AS doubt"
     bounded = checkpointed(_largest_gaps(curves, features, by, doubt))
     doubtful = bounded.where(F.col("doubt") > tolerance).select("feature").distinct()
     estimates, unsettled = bounded.drop("doubt"), [row.feature for row in doubtful.collect()]
@@ -239,8 +241,11 @@ def _largest_gaps(
 ) -> DataFrame:
     before = _gap("reference_below", "production_below")
     after = _gap("reference_below + n_reference", "production_below + n_production")
-    aggregates = (f"max(greatest({before}, {after})) AS statistic", *further_aggregates)
-    gaps = curves.groupBy(*by, "slot", *_SIZES).agg(*map(F.expr, aggregates))
+    gaps = (
+        curves.selectExpr("*", f"greatest({before}, {after}) AS gap")
+        .groupBy(*by, "slot", *_SIZES)
+        .agg(*map(F.expr, ("max(gap) AS statistic", *further_aggregates)))
+    )
     return set_columns(gaps, {"slot": slot_name(features)}).withColumnRenamed("slot", "feature")
 
 

@@ -6,6 +6,7 @@ else by code point.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -81,9 +82,10 @@ def vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
         .take(limit + 1)
     )
     if len(entries) > limit:
+        ((widest, _),) = Counter(entry.slot for entry in entries).most_common(1)
         raise TooManyCategories(
-            f"The columns {', '.join(columns)} hold more than {limit} categories; drop those that "
-            "identify rows, or raise spark.tabwarden.broadcastValues"
+            f"There are more than {limit} categories, many of them in {columns[widest]}; drop "
+            "columns that identify rows, or raise spark.tabwarden.broadcastValues"
         )
     for slot, category, count in entries:
         found[columns[slot]][category] = count

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabwarden.attrition import STAFF
+from tabwarden.drift.numeric import approximate_kolmogorov_smirnov
 from tabwarden.plans import cleaning, evaluation, evaluation_sql, monitoring, profiling
 from tests.support import by_sql, settings, stored
 
@@ -78,6 +79,13 @@ def test_area_under_roc(spark, data_dir, broadcast_limit):
         assert area == pytest.approx(true["auc_exact"], abs=0.005)
 
 
+def test_a_gap_hidden_inside_one_bucket_is_still_found(spark):
+    reference = spark.range(100).selectExpr("1e6 + 1 + id / 100 AS x")
+    production = spark.range(100).selectExpr("1e6 + 1.5 + id / 100 AS x")
+    estimate = approximate_kolmogorov_smirnov(reference, production, ["x"], (), tolerance=0.005)
+    assert estimate.first().statistic == pytest.approx(0.5, abs=0.005)
+
+
 def test_kolmogorov_smirnov(spark, data_dir):
     staff, months = stored(data_dir, "staff"), {}
     for row in stored(data_dir, "live_rows"):

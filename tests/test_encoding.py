@@ -73,7 +73,7 @@ def test_a_preparation_copes_with_thousands_of_categories(spark):
     is_right = f"size({encoded}) = 2999 AND array_position({encoded}, 1D) = code"
     assert rows.where(is_right).count() == 3000
     with settings(spark, {"spark.tabwarden.broadcastValues": "2999"}):
-        with pytest.raises(TooManyCategories):
+        with pytest.raises(TooManyCategories, match="many of them in code"):
             Preparation.fit(rows, spec)
 
 
