@@ -13,17 +13,16 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwarden.functions.hashing import uniform_draw
 from tabwarden.functions.sql import array_of, as_category, literal, quote
 from tabwarden.operators.categories import TooManyCategories
 from tabwarden.operators.columns import fields_of, keep_columns
-from tabwarden.operators.joins import hot_keys
 from tabwarden.operators.ordered import group_sum, sum_before, with_running
 from tabwarden.operators.selection import histogram, values_at_ranks
-from tabwarden.runtime import cached, shard_rows, shuffle_tasks
+from tabwarden.runtime import cached, fair_share, shard_rows, shuffle_tasks
 
 COPY_NO = "_copy_no"
 IS_TRAIN, IS_TEST = "side = 'train'", "side = 'test'"
@@ -32,23 +31,7 @@ MAX_LISTED_STRATA = 256
 
 _FIRST_PASS_PIECES = 64
 _ATTEMPTS = 20
-
-
-def number_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
-    """The same rows with ``_copy_no``, which counts the copies of each row from 0.
-
-    Copies are collapsed to a count before the shuffle and written out again after it. With
-    ``spread``, a long run of copies is written out in blocks, by many tasks.
-    """
-    groups = rows.groupBy(*map(quote, rows.columns)).agg(F.expr("count(*) AS _copies"))
-    numbers = "sequence(0L, _copies - 1)"
-    if spread:
-        spark = rows.sparkSession
-        block = max(1, shard_rows(spark) // 10)
-        blocks = groups.selectExpr("*", f"explode(sequence(0L, _copies - 1, {block}L)) AS _block")
-        groups = blocks.repartition(shuffle_tasks(spark), *map(quote, blocks.columns))
-        numbers = f"sequence(_block, least(_block + {block}, _copies) - 1)"
-    return groups.selectExpr(*map(quote, rows.columns), f"explode({numbers}) AS {COPY_NO}")
+_HARMLESS_GROWTH = 1.25
 
 
 def split(
@@ -94,13 +77,13 @@ def choose_exactly(
 ) -> str:
     """A condition that holds for exactly ``size(n)`` of the n rows, which ``identity`` tells apart.
 
-    Should the last chosen draw equal the first one left out, all rows draw again.
+    The rows are read a few times, so they are best cached. Should the last chosen draw equal the
+    first one left out, all rows draw again.
     """
     label = as_category(*fields_of(rows, [stratum])) if stratum else "string(NULL)"
     for attempt in range(_ATTEMPTS):
         draw = uniform_draw(f"{seed}/{attempt}", identity)
-        with cached(rows.selectExpr(f"{label} AS stratum", f"{draw} AS value")) as draws:
-            limits = _draw_limits(draws, size)
+        limits = _draw_limits(rows.selectExpr(f"{label} AS stratum", f"{draw} AS value"), size)
         if limits is not None:
             values = array_of(map(literal, limits.values()), "double")
             return f"({draw} <= get({values}, {_slot_of(label, list(limits))}))"
@@ -125,16 +108,44 @@ def _number_and_choose(
     seed: int,
 ) -> tuple[DataFrame, str]:
     """The numbered rows and the choice among them, which is worked out on their keys alone."""
-    spread = bool(hot_keys(rows, key))
     narrow = keep_columns(rows, dict.fromkeys([*key, stratum] if stratum else key))
-    numbered, identity = number_copies(rows, spread), [*key, COPY_NO]
-    try:
-        chosen = choose_exactly(number_copies(narrow, spread), identity, stratum, size, seed)
-    except TooManyCategories:
-        return _choose_at_even_steps(numbered, identity, stratum, size(rows.count()), seed)
+    identity = [*key, COPY_NO]
+    with cached(_collapse_copies(narrow)) as keys:
+        sizes = keys.selectExpr("count(*)", "nvl(sum(_copies), 0)", "nvl(max(_copies), 0)")
+        n_keys, n_rows, longest_run = sizes.first()
+        block = _block_size(rows.sparkSession, n_keys, n_rows, longest_run)
+        numbered = _number_copies(_collapse_copies(rows), block)
+        try:
+            chosen = choose_exactly(_number_copies(keys, block), identity, stratum, size, seed)
+        except TooManyCategories:
+            return _choose_at_even_steps(numbered, identity, stratum, size(n_rows), seed)
     return numbered, chosen
 
 
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    """Copies become one row with a count, before the shuffle that would bring them together."""
+    return rows.groupBy(*map(quote, rows.columns)).agg(F.expr("count(*) AS _copies"))
+
+
+def _number_copies(collapsed: DataFrame, block: int | None) -> DataFrame:
+    """Write the copies out again, numbered from 0; given a ``block`` size, by many tasks."""
+    columns = [quote(name) for name in collapsed.columns if name != "_copies"]
+    numbers = "sequence(0L, _copies - 1)"
+    if block:
+        starts = f"explode(sequence(0L, _copies - 1, {block}L)) AS _start"
+        tasks = shuffle_tasks(collapsed.sparkSession)
+        collapsed = collapsed.selectExpr("*", starts).repartition(tasks, *columns, "_start")
+        numbers = f"sequence(_start, least(_start + {block}, _copies) - 1)"
+    return collapsed.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
+
+
+def _block_size(spark: SparkSession, n_keys: int, n_rows: int, longest_run: int) -> int | None:
+    """None if copies are so few that writing them out where they lie overloads no task."""
+    if longest_run <= shard_rows(spark) and n_rows <= _HARMLESS_GROWTH * n_keys:
+        return None
+    return min(shard_rows(spark), math.ceil(fair_share(spark, n_rows) / 16))
+
+
 def _choose_at_even_steps(
     rows: DataFrame, identity: Sequence[str], stratum: str, n_chosen: int, seed: int
 ) -> tuple[DataFrame, str]:

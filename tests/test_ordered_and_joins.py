@@ -1,20 +1,14 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabwarden.operators import ordered
 from tabwarden.operators.joins import as_of_join, hot_keys, lookup_join
-from tests.support import assert_same_rows, records, settings
+from tests.support import assert_same_rows, largest_share, records, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("max_cuts", [3, ordered.MAX_CUTS])
 def test_running_aggregates_do_not_depend_on_the_cuts(table, monkeypatch, max_cuts):
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tabwarden.operators.sampling import apportion, pick, split
 from tabwarden.plans import features
-from tests.support import add_file, stored
+from tests.support import add_file, largest_share, stored
 
 
 @given(st.lists(st.integers(1, 10**12), min_size=1), st.fractions(0, 1))
@@ -69,6 +69,13 @@ def test_strata_too_many_to_list_are_split_just_as_exactly(spark, as_if_huge):
         assert abs(tested - 1201 * (tested + trained) / 6001) < 1
 
 
+@pytest.mark.parametrize("key", ["if(id % 2 = 0, 0, id)", "id % 200"])
+def test_copies_are_written_out_by_many_tasks(spark, key):
+    picked = pick(spark.range(200_000).selectExpr(f"{key} AS key"), ["key"], 0.5, seed=1)
+    assert picked.count() == 100_000
+    assert largest_share(picked) < 0.25
+
+
 def test_small_strata_do_not_each_round_up(spark):
     rows = spark.range(6).selectExpr("id", "id % 2 AS class")
     assert split(rows, ["id"], "class", 0.5, seed=1).where("side = 'test'").count() == 3
