@@ -92,6 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         logger.error("%s", refusal)
         return REFUSED
+    if job in GATES:
+        result.cache()
     if result_path:
         result = publish(result, result_path)
     result.show(show, truncate=60)

@@ -1,7 +1,8 @@
 """Keep a served model healthy: watch it month by month, and replace it when that pays.
 
-Drift alone is no reason to swap models, since a model may cope with it. It is a reason to train a
-challenger, which takes over only if it does better on recent rows that neither model has seen.
+Lasting drift or falling quality is a reason to train a challenger. It takes over if it passes the
+gate and holds its own on recent rows that neither model has seen. It need not be better: it knows
+the newer categories, and its training rows become the baseline for drift.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ class Policy:
     """When to train a challenger, and how to judge it.
 
     A signal must show in each of the last ``patience`` months. Months with fewer than ``min_rows``
-    rows, or labelled rows, say too little and are passed over.
+    rows, or labelled rows, say too little and are passed over. A challenger holds its own if its
+    ``metric`` is no more than ``allowed_loss`` below that of the served model.
     """
 
     patience: int = 3
@@ -39,6 +41,7 @@ class Policy:
     max_drift_share: float = MAX_DRIFT_SHARE
     test_months: int = 3
     metric: str = "auc_roc"
+    allowed_loss: float = 0.005
 
     def trigger(self, months: Sequence[Row]) -> str | None:
         """The reason to retrain, if the months of ``watch``, oldest first, give one."""
@@ -117,7 +120,7 @@ def challenge(
     policy: Policy,
     folder: str,
 ) -> Verdict:
-    """Train a challenger, and serve it from ``folder`` if it passes the gate and scores higher."""
+    """Train a challenger, and serve it from ``folder`` if it passes the gate and holds its own."""
     spark = labelled.sparkSession
     split = TimeSplit.of(labelled, trial.spec, policy.test_months)
     if split.test_from is None or split.test_from <= served.unseen_from:
@@ -129,7 +132,8 @@ def challenge(
     result = train_and_test(trial, rows, split.test, RunLog(spark, f"{folder}/run_log"))
     old = evaluate(served.classifier.score(split.test), trial.thresholds).first()[policy.metric]
     new = result.metrics[policy.metric]
-    wins = result.assessment.passed and None not in (old, new) and new > old
+    holds_its_own = None not in (old, new) and new >= old - policy.allowed_loss
+    wins = result.assessment.passed and holds_its_own
     if wins:
         rows_path = VersionedFolder(spark, f"{folder}/training_rows").current()
         Served(result.classifier, rows_path, split.test_from).save(spark, f"{folder}/model")

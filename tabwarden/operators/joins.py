@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwarden.functions.sql import quote
 from tabwarden.operators.columns import fields_of, require_choice
-from tabwarden.operators.ordered import is_large, max_before, with_running
+from tabwarden.operators.ordered import max_before, with_running
 from tabwarden.runtime import broadcast_rows, fair_share, shard_rows
 
 KEY_SAMPLE_ROWS = 200_000
@@ -94,8 +94,7 @@ def as_of_join(
     )
     timeline = happened.unionByName(asked, allowMissingColumns=True)
     order = ["_at", "_event IS NULL", "_event", "_id"]
-    latest = {"event": max_before("_event")}
-    matched = with_running(timeline, ["_key"], order, latest, is_large(timeline))
+    matched = with_running(timeline, ["_key"], order, {"event": max_before("_event")})
     return matched.where("_event IS NULL").select("_row.*", "event")
 
 

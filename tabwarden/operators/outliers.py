@@ -16,7 +16,7 @@ from tabwarden.functions.sql import is_outside, literal, quote
 from tabwarden.operators.cells import value_counts
 from tabwarden.operators.columns import numeric_fields_of, require_choice
 from tabwarden.operators.summary import Summary, summarize, summarize_counts
-from tabwarden.runtime import cached
+from tabwarden.runtime import checkpointed
 
 DEFAULT_THRESHOLD = 1.5
 # The quantiles that each method needs.
@@ -126,16 +126,16 @@ def trim_until_stable(
     """
     steps: list[TrimStep] = []
     kept: Fences | None = None
-    with cached(value_counts(rows, [column])) as counts:
-        summary = _summary_of_counts(counts)
-        while summary.count:
-            before, fences = summary.count, fences_of(summary, "iqr", threshold)
-            kept = fences.intersect(kept)
-            if fences.exclude_any(summary):
-                summary = _summary_of_counts(keep_inside(counts, "value", kept))
-            steps.append(TrimStep(before, fences.lower, fences.upper, before - summary.count))
-            if summary.count == before:
-                break
+    counts = checkpointed(value_counts(rows, [column]))
+    summary = _summary_of_counts(counts)
+    while summary.count:
+        before, fences = summary.count, fences_of(summary, "iqr", threshold)
+        kept = fences.intersect(kept)
+        if fences.exclude_any(summary):
+            summary = _summary_of_counts(keep_inside(counts, "value", kept))
+        steps.append(TrimStep(before, fences.lower, fences.upper, before - summary.count))
+        if summary.count == before:
+            break
     return keep_inside(rows, column, kept), steps
 
 

@@ -136,6 +136,7 @@ def retrain_on_persistent_drift(
     patience: int = 3,
     max_drift_share: float = MAX_DRIFT_SHARE,
     test_months: int = 3,
+    allowed_loss: float = upkeep.Policy.allowed_loss,
     suite: Suite = SUITE,
 ) -> DataFrame:
     """Watch the served model, and replace it when drift persists or its quality falls.
@@ -145,7 +146,12 @@ def retrain_on_persistent_drift(
     retraining, the scores of the served model and its challenger, and whether the latter took over.
     """
     trial = _release_trial(suite)
-    policy = upkeep.Policy(patience, max_drift_share=max_drift_share, test_months=test_months)
+    policy = upkeep.Policy(
+        patience=patience,
+        max_drift_share=max_drift_share,
+        test_months=test_months,
+        allowed_loss=allowed_loss,
+    )
     folder = output_folder(spark, output_dir, "upkeep")
     if not VersionedFolder(spark, f"{folder}/model").versions():
         fit_release_model(spark, data_dir, suite).save(spark, f"{folder}/model")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tabwarden.functions import csv_fields
 from tabwarden.functions.sql import array_of, literal, literals, quote
 from tabwarden.operators.joins import small_lookup_join
+from tabwarden.runtime import cached
 from tabwarden.sources.published import VersionedFolder
 
 _LINE = csv_fields.without_carriage_return("line_text")
@@ -95,7 +96,7 @@ class ExportTable:
         self._key = key
         self._stored = StructType.fromDDL(
             "file_name string, line_no bigint, line_text string, reason string, "
-            f"missing_columns array<string>, data_lines bigint, {schema.toDDL()}, part string"
+            f"missing_columns array<string>, {schema.toDDL()}, part string"
         )
 
     def load(self, lines: DataFrame) -> None:
@@ -105,21 +106,10 @@ class ExportTable:
             lines = small_lookup_join(lines, loaded, ["file_name"], "left_anti")
             if lines.isEmpty():
                 return
-        parsed = parse_lines(lines, self._schema, self._key).withColumns(
-            {
-                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
-                "part": F.expr("if(reason IS NULL, 'rows', 'rejected')"),
-            }
-        )
-        files = validate_files(lines, self._schema.names, self._schema.names[0]).selectExpr(
-            "file_name",
-            "missing_columns",
-            "data_lines",
-            "if(size(missing_columns) > 0, 'missing_columns', NULL) AS reason",
-            "'files' AS part",
-        )
-        with self._folder.new_version("load") as folder:
-            everything = parsed.unionByName(files, allowMissingColumns=True)
+        # Lines and files both need the headers, and finding those takes a scan of the text.
+        with cached(file_headers(lines)) as headers, self._folder.new_version("load") as folder:
+            files = self._file_entries(lines, headers)
+            everything = self._line_entries(lines).unionByName(files, allowMissingColumns=True)
             everything.write.partitionBy("part").parquet(folder)
 
     def rows(self) -> DataFrame:
@@ -137,14 +127,13 @@ class ExportTable:
 
     def file_report(self) -> DataFrame:
         """Per file: whether its header was accepted, and its loaded and rejected lines."""
-        rejected = F.expr("count_if(part = 'rejected')")
         return (
-            self._part("files", "rejected")
+            self._part("rows", "rejected", "files")
             .groupBy("file_name")
             .agg(
-                F.expr("bool_or(reason IS NULL) AS header_ok"),
-                (F.max("data_lines") - rejected).alias("loaded_lines"),
-                rejected.alias("rejected_lines"),
+                F.expr("bool_or(part = 'files' AND reason IS NULL) AS header_ok"),
+                F.expr("count_if(part = 'rows') AS loaded_lines"),
+                F.expr("count_if(part = 'rejected') AS rejected_lines"),
             )
         )
 
@@ -160,6 +149,24 @@ class ExportTable:
             .first()
         )
 
+    def _line_entries(self, lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, self._schema, self._key).withColumns(
+            {
+                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
+                "part": F.expr("if(reason IS NULL, 'rows', 'rejected')"),
+            }
+        )
+
+    def _file_entries(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return (
+            lines.select("file_name")
+            .distinct()
+            .join(headers, "file_name", "left")
+            .selectExpr("file_name", f"{_lacking(self._schema.names)} AS missing_columns")
+            .selectExpr("*", "if(size(missing_columns) > 0, 'missing_columns', NULL) AS reason")
+            .withColumn("part", F.lit("files"))
+        )
+
     def _part(self, *names: str) -> DataFrame:
         stored = self._folder.read(self._folder.versions(), self._stored)
         return stored.where(f"part IN ({literals(names)})")

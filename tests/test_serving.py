@@ -91,14 +91,15 @@ def test_a_signal_must_last_to_trigger_retraining(table, months, trigger):
 
 
 def test_a_better_challenger_is_served_once_it_passes_the_gate(spark, learnable_dir, tmp_path):
-    def upkeep(suite):
+    def upkeep(suite, **policy):
         job = serving.retrain_on_persistent_drift
-        return job(spark, learnable_dir, str(tmp_path), suite=suite).collect()
+        return job(spark, learnable_dir, str(tmp_path), suite=suite, **policy).collect()
 
     refused = upkeep(SUITE)
     assert len(refused) == 8 and refused[0].trigger == "falling_quality"
     assert refused[0].challenger_score > refused[0].served_score and not refused[0].replaced
 
+    assert not upkeep(with_least_accuracy(0.7), allowed_loss=-0.5)[0].replaced
     assert upkeep(with_least_accuracy(0.7))[0].replaced
     after = upkeep(with_least_accuracy(0.7))
     assert [month.month_start.month for month in after] == [6, 7, 8]
