@@ -153,7 +153,7 @@ def retrain_on_persistent_drift(
         allowed_loss=allowed_loss,
     )
     folder = output_folder(spark, output_dir, "upkeep")
-    if not VersionedFolder(spark, f"{folder}/model").versions():
+    if VersionedFolder(spark, f"{folder}/model").is_empty():
         fit_release_model(spark, data_dir, suite).save(spark, f"{folder}/model")
     served = upkeep.Served.load(spark, f"{folder}/model", table_path(data_dir, trial.spec.table))
 

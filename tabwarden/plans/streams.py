@@ -92,7 +92,7 @@ def stream_score_live_rows(
     folder = output_folder(spark, output_dir, "stream-scores")
     if model_path is None:
         model_path = f"{folder}/model"
-        if not VersionedFolder(spark, model_path).versions():
+        if VersionedFolder(spark, model_path).is_empty():
             fit_release_model(spark, data_dir, suite).save(spark, model_path)
     live_rows = stream_table(spark, data_dir, "live_rows", files_per_batch)
     scored = Classifier.load(spark, model_path).score(live_rows).select(*SCORE_COLUMNS)

@@ -101,7 +101,7 @@ class ExportTable:
 
     def load(self, lines: DataFrame) -> None:
         """Load the files of ``lines`` that are new. Each must be there with all its lines."""
-        if self._folder.versions():
+        if not self._folder.is_empty():
             loaded = self._part("files").select("file_name")
             lines = small_lookup_join(lines, loaded, ["file_name"], "left_anti")
             if lines.isEmpty():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,11 @@ class Files:
         system, location = self._open(path)
         system.mkdirs(location)
 
-    def find(self, folder: str, pattern: str) -> list[str]:
-        """The sorted paths, relative to ``folder``, that match a glob pattern."""
+    def find(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names in ``folder`` that match a glob pattern, in descending order and on demand."""
         system, location = self._open(f"{escape_glob(folder)}/{pattern}")
-        depth = pattern.count("/") + 1
-        matches = (status.getPath().toString() for status in system.globStatus(location) or ())
-        return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+        ascending = system.globStatus(location) or ()
+        return (status.getPath().getName() for status in reversed(ascending))
 
     def read(self, path: str) -> bytes:
         system, location = self._open(path)

@@ -29,23 +29,30 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self.files = Files(spark)
 
+    def newest_first(self) -> Iterator[str]:
+        """The folders of the complete versions. Only those asked for are checked."""
+        folders = (f"{self.path}/{name}" for name in self.files.find(self.path, "version=*"))
+        return (folder for folder in folders if self.files.exists(f"{folder}/{_MARKER}"))
+
     def versions(self) -> list[str]:
-        """The complete versions, oldest first."""
-        markers = self.files.find(self.path, f"version=*/{_MARKER}")
-        return [f"{self.path}/{marker.partition('/')[0]}" for marker in markers]
+        """The folders of all complete versions, oldest first."""
+        return sorted(self.newest_first())
+
+    def is_empty(self) -> bool:
+        return not any(self.newest_first())
 
     def current(self) -> str:
         """The folder of the latest complete version."""
-        versions = self.versions()
-        if not versions:
+        latest = next(self.newest_first(), None)
+        if latest is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return versions[-1]
+        return latest
 
     @contextmanager
     def new_version(self, kind: str = _WHOLE) -> Iterator[str]:
         """A folder to write to, which becomes the current version if the block succeeds."""
-        versions = self.versions()
-        last = int(versions[-1].rpartition("=")[2].partition("-")[0]) if versions else 0
+        latest = next(self.newest_first(), None)
+        last = int(latest.rpartition("=")[2].partition("-")[0]) if latest else 0
         folder = f"{self.path}/version={last + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         yield folder
         self.files.write(f"{folder}/{_MARKER}", b"")
@@ -120,6 +127,9 @@ class MergedTable:
 
     def _parts(self) -> list[str]:
         """The last whole version and the changes since."""
-        versions = self._folder.versions()
-        wholes = [at for at, version in enumerate(versions) if version.endswith(_WHOLE)]
-        return versions[wholes[-1] :] if wholes else versions
+        parts = []
+        for version in self._folder.newest_first():
+            parts.append(version)
+            if version.endswith(_WHOLE):
+                break
+        return parts

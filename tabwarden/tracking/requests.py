@@ -66,7 +66,7 @@ class RequestLog:
         return unreadable.select("submission_id", "experiment_id", "config_json")
 
     def _unlogged(self, requests: DataFrame) -> DataFrame:
-        if not self._folder.versions():
+        if self._folder.is_empty():
             return requests
         one_per_request = self._entries().where("param_key IS NULL OR param_key = 'data_version'")
         logged = one_per_request.select("submission_id")

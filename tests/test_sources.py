@@ -8,7 +8,7 @@ from tabwarden import runtime
 from tabwarden.plans import ingest, ingest_sql
 from tabwarden.sources.csv_files import read_csv, read_lines
 from tabwarden.sources.files import Files
-from tabwarden.sources.published import MergedTable, publish, read_published
+from tabwarden.sources.published import MergedTable, VersionedFolder, publish, read_published
 from tests.made_up import STAFF_COLUMNS, export_line
 from tests.support import add_file, assert_same_rows, by_sql, column, settings, stopped_at, stored
 
@@ -71,6 +71,14 @@ def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert read_published(spark, path).count() == 2
 
 
+def test_the_latest_of_many_versions_is_current(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(25):
+        with folder.new_version() as latest:
+            assert latest not in folder.versions()
+        assert folder.current() == latest
+
+
 def test_folding_a_merged_table_keeps_its_content(spark, tmp_path):
     merged = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), 2)
     for start in range(4):
