@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tabwarden.functions.sql import literal
 
+# The defaults: the limit on a feature's p-value or distance, and on the share of drifted features.
 FEATURE_THRESHOLD = 0.05
 MAX_DRIFT_SHARE = 0.15
 

@@ -1,7 +1,8 @@
 """Tables in long form, one row per cell, so that one aggregation serves any number of columns.
 
 A cell's ``slot`` is the position of its column in the list that was asked for. Cells are always
-aggregated in the stage that makes them, so they never cross the network one by one.
+aggregated in the stage that makes them, so they never cross the network one by one. A table with
+one row per slot is as long as the list of columns, and so can always be broadcast.
 """
 
 from __future__ import annotations

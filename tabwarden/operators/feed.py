@@ -51,7 +51,7 @@ def feed_health(
     rows: DataFrame, by: Sequence[str], reference: DataFrame, spec: DatasetSpec
 ) -> DataFrame:
     """Per group and feature: the share of gaps, next to the reference's, and unknown categories."""
-    usual = _missing_counts(reference, spec.features, []).selectExpr(
+    per_feature = _missing_counts(reference, spec.features, []).selectExpr(
         "feature", "try_divide(n_missing, n_rows) AS reference_missing_share"
     )
     known = category_counts(reference, spec.categorical).withColumnRenamed("n", "n_known")
@@ -69,7 +69,7 @@ def feed_health(
         .unionByName(unseen, allowMissingColumns=True)
         .groupBy(*by, "feature")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
-        .join(F.broadcast(usual), "feature")
+        .join(F.broadcast(per_feature), "feature")
         .selectExpr(
             *by,
             "feature",

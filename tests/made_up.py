@@ -28,9 +28,9 @@ TEXTS = [
     "R&D",
     "it's `a.b`",
     'back\\slash, "${x}"',
-    "Café",
-    "Café",
-    "Ａ",
+    "Caf\u00e9",
+    "Cafe\u0301",
+    "\uff21",
     "\U0001f600",
 ]
 
@@ -223,7 +223,7 @@ def export_lines(random: Random) -> list[Record]:
     shuffled = random.sample([*STAFF_COLUMNS, "note"], len(STAFF_COLUMNS) + 1)
     doubtful = {
         "education": ["3.0", "3.5", "-0.0", "2147483647", "2147483648", "three"],
-        "monthly_income": ["1e3", " 5", "5.", ".5", "+5", "Infinity", "٣"],
+        "monthly_income": ["1e3", " 5", "5.", ".5", "+5", "Infinity", "\u0663"],
         "employee_number": ["", "NA", "9223372036854775807", "9223372036854775808"],
         "job_role": ['"open', 'in"side', '"closed"x', "one,more", "\r", "x" * 20_000],
     }
@@ -240,7 +240,7 @@ def export_lines(random: Random) -> list[Record]:
     files = {
         "large.csv": lines(STAFF_COLUMNS, 120) + odd * 2,
         "shuffled.csv": lines(shuffled, 5),
-        "windows.csv": [f"﻿{header}\r", export_line(random, STAFF_COLUMNS) + "\r"],
+        "windows.csv": [f"\ufeff{header}\r", export_line(random, STAFF_COLUMNS) + "\r"],
         "quoted.csv": [header.replace("age,", '"age",'), export_line(random, STAFF_COLUMNS)],
         "repeated name.csv": [f"{header},age", export_line(random, STAFF_COLUMNS) + ",old"],
         "no target.csv": lines([name for name in STAFF_COLUMNS if name != "attrition"], 2),
