@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 MIN_PARTITION_ROWS = 2_500
 MAX_PARTITION_ROWS = 500_000
 
+_ADDED_COLUMNS = ("label", "side")
+
 
 def checked_spec(rows: DataFrame, spec: DatasetSpec) -> DatasetSpec:
     """Refuse a table unfit for training, and declare its remaining columns by their type.
@@ -40,11 +42,15 @@ def checked_spec(rows: DataFrame, spec: DatasetSpec) -> DatasetSpec:
     rest = [field for field in rows.schema if field.name not in declared]
     numbers = tuple(field.name for field in rest if is_numeric(field))
     others = tuple(field.name for field in rest if not is_numeric(field))
-    return replace(
+    complete = replace(
         spec,
         numeric_columns=spec.numeric_columns + numbers,
         categorical_columns=spec.categorical_columns + others,
     )
+    taken = [name for name in (*spec.key, *complete.features) if name.lower() in _ADDED_COLUMNS]
+    if taken:
+        raise ValueError(f"Rename {', '.join(taken)}: training adds a column of that name")
+    return complete
 
 
 def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:

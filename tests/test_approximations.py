@@ -97,7 +97,7 @@ def test_kolmogorov_smirnov(spark, data_dir):
         sides = present(staff, feature), present(months[month_start], feature)
         assert sizes == [len(side) for side in sides]
         if all(sizes):
-            r, p = (np.searchsorted(one, np.concat(sides), "right") / len(one) for one in sides)
+            r, p = (np.searchsorted(one, np.hstack(sides), "right") / len(one) for one in sides)
             assert statistic == pytest.approx(np.abs(r - p).max(), abs=0.005)
         else:
             assert statistic is None

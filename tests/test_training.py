@@ -113,6 +113,12 @@ def test_undeclared_columns_become_inputs_by_their_type(table):
     assert (spec.numeric, spec.categorical) == (["extra"], ["x", "note"])
 
 
+def test_a_feature_that_the_label_would_overwrite_is_refused(table):
+    rows = table("y string, label string", [("Yes", "premium")])
+    with pytest.raises(ValueError, match="Rename label"):
+        checked_spec(rows, DatasetSpec("rows", "y", (), ()))
+
+
 def test_a_model_type_takes_only_its_own_settings(spark):
     settings = {**SUITE.trial("RF", "deep_trees").settings, "C": 4.0, "solver": "any"}
     forest = build_estimator(settings, n_rows=10)
