@@ -11,29 +11,28 @@ from pyspark.sql import functions as F
 from tabwarden.functions.sql import quote
 from tabwarden.operators.columns import fields_of, require_choice
 from tabwarden.operators.ordered import max_before, with_running
-from tabwarden.runtime import broadcast_rows, fair_share, shard_rows
+from tabwarden.runtime import broadcast_rows, fair_share, shard_rows, small_table
 
-KEY_SAMPLE_ROWS = 200_000
-# Any further key has under 1/256 of the rows, and is joined like all others.
-MAX_SALTED_KEYS = 256
+SAMPLES_PER_FAIR_SHARE = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the keys too frequent for one task, by their hash: over how many tasks to spread them."""
+    """For the keys too frequent for one task, by their hash: over how many tasks to spread them.
+
+    A key is hot if it has more than a task's fair share, so there are no more of them than tasks.
+    """
     count = rows.count()
     if count <= shard_rows(rows.sparkSession):
         return {}
-    fraction = min(1.0, KEY_SAMPLE_ROWS / count)
-    fair = fair_share(rows.sparkSession, count) * fraction
+    fair = fair_share(rows.sparkSession, count)
+    fraction = min(1.0, SAMPLES_PER_FAIR_SHARE / fair)
     frequent = (
         rows.sample(fraction=fraction, seed=0)
         .groupBy(F.expr(_key_hash(rows, keys)))
         .agg(F.expr("count(*) AS sampled"))
-        .where(F.col("sampled") > max(1.0, fair))
-        .orderBy(F.desc("sampled"))
-        .take(MAX_SALTED_KEYS)
+        .where(F.col("sampled") > max(1.0, fair * fraction))
     )
-    return {key: math.ceil(4 * sampled / fair) for key, sampled in frequent}
+    return {key: math.ceil(4 * sampled / fraction / fair) for key, sampled in frequent.collect()}
 
 
 def lookup_join(
@@ -49,11 +48,15 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
-    salts = f"coalesce(try_element_at(map({entries}), {_key_hash(rows, keys)}), 1)"
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot bigint, _salts int"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(salts, F.expr(f"{_key_hash(rows, keys)} = _hot"), "left")
+        return counted.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
+    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def small_lookup_join(
