@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 # Elements of HTML that do not interrupt a block of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 # Elements that end a block but are no token, being empty or optional.
 _BREAKS = frozenset("area base body col embed head hr html input link meta param track".split())

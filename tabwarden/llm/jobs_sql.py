@@ -19,9 +19,10 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), i -> coalesce(array_to_string(words[i:i + 4], ' '), '')
-    )) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        coalesce(array_to_string(words[start:start + 4], ' '), '')
+        FOR start IN range(1, greatest(len(words) - 4, 1) + 1)
+    ]) AS shingle
     FROM worded
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
