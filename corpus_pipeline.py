@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. The operators' docstrings say what becomes of null,
-empty and repeated rows; a stage that is given no rows returns none.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given. The operators' docstrings say what becomes of
+null, empty and repeated rows; a stage that is given no rows returns none.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ class Template:
     gap: str = "\n"
     nameless: str = "unknown"
 
-    def render(self, messages: Sequence[Mapping], speaker: str) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, messages: Sequence[Mapping], speaker: str) -> tuple[str, list[tuple]]:
         """The text with ``speaker`` as the assistant, and the spans to learn, in code points."""
         parts, spans, length = [], [], 0
         for message in messages:
@@ -131,7 +131,7 @@ def _masked(encoder: Encoder, text: str, spans: Iterable[Mapping]) -> tuple[np.n
 
 
 def _long_dialogues(messages: DataFrame, part_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The turns beyond a first part, with their ``part``; and each ``member`` of their dialogues."""
+    """The turns beyond a first part, with their ``part``; and each ``member`` of their casts."""
     sizes = messages.select("dialogue", "order", F.length("text").alias("size")).distinct()
     before = {"before": sum_before(f"size + {_MESSAGE_OVERHEAD}")}
     placed = checkpointed(

@@ -1,9 +1,9 @@
 """Near-duplicate vectors by an inverted multi-index.
 
 Identical vectors become one node. Every node lives in one cell of the index and visits its nearest
-cells, where it is compared exactly with the nodes of its label that live there. The number of visits
-is the least that reaches the target recall: first for made-up neighbours that lie just at the
-threshold, then for the true neighbours of a sample, found by brute force over all nodes.
+cells, where it is compared exactly with the nodes of its label that live there. The number of
+visits is the least that reaches the target recall: first for made-up neighbours that lie just at
+the threshold, then for the true neighbours of a sample, found by brute force over all nodes.
 
 A crowded cell is cut into tiles of bounded size, so none is capped and pairs never leave a task.
 """

@@ -1,8 +1,9 @@
 """Extract the main text of web pages by deducing each host's template.
 
 The first scan counts tokens. A token's occurrence vector over a host's pages is summed up in one
-order-free hash, so the counts combine before the shuffle, and a host with a third of all pages costs
-what its pages cost. Only its frequent tokens meet in one task. The second scan applies the templates.
+order-free hash, so the counts combine before the shuffle, and a host with a third of all pages
+costs what its pages cost. Only its frequent tokens meet in one task. The second scan applies the
+templates.
 """
 
 from __future__ import annotations

@@ -133,7 +133,7 @@ def main_text(nodes: Sequence[Node], template: Template) -> str:
 def _article(
     nodes: Sequence[Node], aside: Sequence[bool], valid: Collection[int], weights: Mapping
 ) -> list[int]:
-    free = [bool(node.text) and node.token not in valid and not out for node, out in zip(nodes, aside)]
+    free = [bool(one.text) and not (out or one.token in valid) for one, out in zip(nodes, aside)]
     prose = rolled_up(nodes, [node.prose * own for node, own in zip(nodes, free)])
     on_page = Counter()
     for node, size in zip(nodes, prose):

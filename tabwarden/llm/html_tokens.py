@@ -115,7 +115,8 @@ class _Page:
                 self._pop()
             if tag not in _BREAKS and not attributes.endswith("/"):
                 name, aside = _declared(attributes) if attributes else ("", False)
-                self._add(f"{tag}.{name}", tag=tag, aside=aside or tag in ASIDE_TAGS or tag == "form")
+                aside = aside or tag in ASIDE_TAGS or tag == "form"
+                self._add(f"{tag}.{name}", tag=tag, aside=aside)
                 self._path.append(len(self.nodes) - 1)
                 self._open_tags[tag] += 1
 

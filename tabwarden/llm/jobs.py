@@ -52,7 +52,9 @@ def mix_sources(
     mix = Mix(cyclic_weights(weights), volume, max_repeats)
     report = mix_report(_read(spark, data_dir, "documents"), mix)
     taken = F.expr("size * copies AS taken")
-    return report.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return report.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def dedup_lines(
@@ -96,7 +98,9 @@ def pack_sequences(
     vocabulary = load_vocabulary(spark, tokenizer, by_word=True)
     pieces = pack_documents(_read(spark, data_dir, "documents"), vocabulary, END_ID, capacity)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each language has a tree of byte contexts with the counts of what followed them. A byte is coded in
 the longest context that has seen it. Every longer one costs an escape (method C), and rules its own
-bytes out of the shorter ones (full exclusion). The statistics are frozen, so a text's length in bits
-is exactly what an ideal arithmetic coder would write. The language with the shortest code wins.
+bytes out of the shorter ones (full exclusion). The statistics are frozen, so a text's length in
+bits is exactly what an ideal arithmetic coder would write. The language with the shortest code
+wins.
 
 A gram is a number whose lowest byte is the symbol, with its context above it.
 """

@@ -1,9 +1,9 @@
 """From links between similar items to link counts and classes, without ever listing all links.
 
 A node stands for all identical copies of an item. Links are found in tiles of bounded size. Each
-tile reports one row per linked node, however many links it found: how many copies the node is linked
-with there, and the smallest node that it reaches there. Those rows span the same components as the
-links themselves.
+tile reports one row per linked node, however many links it found: how many copies the node is
+linked with there, and the smallest node that it reaches there. Those rows span the same components
+as the links themselves.
 """
 
 from __future__ import annotations

@@ -1,13 +1,15 @@
 """Mix sources to target weights by entropy balancing.
 
-Of all rates at which documents could be taken, those closest to "once each" in relative entropy that
-give every source its target number of words are ``min(max_repeats, exp(tilt * size))``. Each source's
-``tilt`` is the multiplier of its constraint. Newton's method finds them on the convex dual, whose
-gradient and diagonal Hessian are one aggregation over the counts of documents by source and size.
-
-Rates are then rounded to whole copies. A document's draw is hashed from its id, and each source sets
-a cutoff on the draws per size class, from long to short, so that short documents make up for the luck
-of long ones. The plan is one row per source. It stays a table, and applying it moves no text.
+Of all rates at which documents could be taken, those closest to "once each" in relative entropy
+that give every source its target number of words are ``min(max_repeats, exp(tilt * size))``. Each
+source's ``tilt`` is the multiplier of its constraint. Newton's method finds them on the convex
+dual, whose gradient and diagonal Hessian are one aggregation over the counts of documents by source
+and size.
+
+Rates are then rounded to whole copies. A document's draw is hashed from its id, and each source
+sets a cutoff on the draws per size class, from long to short, so that short documents make up for
+the luck of long ones. The plan is one row per source. It stays a table, and applying it moves no
+text.
 """
 
 from __future__ import annotations
@@ -198,7 +200,7 @@ def _rate(max_repeats: int) -> Column:
 
 
 def _with_rate(tilted: DataFrame, mix: Mix) -> DataFrame:
-    """Add the ``rate``, and a ``level`` that is in the lower half as often as it should round up."""
+    """Add the ``rate``, and a ``level`` that is in the lower half as often as it rounds up."""
     odds = "draw * (1 - fraction)"
     level = f"floor({_DRAW_LEVELS} * try_divide({odds}, {odds} + (1 - draw) * fraction))"
     return (

@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences by harmonic packing.
 
-A piece longer than 1/(k + 1) of a sequence and no longer than 1/k is in class k, and each sequence of
-that class takes exactly k pieces. That needs no search and no knowledge of other workers, so every
-task packs its own partition as it streams by, and nothing is shuffled.
+A piece longer than 1/(k + 1) of a sequence and no longer than 1/k is in class k, and each sequence
+of that class takes exactly k pieces. That needs no search and no knowledge of other workers, so
+every task packs its own partition as it streams by, and nothing is shuffled.
 
 A piece at the low end of its class would waste much of its place, so it is cut to the top of the
 next class and its rest is classed again. When a partition ends, the pieces of unfinished sequences
@@ -59,9 +59,9 @@ def pack_documents(
     """One row per piece of a document's ids, which are those of its text and then ``end_id``.
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's
-    ``doc_tokens``, its ``sequence_id``, its ``offset`` there and its ``ids``. Every id is in exactly
-    one piece, and sequences have no gaps. A piece stays whole if it fills its place but for the
-    share ``slack``; with a slack of 1, only documents longer than ``capacity`` are cut.
+    ``doc_tokens``, its ``sequence_id``, its ``offset`` there and its ``ids``. Every id is in
+    exactly one piece, and sequences have no gaps. A piece stays whole if it fills its place but for
+    the share ``slack``; with a slack of 1, only documents longer than ``capacity`` are cut.
 
     A sequence depends only on its input partition and the order of its rows, so a lost task that
     reads a stored table makes the same sequences again. Their ids are unique but not consecutive.

@@ -26,7 +26,8 @@ def test_words_are_runs_without_ascii_white_space_and_hash_by_content(texts, tex
 def test_a_text_has_one_hash_per_distinct_shingle(texts):
     for text, shingles in zip(texts, shingle_sets(pa.array(texts), 3)):
         split = text.encode().split()
-        assert len(shingles) == len({tuple(split[i : i + 3]) for i in range(max(len(split) - 2, 1))})
+        starts = range(max(len(split) - 2, 1))
+        assert len(shingles) == len({tuple(split[at : at + 3]) for at in starts})
 
 
 def test_a_slice_ends_after_a_long_text():

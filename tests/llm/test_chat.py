@@ -49,7 +49,8 @@ def test_every_rendering_reads_back_as_its_conversation(spark, small_dir):
     assert sorted(row[:2] for row in found) == sorted(casts)
     for row in found:
         messages = re.findall(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", row.text, re.DOTALL)
-        roles = [row.speaker if h == "assistant" else h.removeprefix("user name=") for h, _ in messages]
+        names = {"assistant": row.speaker}
+        roles = [names.get(header, header).removeprefix("user name=") for header, _ in messages]
         assert list(zip(roles, (text for _, text in messages))) == spoken[row.conv_id]
         assert learned(row) == [text for role, text in spoken[row.conv_id] if role == row.speaker]
 
@@ -75,7 +76,8 @@ def test_odd_turns(table):
         (3, 0, "system", "Nobody speaks."),
         (4, 0, "a", long),
     ]
-    found = {r[:2]: r for r in rotate_perspectives(with_clashing_columns(table(TURNS, rows))).collect()}
+    turns = with_clashing_columns(table(TURNS, rows))
+    found = {row[:2]: row for row in rotate_perspectives(turns).collect()}
     expected = {(None, "a"): ["tie", "last"], (None, "b"): [""], (4, "a"): [long]}
     assert {key: learned(row) for key, row in found.items()} == expected
     assert "user name=unknown\nwho?" in found[None, "a"].text

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows
 
 LONG = prose("long", 200_000)
 ROWS = [
-    *enumerate(["a b", "a \t\r\n b", "a\x0bb", " a b", "a b ", "A b", "a\xa0b", "", None, " ", "\n\n"]),
+    *enumerate(["a b", "a \t\r\n b", "a\x0bb", " a b", "a b ", "A b", "a\xa0b"]),
+    *enumerate(["", None, " ", "\n\n"], start=10),
     (20, LONG + " x"),
     (21, LONG + "\nx"),
     (22, LONG + " y"),
@@ -44,7 +45,8 @@ def test_groups_are_decided_by_content_whatever_the_digest(spark, as_if_huge, di
 
 
 def test_the_job_agrees_with_sql(spark, small_dir, over_documents):
-    assert_same_rows(jobs.find_exact_copies(spark, small_dir), over_documents(jobs_sql.EXACT_COPIES))
+    expected = over_documents(jobs_sql.EXACT_COPIES)
+    assert_same_rows(jobs.find_exact_copies(spark, small_dir), expected)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -41,7 +41,7 @@ def alone(page):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_the_template_tells_the_article_from_unlabelled_furniture(table, as_if_huge, broadcast_bytes):
+def test_the_template_tells_articles_from_unlabelled_furniture(table, as_if_huge, broadcast_bytes):
     pages, texts = zip(*map(unlabelled_page, range(60)))
     rows = [(at, f"https://Site.example/{at}", page) for at, page in enumerate(pages)]
     found = extract_main_text(table(PAGES, rows).repartition(3), broadcast_bytes=broadcast_bytes)
@@ -60,7 +60,8 @@ def test_copies_of_a_page_are_no_template_and_odd_rows_are_kept(table):
     found = extract_main_text(with_clashing_columns(table(PAGES, rows))).collect()
     story = "Title\n\nOnly story."
     assert len(found) == len(rows)
-    assert {(r.page_id, r.text) for r in found} == {(1, story), (2, ""), (None, story), (3, "\n\n".join(long))}
+    expected = {(1, story), (2, ""), (None, story), (3, "\n\n".join(long))}
+    assert {(row.page_id, row.text) for row in found} == expected
     assert extract_main_text(table(PAGES, [])).collect() == []
 
 
@@ -72,15 +73,16 @@ def test_copies_of_a_page_are_no_template_and_odd_rows_are_kept(table):
         ("<p>a<script>x = '</p>'</script><!-- <p>no --><style>p {}</style>b<svg/>c", "abc"),
         ("<nav>Home</nav><main><p>Story</p><form>Name</form></main><footer>Foot</footer>", "Story"),
         (
-            "<div class='page has-sidebar'><article><header><h1>Head</h1>Today</header><p>The whole "
-            "story</p><ul><li>one<li>two</ul><div id=userComments><p>First!</div></article></div>",
+            "<div class='page has-sidebar'><article><header><h1>Head</h1>Today</header>"
+            "<p>The whole story</p><ul><li>one<li>two</ul>"
+            "<div id=userComments><p>First!</div></article></div>",
             "Head\n\nThe whole story\n\none\n\ntwo",
         ),
-        ("<div><section><p>Long first part</section><section><p>End</section>", "Long first part\n\nEnd"),
+        ("<div><section><p>Long part</section><section><p>End</section>", "Long part\n\nEnd"),
         ("<p>Seen</p><p><a href=x>Source</a></p><p hidden>Unseen</p>", "Seen\n\nSource"),
         ("<article><h1>Only a headline</h1></article>", "Only a headline"),
         ("<header><h1>Site</h1></header><nav><a href=/>Home</a></nav>", ""),
-        pytest.param("<div>" * 20_000 + "Deep" + "</span></x>" * 20_000 + "<a b='", "Deep", id="deep"),
+        pytest.param("<div>" * 20_000 + "Deep" + "</x>" * 20_000 + "<a b='", "Deep", id="deep"),
     ],
 )
 def test_a_page_without_a_template_is_judged_by_its_markup(page, text):

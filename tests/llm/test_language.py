@@ -47,7 +47,8 @@ def by_the_book(lang, text, order=3):
         for context in contexts:
             counts = {seen: n for seen, n in tree[context].items() if seen not in excluded}
             if counts:
-                bits += math.log2((sum(counts.values()) + len(counts)) / counts.get(symbol, len(counts)))
+                mass = sum(counts.values()) + len(counts)
+                bits += math.log2(mass / counts.get(symbol, len(counts)))
             if symbol in counts:
                 break
             excluded |= set(counts)
@@ -73,7 +74,8 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_code(spark):
 
 def test_odd_texts_are_identified_whole_or_rejected(spark, model):
     turning = f"{prose(1, 2000, syllables=SYLLABLES['aa'])} {TRAINING[1][1] * 8000}"
-    rows = [(1, None), (2, ""), (3, "12 !"), (4, turning), (5, "これは何語ですか"), *[(None, "Kalo mi.")] * 2]
+    rows = [(1, None), (2, ""), (3, "12 !"), (4, turning), (5, "これは何語ですか")]
+    rows += [(None, "Kalo mi.")] * 2
     docs = with_clashing_columns(documents(spark, rows))
     found = {row.doc_id: row for row in identify_languages(docs, model).collect()}
 

@@ -11,7 +11,8 @@ def by_brute_force(texts, min_lines, min_words):
     """For each text, its non-blank lines that lie in any run that counts and was seen before."""
     seen, removed = set(), []
     for text in texts:
-        lines = [(no, tuple(line.split())) for no, line in enumerate(text.split("\n")) if line.strip()]
+        numbered = enumerate(text.split("\n"))
+        lines = [(no, tuple(line.split())) for no, line in numbered if line.strip()]
         removed.append(set())
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
@@ -44,7 +45,8 @@ def test_every_run_that_counts_is_covered_by_windows_inside_it(lines):
     assert all(hashes[at] == min(hashes[i:j]) for at in chosen for i, j in chosen[at])
     for start in range(len(lines)):
         for stop in range(start + 1, len(lines) + 1):
-            inside = [range(i, j) for own in chosen.values() for i, j in own if start <= i < j <= stop]
+            windows = (window for own in chosen.values() for window in own)
+            inside = [range(i, j) for i, j in windows if start <= i < j <= stop]
             counted = stop - start >= 4 or sum(counts[start:stop]) >= 10
             assert set().union(*inside) == set(range(start, stop) if counted else ())
 

@@ -7,7 +7,7 @@ import pytest
 from tabwarden.llm import jobs
 from tabwarden.llm.mixing import Mix, cyclic_weights, mix_documents, mix_report, named_weights
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import AS_IF_HUGE, settings, stored
+from tests.support import settings, stored
 
 MIX = Mix(cyclic_weights([3, 1, 2]))
 
@@ -46,7 +46,8 @@ def test_rates_are_the_entropy_optimum_and_copies_meet_the_targets(spark):
     sizes = summed(report, lambda row: row.size)
     targets = by_resharing(sizes)
 
-    assert Counter(r[:1] + r[2:3] for r in report) == Counter((r[0], len(r[1] or "") // 2) for r in rows)
+    counted = Counter((row[0], len((row[1] or "").split())) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in report) == counted
     assert {row.source: row.source_size for row in report} == sizes
     assert {row.source: row.target for row in report} == pytest.approx(targets)
     assert summed(report, lambda row: row.size * row.rate) == pytest.approx(targets, rel=2e-4)
@@ -55,9 +56,10 @@ def test_rates_are_the_entropy_optimum_and_copies_meet_the_targets(spark):
     for source in ("big", "z"):
         tilts = [math.log(r.rate) / r.size for r in report if r.source == source and 0 < r.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
-    with settings(spark, {"spark.tabwarden.broadcastRows": AS_IF_HUGE["spark.tabwarden.broadcastRows"]}):
+    with settings(spark, {"spark.tabwarden.broadcastRows": "0"}):
         again = mix_report(docs.repartition(5), MIX).collect()
-    assert Counter((r.doc_id, r.copies) for r in again) == Counter((r.doc_id, r.copies) for r in report)
+    first, second = (Counter((r.doc_id, r.copies) for r in run) for run in (report, again))
+    assert first == second
 
 
 def test_documents_are_repeated_or_left_out_with_all_their_columns(spark):

@@ -25,7 +25,8 @@ def text_of(number):
     if number % 4:
         return prose(number, 40 + number)
     split = words(number, 40 + number)
-    return ["!! ".join(split).upper(), "### ".join(split), " ".join(sorted(split[:5] * 12))][number % 3]
+    junk = ["!! ".join(split).upper(), "### ".join(split), " ".join(sorted(split[:5] * 12))]
+    return junk[number % 3]
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, small_dir, tmp_path):
