@@ -13,7 +13,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -67,11 +67,11 @@ GATES: Mapping[Job, str] = {
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """By command name, the public functions that make a DataFrame of ``(spark, data_dir)``."""
     return {
         name.replace("_", "-"): member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -80,9 +80,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs(modules)).parse_args(arguments))
     job, result_path, show = (options.pop(name) for name in ("job", "result_path", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -113,10 +115,10 @@ def read_settings(path: str) -> dict[str, Any]:
     return yaml.safe_load(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

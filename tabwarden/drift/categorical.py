@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tabwarden.drift.rules import FEATURE_THRESHOLD, distant, significant
 from tabwarden.functions.distributions import chi_square_tail, zero_if_negligible
 from tabwarden.operators.cells import all_slots, category_counts, slot_name
+from tabwarden.operators.joins import small_lookup_join
+from tabwarden.runtime import checkpointed
 
 _SIZES = ("reference_rows", "production_rows")
 _BOTH_SIDES = "reference_rows > 0 AND production_rows > 0"
@@ -120,11 +122,17 @@ def _sum_over_categories(
     per_feature = known.groupBy("slot").agg(
         F.expr("sum(n_reference) AS reference_rows"), F.expr("count(*) AS n_known")
     )
+    seen = checkpointed(seen) if by else seen
     per_group = seen.groupBy("group").agg(F.expr("sum(n_production) AS production_rows"))
+    # Without groups this is one row per feature. With them, a feature of many categories is hot.
+    sized = (
+        small_lookup_join(seen, per_group, ["group"], "inner")
+        if by
+        else seen.join(F.broadcast(per_group), "group")
+    )
     return (
-        seen.join(known, ["slot", "category"], "left")
+        sized.join(known, ["slot", "category"], "left")
         .join(F.broadcast(per_feature), "slot", "left")
-        .join(per_group, "group")
         .fillna(0, ["n_reference", "reference_rows", "n_known"])
         .groupBy("group", *_SIZES, "n_known")
         .agg(

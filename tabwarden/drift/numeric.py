@@ -7,6 +7,7 @@ are reduced together to counts per distinct value before anything is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,20 +15,19 @@ from pyspark.sql import functions as F
 
 from tabwarden.drift.rules import FEATURE_THRESHOLD, distant, significant
 from tabwarden.functions.distributions import kolmogorov_tail, zero_if_negligible
-from tabwarden.functions.rounding import leading_bits
 from tabwarden.functions.sql import array_of, count_true, literal
 from tabwarden.operators.cells import all_slots, numeric_cells, per_value, slot_name
 from tabwarden.operators.columns import set_columns
 from tabwarden.operators.ordered import group_sum, is_large, max_before, sum_before, with_running
-from tabwarden.operators.summary import observed, summarize
-from tabwarden.runtime import checkpointed
+from tabwarden.operators.selection import Bucket
+from tabwarden.operators.summary import fine_histograms, observed, summarize
+from tabwarden.runtime import small_table
 
 DECILES = tuple(k / 10 for k in range(1, 10))
 # Floors that keep an empty bin and a constant feature from making a measure infinite.
 SMALLEST_BIN_SHARE = 0.0001
 SMALLEST_SPREAD = 0.001
 
-_APPROXIMATE_BITS = 13
 _SIDE = "_is_production"
 _SIZES = ("reference_rows", "production_rows")
 _BOTH_SIDES = "reference_rows > 0 AND production_rows > 0"
@@ -86,30 +86,36 @@ def approximate_kolmogorov_smirnov(
     by: Sequence[str],
     tolerance: float,
 ) -> DataFrame:
-    """The ``statistic`` to within ``tolerance``, from one scan that shuffles only histograms.
+    """The ``statistic`` to within ``tolerance``, from one aggregation of production into bins.
 
-    Within a bucket the gap cannot exceed that at its edges by more than the smaller of the two
-    sides' shares. Features where a bucket of several values could thus hide a gap too far above the
-    largest one found are done exactly.
+    The bins are cut at the reference's quantiles. Each holds at most ``tolerance`` of it, or one
+    value alone, so no gap inside a bin can exceed those at its edges by more than that.
     """
-    cells = _stacked_cells(reference, production, features, by)
-    # Real data piles up on round numbers, so a bucket's centre is kept apart from its two flanks.
-    centre = leading_bits("value", _APPROXIMATE_BITS)
-    bucket = f"{centre} + signum(value - {centre}) * abs({centre}) / {4**_APPROXIMATE_BITS}"
-    bucketed = set_columns(cells, {"raw": "value", "value": bucket})
-    histograms = _per_value(bucketed, by, "min(raw) AS low", "max(raw) AS high")
-    in_bucket = "OVER (PARTITION BY slot, value)"
-    marked = histograms.selectExpr("*", f"min(low) {in_bucket} < max(high) {in_bucket} AS mixed")
-    curves = _curves(marked.drop("low", "high"), by, bool(by) and is_large(production))
-    shares = "try_divide(n_reference, reference_rows), try_divide(n_production, production_rows)"
-    doubt = f"max(gap + if(mixed, least({shares}), 0)) - max(gap) AS doubt"
-    bounded = checkpointed(_largest_gaps(curves, features, by, doubt))
-    doubtful = bounded.where(F.col("doubt") > tolerance).select("feature").distinct()
-    estimates, unsettled = bounded.drop("doubt"), [row.feature for row in doubtful.collect()]
-    if not unsettled:
-        return estimates
-    exact = kolmogorov_smirnov(reference, production, unsettled, by).select(estimates.columns)
-    return estimates.where(~F.col("feature").isin(unsettled)).unionByName(exact)
+    if not 0 < tolerance < 1:
+        raise ValueError(f"The tolerance must lie between 0 and 1, not {tolerance}")
+    histograms = fine_histograms(reference, features, tolerance)
+    cuts = [(slot, *_bins(histograms.get(slot, []), tolerance)) for slot in range(len(features))]
+    columns = "slot int, edges array<double>, below array<bigint>"
+    table = small_table(reference.sparkSession, cuts, columns)
+    cells = numeric_cells(production, features, by)
+    if not by:
+        cells = cells.unionByName(all_slots(cells.sparkSession, features), allowMissingColumns=True)
+    searched = cells.join(F.broadcast(table.drop("below")), "slot").withColumn("bin", F.lit(0))
+    for power in reversed(range(max((len(edges) for _, edges, _ in cuts), default=0).bit_length())):
+        further = f"if(get(edges, bin + {2**power - 1}) <= value, bin + {2**power}, bin)"
+        searched = searched.withColumn("bin", F.expr(further))
+    counts = searched.groupBy(*by, "slot", "bin").agg(F.count("value").alias("n_production"))
+    curves = (
+        with_running(counts, [*by, "slot"], ["bin"], _PRODUCTION_CURVE, large=False)
+        .join(F.broadcast(table.drop("edges")), "slot")
+        .selectExpr(
+            "*",
+            "below[bin] AS reference_below",
+            "below[bin + 1] - below[bin] AS n_reference",
+            "element_at(below, -1) AS reference_rows",
+        )
+    )
+    return _largest_gaps(curves, features, by)
 
 
 def wasserstein(
@@ -194,6 +200,21 @@ def population_stability(
     ).selectExpr("*", distant("psi", threshold))
 
 
+def _bins(buckets: Sequence[Bucket], max_share: float) -> tuple[list[float], list[int]]:
+    """The edges between bins, and the number of values below each bin and below the end."""
+    total = sum(bucket.count for bucket in buckets)
+    edges, below = [], [0]
+    for bucket in buckets:
+        end = bucket.start + bucket.count
+        if end - below[-1] > max_share * total:
+            edges.append(bucket.low)
+            below.append(bucket.start)
+        if bucket.count > max_share * total:
+            edges.append(math.nextafter(bucket.high, math.inf))
+            below.append(end)
+    return edges, [*below, total]
+
+
 def _single_cells(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return numeric_cells(rows, features, by).selectExpr("*", "1L AS n")
 
@@ -223,10 +244,10 @@ def _stacked(reference: DataFrame, production: DataFrame, features: Sequence[str
     )
 
 
-def _per_value(stacked: DataFrame, by: Sequence[str], *further_aggregates: str) -> DataFrame:
+def _per_value(stacked: DataFrame, by: Sequence[str]) -> DataFrame:
     """With groups, the reference keeps rows of its own, apart even from a group named null."""
     keys = ["slot", _SIDE, *by] if by else ["slot"]
-    return per_value(stacked, keys, "value", [*_SIDE_SUMS, *further_aggregates])
+    return per_value(stacked, keys, "value", _SIDE_SUMS)
 
 
 def _gap(reference_count: str, production_count: str) -> str:
@@ -236,15 +257,13 @@ def _gap(reference_count: str, production_count: str) -> str:
     )
 
 
-def _largest_gaps(
-    curves: DataFrame, features: Sequence[str], by: Sequence[str], *further_aggregates: str
-) -> DataFrame:
+def _largest_gaps(curves: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     before = _gap("reference_below", "production_below")
     after = _gap("reference_below + n_reference", "production_below + n_production")
     gaps = (
         curves.selectExpr("*", f"greatest({before}, {after}) AS gap")
         .groupBy(*by, "slot", *_SIZES)
-        .agg(*map(F.expr, ("max(gap) AS statistic", *further_aggregates)))
+        .agg(F.expr("max(gap) AS statistic"))
     )
     return set_columns(gaps, {"slot": slot_name(features)}).withColumnRenamed("slot", "feature")
 

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tabwarden.drift.shifts import Shift, apply_shifts
+from tabwarden.drift.shifts import Shift, shifted_columns
+from tabwarden.operators.columns import set_columns
 from tabwarden.operators.missing import fill_by_type
-from tabwarden.operators.sampling import COPY_NO, IS_TEST, IS_TRAIN, split
-from tabwarden.runtime import cached
+from tabwarden.operators.sampling import COPY_NO, IS_TEST, IS_TRAIN, choose_test_rows
+from tabwarden.runtime import cached, concurrently
 from tabwarden.spec import DatasetSpec
 
 
 @dataclass(frozen=True)
 class Rehearsal:
-    """The rows kept as the ``reference``, and the held-out, shifted ``production`` batch."""
+    """The rows kept as the ``reference``, and a function that makes the ``production`` batch."""
 
     reference: DataFrame
-    production: DataFrame
+    production: Callable[[], DataFrame]
     reference_rows: int
     production_rows: int
 
@@ -31,8 +32,16 @@ def rehearse(
 ) -> Iterator[Rehearsal]:
     """Split by the raw target, fill the batch's gaps from its own rows, then shift it."""
     key, seed = spec.key or rows.columns, spec.random_state
-    with cached(split(rows, key, spec.target, spec.test_size, seed, keep_copy_no=True)) as sided:
-        sizes = sided.selectExpr(f"count_if({IS_TRAIN})", f"count_if({IS_TEST})").first()
-        batch = fill_by_type(sided.where(IS_TEST), spec.features)
-        sides = sided.where(IS_TRAIN), apply_shifts(batch, shifts, [*key, COPY_NO], seed)
-        yield Rehearsal(*(side.drop("side", COPY_NO) for side in sides), *sizes)
+    choice = choose_test_rows(rows, key, spec.target, spec.test_size, seed)
+    sizes = choice.n_rows - choice.n_chosen, choice.n_chosen
+    with cached(choice.with_side(rows)) as sided:
+
+        def production() -> DataFrame:
+            held_out = sided.where(IS_TEST)
+            tasks = [
+                lambda: fill_by_type(held_out, spec.features),
+                lambda: shifted_columns(held_out, shifts, [*key, COPY_NO], seed),
+            ]
+            return set_columns(*concurrently(rows.sparkSession, tasks)).drop("side", COPY_NO)
+
+        yield Rehearsal(sided.where(IS_TRAIN).drop("side", COPY_NO), production, *sizes)

@@ -136,11 +136,22 @@ def gate_by_group(
     by: Sequence[str],
     max_share: float = MAX_DRIFT_SHARE,
     threshold: float = FEATURE_THRESHOLD,
+    min_effect: float = 0.0,
 ) -> DataFrame:
-    """Per group of ``production``: its size, its drifted features, and whether too many drifted."""
+    """Per group of ``production``: its size, its drifted features, and whether too many drifted.
+
+    In a large sample a trifling shift is significant. ``min_effect`` asks for a size as well: of
+    the statistic or distance itself, or of Cohen's w for the tests on categories.
+    """
+    scale = "(try_divide(1, reference_rows) + try_divide(1, production_rows))"
+    effect = F.expr(
+        f"CASE test_name WHEN 'chi_square' THEN sqrt(statistic * {scale}) "
+        f"WHEN 'z_test' THEN statistic * sqrt({scale}) ELSE statistic END"
+    )
     sizes = production.groupBy(*by).agg(F.expr("count(*) AS n_rows"))
     return (
         drift_report(reference, production, tests, by, threshold)
+        .withColumn("drifted", F.col("drifted") & (effect >= min_effect))
         .unionByName(sizes, allowMissingColumns=True)
         .groupBy(*by)
         .agg(

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame
 from tabwarden.functions.hashing import normal_draw, uniform_draw
 from tabwarden.functions.sql import Scalar, literal, literals, quote
 from tabwarden.operators.columns import set_columns
-from tabwarden.operators.sampling import choose_exactly, pick_size
-from tabwarden.runtime import concurrently
+from tabwarden.operators.sampling import independent_picks
 
 
 class Shift(Protocol):
     """A way of changing one column."""
 
-    def shifted(self, rows: DataFrame, value: str, identity: Sequence[str], seed: str) -> str:
-        """The expression that replaces the expression ``value`` in ``rows``."""
+    def shifted(self, value: str, identity: Sequence[str], seed: str) -> str:
+        """The expression that replaces the expression ``value`` in the rows to be changed."""
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,7 @@ class Multiply:
     low: float
     high: float
 
-    def shifted(self, rows: DataFrame, value: str, identity: Sequence[str], seed: str) -> str:
+    def shifted(self, value: str, identity: Sequence[str], seed: str) -> str:
         width = literal(float(self.high - self.low))
         return f"{value} * ({literal(self.low)} + {width} * {uniform_draw(seed, identity)})"
 
@@ -46,7 +44,7 @@ class AddNoise:
     deviation: float
     at_least: float
 
-    def shifted(self, rows: DataFrame, value: str, identity: Sequence[str], seed: str) -> str:
+    def shifted(self, value: str, identity: Sequence[str], seed: str) -> str:
         noise = f"{literal(self.mean)} + {literal(self.deviation)} * {normal_draw(seed, identity)}"
         return f"if({value} IS NULL, NULL, greatest({value} + {noise}, {literal(self.at_least)}))"
 
@@ -58,10 +56,9 @@ class Overwrite:
     fraction: float
     choices: Sequence[Scalar]
 
-    def shifted(self, rows: DataFrame, value: str, identity: Sequence[str], seed: str) -> str:
-        chosen = choose_exactly(rows, identity, None, pick_size(self.fraction), f"{seed}/rows")
+    def shifted(self, value: str, identity: Sequence[str], seed: str) -> str:
         at = f"int({len(self.choices)} * {uniform_draw(f'{seed}/value', identity)})"
-        return f"if({chosen}, array({literals(self.choices)})[{at}], {value})"
+        return f"array({literals(self.choices)})[{at}]"
 
 
 def shifted_columns(
@@ -69,11 +66,16 @@ def shifted_columns(
 ) -> dict[str, str]:
     """The new value of each column, skipping absent ones. ``identity`` tells the rows apart."""
     present = {name: shift for name, shift in shifts.items() if name in rows.columns}
-    tasks = [
-        partial(shift.shifted, rows, quote(name), identity, f"{seed}/{name}")
+    values = {
+        name: shift.shifted(quote(name), identity, f"{seed}/{name}")
         for name, shift in present.items()
-    ]
-    return dict(zip(present, concurrently(rows.sparkSession, tasks)))
+    }
+    picks = {f"{seed}/{name}/rows": name for name in present if isinstance(shifts[name], Overwrite)}
+    fractions = {pick: shifts[name].fraction for pick, name in picks.items()}
+    for pick, chosen in independent_picks(rows, identity, fractions).items():
+        name = picks[pick]
+        values[name] = f"if({chosen}, {values[name]}, {quote(name)})"
+    return values
 
 
 def apply_shifts(

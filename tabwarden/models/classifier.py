@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -11,10 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwarden.functions.sql import quote
 from tabwarden.models.estimators import build_estimator, is_balanced, model_type_of
 from tabwarden.models.preparation import Preparation
 from tabwarden.models.suite import Settings
 from tabwarden.operators.labels import with_balanced_weights
+from tabwarden.runtime import concurrently
 from tabwarden.sources.published import VersionedFolder
 
 CUTOFF = 0.5
@@ -43,9 +45,10 @@ class Classifier:
         n_rows = sum(label_counts.values())
         if not n_rows:
             raise ValueError("No rows are left to train on")
-        tasks = math.ceil(n_rows / model_type_of(settings["model_type"]).min_task_rows)
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        inputs = examples.select("features", label).coalesce(tasks)
+        inputs = examples.select("features", label)
+        if task_rows := model_type_of(settings["model_type"]).min_task_rows:
+            inputs = inputs.coalesce(math.ceil(n_rows / task_rows))
         if is_balanced(settings):
             inputs = with_balanced_weights(inputs, label_counts)
         return cls(settings, preparation, build_estimator(settings, n_rows).fit(inputs))
@@ -57,27 +60,32 @@ class Classifier:
         folder = store.current()
         settings = store.files.read_json(f"{folder}/settings.json")
         model = model_type_of(settings["model_type"]).model.load(f"{folder}/model")
-        return cls(settings, Preparation.load(spark, f"{folder}/preparation.json"), model)
+        return cls(settings, Preparation.load(spark, f"{folder}/preparation"), model)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. Until this one is complete, readers get the old one."""
         store = VersionedFolder(spark, path)
         with store.new_version() as folder:
-            self.model.save(f"{folder}/model")
-            self.preparation.save(spark, f"{folder}/preparation.json")
+            parts = [
+                lambda: self.model.save(f"{folder}/model"),
+                lambda: self.preparation.save(spark, f"{folder}/preparation"),
+            ]
+            concurrently(spark, parts)
             store.files.write_json(f"{folder}/settings.json", self.settings)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction`` to raw rows, or to a stream."""
-        return self._scored(rows, self.preparation.vector(rows))
+        coded = self.preparation.with_codes(rows)
+        return self._scored(coded, self.preparation.vector(rows), rows.columns)
 
     def score_examples(self, examples: DataFrame) -> DataFrame:
         """Like ``score``, for rows whose ``features`` this model's preparation has encoded."""
-        return self._scored(examples, F.col("features")).drop("features")
+        return self._scored(examples, F.col("features"), examples.drop("features").columns)
 
-    def _scored(self, rows: DataFrame, features: Column) -> DataFrame:
+    def _scored(self, rows: DataFrame, features: Column, kept: Sequence[str]) -> DataFrame:
         # The rows' own columns travel in a struct, where their names cannot clash with Spark ML's.
-        inputs = rows.drop("probability", "prediction").select(F.expr("struct(*) AS own"), features)
+        own = (quote(name) for name in kept if name.lower() not in ("probability", "prediction"))
+        inputs = rows.select(F.expr(f"struct({', '.join(own)}) AS own"), features)
         probability = vector_to_array("probability")[1].alias("probability")
         scored = self.model.transform(inputs).select("own.*", probability)
         return scored.selectExpr("*", f"int(probability > {CUTOFF}) AS prediction")

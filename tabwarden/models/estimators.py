@@ -32,13 +32,14 @@ class ModelType:
     """Spark ML's classes for a model type, its parameter for each setting, and our defaults.
 
     ``min_task_rows`` is the fewest rows for which one pass of a fit is worth a task of its own.
+    Trees have none: they draw at random per partition, so their partitions must stay as they are.
     """
 
     estimator: type[Estimator]
     model: type[Model]
     parameter_of: Mapping[str, str]
     defaults: Mapping[str, Any]
-    min_task_rows: int
+    min_task_rows: int | None = None
 
 
 MODEL_TYPES = {
@@ -53,7 +54,6 @@ MODEL_TYPES = {
             "max_samples": "subsamplingRate",
         },
         defaults={"featureSubsetStrategy": "sqrt", "numTrees": 100, "maxDepth": UNLIMITED_DEPTH},
-        min_task_rows=2_500,
     ),
     "LR": ModelType(
         classification.LogisticRegression,
@@ -77,7 +77,6 @@ MODEL_TYPES = {
             "subsample": "subsamplingRate",
         },
         defaults={"maxIter": 100, "maxDepth": 3},
-        min_task_rows=20_000,
     ),
 }
 
@@ -87,19 +86,26 @@ def model_type_of(name: str) -> ModelType:
     return MODEL_TYPES[name]
 
 
+def as_fitted(settings: Mapping[str, Any]) -> dict[str, Any]:
+    """The settings with the depth that trees are really given, if they leave it open."""
+    kind = model_type_of(settings["model_type"])
+    if "max_depth" not in kind.parameter_of:
+        return dict(settings)
+    depth = settings.get("max_depth", kind.defaults["maxDepth"])
+    return {**settings, "max_depth": UNLIMITED_DEPTH if depth is None else depth}
+
+
 def build_estimator(settings: Mapping[str, Any], n_rows: int) -> Estimator:
     """The estimator for ``settings``, to be fitted on ``n_rows`` rows.
 
     ``C`` weighs the summed loss against the penalty, whereas Spark weighs the penalty against the
     mean loss; hence the row count.
     """
-    kind = model_type_of(settings["model_type"])
+    kind, settings = model_type_of(settings["model_type"]), as_fitted(settings)
     parameters = dict(kind.defaults)
     for setting, parameter in kind.parameter_of.items():
         if settings.get(setting) is not None:
             parameters[parameter] = settings[setting]
-    if "max_depth" in kind.parameter_of and settings.get("max_depth", 0) is None:
-        parameters["maxDepth"] = UNLIMITED_DEPTH
     if "featureSubsetStrategy" in parameters:
         parameters["featureSubsetStrategy"] = str(parameters["featureSubsetStrategy"])
     if settings["model_type"] == "LR":

@@ -3,93 +3,115 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tabwarden.functions.sql import array_of, as_number, count_true, is_missing, literal
-from tabwarden.operators.categories import is_unknown, vocabulary
+from tabwarden.operators.categories import Vocabulary
 from tabwarden.operators.columns import fields_of, numeric_fields_of
-from tabwarden.operators.encoding import indicator_array, indicators_of
-from tabwarden.operators.missing import FillValues, medians
-from tabwarden.runtime import concurrently
+from tabwarden.operators.missing import medians
+from tabwarden.runtime import concurrently, small_table
 from tabwarden.sources.files import Files
 from tabwarden.spec import DatasetSpec
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fill values and categories. Applying them is a projection, so it works on streams too.
+    """Fill values and categories, which can be applied to a table or a stream.
 
     The encoded form lists the numeric features, and then for each categorical feature one 0/1
-    entry per category but the first. A category that the training data lacked sets none.
+    entry per category but the first. A category that the training data lacked sets none. The
+    expressions that give it are for rows that have been through ``with_codes``.
     """
 
     medians: Mapping[str, float | None]
-    modes: Mapping[str, str | None]
-    categories: Mapping[str, Sequence[str]]
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: DatasetSpec) -> Preparation:
         """Learn the medians, modes and categories of the features in ``rows``."""
-        tasks = [lambda: medians(rows, spec.numeric), lambda: vocabulary(rows, spec.categorical)]
-        centres, counts = concurrently(rows.sparkSession, tasks)
-        return cls(
-            medians=centres,
-            modes={name: max(seen, key=seen.get, default=None) for name, seen in counts.items()},
-            categories={name: list(seen) for name, seen in counts.items()},
-        )
+        tasks = [
+            lambda: medians(rows, spec.numeric),
+            lambda: Vocabulary.fit(rows, spec.categorical),
+        ]
+        return cls(*concurrently(rows.sparkSession, tasks))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Preparation:
-        saved = Files(spark).read_json(path)
-        return cls(saved["medians"], saved["modes"], saved["categories"])
+    def load(cls, spark: SparkSession, folder: str) -> Preparation:
+        return cls(Files(spark).read_json(f"{folder}/medians.json"), Vocabulary.load(spark, folder))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        Files(spark).write_json(path, {"feature_names": self.feature_names, **asdict(self)})
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write medians.json, modes.json and the table 'categories' to a new folder."""
+        Files(spark).write_json(f"{folder}/medians.json", self.medians)
+        self.vocabulary.save(folder)
 
     @property
     def columns(self) -> list[str]:
         """The raw columns that it reads."""
-        return [*self.medians, *self.categories]
+        return [*self.medians, *self.vocabulary.sizes]
 
     @property
-    def feature_names(self) -> list[str]:
-        """The names of the encoded entries."""
-        return [*self.medians, *(indicator.name for indicator in indicators_of(self.categories))]
+    def spans(self) -> dict[str, range]:
+        """For each raw column, the positions of the entries that encode it."""
+        sizes = self.vocabulary.sizes.values()
+        edges = [0, *accumulate([1] * len(self.medians) + [max(size - 1, 0) for size in sizes])]
+        return dict(zip(self.columns, map(range, edges, edges[1:])))
 
     @property
-    def feature_sources(self) -> list[str]:
-        """For each encoded entry, the raw column that it comes from."""
-        return [*self.medians, *(indicator.feature for indicator in indicators_of(self.categories))]
+    def n_entries(self) -> int:
+        return sum(map(len, self.spans.values()))
+
+    def entries(self) -> DataFrame:
+        """The ``position`` and the ``name`` of each encoded entry."""
+        table = self.vocabulary.table
+        starts = [(name, span.start) for name, span in self.spans.items()]
+        starts = small_table(table.sparkSession, starts, "feature string, start int")
+        indicators = table.where("code > 0").join(F.broadcast(starts), "feature")
+        numbers = starts.where(F.col("start") < len(self.medians))
+        return numbers.selectExpr("start AS position", "feature AS name").union(
+            indicators.selectExpr("start + code - 1", "concat(feature, '_', category)")
+        )
 
     def without(self, columns: Collection[str]) -> Preparation:
         """The preparation of the other columns, which a new fit would find again."""
-        parts = (self.medians, self.modes, self.categories)
-        return Preparation(*({k: v for k, v in part.items() if k not in columns} for part in parts))
+        kept = {name: median for name, median in self.medians.items() if name not in columns}
+        return Preparation(kept, self.vocabulary.without(columns))
 
-    def features(self, rows: DataFrame, fallback: float | None = None) -> str:
-        """A row as ``array<double>``. ``fallback`` fills a feature that never had a value.
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Look up the categories of raw rows."""
+        return self.vocabulary.with_codes(rows)
 
-        The lambda keeps the projection out of whole-stage code generation on purpose: there it
-        would be one method, too long for the JVM to compile and several times slower.
+    def vector(self, rows: DataFrame) -> Column:
+        """The column ``features`` as Spark ML takes it: sparse, and 0 where there is no median.
+
+        However many categories there are, a row has at most one entry per raw column.
         """
-        numbers = array_of(map(as_number, numeric_fields_of(rows, self.medians)), "double")
-        fills = (literal(fallback if at is None else at) for at in self.medians.values())
-        parts = [f"zip_with({numbers}, {array_of(fills, 'double')}, (x, fill) -> nvl(x, fill))"]
-        filled = FillValues(categories=self.modes).expressions(rows)
-        for field in fields_of(rows, self.categories):
-            encoded = self.categories[field.name][1:]
-            parts.append(indicator_array(filled[field.name], field, encoded))
-        return f"concat({', '.join(parts)})"
+        starts = array_of((str(span.start) for _, span in self._indicator_spans()), "int")
+        positions = f"zip_with(_codes, {starts}, (code, at) -> if(code > 0, at + code - 1, -1))"
+        numeric = array_of(map(str, range(len(self.medians))), "int")
+        indices = f"concat({numeric}, filter({positions}, at -> at >= 0))"
+        ones = "transform(filter(_codes, code -> code > 0), code -> 1D)"
+        parts = F.expr(
+            f"named_struct('type', 0, 'size', {self.n_entries}, 'indices', {indices}, "
+            f"'values', concat({self._numbers(rows, 0.0)}, {ones}))"
+        )
+        # JSON is the only way from the parts of a sparse vector to its type within the JVM.
+        vector = F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+        return vector.alias("features", metadata={"ml_attr": {"num_attrs": self.n_entries}})
 
-    def vector(self, rows: DataFrame) -> Column:
-        """The column ``features`` as Spark ML takes it, which is without gaps."""
-        size = {"ml_attr": {"num_attrs": len(self.feature_names)}}
-        entries = F.expr(self.features(rows, fallback=0.0))
-        return array_to_vector(entries).alias("features", metadata=size)
+    def features(self, rows: DataFrame, fallback: float | None = None) -> str:
+        """A row as a dense ``array<double>``. ``fallback`` fills a feature without a median."""
+        parts = [self._numbers(rows, fallback)]
+        for slot, span in self._indicator_spans():
+            code, size = f"_codes[{slot}]", len(span)
+            one_set = f"array_repeat(0D, {code} - 1), array(1D), array_repeat(0D, {size} - {code})"
+            parts.append(f"if({code} > 0, concat({one_set}), array_repeat(0D, {size}))")
+        return f"concat({', '.join(parts)})"
 
     def missing_count(self, rows: DataFrame) -> str:
         """The number of a row's features that have to be filled."""
@@ -97,5 +119,17 @@ class Preparation:
 
     def unseen_count(self, rows: DataFrame) -> str:
         """The number of a row's categories that the training data lacked."""
-        fields = fields_of(rows, self.categories)
-        return count_true(is_unknown(field, self.categories[field.name]) for field in fields)
+        return count_true(self.vocabulary.unknown(rows).values())
+
+    def _indicator_spans(self) -> Sequence[tuple[int, range]]:
+        return list(enumerate(list(self.spans.values())[len(self.medians) :]))
+
+    def _numbers(self, rows: DataFrame, fallback: float | None) -> str:
+        """The filled numeric features.
+
+        The lambda keeps the projection out of whole-stage code generation on purpose: there it
+        would be one method, too long for the JVM to compile and several times slower.
+        """
+        numbers = array_of(map(as_number, numeric_fields_of(rows, self.medians)), "double")
+        fills = (literal(fallback if at is None else at) for at in self.medians.values())
+        return f"zip_with({numbers}, {array_of(fills, 'double')}, (x, fill) -> nvl(x, fill))"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.functions.periods import month_start
+from tabwarden.models.classifier import Classifier
 from tabwarden.models.suite import Trial
 from tabwarden.models.sweep import TrialResult, data_stamp, run_trial
-from tabwarden.models.training import all_for_training
+from tabwarden.models.training import all_for_training, split_for_training
 from tabwarden.operators.columns import keep_columns
 from tabwarden.operators.joins import lookup_join
 from tabwarden.operators.labels import with_label, with_latest_outcome
@@ -58,6 +59,24 @@ class TimeSplit:
         return training_rows.unionByName(added, allowMissingColumns=True)
 
 
+def logged_or_trained(
+    trial: Trial, rows: DataFrame, test: DataFrame | None, log: RunLog
+) -> tuple[Classifier, bool]:
+    """A model and whether it met its thresholds, from the log if the same run was made before.
+
+    It learns from all of ``rows`` if there are ``test`` rows, and otherwise from their train side.
+    """
+    stamp = data_stamp(rows)
+    stamp["test_data_version"] = "held out" if test is None else data_stamp(test)["data_version"]
+    run_id = log.finished_run({**stamp, "settings_digest": trial.settings_digest})
+    if run_id is None:
+        data = (split_for_training if test is None else all_for_training)(rows, trial.spec)
+        result = run_trial(trial, data, log, stamp, test=test)
+        return result.classifier, result.assessment.passed
+    misses = log.history().threshold_failures().where(F.col("run_id") == run_id)
+    return Classifier.load(rows.sparkSession, log.model_path(run_id)), misses.isEmpty()
+
+
 def train_and_test(trial: Trial, rows: DataFrame, test: DataFrame, log: RunLog) -> TrialResult:
     """A logged run that learns from all of ``rows`` and is judged on ``test``."""
     data, stamp = concurrently(

@@ -94,6 +94,10 @@ class Suite:
     def from_settings(cls, settings: Settings) -> Suite:
         return cls(**settings)
 
+    def on_table(self, table: str | None) -> Suite:
+        """The same suite for another table of the same columns, if one is named."""
+        return replace(self, dataset={**self.dataset, "table": table}) if table else self
+
     def title(self, scenario: str) -> str:
         """The experiment that a scenario's runs are logged under."""
         require_choice("scenario", scenario, self.scenarios)

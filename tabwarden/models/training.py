@@ -9,23 +9,24 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tabwarden.functions.sql import is_numeric, quote
+from tabwarden.functions.sql import as_category, is_numeric, quote
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.preparation import Preparation
 from tabwarden.models.suite import Settings
 from tabwarden.operators import sampling
-from tabwarden.operators.columns import drop_columns, fields_of
+from tabwarden.operators.columns import fields_of
 from tabwarden.operators.labels import label_counts, with_label
-from tabwarden.operators.quality import gaps_and_duplicates, validate
-from tabwarden.runtime import cached, checkpointed, concurrently
+from tabwarden.operators.quality import quality_and_version, validate
+from tabwarden.runtime import checkpointed, concurrently
 from tabwarden.spec import DatasetSpec
 
 logger = logging.getLogger(__name__)
 
-# A fit makes hundreds of passes, each with a fixed cost per task. Partitions are kept large enough
-# to be worth that cost and small enough to stay cached.
-MIN_PARTITION_ROWS = 2_500
+# A fit makes hundreds of passes, each with a fixed cost per task. Partitions therefore double
+# only as the rows quadruple, until they would be too large to stay cached.
+ONE_PARTITION_ROWS = 600
 MAX_PARTITION_ROWS = 500_000
 
 _ADDED_COLUMNS = ("label", "side")
@@ -54,8 +55,11 @@ def checked_spec(rows: DataFrame, spec: DatasetSpec) -> DatasetSpec:
 
 
 def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:
-    """Log the gaps and duplicates of the columns that training sees, before any cleaning."""
-    quality = gaps_and_duplicates(drop_columns(rows, spec.features_to_drop)).first()
+    """Log the gaps and duplicates of the columns that training sees, before any cleaning.
+
+    The same scan gives the whole table's ``data_version``.
+    """
+    quality = quality_and_version(rows, spec.features_to_drop).first()
     logger.info(
         "Training data: %d rows, %d missing cells (%s%%), %d duplicate rows",
         quality.total_rows,
@@ -66,11 +70,30 @@ def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:
     return quality
 
 
-def split_by_label(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Add ``label``, the ``side`` of a split that is stratified by it, and the copy number."""
+def check_target(rows: DataFrame, spec: DatasetSpec) -> int:
+    """Count the rows, such as a 'yes' among 'Yes' and 'No', that would pass for negative unseen.
+
+    Expected are the declared target values, or else the positive and the most frequent other one.
+    """
+    value = f"{as_category(*fields_of(rows, [spec.target]))} AS value"
+    declared = [str(one) for one in spec.target_values]
+    others = with_label(rows, spec).where("label = 0").selectExpr(value).dropna()
+    counts = others.where(~F.col("value").isin(declared)).groupBy("value").count()
+    total, usual, rarest = counts.selectExpr(
+        "nvl(sum(count), 0)", "nvl(max(count), 0)", "min_by(value, struct(count, value))"
+    ).first()
+    if n_odd := total if declared else total - usual:
+        finding = f"{n_odd} rows have an unexpected {spec.target}, such as {rarest!r}"
+        if spec.strict_target:
+            raise ValueError(finding)
+        logger.warning("%s; they count as negative", finding)
+    return n_odd
+
+
+def choose_by_label(rows: DataFrame, spec: DatasetSpec) -> sampling.Choice:
+    """The test rows of a split that is stratified by the ``label`` which ``with_label`` adds."""
     key, seed = spec.key or rows.columns, spec.random_state
-    labelled = with_label(rows, spec)
-    return sampling.split(labelled, key, "label", spec.test_size, seed, keep_copy_no=True)
+    return sampling.choose_test_rows(with_label(rows, spec), key, "label", spec.test_size, seed)
 
 
 @dataclass(frozen=True)
@@ -84,13 +107,17 @@ class TrainingData:
     examples: DataFrame
     preparation: Preparation
     train_counts: Mapping[int, int]
+    odd_targets: int
 
     @classmethod
-    def encode(cls, sided: DataFrame, key: Sequence[str], preparation: Preparation) -> TrainingData:
-        """Encode raw rows that have ``label`` and ``side``, keeping their partitions."""
+    def encode(
+        cls, sided: DataFrame, key: Sequence[str], preparation: Preparation, odd_targets: int
+    ) -> TrainingData:
+        """Encode rows that have their codes, ``label`` and ``side``, keeping their partitions."""
         encoded = sided.select(*map(quote, key), "label", "side", preparation.vector(sided))
         examples = checkpointed(encoded)
-        return cls(examples, preparation, label_counts(examples.where(sampling.IS_TRAIN)))
+        counts = label_counts(examples.where(sampling.IS_TRAIN))
+        return cls(examples, preparation, counts, odd_targets)
 
     @property
     def train(self) -> DataFrame:
@@ -106,13 +133,13 @@ class TrainingData:
 
     def without(self, columns: Sequence[str]) -> TrainingData:
         """The same examples, less the entries that encode these raw columns."""
-        sources = self.preparation.feature_sources
-        kept = [at for at, source in enumerate(sources) if source not in columns]
-        if len(kept) == len(sources):
+        spans = self.preparation.spans
+        if not any(name in spans for name in columns):
             return self
+        kept = [at for name, span in spans.items() if name not in columns for at in span]
         slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=kept)
         sliced = slicer.transform(self.examples.withColumnRenamed("features", "_all")).drop("_all")
-        return TrainingData(sliced, self.preparation.without(columns), self.train_counts)
+        return replace(self, examples=sliced, preparation=self.preparation.without(columns))
 
     def fit(self, settings: Settings) -> Classifier:
         """Fit a model on the train side."""
@@ -126,34 +153,57 @@ def split_for_training(
 
     By default fill values and categories come from all rows, which lets the test rows leak into
     the model a little. ``statistics_from_train`` closes that leak.
+
+    One shuffle numbers the rows for the split and places them for the fit. Their partitions and
+    order follow from the rows alone, so a seeded fit is the same on any cluster.
     """
     spec = checked_spec(rows, spec)
-    identity = [*map(quote, spec.key or rows.columns), sampling.COPY_NO]
-
-    def placed_split() -> DataFrame:
-        # Placed and ordered by identity, so that a seeded bootstrap ignores the input's order.
-        placed = split_by_label(rows, spec).repartition(_partitions_for(rows), *identity)
-        return placed.sortWithinPartitions(*identity)
-
+    choice, odd_targets, preparation = concurrently(
+        rows.sparkSession,
+        [
+            lambda: choose_by_label(rows, spec),
+            lambda: check_target(rows, spec),
+            lambda: None if statistics_from_train else Preparation.fit(rows, spec),
+        ],
+    )
+    sided = choice.with_side(with_label(rows, spec), partitions_for(choice.n_rows))
     if statistics_from_train:
-        with cached(placed_split()) as sided:
-            preparation = Preparation.fit(sided.where(sampling.IS_TRAIN), spec)
-            return TrainingData.encode(sided, spec.key, preparation)
-    tasks = [placed_split, lambda: Preparation.fit(rows, spec)]
-    sided, preparation = concurrently(rows.sparkSession, tasks)
-    return TrainingData.encode(sided, spec.key, preparation)
+        sided = checkpointed(sided)
+        preparation = Preparation.fit(sided.where(sampling.IS_TRAIN), spec)
+    coded = _coded_in_place(sided, choice.key, choice.n_rows, preparation)
+    return TrainingData.encode(coded, spec.key, preparation, odd_targets)
 
 
 def all_for_training(rows: DataFrame, spec: DatasetSpec) -> TrainingData:
     """Train on every row, for a model that is judged elsewhere."""
     spec = checked_spec(rows, spec)
-    tasks = [lambda: _partitions_for(rows), lambda: Preparation.fit(rows, spec)]
-    partitions, preparation = concurrently(rows.sparkSession, tasks)
-    sided = with_label(rows, spec).selectExpr("*", "'train' AS side")
-    return TrainingData.encode(sided.repartition(partitions), spec.key, preparation)
-
-
-def _partitions_for(rows: DataFrame) -> int:
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(count / MIN_PARTITION_ROWS))
-    return max(busy, math.ceil(count / MAX_PARTITION_ROWS))
+    key = spec.key or rows.columns
+    (n_rows, most_copies), odd_targets, preparation = concurrently(
+        rows.sparkSession,
+        [
+            lambda: sampling.count_copies(rows, key),
+            lambda: check_target(rows, spec),
+            lambda: Preparation.fit(rows, spec),
+        ],
+    )
+    placed = sampling.number_copies(rows, key, most_copies, partitions_for(n_rows))
+    sided = with_label(placed, spec).selectExpr("*", "'train' AS side")
+    coded = _coded_in_place(sided, key, n_rows, preparation)
+    return TrainingData.encode(coded, spec.key, preparation, odd_targets)
+
+
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a fit has. It must not depend on the cluster: trees draw by partition."""
+    doublings = (max(n_rows // ONE_PARTITION_ROWS, 1).bit_length() - 1) // 2
+    return max(2**doublings, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
+def _coded_in_place(
+    placed: DataFrame, key: Sequence[str], n_rows: int, preparation: Preparation
+) -> DataFrame:
+    """Add the codes. Rows that a lookup too large to broadcast has moved are placed again."""
+    coded = preparation.with_codes(placed)
+    if preparation.vocabulary.is_broadcast:
+        return coded
+    identity = [*map(quote, key), sampling.COPY_NO, "label"]
+    return coded.repartition(partitions_for(n_rows), *identity).sortWithinPartitions(*identity)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tabwarden.drift.report import gate_by_group, standard_tests
 from tabwarden.drift.rules import MAX_DRIFT_SHARE
 from tabwarden.models.classifier import Classifier
-from tabwarden.models.retraining import TimeSplit, train_and_test
+from tabwarden.models.retraining import TimeSplit, logged_or_trained
 from tabwarden.models.suite import Trial
 from tabwarden.operators.metrics import evaluate
-from tabwarden.sources.published import VersionedFolder, publish
+from tabwarden.sources.published import publish
 from tabwarden.sources.tables import read_as_found
 from tabwarden.tracking.run_log import RunLog
 
@@ -32,12 +32,14 @@ class Policy:
     """When to train a challenger, and how to judge it.
 
     A signal must show in each of the last ``patience`` months. Months with fewer than ``min_rows``
-    rows, or labelled rows, say too little and are passed over. A challenger holds its own if its
-    ``metric`` is no more than ``allowed_loss`` below that of the served model.
+    rows, or labelled rows, say too little and are passed over. A feature drifts only by an effect
+    of ``min_effect`` or more. A challenger holds its own if its ``metric`` is no more than
+    ``allowed_loss`` below that of the served model.
     """
 
     patience: int = 3
     min_rows: int = 20
+    min_effect: float = 0.1
     max_drift_share: float = MAX_DRIFT_SHARE
     test_months: int = 3
     metric: str = "auc_roc"
@@ -89,15 +91,27 @@ class Verdict:
     replaced: bool = False
 
 
+def first_model(trial: Trial, rows: DataFrame, folder: str) -> tuple[Classifier, bool]:
+    """A logged model, and whether it passed the gate on held-out rows and so is now served."""
+    spark, trial = rows.sparkSession, trial.renamed("Retraining", "first")
+    classifier, passed = logged_or_trained(trial, rows, None, _log(spark, folder))
+    if passed:
+        classifier.save(spark, f"{folder}/model")
+    return classifier, passed
+
+
 def watch(
     served: Served, live_months: DataFrame, labelled: DataFrame, trial: Trial, policy: Policy
 ) -> DataFrame:
-    """Per month new to the model: drift from its training rows, and its gate on labelled rows."""
+    """Per month new to the model: drift from its training rows, and its gate on labelled rows.
+
+    ``drift_counts`` and ``quality_counts`` tell whether the month is large enough to be heeded.
+    """
     by = ["month_start"]
     unseen = f"month_start >= DATE '{served.unseen_from.isoformat()}'"
     reference = read_as_found(labelled.sparkSession, served.training_rows_path)
-    tests = standard_tests(trial.spec)
-    drift = gate_by_group(reference, live_months.where(unseen), tests, by, policy.max_drift_share)
+    sides, tests = (reference, live_months.where(unseen)), standard_tests(trial.spec)
+    drift = gate_by_group(*sides, tests, by, policy.max_drift_share, min_effect=policy.min_effect)
     scored = served.classifier.score(labelled.where(unseen))
     quality = evaluate(scored, trial.reporting("f1").thresholds, by)
     return drift.join(quality, by, "left").selectExpr(
@@ -108,6 +122,8 @@ def watch(
         "coalesce(test_size, 0) AS n_labelled",
         "f1",
         "passed",
+        f"n_rows >= {policy.min_rows} AS drift_counts",
+        f"coalesce(test_size, 0) >= {policy.min_rows} AS quality_counts",
     )
 
 
@@ -128,14 +144,21 @@ def challenge(
         return Verdict(trigger)
 
     trial = trial.renamed("Retraining", "challenger").reporting(policy.metric)
-    rows = publish(split.extend(original_rows), f"{folder}/training_rows")
-    result = train_and_test(trial, rows, split.test, RunLog(spark, f"{folder}/run_log"))
-    old = evaluate(served.classifier.score(split.test), trial.thresholds).first()[policy.metric]
-    new = result.metrics[policy.metric]
-    holds_its_own = None not in (old, new) and new >= old - policy.allowed_loss
-    wins = result.assessment.passed and holds_its_own
+    rows = split.extend(original_rows)
+    challenger, passed = logged_or_trained(trial, rows, split.test, _log(spark, folder))
+    old, new = (
+        evaluate(model.score(split.test), {policy.metric: None}).first()[policy.metric]
+        for model in (served.classifier, challenger)
+    )
+    wins = passed and None not in (old, new) and new >= old - policy.allowed_loss
     if wins:
-        rows_path = VersionedFolder(spark, f"{folder}/training_rows").current()
-        Served(result.classifier, rows_path, split.test_from).save(spark, f"{folder}/model")
+        # Each served model keeps its own copy, since later months are compared with it.
+        rows_path = f"{folder}/training_rows/before-{split.test_from.isoformat()}"
+        publish(rows, rows_path)
+        Served(challenger, rows_path, split.test_from).save(spark, f"{folder}/model")
     logger.info("%s: %s served, %s challenger; replaced: %s", policy.metric, old, new, wins)
     return Verdict(trigger, old, new, wins)
+
+
+def _log(spark: SparkSession, folder: str) -> RunLog:
+    return RunLog(spark, f"{folder}/run_log")

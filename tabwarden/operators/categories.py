@@ -1,4 +1,4 @@
-"""The values of categorical columns: their order, the most frequent one, and the full list.
+"""The values of categorical columns: their order, the most frequent one, and their codes.
 
 Categories are handled as text whatever the column's type. Numeric codes sort by number, anything
 else by code point.
@@ -6,25 +6,120 @@ else by code point.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tabwarden.functions.sql import array_of, as_category, is_missing, is_numeric, literal, literals
-from tabwarden.operators.cells import category_counts
+from tabwarden.functions.sql import array_of, as_category, is_missing, is_numeric, literal, quote
+from tabwarden.operators.cells import category_counts, slot_name
 from tabwarden.operators.columns import fields_of
-from tabwarden.runtime import broadcast_values
+from tabwarden.operators.joins import lookup_join
+from tabwarden.operators.ordered import with_place
+from tabwarden.runtime import (
+    broadcast_rows,
+    checkpointed,
+    listed_categories,
+    shard_rows,
+    small_table,
+)
+from tabwarden.sources.files import Files
 
 UNKNOWN = "Unknown"
 
-Vocabulary = dict[str, dict[str, int]]
+_VOCABULARY_COLUMNS = "feature string, code int, category string"
 
 
-class TooManyCategories(ValueError):
-    """There are too many distinct values to collect them and list them in a plan."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The categories of some columns, as a ``table`` of ``feature``, ``code`` and ``category``.
+
+    Codes count from 0 in ascending order, and a column may have any number. Those of a column that
+    has only a few are also ``listed``, so that it can be coded without a join.
+    """
+
+    sizes: Mapping[str, int]
+    modes: Mapping[str, str | None]
+    table: DataFrame
+    listed: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        spark, fields = rows.sparkSession, fields_of(rows, columns)
+        counts = checkpointed(category_counts(rows, columns).where("category IS NOT NULL"))
+        totals = category_totals(counts, fields).collect()
+        sizes = dict.fromkeys(columns, 0) | {columns[one.slot]: one.n_distinct for one in totals}
+        modes = dict.fromkeys(columns) | {columns[one.slot]: one.mode for one in totals}
+        large = max(sizes.values(), default=0) > shard_rows(spark)
+        table = with_place(counts, ["slot"], [_number(fields), "category"], large).selectExpr(
+            f"{slot_name(columns)} AS feature", "int(place - 1) AS code", "category"
+        )
+        listed = _short_lists(table, sizes)
+        if len(listed) < len(sizes):
+            return cls(sizes, modes, checkpointed(table), listed)
+        entries = [(name, *entry) for name in listed for entry in enumerate(listed[name])]
+        table = small_table(spark, entries, _VOCABULARY_COLUMNS).coalesce(1)
+        return cls(sizes, modes, table, listed)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
+        saved = Files(spark).read_json(f"{folder}/modes.json")
+        table = spark.read.schema(_VOCABULARY_COLUMNS).parquet(f"{folder}/categories")
+        return cls(saved["sizes"], saved["modes"], table, _short_lists(table, saved["sizes"]))
+
+    def save(self, folder: str) -> None:
+        self.table.write.parquet(f"{folder}/categories")
+        described = {"modes": self.modes, "sizes": self.sizes}
+        Files(self.table.sparkSession).write_json(f"{folder}/modes.json", described)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether ``with_codes`` leaves all rows where they are."""
+        joined = (size for name, size in self.sizes.items() if name not in self.listed)
+        return all(size <= broadcast_rows(self.table.sparkSession) for size in joined)
+
+    def without(self, columns: Collection[str]) -> Vocabulary:
+        sizes, modes, listed = (
+            {name: value for name, value in part.items() if name not in columns}
+            for part in (self.sizes, self.modes, self.listed)
+        )
+        return Vocabulary(sizes, modes, self.table.where(F.col("feature").isin([*sizes])), listed)
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add ``_codes``: per column the code of its value, or of the mode; null if unknown.
+
+        A long list is joined, by broadcast if its size allows and otherwise with hot keys salted.
+        """
+        codes, joined = [], rows
+        for slot, field in enumerate(fields_of(rows, self.sizes)):
+            value = f"coalesce({as_category(field)}, {literal(self.modes[field.name])})"
+            if field.name in self.listed:
+                known = array_of(map(literal, self.listed[field.name]), "string")
+                numbers = array_of(["NULL", *map(str, range(self.sizes[field.name]))], "int")
+                codes.append(f"{numbers}[int(array_position({known}, {value}))]")
+            else:
+                keyed = joined.selectExpr("*", f"{value} AS _category")
+                joined = self._join(keyed, field.name, slot)
+                codes.append(f"_code_{slot}")
+        return joined.selectExpr(*map(quote, rows.columns), f"{array_of(codes, 'int')} AS _codes")
+
+    def unknown(self, rows: DataFrame) -> dict[str, str]:
+        """For rows ``with_codes``: whether each column has a value that is not among its own."""
+        return {
+            field.name: f"(_codes[{slot}] IS NULL AND NOT {is_missing(field)})"
+            for slot, field in enumerate(fields_of(rows, self.sizes))
+        }
+
+    def _join(self, rows: DataFrame, feature: str, slot: int) -> DataFrame:
+        own = self.table.where(F.col("feature") == feature)
+        lookup = own.selectExpr("category AS _category", f"code AS _code_{slot}")
+        if self.sizes[feature] <= broadcast_rows(rows.sparkSession):
+            lookup = F.broadcast(lookup)
+        elif not rows.isStreaming:
+            return lookup_join(rows, lookup, ["_category"]).drop("_category")
+        return rows.join(lookup, "_category", "left").drop("_category")
 
 
 def category_literal(category: str | None, field: StructField) -> str:
@@ -32,12 +127,6 @@ def category_literal(category: str | None, field: StructField) -> str:
     return f"try_cast({literal(category)} AS {field.dataType.simpleString()})"
 
 
-def is_unknown(field: StructField, known: Iterable[str]) -> str:
-    """Whether a column has a value, and one that is not among the ``known`` categories."""
-    listed = literals(known)
-    return f"{as_category(field)} NOT IN ({listed})" if listed else f"NOT {is_missing(field)}"
-
-
 def category_totals(counts: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """One row per slot of ``category_counts`` that has a value, however many categories it has.
 
@@ -66,30 +155,12 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     return {name: found.get(slot) for slot, name in enumerate(columns)}
 
 
-def vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """Each column's categories in ascending order, with their counts.
-
-    Raises ``TooManyCategories`` rather than collect an unbounded list.
-    """
-    found: Vocabulary = {name: {} for name in columns}
-    if not columns:
-        return found
-    limit = broadcast_values(rows.sparkSession)
-    entries = (
-        category_counts(rows, columns)
-        .where("category IS NOT NULL")
-        .orderBy(F.expr(_number(fields_of(rows, columns))), "category")
-        .take(limit + 1)
-    )
-    if len(entries) > limit:
-        ((widest, _),) = Counter(entry.slot for entry in entries).most_common(1)
-        raise TooManyCategories(
-            f"There are more than {limit} categories, many of them in {columns[widest]}; drop "
-            "columns that identify rows, or raise spark.tabwarden.broadcastValues"
-        )
-    for slot, category, count in entries:
-        found[columns[slot]][category] = count
-    return found
+def _short_lists(table: DataFrame, sizes: Mapping[str, int]) -> dict[str, list[str]]:
+    limit = listed_categories(table.sparkSession)
+    listed = {name: [] for name, size in sizes.items() if size <= limit}
+    for feature, _, category in sorted(table.where(F.col("feature").isin([*listed])).collect()):
+        listed[feature].append(category)
+    return listed
 
 
 def _number(fields: Sequence[StructField]) -> str:

@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tabwarden.functions.sql import Scalar, array_of, as_category, literal, quote
-from tabwarden.operators.categories import category_literal, category_totals, vocabulary
-from tabwarden.operators.cells import category_counts, slot_name
+from tabwarden.operators.categories import Vocabulary, category_literal
+from tabwarden.operators.cells import category_counts
 from tabwarden.operators.columns import drop_columns, fields_of, numeric_fields_of, set_columns
-from tabwarden.runtime import small_table
-
-
-class Indicator(NamedTuple):
-    """The 0/1 column that tells whether ``feature`` has the value ``category``.
-
-    ``column`` is ``name``, numbered where needed: Spark cannot tell apart two columns whose names
-    differ only in case, as those for 'Sales' and 'sales' would.
-    """
-
-    feature: str
-    category: str
-    name: str
-    column: str
 
 
 def flag(field: StructField, positive: Scalar) -> str:
@@ -68,107 +53,61 @@ def with_bins(
     return set_columns(rows, {f"{column}_bin": f"CASE {branches} END"})
 
 
-def indicators_of(
-    categories: Mapping[str, Iterable[str]], other_columns: Iterable[str] = ()
-) -> list[Indicator]:
-    """One indicator per category but the first of each feature, which the others imply."""
-    taken = {name.lower() for name in other_columns}
-    indicators = []
-    for feature, values in categories.items():
-        for category in list(values)[1:]:
-            name = column = f"{feature}_{category}"
-            number = 1
-            while column.lower() in taken:
-                number += 1
-                column = f"{name}_{number}"
-            taken.add(column.lower())
-            indicators.append(Indicator(feature, category, name, column))
-    return indicators
-
-
-def indicator_array(value: str, field: StructField, categories: Sequence[str]) -> str:
-    """An ``array<double>`` with an entry per category: 1 for that of ``value``, otherwise 0.
+@dataclass(frozen=True)
+class OneHot:
+    """One indicator per category but the first of each column, which the others imply.
 
-    It is a window on a constant run of zeros with a single 1 in the middle, so the generated code
-    is as short for thousands of categories as for two.
+    An indicator is named after its column and category, like ``job_level_3``. A missing value sets
+    none.
     """
-    size = len(categories)
-    if not size:
-        return array_of([], "double")
-    known = ", ".join(category_literal(category, field) for category in categories)
-    position = f"coalesce(array_position(array({known}), {value}), 0)"
-    run = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
-    return f"slice({run}, int({size + 1} - {position}), {size})"
-
-
-class OneHot:
-    """The categories of some columns, in ascending order, ready to encode any table with them."""
 
-    def __init__(self, categories: Mapping[str, Iterable[str]]) -> None:
-        self.categories = {feature: list(values) for feature, values in categories.items()}
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHot:
-        """Raises ``TooManyCategories`` where only ``SparseOneHot`` will do."""
-        return cls(vocabulary(rows, columns))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The other columns, then the indicators. Missing and unknown values set none."""
-        fields = {field.name: field for field in fields_of(rows, self.categories)}
-        others = [name for name in rows.columns if name not in self.categories]
-        indicators = indicators_of(self.categories, rows.columns)
-        flags = (flag(fields[one.feature], one.category) for one in indicators)
-        encoded = rows.selectExpr(*map(quote, others), *flags)
-        return encoded.toDF(*others, *(one.column for one in indicators))
-
-    def indicators(self, rows: DataFrame) -> DataFrame:
-        """One row per ``Indicator`` that ``apply`` adds to these rows."""
-        columns = ", ".join(f"{name} string" for name in Indicator._fields)
-        return small_table(rows.sparkSession, indicators_of(self.categories, rows.columns), columns)
-
-    def sparse(self) -> SparseOneHot:
-        firsts = {name: next(iter(values), None) for name, values in self.categories.items()}
-        return SparseOneHot(firsts, len(indicators_of(self.categories)))
-
-
-@dataclass(frozen=True)
-class SparseOneHot:
-    """The same encoding as a list of the indicators that are set, for any number of categories.
+        return cls(Vocabulary.fit(rows, columns))
 
-    All it has to know of a column is its first category, which sets no indicator.
-    """
-
-    first_categories: Mapping[str, str | None]
-    n_indicators: int
+    @property
+    def n_indicators(self) -> int:
+        return sum(max(size - 1, 0) for size in self.vocabulary.sizes.values())
 
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> SparseOneHot:
-        totals = category_totals(category_counts(rows, columns), fields_of(rows, columns)).collect()
-        firsts = dict.fromkeys(columns) | {columns[one.slot]: one.smallest for one in totals}
-        return cls(firsts, sum(one.n_distinct - 1 for one in totals))
+    def indicators(self) -> DataFrame:
+        """``feature``, ``code``, ``category`` and ``name`` of each indicator."""
+        named = "concat(feature, '_', category) AS name"
+        return self.vocabulary.table.where("code > 0").selectExpr("*", named)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The other columns, then the array ``set_indicators``."""
+    def sparse(self, rows: DataFrame) -> DataFrame:
+        """The other columns of the fitted rows, then the names of their ``set_indicators``."""
+        columns = self.vocabulary.sizes
+        firsts = dict(self.vocabulary.table.where("code = 0").drop("code").collect())
         names = (
             f"concat({literal(field.name + '_')}, "
-            f"nullif({as_category(field)}, {literal(self.first_categories[field.name])}))"
-            for field in fields_of(rows, self.first_categories)
+            f"nullif({as_category(field)}, {literal(firsts.get(field.name))}))"
+            for field in fields_of(rows, columns)
         )
         listed = {"set_indicators": f"array_compact({array_of(names, 'string')})"}
-        return drop_columns(set_columns(rows, listed), self.first_categories)
-
-    def indicators(self, rows: DataFrame) -> DataFrame:
-        """``feature``, ``category`` and ``name`` of each indicator that some row sets."""
-        columns = list(self.first_categories)
-        firsts = array_of(map(literal, self.first_categories.values()), "string")
-        return (
-            category_counts(rows, columns)
-            .where(f"category != {firsts}[slot]")
-            .selectExpr(f"{slot_name(columns)} AS feature", "category")
-            .selectExpr("*", "concat(feature, '_', category) AS name")
-        )
+        return drop_columns(set_columns(rows, listed), columns)
+
+    def wide(self, rows: DataFrame) -> DataFrame:
+        """The other columns, then a 0/1 column per indicator. An unknown value sets none.
+
+        The schema lists every category, so this suits hundreds of them rather than millions. A name
+        is numbered where Spark could not tell it from an earlier one, as with 'Sales' and 'sales'.
+        """
+        fields = {field.name: field for field in fields_of(rows, self.vocabulary.sizes)}
+        taken, flags, order = {name.lower() for name in rows.columns}, {}, list(fields)
+        indicators = self.indicators().collect()
+        for one in sorted(indicators, key=lambda one: (order.index(one.feature), one.code)):
+            column, number = one.name, 1
+            while column.lower() in taken:
+                number += 1
+                column = f"{one.name}_{number}"
+            taken.add(column.lower())
+            flags[column] = flag(fields[one.feature], one.category)
+        others = [name for name in rows.columns if name not in fields]
+        return rows.selectExpr(*map(quote, others), *flags.values()).toDF(*others, *flags)
 
 
 def one_hot(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` by indicators for the categories that they hold."""
-    return OneHot.fit(rows, columns).apply(rows)
+    """Replace ``columns`` by 0/1 columns for the categories that they hold."""
+    return OneHot.fit(rows, columns).wide(rows)

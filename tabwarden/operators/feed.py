@@ -17,34 +17,30 @@ from tabwarden.functions.sql import (
     literal,
     quote,
 )
-from tabwarden.operators.categories import TooManyCategories, Vocabulary, is_unknown, vocabulary
-from tabwarden.operators.cells import category_cells, category_counts, slot_name
+from tabwarden.operators.categories import Vocabulary
+from tabwarden.operators.cells import category_counts, slot_name
 from tabwarden.operators.columns import fields_of, numeric_fields_of
-from tabwarden.operators.joins import lookup_join
 from tabwarden.spec import DatasetSpec
 
 _VIOLATION = "struct<feature: string, rule_name: string, bad_number: double, bad_category: string>"
 
 
-def with_violations(
-    rows: DataFrame, row_id: str, reference: DataFrame, spec: DatasetSpec
-) -> DataFrame:
+def with_violations(rows: DataFrame, reference: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Add ``violations``: each value that is out of range or a category unknown to ``reference``.
 
-    Missing values break no rule. If the known categories are few, the check is a projection;
-    otherwise cells are joined with them and regrouped by ``row_id``, which copies share.
+    Missing values break no rule.
     """
-    try:
-        checked = _check_against_list(rows, vocabulary(reference, spec.categorical))
-    except TooManyCategories:
-        checked = _check_by_join(rows, row_id, reference, spec.categorical)
-    out_of_range = _found(
+    known = Vocabulary.fit(reference, spec.categorical)
+    is_unknown = known.unknown(rows)
+    checks = [
         (is_outside(field, *spec.ranges[field.name]), _range_violation(field))
         for field in numeric_fields_of(rows, spec.ranges)
-    )
-    return checked.selectExpr(
-        *map(quote, rows.columns), f"concat({out_of_range}, _unknown) AS violations"
-    )
+    ] + [
+        (is_unknown[field.name], _category_violation(field))
+        for field in fields_of(rows, spec.categorical)
+    ]
+    violations = f"{_found(checks)} AS violations"
+    return known.with_codes(rows).selectExpr(*map(quote, rows.columns), violations)
 
 
 def feed_health(
@@ -93,29 +89,6 @@ def _missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
-def _check_against_list(rows: DataFrame, known: Vocabulary) -> DataFrame:
-    checks = (
-        (is_unknown(field, values), _category_violation(literal(field.name), as_category(field)))
-        for field, values in zip(fields_of(rows, known), known.values())
-    )
-    return rows.selectExpr("*", f"{_found(checks)} AS _unknown")
-
-
-def _check_by_join(
-    rows: DataFrame, row_id: str, reference: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    cells = category_cells(rows, columns, [row_id]).where("category IS NOT NULL")
-    known = category_cells(reference, columns).distinct()
-    violation = _category_violation(slot_name(columns), "category")
-    per_row = (
-        lookup_join(cells, known, ["slot", "category"], "left_anti")
-        .groupBy(row_id)
-        .agg(F.expr(f"sort_array(collect_set({violation})) AS _unknown"))
-    )
-    none = F.expr(array_of([], _VIOLATION))
-    return lookup_join(rows, per_row, [row_id]).withColumn("_unknown", F.coalesce("_unknown", none))
-
-
 def _found(checks: Iterable[tuple[str, str]]) -> str:
     entries = (f"if({broken}, {violation}, NULL)" for broken, violation in checks)
     return f"array_compact({array_of(entries, _VIOLATION)})"
@@ -128,8 +101,8 @@ def _range_violation(field: StructField) -> str:
     )
 
 
-def _category_violation(feature: str, category: str) -> str:
+def _category_violation(field: StructField) -> str:
     return (
-        f"struct({feature} AS feature, 'unknown_category' AS rule_name, "
-        f"double(NULL) AS bad_number, {category} AS bad_category)"
+        f"struct({literal(field.name)} AS feature, 'unknown_category' AS rule_name, "
+        f"double(NULL) AS bad_number, {as_category(field)} AS bad_category)"
     )

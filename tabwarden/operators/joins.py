@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.functions.sql import quote
@@ -14,6 +14,7 @@ from tabwarden.operators.ordered import max_before, with_running
 from tabwarden.runtime import broadcast_rows, fair_share, shard_rows, small_table
 
 SAMPLES_PER_FAIR_SHARE = 256
+MAX_PUSHED_VALUES = 200
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -71,6 +72,17 @@ def small_lookup_join(
     return lookup_join(rows, lookup, keys, how)
 
 
+def among(values: DataFrame, column: str) -> Column:
+    """A filter that a scan can push down, to skip rows whose ``column`` is none of ``values``.
+
+    It lists the values if they are few, and otherwise lets everything pass.
+    """
+    listed = [value for (value,) in values.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(listed) > MAX_PUSHED_VALUES or None in listed:
+        return F.lit(True)
+    return F.col(column).isin(listed)
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -77,17 +77,30 @@ def gaps_and_duplicates(rows: DataFrame) -> DataFrame:
 
     Duplicates are counted on row digests, so the shuffle is narrow however wide the table is.
     """
-    n_missing = f"{count_true(map(is_missing, rows.schema))} AS n_missing"
-    percentage = rounded_ratio("100 * sum(n_missing)", f"{len(rows.columns)} * sum(n)", 2)
+    return quality_and_version(rows).drop("data_version")
+
+
+def quality_and_version(rows: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:
+    """``gaps_and_duplicates`` without some columns, and the ``fingerprint`` of all, in one scan."""
+    fields = [field for field in rows.schema if field.name not in ignored]
+    n_missing = f"{count_true(map(is_missing, fields))} AS n_missing"
+    whole = [f"xxhash64('{half}', {row_content(rows.schema)}) AS all_{half}" for half in _DIGEST]
+    summed = [f"all_{half}" for half in _DIGEST] if ignored else _DIGEST
+    percentage = rounded_ratio("100 * sum(n_missing)", f"{len(fields)} * sum(n)", 2)
     return (
-        _digests(rows, rows.schema, n_missing)
+        _digests(rows, fields, n_missing, *(whole if ignored else ()))
         .groupBy(*_DIGEST)
-        .agg(F.expr("count(*) AS n"), F.expr("sum(n_missing) AS n_missing"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(n_missing) AS n_missing"),
+            *(F.expr(f"{_exact_sum(half)} AS sum_{no}") for no, half in enumerate(summed)),
+        )
         .selectExpr(
             "coalesce(sum(n), 0) AS total_rows",
             "coalesce(sum(n_missing), 0) AS total_nulls",
             f"{percentage} AS null_percentage",
             "coalesce(sum(n - 1), 0) AS duplicate_rows",
+            _version(rows, "coalesce(sum(n), 0)", "sum(sum_0)", "sum(sum_1)"),
         )
     )
 
@@ -129,15 +142,22 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     Row digests are added up exactly. A sum ignores the order of the rows and, unlike an exclusive
     or, does not let two copies cancel out.
     """
-    sums = (f"sum(CAST({half} AS decimal(28, 0)))" for half in _DIGEST)
-    content = f"concat_ws('/', {literal(rows.schema.simpleString())}, count(*), {', '.join(sums)})"
     return _digests(rows, rows.schema).selectExpr(
         "count(*) AS n_rows",
         f"{len(rows.columns)} AS n_columns",
-        f"sha2({content}, 256) AS data_version",
+        _version(rows, "count(*)", *map(_exact_sum, _DIGEST)),
     )
 
 
+def _exact_sum(digest_half: str) -> str:
+    return f"sum(CAST({digest_half} AS decimal(28, 0)))"
+
+
+def _version(rows: DataFrame, *totals: str) -> str:
+    content = f"concat_ws('/', {literal(rows.schema.simpleString())}, {', '.join(totals)})"
+    return f"sha2({content}, 256) AS data_version"
+
+
 def _digests(rows: DataFrame, fields: Sequence[StructField], *further: str) -> DataFrame:
     """Per row, 128 bits that stand for the content of ``fields``, and the ``further`` expressions.
 

@@ -2,91 +2,146 @@
 
 ``randomSplit`` and ``sampleBy`` toss a coin per row, so their sizes vary, and their choice moves
 with the partitioning. Here each row gets a draw hashed from the seed, its key and its number among
-its copies. The k smallest draws of a stratum are chosen: ``selection`` finds the k-th without a
-sort, and comparing with it is a plain projection. Only strata too many to list need a ranking.
+its copies. Strata get quotas by largest remainders, and each gives up its smallest draws. The limit
+of each stratum is worked out on the keys alone: by ``selection`` while the strata are few enough to
+list, and by a ranking beyond that. Both find the same limits.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwarden.functions.hashing import uniform_draw
 from tabwarden.functions.sql import array_of, as_category, literal, quote
-from tabwarden.operators.categories import TooManyCategories
 from tabwarden.operators.columns import fields_of, keep_columns
-from tabwarden.operators.ordered import group_sum, sum_before, with_running
+from tabwarden.operators.joins import small_lookup_join
+from tabwarden.operators.ordered import group_sum, sum_before, with_place, with_running
 from tabwarden.operators.selection import histogram, values_at_ranks
-from tabwarden.runtime import cached, fair_share, shard_rows, shuffle_tasks
+from tabwarden.runtime import cached, checkpointed, shuffle_tasks
 
 COPY_NO = "_copy_no"
 IS_TRAIN, IS_TEST = "side = 'train'", "side = 'test'"
 
 MAX_LISTED_STRATA = 256
+# Up to this many copies of a row stay together in one task.
+COPIES_PER_BLOCK = 1024
 
 _FIRST_PASS_PIECES = 64
 _ATTEMPTS = 20
-_HARMLESS_GROWTH = 1.25
+
+Size = Callable[[int], int]
+Pieces = Mapping[str | None, Sequence[Mapping]]
+
+
+@dataclass(frozen=True)
+class Choice:
+    """Which ``n_chosen`` of a table's ``n_rows`` are chosen: those whose draw is within a limit.
+
+    ``limits`` gives each stratum's, as a mapping or as a table of ``_stratum`` and ``_limit``.
+    """
+
+    key: Sequence[str]
+    stratum: str | None
+    n_rows: int
+    n_chosen: int
+    most_copies: int
+    draw: str
+    limits: Mapping[str | None, float] | DataFrame
+
+    @classmethod
+    def make(
+        cls, rows: DataFrame, key: Sequence[str], stratum: str | None, size: Size, seed: int
+    ) -> Choice:
+        """Choose ``size(n)`` of n rows. If a tie of draws lies on a limit, all rows draw again."""
+        narrow = keep_columns(rows, dict.fromkeys([*key, stratum] if stratum else key))
+        with cached(_collapse_copies(narrow)) as keys:
+            n_rows, most = keys.selectExpr("nvl(sum(_copies), 0)", "nvl(max(_copies), 0)").first()
+            n_chosen = min(size(n_rows), n_rows)
+            spread = _in_blocks(keys, key, None) if most > COPIES_PER_BLOCK else keys
+            numbered, label = _write_out(spread), _label(narrow, stratum)
+            for attempt in range(_ATTEMPTS):
+                draw = uniform_draw(f"{seed}/{attempt}", [*key, COPY_NO])
+                draws = numbered.selectExpr(f"{label} AS stratum", f"{draw} AS value")
+                if (limits := _limits(draws, n_rows, n_chosen)) is not None:
+                    return cls(key, stratum, n_rows, n_chosen, most, draw, limits)
+        raise ValueError(f"The columns {', '.join(key)} do not tell the rows apart")
+
+    def mark(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Add the copy number and ``_chosen`` to the table, placed as by ``number_copies``."""
+        numbered = number_copies(rows, self.key, self.most_copies, partitions, self.stratum)
+        label, columns = _label(rows, self.stratum), list(map(quote, numbered.columns))
+        if isinstance(self.limits, DataFrame):
+            labelled = numbered.selectExpr("*", f"array({label}) AS _stratum")
+            numbered, limit = small_lookup_join(labelled, self.limits, ["_stratum"]), "_limit"
+        else:
+            values = array_of(map(literal, self.limits.values()), "double")
+            limit = f"get({values}, {_slot_of(label, list(self.limits))})"
+        return numbered.selectExpr(*columns, f"{self.draw} <= {limit} AS _chosen")
+
+    def with_side(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Like ``mark``, with ``side``: 'test' for the chosen rows and 'train' for the rest."""
+        marked = self.mark(rows, partitions)
+        return marked.selectExpr("*", "if(_chosen, 'test', 'train') AS side").drop("_chosen")
+
+
+def choose_test_rows(
+    rows: DataFrame, key: Sequence[str], stratum: str | None, test_fraction: float, seed: int
+) -> Choice:
+    """The choice behind ``split``."""
+    if not 0 < test_fraction < 1:
+        raise ValueError(f"The test fraction must lie between 0 and 1, not {test_fraction}")
+    share = Fraction(str(test_fraction))
+    return Choice.make(rows, key, stratum, lambda n: math.ceil(n * share), seed)
 
 
 def split(
-    rows: DataFrame,
-    key: Sequence[str],
-    stratum: str | None,
-    test_fraction: float,
-    seed: int,
-    keep_copy_no: bool = False,
+    rows: DataFrame, key: Sequence[str], stratum: str | None, test_fraction: float, seed: int
 ) -> DataFrame:
     """Add ``side``: 'test' for ``test_fraction`` of the rows, rounded up, and 'train' for the rest.
 
     Each stratum, null included, gives its proportional share to within one row. Rows that agree
     in ``key`` should be copies; where the table has no key, name all its columns.
     """
-    if not 0 < test_fraction < 1:
-        raise ValueError(f"The test fraction must lie between 0 and 1, not {test_fraction}")
-    share = Fraction(str(test_fraction))
-    numbered, chosen = _number_and_choose(rows, key, stratum, lambda n: math.ceil(n * share), seed)
-    kept = [*rows.columns, COPY_NO] if keep_copy_no else rows.columns
-    return numbered.selectExpr(*map(quote, kept), f"if({chosen}, 'test', 'train') AS side")
+    return choose_test_rows(rows, key, stratum, test_fraction, seed).with_side(rows).drop(COPY_NO)
 
 
 def pick(rows: DataFrame, key: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """``fraction`` of the rows, rounded down but at least one, drawn without replacement."""
-    numbered, chosen = _number_and_choose(rows, key, None, pick_size(fraction), seed)
-    return keep_columns(numbered.where(chosen), rows.columns)
+    marked = Choice.make(rows, key, None, pick_size(fraction), seed).mark(rows)
+    return keep_columns(marked.where("_chosen"), rows.columns)
 
 
-def pick_size(fraction: float) -> Callable[[int], int]:
+def pick_size(fraction: float) -> Size:
     """How many of n rows a pick takes."""
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
     return lambda n: max(1, math.floor(n * Fraction(str(fraction))))
 
 
-def choose_exactly(
-    rows: DataFrame,
-    identity: Sequence[str],
-    stratum: str | None,
-    size: Callable[[int], int],
-    seed: int | str,
-) -> str:
-    """A condition that holds for exactly ``size(n)`` of the n rows, which ``identity`` tells apart.
-
-    The rows are read a few times, so they are best cached. Should the last chosen draw equal the
-    first one left out, all rows draw again.
+def independent_picks(
+    rows: DataFrame, identity: Sequence[str], fractions: Mapping[str, float]
+) -> dict[str, str]:
+    """For each seed in ``fractions``, a condition that picks exactly that share of the rows.
+
+    ``identity`` tells the rows apart. All picks share their few passes over those columns.
     """
-    label = as_category(*fields_of(rows, [stratum])) if stratum else "string(NULL)"
+    sizes = {seed: pick_size(fraction) for seed, fraction in fractions.items()}
     for attempt in range(_ATTEMPTS):
-        draw = uniform_draw(f"{seed}/{attempt}", identity)
-        limits = _draw_limits(rows.selectExpr(f"{label} AS stratum", f"{draw} AS value"), size)
-        if limits is not None:
-            values = array_of(map(literal, limits.values()), "double")
-            return f"({draw} <= get({values}, {_slot_of(label, list(limits))}))"
+        draws = {seed: uniform_draw(f"{seed}/{attempt}", identity) for seed in sizes}
+        pairs = (f"struct({literal(seed)}, {draw})" for seed, draw in draws.items())
+        stacked = array_of(pairs, "struct<stratum: string, value: double>")
+        cells = rows.selectExpr(f"inline({stacked})")
+        pieces = _first_pass(cells, len(draws))
+        quotas = [sizes[seed](size) for seed, size in zip(pieces, _sizes(pieces))]
+        if (limits := _selected_limits(cells, pieces, quotas)) is not None:
+            return {seed: f"({draws[seed]} <= {literal(limits.get(seed))})" for seed in draws}
     raise ValueError(f"The columns {', '.join(identity)} do not tell the rows apart")
 
 
@@ -100,99 +155,127 @@ def apportion(sizes: Sequence[int], total: int) -> list[int]:
     return quotas
 
 
-def _number_and_choose(
+def count_copies(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and the most that share a key."""
+    keys = _collapse_copies(keep_columns(rows, key))
+    return tuple(keys.selectExpr("nvl(sum(_copies), 0)", "nvl(max(_copies), 0)").first())
+
+
+def number_copies(
     rows: DataFrame,
     key: Sequence[str],
-    stratum: str | None,
-    size: Callable[[int], int],
-    seed: int,
-) -> tuple[DataFrame, str]:
-    """The numbered rows and the choice among them, which is worked out on their keys alone."""
-    narrow = keep_columns(rows, dict.fromkeys([*key, stratum] if stratum else key))
-    identity = [*key, COPY_NO]
-    with cached(_collapse_copies(narrow)) as keys:
-        sizes = keys.selectExpr("count(*)", "nvl(sum(_copies), 0)", "nvl(max(_copies), 0)")
-        n_keys, n_rows, longest_run = sizes.first()
-        block = _block_size(rows.sparkSession, n_keys, n_rows, longest_run)
-        numbered = _number_copies(_collapse_copies(rows), block)
-        try:
-            chosen = choose_exactly(_number_copies(keys, block), identity, stratum, size, seed)
-        except TooManyCategories:
-            return _choose_at_even_steps(numbered, identity, stratum, size(n_rows), seed)
-    return numbered, chosen
-
+    most_copies: int,
+    partitions: int | None = None,
+    stratum: str | None = None,
+) -> DataFrame:
+    """Number the copies of each row from 0, and place and order all rows by their key alone.
 
-def _collapse_copies(rows: DataFrame) -> DataFrame:
-    """Copies become one row with a count, before the shuffle that would bring them together."""
-    return rows.groupBy(*map(quote, rows.columns)).agg(F.expr("count(*) AS _copies"))
+    That takes one shuffle. Only if some key has more copies than a block are copies first combined,
+    to be written out again by many tasks.
+    """
+    identity = list(map(quote, dict.fromkeys([*key, stratum] if stratum else key)))
+    content = F.xxhash64(*map(quote, rows.columns))
+    if most_copies <= COPIES_PER_BLOCK:
+        placed = rows.repartition(partitions or shuffle_tasks(rows.sparkSession), *map(quote, key))
+        number = F.row_number().over(Window.partitionBy(*identity).orderBy(content))
+        return placed.withColumn(COPY_NO, number.cast("bigint") - 1)
+    blocks = _in_blocks(_collapse_copies(rows), key, partitions)
+    return _write_out(blocks.sortWithinPartitions(*identity, content, "_start"))
 
 
-def _number_copies(collapsed: DataFrame, block: int | None) -> DataFrame:
-    """Write the copies out again, numbered from 0; given a ``block`` size, by many tasks."""
-    columns = [quote(name) for name in collapsed.columns if name != "_copies"]
-    numbers = "sequence(0L, _copies - 1)"
-    if block:
-        starts = f"explode(sequence(0L, _copies - 1, {block}L)) AS _start"
-        tasks = shuffle_tasks(collapsed.sparkSession)
-        collapsed = collapsed.selectExpr("*", starts).repartition(tasks, *columns, "_start")
-        numbers = f"sequence(_start, least(_start + {block}, _copies) - 1)"
-    return collapsed.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
+def _label(rows: DataFrame, stratum: str | None) -> str:
+    return as_category(*fields_of(rows, [stratum])) if stratum else "string(NULL)"
 
 
-def _block_size(spark: SparkSession, n_keys: int, n_rows: int, longest_run: int) -> int | None:
-    """None if copies are so few that writing them out where they lie overloads no task."""
-    if longest_run <= shard_rows(spark) and n_rows <= _HARMLESS_GROWTH * n_keys:
-        return None
-    return min(shard_rows(spark), math.ceil(fair_share(spark, n_rows) / 16))
-
-
-def _choose_at_even_steps(
-    rows: DataFrame, identity: Sequence[str], stratum: str, n_chosen: int, seed: int
-) -> tuple[DataFrame, str]:
-    """Line up the strata, each in random order, and take rows at even steps along the line."""
-    line = [
-        as_category(*fields_of(rows, [stratum])),
-        uniform_draw(str(seed), identity),
-        *map(quote, identity),
-    ]
-    counts = {"_before": sum_before("1"), "_total": group_sum("1")}
-    placed = with_running(rows.selectExpr("*", "0 AS _line"), ["_line"], line, counts)
-    here, before = (
-        f"(CAST({place} AS decimal(18, 0)) * {n_chosen}L) div _total"
-        for place in ("_before + 1", "_before")
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    """Copies become one row that stands for the numbers from ``_start`` to before ``_copies``."""
+    counted = rows.groupBy(*map(quote, rows.columns)).agg(F.expr("count(*) AS _copies"))
+    return counted.selectExpr("*", "0L AS _start")
+
+
+def _in_blocks(collapsed: DataFrame, key: Sequence[str], partitions: int | None) -> DataFrame:
+    partitions = partitions or shuffle_tasks(collapsed.sparkSession)
+    starts = F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_BLOCK}L))")
+    return (
+        collapsed.withColumn("_start", starts)
+        .withColumn("_copies", F.expr(f"least(_start + {COPIES_PER_BLOCK}, _copies)"))
+        .repartition(partitions, *map(quote, key), "_start")
     )
-    return placed, f"({here} > {before})"
 
 
-def _draw_limits(draws: DataFrame, size: Callable[[int], int]) -> dict[str | None, float] | None:
+def _write_out(collapsed: DataFrame) -> DataFrame:
+    numbers = f"explode(sequence(_start, _copies - 1)) AS {COPY_NO}"
+    return collapsed.selectExpr("*", numbers).drop("_start", "_copies")
+
+
+def _limits(
+    draws: DataFrame, n_rows: int, n_chosen: int
+) -> Mapping[str | None, float] | DataFrame | None:
     """Each stratum's largest chosen draw, or None if a tie makes the choice inexact."""
+    pieces = _first_pass(draws, MAX_LISTED_STRATA)
+    if len(pieces) > MAX_LISTED_STRATA:
+        return _ranked_limits(draws, n_rows, n_chosen)
+    return _selected_limits(draws, pieces, apportion(_sizes(pieces), n_chosen))
+
+
+def _first_pass(draws: DataFrame, max_strata: int) -> Pieces:
+    """The histogram of each stratum, in order. It is complete only for up to ``max_strata``."""
     counted = (
         draws.groupBy("stratum", F.expr(f"floor(value * {_FIRST_PASS_PIECES})"))
         .agg(*map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS count")))
-        .take(MAX_LISTED_STRATA * _FIRST_PASS_PIECES + 1)
+        .take(max_strata * _FIRST_PASS_PIECES + 1)
     )
     pieces = defaultdict(list)
     for piece in counted:
         pieces[piece["stratum"]].append(piece)
-    if len(pieces) > MAX_LISTED_STRATA:
-        raise TooManyCategories(f"There are more than {MAX_LISTED_STRATA} strata")
-    strata = sorted(pieces, key=lambda stratum: (stratum is None, stratum))
-    sizes = [sum(piece["count"] for piece in pieces[stratum]) for stratum in strata]
-    quotas = apportion(sizes, size(sum(sizes)))
+    return {name: pieces[name] for name in sorted(pieces, key=lambda name: (name is None, name))}
+
+
+def _sizes(pieces: Pieces) -> list[int]:
+    return [sum(piece["count"] for piece in own) for own in pieces.values()]
+
 
-    cells = draws.selectExpr(f"{_slot_of('stratum', strata)} AS slot", "value", "1L AS n")
+def _selected_limits(
+    draws: DataFrame, pieces: Pieces, quotas: Sequence[int]
+) -> dict[str | None, float] | None:
+    cells = draws.selectExpr(f"{_slot_of('stratum', list(pieces))} AS slot", "value", "1L AS n")
     values = values_at_ranks(
         lambda slots: cells,
-        {slot: histogram(pieces[stratum]) for slot, stratum in enumerate(strata)},
+        dict(enumerate(map(histogram, pieces.values()))),
         {
-            slot: [rank for rank in (quota - 1, quota) if 0 <= rank < sizes[slot]]
-            for slot, quota in enumerate(quotas)
+            slot: [rank for rank in (quota - 1, quota) if 0 <= rank < size]
+            for slot, (quota, size) in enumerate(zip(quotas, _sizes(pieces)))
         },
     )
     limits = [values.get((slot, quota - 1), -1.0) for slot, quota in enumerate(quotas)]
     if any(limits[slot] == values.get((slot, quota)) for slot, quota in enumerate(quotas)):
         return None
-    return dict(zip(strata, limits))
+    return dict(zip(pieces, limits))
+
+
+def _ranked_limits(draws: DataFrame, n_rows: int, n_chosen: int) -> DataFrame | None:
+    """``apportion`` and the limits that follow from it, with the strata in a table throughout."""
+    draws = draws.selectExpr("array(stratum) AS _stratum", "value")
+    share = f"CAST(count AS decimal(18, 0)) * {n_chosen}L"
+    floors = (
+        draws.groupBy("_stratum")
+        .count()
+        .selectExpr("_stratum", f"{share} div {n_rows}L AS whole", f"{share} % {n_rows}L AS rest")
+    )
+    order = ["0 - bigint(rest)", "_stratum[0] IS NULL", "_stratum[0]"]
+    running = {"ahead": sum_before("1"), "given": group_sum("whole")}
+    ranked = with_running(floors, [], order, running)
+    quotas = ranked.selectExpr("_stratum", f"whole + int(ahead < {n_chosen}L - given) AS quota")
+    placed = checkpointed(with_place(draws, ["_stratum"], ["value"]))
+    limits = checkpointed(
+        small_lookup_join(placed, checkpointed(quotas), ["_stratum"])
+        .groupBy("_stratum")
+        .agg(
+            F.expr("max(if(place <= quota, value, -1)) AS _limit"),
+            F.expr("min(if(place > quota, value, NULL)) AS _next"),
+        )
+    )
+    return limits.drop("_next") if limits.where("_limit = _next").isEmpty() else None
 
 
 def _slot_of(label: str, strata: Sequence[str | None]) -> str:

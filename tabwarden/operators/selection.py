@@ -82,6 +82,25 @@ def values_at_ranks(
             holders[slot, rank] = _holder(finer[slot, holders[slot, rank]], rank)
 
 
+def refined(
+    cells_of: CellSource, histograms: Mapping[int, Sequence[Bucket]], max_share: float
+) -> dict[int, list[Bucket]]:
+    """Cut buckets until each holds a single value, or at most ``max_share`` of its slot's."""
+    limits = {slot: max_share * sum(one.count for one in own) for slot, own in histograms.items()}
+    while coarse := [
+        (slot, bucket)
+        for slot, own in histograms.items()
+        for bucket in own
+        if bucket.low < bucket.high and bucket.count > limits[slot]
+    ]:
+        finer = _cut(cells_of, coarse)
+        histograms = {
+            slot: [piece for bucket in own for piece in finer.get((slot, bucket), [bucket])]
+            for slot, own in histograms.items()
+        }
+    return histograms
+
+
 def _holder(buckets: Sequence[Bucket], rank: int) -> Bucket:
     return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.start) - 1]
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tabwarden.functions.rounding import leading_bits
 from tabwarden.functions.sql import literals
 from tabwarden.operators.cells import numeric_cells, per_value
-from tabwarden.operators.selection import CellSource, histogram, values_at_ranks
+from tabwarden.operators.selection import Bucket, CellSource, histogram, refined, values_at_ranks
 
 MEDIAN = (0.5,)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -72,17 +72,12 @@ def summarize(
     position: PositionRule = interpolated,
 ) -> dict[str, Summary]:
     """A ``Summary`` per column. Quantiles are exact unless ``rank_error`` allows otherwise."""
-
-    def cells_of(slots: Sequence[int]) -> DataFrame:
-        cells = numeric_cells(rows, [columns[slot] for slot in slots])
-        return cells.selectExpr(f"array({literals(slots)})[slot] AS slot", "value", "1L AS n")
-
     if not columns:
         return {}
     bucket = _BUCKET if probabilities else "if(value IS NULL, NULL, 0D)"
     aggregates = ("count(*) AS count", "avg(value) AS mean", "var_pop(value) AS variance")
     pieces, missing = _first_pass(numeric_cells(rows, columns), bucket, aggregates)
-    quantiles = _quantiles(cells_of, pieces, probabilities, rank_error, position)
+    quantiles = _quantiles(_cell_source(rows, columns), pieces, probabilities, rank_error, position)
     summaries = {name: Summary(missing=missing[slot]) for slot, name in enumerate(columns)}
     for slot, own in pieces.items():
         count, low, high = _extent(own)
@@ -102,6 +97,23 @@ def summarize_counts(counts: DataFrame, probabilities: Sequence[float]) -> dict[
     return summaries
 
 
+def fine_histograms(
+    rows: DataFrame, columns: Sequence[str], max_share: float
+) -> dict[int, list[Bucket]]:
+    """Per slot that has values, buckets of one value or of at most ``max_share`` of them."""
+    pieces, _ = _first_pass(numeric_cells(rows, columns), _BUCKET, ["count(*) AS count"])
+    histograms = {slot: histogram(own) for slot, own in pieces.items()}
+    return refined(_cell_source(rows, columns), histograms, max_share)
+
+
+def _cell_source(rows: DataFrame, columns: Sequence[str]) -> CellSource:
+    def cells_of(slots: Sequence[int]) -> DataFrame:
+        cells = numeric_cells(rows, [columns[slot] for slot in slots])
+        return cells.selectExpr(f"array({literals(slots)})[slot] AS slot", "value", "1L AS n")
+
+    return cells_of
+
+
 def _first_pass(
     cells: DataFrame, bucket: str, aggregates: Sequence[str]
 ) -> tuple[dict[int, list[Piece]], Counter[int]]:

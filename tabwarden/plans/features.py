@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwarden.attrition import STAFF
 from tabwarden.functions.sql import quote
 from tabwarden.models.preparation import Preparation
-from tabwarden.models.training import checked_spec, report_quality, split_by_label
+from tabwarden.models.training import check_target, checked_spec, choose_by_label, report_quality
 from tabwarden.operators import encoding, sampling
-from tabwarden.operators.categories import TooManyCategories
-from tabwarden.operators.columns import keep_columns, nan_to_null
+from tabwarden.operators.columns import keep_columns, nan_to_null, require_choice
 from tabwarden.operators.labels import with_balanced_weights, with_label
 from tabwarden.runtime import concurrently, output_folder
-from tabwarden.sources.published import VersionedFolder, publish
+from tabwarden.sources.files import Files
+from tabwarden.sources.published import publish, read_published, replacing
 from tabwarden.sources.tables import read_dataset, read_live_rows
 from tabwarden.spec import DatasetSpec
 
 # The two-valued columns of the staff table, each with the value that becomes 1.
 POSITIVE_VALUES = {"attrition": "Yes", "over_time": "Yes", "over18": "Y"}
-MAX_INDICATOR_COLUMNS = 1000
 
 
 def encode_binary_columns(
@@ -49,30 +48,31 @@ def bin_income(
 
 
 def one_hot_encode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: DatasetSpec = STAFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout: str = "wide",
+    spec: DatasetSpec = STAFF,
 ) -> DataFrame:
     """Replace categorical features by indicators. Returns the indicators set in each row.
 
-    Writes the table 'encoded' and the list of its 'indicators'. Each is a 0/1 column, unless that
-    would make the table too wide; then a row holds the names of those that are set.
+    Writes the table 'encoded' and the list of its 'indicators'. In the layout 'wide' each is a 0/1
+    column. For many thousands of categories choose 'sparse', where a row names those that are set.
     """
+    require_choice("layout", layout, ("wide", "sparse"))
     rows = read_dataset(spark, data_dir, spec)
-    try:
-        wide = encoding.OneHot.fit(rows, spec.categorical)
-        sparse = wide.sparse()
-        encoder = wide if sparse.n_indicators <= MAX_INDICATOR_COLUMNS else sparse
-    except TooManyCategories:
-        encoder = sparse = encoding.SparseOneHot.fit(rows, spec.categorical)
-    folder = output_folder(spark, output_dir, "one-hot")
+    encoder = encoding.OneHot.fit(rows, spec.categorical)
+    sparse, folder = encoder.sparse(rows), output_folder(spark, output_dir, "one-hot")
+    encoded = encoder.wide(rows) if layout == "wide" else sparse
     concurrently(
         spark,
         [
-            lambda: publish(encoder.apply(rows), f"{folder}/encoded"),
-            lambda: publish(encoder.indicators(rows), f"{folder}/indicators"),
+            lambda: publish(encoded, f"{folder}/encoded"),
+            lambda: publish(encoder.indicators(), f"{folder}/indicators"),
         ],
     )
-    return sparse.apply(rows).selectExpr(
-        *map(quote, spec.key), "set_indicators", f"{sparse.n_indicators} AS n_indicators"
+    return sparse.selectExpr(
+        *map(quote, spec.key), "set_indicators", f"{encoder.n_indicators} AS n_indicators"
     )
 
 
@@ -128,30 +128,36 @@ def prepare_training_table(
 ) -> DataFrame:
     """Validate, fill, encode and split the raw table into rows that a model can take.
 
-    Writes 'examples', with the partitions side=train and side=test. Beside them _preparation.json
-    has the fill values and feature names, and _quality.json the state of the data before cleaning.
+    Writes 'examples', with the partitions side=train and side=test. Beside them _preparation has
+    the fill values, categories and feature names, and _quality.json the state of the raw data.
     """
     rows = read_dataset(spark, data_dir, spec)
     spec = checked_spec(rows, spec.without(drop))
-    _, quality, preparation, sided = concurrently(
+    *_, quality, preparation, choice = concurrently(
         spark,
         [
             lambda: encoding.require_binary(rows, [spec.target]),
+            lambda: check_target(rows, spec),
             lambda: report_quality(rows, spec),
             lambda: Preparation.fit(rows, spec),
-            lambda: split_by_label(rows, spec),
+            lambda: choose_by_label(rows, spec),
         ],
     )
+    coded = preparation.with_codes(choice.with_side(with_label(rows, spec)))
     # A partitioned write sorts by side, which is cheaper before the rows are encoded.
-    examples = sided.sortWithinPartitions("side").selectExpr(
-        *map(quote, spec.key), "label", f"{preparation.features(sided)} AS features", "side"
+    examples = coded.sortWithinPartitions("side").selectExpr(
+        *map(quote, spec.key), "label", f"{preparation.features(rows)} AS features", "side"
     )
-    table = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'training-table')}/examples")
-    with table.new_version() as folder:
-        examples.write.partitionBy("side").parquet(folder)
-        preparation.save(spark, f"{folder}/_preparation.json")
-        table.files.write_json(f"{folder}/_quality.json", quality.asDict())
-    return table.read([folder], examples.schema)
+    path = f"{output_folder(spark, output_dir, 'training-table')}/examples"
+    with replacing(spark, path) as draft:
+        writes = [
+            lambda: examples.write.mode("append").partitionBy("side").parquet(draft),
+            lambda: preparation.save(spark, f"{draft}/_preparation"),
+            lambda: preparation.entries().write.parquet(f"{draft}/_preparation/feature_names"),
+            lambda: Files(spark).write_json(f"{draft}/_quality.json", quality.asDict()),
+        ]
+        concurrently(spark, writes)
+    return read_published(spark, path, examples.schema)
 
 
 def prepare_live_rows(
@@ -163,14 +169,16 @@ def prepare_live_rows(
 ) -> DataFrame:
     """Encode each production request with the fill values and categories of the training data.
 
-    They are read from preparation_path, or else learned and saved as preparation.json first.
+    They are read from the folder preparation_path, or else learned and saved as 'preparation'
+    first.
     """
     if preparation_path is None:
-        preparation_path = f"{output_folder(spark, output_dir, 'preparation')}/preparation.json"
-        Preparation.fit(read_dataset(spark, data_dir, spec), spec).save(spark, preparation_path)
+        preparation_path = f"{output_folder(spark, output_dir, 'preparation')}/preparation"
+        with replacing(spark, preparation_path) as draft:
+            Preparation.fit(read_dataset(spark, data_dir, spec), spec).save(spark, draft)
     preparation = Preparation.load(spark, preparation_path)
     live_rows = keep_columns(read_live_rows(spark, data_dir), ["request_id", *preparation.columns])
-    return live_rows.distinct().selectExpr(
+    return preparation.with_codes(live_rows.distinct()).selectExpr(
         "request_id",
         f"{preparation.features(live_rows)} AS features",
         f"{preparation.missing_count(live_rows)} AS n_missing",

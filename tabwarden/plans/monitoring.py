@@ -48,7 +48,12 @@ def monitor_live_drift(
     """
     reference = read_as_found(spark, reference_path or table_path(data_dir, spec.table))
     production = read_as_found(spark, production_path or table_path(data_dir, "live_rows"))
-    tested = _fill_and_test(reference, production, spec, threshold)
+    tasks = [
+        lambda: Tally.of(reference, spec).filled(),
+        lambda: Tally.of(production, spec).filled(),
+    ]
+    tallies = concurrently(spark, tasks)
+    tested = report.tally_report(*tallies, report.standard_tests(spec), threshold)
     gated = _gate_and_write(tested, max_drift_share, report_path)
     return gated.drop("reference_rows", "production_rows")
 
@@ -66,7 +71,13 @@ def monitor_holdout_drift(
     Writes and gates like monitor-live-drift. A monitor that works finds all five.
     """
     with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
-        tested = _fill_and_test(staged.reference, staged.production, spec, threshold)
+        # The batch had its gaps filled before it was shifted.
+        tasks = [
+            lambda: Tally.of(staged.reference, spec).filled(),
+            lambda: Tally.of(staged.production(), spec),
+        ]
+        tallies = concurrently(spark, tasks)
+        tested = report.tally_report(*tallies, report.standard_tests(spec), threshold)
         sizes = {"reference_rows": staged.reference_rows, "production_rows": staged.production_rows}
         sized = set_columns(tested, {name: f"{size}L" for name, size in sizes.items()})
         return _gate_and_write(sized, max_drift_share, report_path).drop("statistic")
@@ -80,7 +91,8 @@ def simulate_production_batch(
     These are the rows that monitor-holdout-drift tests, and the same on every run.
     """
     with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
-        return publish(staged.production, f"{output_folder(spark, output_dir, 'rehearsal')}/batch")
+        folder = output_folder(spark, output_dir, "rehearsal")
+        return publish(staged.production(), f"{folder}/batch")
 
 
 def drift_report_auto_method(
@@ -212,16 +224,6 @@ def _sides(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> tuple[DataF
     return read_dataset(spark, data_dir, spec), read_live_rows(spark, data_dir)
 
 
-def _fill_and_test(
-    reference: DataFrame, production: DataFrame, spec: DatasetSpec, threshold: float
-) -> DataFrame:
-    tallies = concurrently(
-        reference.sparkSession,
-        [lambda: Tally.of(reference, spec).filled(), lambda: Tally.of(production, spec).filled()],
-    )
-    return report.tally_report(*tallies, report.standard_tests(spec), threshold)
-
-
 def _gate_and_write(tested: DataFrame, max_share: float, report_path: str | None) -> DataFrame:
     """Write the report, one row per feature, whichever way the gate falls."""
     spark = tested.sparkSession

@@ -87,7 +87,7 @@ def quarantine_live_rows(
     row's violations. Returns one row per distinct request and offending feature.
     """
     reference = read_dataset(spark, data_dir, spec)
-    checked = feed.with_violations(read_live_rows(spark, data_dir), "request_id", reference, spec)
+    checked = feed.with_violations(read_live_rows(spark, data_dir), reference, spec)
     stored = publish(
         checked.selectExpr("*", "if(size(violations) = 0, 'accepted', 'quarantined') AS status"),
         f"{output_folder(spark, output_dir, 'quarantine')}/rows",

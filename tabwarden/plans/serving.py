@@ -17,21 +17,20 @@ from tabwarden.models.retraining import TimeSplit, labelled_requests, train_and_
 from tabwarden.models.suite import Suite, Trial
 from tabwarden.models.sweep import result_table
 from tabwarden.models.training import all_for_training
+from tabwarden.operators.columns import keep_columns
 from tabwarden.operators.labels import with_label, with_latest_outcome
 from tabwarden.operators.metrics import METRICS, evaluate
 from tabwarden.runtime import cached, checkpointed, concurrently, output_folder, small_table
 from tabwarden.sources.published import VersionedFolder, publish
 from tabwarden.sources.tables import (
+    dataset_path,
     read_dataset,
     read_live_months,
     read_live_rows,
     read_table,
-    table_path,
 )
 from tabwarden.tracking.run_log import RunLog
 
-SCORE_COLUMNS = ("request_id", "employee_number", "probability", "prediction")
-
 
 def score_live_rows(
     spark: SparkSession,
@@ -49,7 +48,8 @@ def score_live_rows(
         model_path = f"{folder}/model"
         fit_release_model(spark, data_dir, suite).save(spark, model_path)
     scored = Classifier.load(spark, model_path).score(read_live_rows(spark, data_dir))
-    return publish(scored.select(*SCORE_COLUMNS).dropDuplicates(["request_id"]), f"{folder}/scores")
+    scores = keep_columns(scored, score_columns(suite)).dropDuplicates(["request_id"])
+    return publish(scores, f"{folder}/scores")
 
 
 def live_model_quality(
@@ -60,7 +60,8 @@ def live_model_quality(
     classifier = _saved_or_fitted(spark, data_dir, model_path, suite)
     scored = classifier.score(read_live_months(spark, data_dir))
     outcomes = read_table(spark, data_dir, "outcomes")
-    known = with_latest_outcome(scored.select("month_start", *SCORE_COLUMNS), outcomes, spec)
+    scores = keep_columns(scored, ["month_start", *score_columns(suite)])
+    known = with_latest_outcome(scores, outcomes, spec)
     labelled = with_label(known, spec).drop(spec.target).dropDuplicates(["request_id"])
     return evaluate(checkpointed(labelled), dict.fromkeys(METRICS), ["month_start"]).selectExpr(
         "month_start", "test_size AS n_labelled", "tp + fn AS n_positive", *METRICS
@@ -137,31 +138,40 @@ def retrain_on_persistent_drift(
     max_drift_share: float = MAX_DRIFT_SHARE,
     test_months: int = 3,
     allowed_loss: float = upkeep.Policy.allowed_loss,
+    min_rows: int = upkeep.Policy.min_rows,
+    min_effect: float = upkeep.Policy.min_effect,
     suite: Suite = SUITE,
 ) -> DataFrame:
     """Watch the served model, and replace it when drift persists or its quality falls.
 
-    Meant to run on a schedule. The served model is 'model' under the output; the first run trains
-    it. Returns one row per month watched, each with this run's verdict: what triggered a
-    retraining, the scores of the served model and its challenger, and whether the latter took over.
+    Meant to run on a schedule; on unchanged data it fits nothing again. The served model is 'model'
+    under the output. The first run trains it, and serves it only if it passes the gate. Returns one
+    row per month watched, each with this run's verdict: what triggered a retraining, the scores of
+    the served model and its challenger, and whether the latter took over.
     """
     trial = _release_trial(suite)
     policy = upkeep.Policy(
         patience=patience,
+        min_rows=min_rows,
+        min_effect=min_effect,
         max_drift_share=max_drift_share,
         test_months=test_months,
         allowed_loss=allowed_loss,
     )
     folder = output_folder(spark, output_dir, "upkeep")
+    rows_path, is_served = dataset_path(spark, data_dir, trial.spec), True
     if VersionedFolder(spark, f"{folder}/model").is_empty():
-        fit_release_model(spark, data_dir, suite).save(spark, f"{folder}/model")
-    served = upkeep.Served.load(spark, f"{folder}/model", table_path(data_dir, trial.spec.table))
+        original = read_dataset(spark, data_dir, trial.spec)
+        first, is_served = upkeep.first_model(trial, original, folder)
+        served = upkeep.Served(first, rows_path)
+    else:
+        served = upkeep.Served.load(spark, f"{folder}/model", rows_path)
 
     labelled = _labelled_requests(spark, data_dir, trial)
     watched = upkeep.watch(served, read_live_months(spark, data_dir), labelled, trial, policy)
     months = sorted(watched.collect())
     verdict = upkeep.Verdict()
-    if trigger := policy.trigger(months):
+    if trigger := policy.trigger(months) if is_served else "first_model_refused":
         original = read_dataset(spark, data_dir, trial.spec)
         verdict = upkeep.challenge(served, trigger, original, labelled, trial, policy, folder)
     columns = (
@@ -172,6 +182,12 @@ def retrain_on_persistent_drift(
     return publish(report.coalesce(1), f"{folder}/report")
 
 
+def score_columns(suite: Suite) -> list[str]:
+    """What is kept of a scored request."""
+    key = _release_trial(suite).spec.key
+    return list(dict.fromkeys(["request_id", *key, "probability", "prediction"]))
+
+
 def fit_release_model(spark: SparkSession, data_dir: str, suite: Suite) -> Classifier:
     """The release configuration, fitted on every row of the training table."""
     trial = _release_trial(suite)

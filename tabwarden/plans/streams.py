@@ -17,9 +17,9 @@ from tabwarden.models.classifier import Classifier
 from tabwarden.models.suite import Suite
 from tabwarden.operators import metrics
 from tabwarden.operators.cells import category_counts
-from tabwarden.operators.columns import require_choice
+from tabwarden.operators.columns import keep_columns, require_choice
 from tabwarden.plans.ingest import staff_export_table
-from tabwarden.plans.serving import SCORE_COLUMNS, fit_release_model
+from tabwarden.plans.serving import fit_release_model, score_columns
 from tabwarden.runtime import cached, output_folder, small_table
 from tabwarden.sources.csv_files import number_lines, unnumbered_lines
 from tabwarden.sources.published import VersionedFolder, publish, read_published
@@ -45,8 +45,8 @@ def stream_load_exports(
 ) -> DataFrame:
     """Load export files as they land. Returns the loaded and rejected lines of each file.
 
-    Watches the folder csv_path, or else the table export_lines, where all lines of an export must
-    arrive in the same batch. The output is that of load-staff-exports.
+    Watches the folder csv_path, or else the table export_lines, where an export's lines may be
+    spread over batches in any order. The output is that of load-staff-exports.
     """
     folder = output_folder(spark, output_dir, "staff-exports")
     table = staff_export_table(spark, folder)
@@ -95,8 +95,8 @@ def stream_score_live_rows(
         if VersionedFolder(spark, model_path).is_empty():
             fit_release_model(spark, data_dir, suite).save(spark, model_path)
     live_rows = stream_table(spark, data_dir, "live_rows", files_per_batch)
-    scored = Classifier.load(spark, model_path).score(live_rows).select(*SCORE_COLUMNS)
-    scores = runner.first_deliveries(scored, "request_id")
+    scored = Classifier.load(spark, model_path).score(live_rows)
+    scores = runner.first_deliveries(keep_columns(scored, score_columns(suite)), "request_id")
     path = f"{folder}/scores"
     runner.run(spark, scores.writeStream.format("parquet").option("path", path), folder, interval)
     return spark.read.schema(scores.schema).parquet(path)

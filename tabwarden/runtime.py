@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARD_ROWS_SETTING = "spark.tabwarden.shardRows"
-BROADCAST_VALUES_SETTING = "spark.tabwarden.broadcastValues"
+LISTED_CATEGORIES_SETTING = "spark.tabwarden.listedCategories"
 BROADCAST_ROWS_SETTING = "spark.tabwarden.broadcastRows"
 
 
@@ -45,9 +45,9 @@ def fair_share(spark: SparkSession, n_rows: int) -> float:
     return max(n_rows / shuffle_tasks(spark), shard_rows(spark) / 10)
 
 
-def broadcast_values(spark: SparkSession) -> int:
-    """How many distinct category values may be collected and sent along with a plan."""
-    return int(spark.conf.get(BROADCAST_VALUES_SETTING, "10000"))
+def listed_categories(spark: SparkSession) -> int:
+    """How many categories a column may have and still be looked up in a list instead of joined."""
+    return int(spark.conf.get(LISTED_CATEGORIES_SETTING, "100"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

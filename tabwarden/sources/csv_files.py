@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tabwarden.functions.csv_fields import typed_value, unless_missing
-from tabwarden.functions.sql import quote
+from tabwarden.functions.sql import literal, quote
 from tabwarden.operators.columns import fields_of, set_columns
 from tabwarden.operators.ordered import sum_before, with_running
 from tabwarden.runtime import checkpointed
@@ -17,8 +17,8 @@ from tabwarden.runtime import checkpointed
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A well-formed CSV table with a header, with tokens such as NA read as null.
 
-    ``schema`` picks columns by name and gives their types. Without it, one extra scan finds the
-    columns that hold only whole numbers or only numbers.
+    ``schema`` picks columns by name and gives their types; a value that is not of its type is then
+    an error. Without it, one extra scan finds the columns that hold only whole numbers or numbers.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     text = set_columns(raw, {name: unless_missing(quote(name)) for name in raw.columns})
@@ -26,9 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         types = _inferred_types(text)
         return set_columns(text, {name: f"CAST({quote(name)} AS {types[name]})" for name in types})
     fields_of(text, schema.names)
-    return text.selectExpr(
-        *(f"{typed_value(quote(one.name), one.dataType)} AS {quote(one.name)}" for one in schema)
-    )
+    return text.selectExpr(*map(_converted, schema))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +60,14 @@ def number_lines(unnumbered: DataFrame) -> DataFrame:
     )
 
 
+def _converted(field: StructField) -> str:
+    text, type_name = quote(field.name), field.dataType.simpleString()
+    complaint = literal(f"{field.name} has a value that is no {type_name}: ")
+    refusal = f"if({text} IS NULL, NULL, raise_error(concat({complaint}, {text})))"
+    lenient = f"try_cast({text} AS {type_name})"
+    return f"coalesce({typed_value(text, field.dataType)}, {lenient}, {refusal}) AS {text}"
+
+
 def _inferred_types(text: DataFrame) -> dict[str, str]:
     def holds_only(name: str, data_type: str) -> str:
         return f"count({quote(name)}) = count(try_cast({quote(name)} AS {data_type}))"

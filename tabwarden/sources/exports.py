@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from tabwarden.functions import csv_fields
 from tabwarden.functions.sql import array_of, literal, literals, quote
-from tabwarden.operators.joins import small_lookup_join
-from tabwarden.runtime import cached
-from tabwarden.sources.published import VersionedFolder
+from tabwarden.operators.joins import among, small_lookup_join
+from tabwarden.runtime import cached, checkpointed
+from tabwarden.sources.published import MergedTable, VersionedFolder
 
 _LINE = csv_fields.without_carriage_return("line_text")
 _IS_DATA = f"line_no != 1 AND {_LINE} != ''"
@@ -25,12 +25,18 @@ _SHAPE_FAULT = """CASE
     WHEN fields IS NULL THEN 'broken_quoting'
     WHEN size(fields) != width THEN 'wrong_field_count' END"""
 
+_BOOKKEEPING = (
+    "file_name string, line_no bigint, line_text string, reason string, "
+    "missing_columns array<string>, has_header boolean, complete_to bigint, part string"
+)
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name`` and the array ``names``, which is null if the header cannot be read."""
-    header = csv_fields.without_byte_order_mark(_LINE)
-    first = lines.where("line_no = 1").selectExpr("file_name", f"{header} AS header")
-    return first.selectExpr("file_name", f"{csv_fields.split_fields('header')} AS names")
+    """Per file that ``has_header``: its ``header_line``, and its ``names`` if it can be read."""
+    header = f"{csv_fields.without_byte_order_mark(_LINE)} AS header"
+    first = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header_line", header)
+    names = f"{csv_fields.split_fields('header')} AS names"
+    return first.selectExpr("file_name", "true AS has_header", "header_line", names)
 
 
 def validate_files(lines: DataFrame, required: Sequence[str], target: str) -> DataFrame:
@@ -55,20 +61,28 @@ def parse_lines(lines: DataFrame, schema: StructType, key: Sequence[str]) -> Dat
     """
     positions = (f"array_position(names, {literal(name)}) - 1" for name in schema.names)
     layouts = file_headers(lines).selectExpr(
-        "file_name", "array_size(names) AS width", f"{array_of(positions, 'int')} AS positions"
+        "file_name",
+        "has_header",
+        "array_size(names) AS width",
+        f"{array_of(positions, 'int')} AS positions",
     )
     data = lines.where(_IS_DATA).selectExpr("file_name", "line_no", f"{_LINE} AS line_text")
     texts = f"transform(positions, at -> {csv_fields.unless_missing('get(fields, at)')})"
     split = (
         small_lookup_join(data, layouts, ["file_name"])
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr(*data.columns, f"{_SHAPE_FAULT} AS _fault", f"{texts} AS _texts")
+        .selectExpr(
+            *data.columns,
+            "has_header IS NOT NULL AS has_header",
+            f"{_SHAPE_FAULT} AS _fault",
+            f"{texts} AS _texts",
+        )
     )
     typed = _with_typed_columns(split, schema)
     no_key = [f"if({quote(name)} IS NULL, {literal(f'missing_key {name}')}, NULL)" for name in key]
     faults = ", ".join(["_fault", "concat('bad_number in ', _bad_column)", *no_key])
     reason = f"coalesce({faults}) AS reason"
-    return typed.selectExpr(*data.columns, reason, *map(quote, schema.names))
+    return typed.selectExpr(*data.columns, "has_header", reason, *map(quote, schema.names))
 
 
 def rejection_summary(parsed: DataFrame) -> DataFrame:
@@ -85,7 +99,8 @@ class ExportTable:
     """The typed rows of all export files loaded so far, with what was rejected and why.
 
     One load is one version: its rows, its rejected lines and its list of files count together or
-    not at all. Files on the list of an earlier load are skipped, so loading again doubles nothing.
+    not at all. Lines that an earlier load had are skipped, so loading again doubles nothing. A file
+    may come in pieces, in any order; lines that come before their header wait for it.
     """
 
     def __init__(
@@ -94,75 +109,131 @@ class ExportTable:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._key = key
-        self._stored = StructType.fromDDL(
-            "file_name string, line_no bigint, line_text string, reason string, "
-            f"missing_columns array<string>, {schema.toDDL()}, part string"
-        )
+        self._stored = StructType.fromDDL(f"{schema.toDDL()}, {_BOOKKEEPING}")
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> ExportTable | None:
+        """The table that loads have written to ``path``, or None if something else lies there."""
+        files = VersionedFolder(spark, path).files
+        if not (files.is_folder(path) and files.exists(f"{path}/_exports.json")):
+            return None
+        described = files.read_json(f"{path}/_exports.json")
+        return cls(spark, path, StructType.fromDDL(described["schema"]), described["key"])
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files of ``lines`` that are new. Each must be there with all its lines."""
-        if not self._folder.is_empty():
-            loaded = self._part("files").select("file_name")
-            lines = small_lookup_join(lines, loaded, ["file_name"], "left_anti")
-            if lines.isEmpty():
-                return
+        """Load those of ``lines`` that are new."""
+        if self._folder.is_empty():
+            described = {"schema": self._schema.toDDL(), "key": self._key}
+            self._folder.files.write_json(f"{self._folder.path}/_exports.json", described)
+        elif (lines := self._outstanding(lines)).isEmpty():
+            return
         # Lines and files both need the headers, and finding those takes a scan of the text.
-        with cached(file_headers(lines)) as headers, self._folder.new_version("load") as folder:
+        with cached(file_headers(lines)) as headers, self._folder.new_version("load") as draft:
             files = self._file_entries(lines, headers)
             everything = self._line_entries(lines).unionByName(files, allowMissingColumns=True)
-            everything.write.partitionBy("part").parquet(folder)
+            everything.write.partitionBy("part").parquet(draft)
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with the ``file_name`` and ``line_no`` that it came from."""
         return self._part("rows").select("file_name", "line_no", *map(quote, self._schema.names))
 
     def rejected_lines(self) -> DataFrame:
-        """The lines set aside, each with its text and its ``reason``."""
-        return self._part("rejected").select("file_name", "line_no", "line_text", "reason")
+        """The lines set aside, or still without a header, with their text and ``reason``."""
+        headed = self._part("files").where("has_header")
+        waiting = self._part("waiting").join(headed, "file_name", "left_anti")
+        rejected = self._part("rejected").unionByName(waiting)
+        return rejected.select("file_name", "line_no", "line_text", "reason")
 
     def rejected_files(self) -> DataFrame:
         """The files of which nothing was loaded, with the columns that their header lacks."""
-        refused = self._part("files").where("reason IS NOT NULL")
-        return refused.select("file_name", "reason", "missing_columns")
+        verdict = F.expr("max(struct(has_header, reason, missing_columns)) AS verdict")
+        files = self._part("files").groupBy("file_name").agg(verdict)
+        refused = files.where("verdict.reason IS NOT NULL")
+        return refused.select("file_name", "verdict.reason", "verdict.missing_columns")
 
     def file_report(self) -> DataFrame:
         """Per file: whether its header was accepted, and its loaded and rejected lines."""
+        waiting = "if(bool_or(has_header), 0, count_if(part = 'waiting'))"
         return (
-            self._part("rows", "rejected", "files")
+            self._part("rows", "rejected", "waiting", "files")
             .groupBy("file_name")
             .agg(
                 F.expr("bool_or(part = 'files' AND reason IS NULL) AS header_ok"),
                 F.expr("count_if(part = 'rows') AS loaded_lines"),
-                F.expr("count_if(part = 'rejected') AS rejected_lines"),
+                F.expr(f"count_if(part = 'rejected') + {waiting} AS rejected_lines"),
             )
         )
 
     def sizes(self) -> Row:
         """The numbers of ``rows``, ``rejected_lines`` and ``rejected_files``."""
-        return (
-            self._part("rows", "rejected", "files")
-            .selectExpr(
-                "count_if(part = 'rows') AS rows",
-                "count_if(part = 'rejected') AS rejected_lines",
-                "count_if(part = 'files' AND reason IS NOT NULL) AS rejected_files",
-            )
-            .first()
+        totals = self.file_report().selectExpr(
+            "nvl(sum(loaded_lines), 0) AS rows",
+            "nvl(sum(rejected_lines), 0) AS rejected_lines",
+            "count_if(NOT header_ok) AS rejected_files",
         )
+        return totals.first()
+
+    def _outstanding(self, lines: DataFrame) -> DataFrame:
+        """The new lines, with the stored headers that they need and the lines that they release.
+
+        Earlier loads are opened only if a file goes on beyond the lines known to be complete.
+        """
+        known = checkpointed(self._known_files().read(among(lines, "file_name")))
+        extents = known.select("file_name", "complete_to")
+        placed = small_lookup_join(lines, extents, ["file_name"])
+        fresh = placed.where("line_no > nvl(complete_to, 0)")
+        continued = checkpointed(fresh.where("complete_to IS NOT NULL").drop("complete_to"))
+        fresh = fresh.where("complete_to IS NULL").drop("complete_to")
+        if continued.isEmpty():
+            return fresh
+
+        stored = self._part("rows", "rejected", "waiting").where(among(continued, "file_name"))
+        headers = known.where("has_header").selectExpr("file_name", "1L AS line_no", "line_text")
+        place = ["file_name", "line_no"]
+        added = checkpointed(continued.join(stored, place, "anti").join(headers, place, "anti"))
+        needed = headers.join(added.select("file_name").distinct(), "file_name", "semi")
+        waiting = stored.where("part = 'waiting'").select(fresh.columns)
+        new_headers = added.where("line_no = 1")
+        released = small_lookup_join(waiting, new_headers, ["file_name"], "left_semi")
+        return fresh.unionByName(added).unionByName(needed).unionByName(released)
+
+    def _known_files(self) -> MergedTable:
+        """One compact list of the files of all loads, brought up to date with the latest ones."""
+        folder, files = self._folder, self._folder.files
+        columns = "file_name string, has_header boolean, line_text string, complete_to bigint"
+
+        def fullest(entries: DataFrame) -> DataFrame:
+            most = (F.max(name).alias(name) for name in entries.columns[1:])
+            return entries.groupBy("file_name").agg(*most)
+
+        known = MergedTable(folder.spark, f"{folder.path}/_files", columns, fullest)
+        progress, latest = f"{folder.path}/_files/listed_loads.json", folder.last_number()
+        listed = files.read_json(progress) if files.exists(progress) else 0
+        if listed < latest:
+            loads = [folder.numbered(number) for number in range(listed + 1, latest + 1)]
+            known.merge(folder.read(loads, self._stored).where("part = 'files'"))
+            files.write_json(progress, latest)
+        return known
 
     def _line_entries(self, lines: DataFrame) -> DataFrame:
+        part = "if(reason IS NULL, 'rows', if(has_header, 'rejected', 'waiting'))"
         return parse_lines(lines, self._schema, self._key).withColumns(
-            {
-                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
-                "part": F.expr("if(reason IS NULL, 'rows', 'rejected')"),
-            }
+            {"line_text": F.expr("if(reason IS NULL, NULL, line_text)"), "part": F.expr(part)}
         )
 
     def _file_entries(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """Per file: its header, and the line up to which this load has all of it, or else 0."""
         return (
-            lines.select("file_name")
-            .distinct()
+            lines.groupBy("file_name")
+            .agg(F.expr("if(count(*) = max(line_no), count(*), 0) AS complete_to"))
             .join(headers, "file_name", "left")
-            .selectExpr("file_name", f"{_lacking(self._schema.names)} AS missing_columns")
+            .selectExpr(
+                "file_name",
+                "complete_to",
+                "header_line AS line_text",
+                "has_header IS NOT NULL AS has_header",
+                f"{_lacking(self._schema.names)} AS missing_columns",
+            )
             .selectExpr("*", "if(size(missing_columns) > 0, 'missing_columns', NULL) AS reason")
             .withColumn("part", F.lit("files"))
         )

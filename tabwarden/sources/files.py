@@ -31,6 +31,21 @@ class Files:
         system, location = self._open(path)
         system.mkdirs(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and from the root."""
+        return self._open(path)[1].toString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder to a name that is free, on the same file system."""
+        (system, location), (_, target) = self._open(path), self._open(new_path)
+        if system.exists(target) or not system.rename(location, target):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
     def find(self, folder: str, pattern: str) -> Iterator[str]:
         """The names in ``folder`` that match a glob pattern, in descending order and on demand."""
         system, location = self._open(f"{escape_glob(folder)}/{pattern}")

@@ -1,28 +1,80 @@
 """Outputs that appear whole or not at all.
 
-Nothing is overwritten in place. Each write goes to a new ``version=...`` folder, which counts once
-it holds a marker. A job that is stopped halfway therefore leaves the last complete output as it
-was, and since no folder is renamed, that holds on object stores too.
+Everything is first written to a draft folder, whose name hides it from Spark's readers, and renamed
+into place once it is complete. A plain read of an output's path therefore never sees a stopped
+job's files. Nothing is deleted: what an output replaces is kept beside it, under ``_versions``.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwarden.runtime import small_table
 from tabwarden.sources.files import Files
 
 _MARKER = "_COMMITTED"
-_WHOLE, _CHANGES = "whole", "changes"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, which takes the place of the one at ``path`` if the block succeeds.
+
+    Only an earlier output or an empty folder can be replaced, and by one job at a time.
+    """
+    files, path = Files(spark), path.rstrip("/")
+    if files.exists(path) and not _is_replaceable(files, path):
+        raise ValueError(f"{path} holds something other than an earlier output")
+    archive = _archive_of(files, path)
+    draft = f"{archive}/draft-{uuid.uuid4().hex[:12]}"
+    yield draft
+    files.write(f"{draft}/{_MARKER}", b"")
+    if files.exists(path):
+        latest = next(files.find(archive, "retired-*"), "0")
+        files.rename(path, f"{archive}/retired-{_number(latest) + 1:08d}")
+    files.rename(draft, path)
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``rows``, and return them as stored."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
+    return read_published(rows.sparkSession, path, rows.schema)
+
+
+def publish_json(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``publish``, as JSON with one object per line."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.json(draft, ignoreNullFields=False)
+    return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A published table. Given a schema, one not yet written is empty.
+
+    Unlike a plain read, this also finds the last complete table if a job died between its renames.
+    """
+    files, path = Files(spark), path.rstrip("/")
+    if not files.exists(f"{path}/{_MARKER}"):
+        archive = _archive_of(files, path)
+        retired = next(files.find(archive, "retired-*"), None)
+        if retired is None and schema is None:
+            raise FileNotFoundError(f"Nothing has been published at {path}")
+        if retired is None:
+            return small_table(spark, [], schema.toDDL())
+        path = f"{archive}/{retired}"
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
 class VersionedFolder:
-    """A folder of numbered versions, written by one job at a time."""
+    """A folder of numbered versions that all stay readable, written by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -38,8 +90,18 @@ class VersionedFolder:
         """The folders of all complete versions, oldest first."""
         return sorted(self.newest_first())
 
+    def numbered(self, number: int) -> str:
+        """The folder of one complete version."""
+        names = self.files.find(self.path, f"version={number:08d}-*")
+        folders = (f"{self.path}/{name}" for name in names)
+        return next(folder for folder in folders if self.files.exists(f"{folder}/{_MARKER}"))
+
+    def last_number(self) -> int:
+        """The number of the latest complete version, or 0. Numbers have no gaps."""
+        return _number(next(self.newest_first(), "0"))
+
     def is_empty(self) -> bool:
-        return not any(self.newest_first())
+        return not self.last_number()
 
     def current(self) -> str:
         """The folder of the latest complete version."""
@@ -49,13 +111,14 @@ class VersionedFolder:
         return latest
 
     @contextmanager
-    def new_version(self, kind: str = _WHOLE) -> Iterator[str]:
-        """A folder to write to, which becomes the current version if the block succeeds."""
-        latest = next(self.newest_first(), None)
-        last = int(latest.rpartition("=")[2].partition("-")[0]) if latest else 0
-        folder = f"{self.path}/version={last + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
-        yield folder
-        self.files.write(f"{folder}/{_MARKER}", b"")
+    def new_version(self, kind: str = "whole") -> Iterator[str]:
+        """A draft to write to, which becomes the next version if the block succeeds."""
+        unique = uuid.uuid4().hex[:8]
+        draft = f"{self.path}/_drafts/{unique}"
+        yield draft
+        self.files.write(f"{draft}/{_MARKER}", b"")
+        number = self.last_number() + 1
+        self.files.rename(draft, f"{self.path}/version={number:08d}-{unique}-{kind}")
 
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The Parquet rows of some folders within this one; an empty table if there are none."""
@@ -65,35 +128,13 @@ class VersionedFolder:
         return reader.parquet(*folders).drop("version").to(schema.toNullable())
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the current version of a Parquet table, and return them as stored."""
-    table = VersionedFolder(rows.sparkSession, path)
-    with table.new_version() as folder:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-    return table.read([folder], rows.schema)
-
-
-def publish_json(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``publish``, as JSON with one object per line."""
-    with VersionedFolder(rows.sparkSession, path).new_version() as folder:
-        rows.write.json(folder, ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(folder)
-
-
-def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of a published table. Given a schema, one not yet written is empty."""
-    table = VersionedFolder(spark, path)
-    if schema is None:
-        return spark.read.parquet(table.current())
-    return table.read(table.versions()[-1:], schema)
-
-
 class MergedTable:
-    """A keyed table that batches of rows are merged into.
+    """A keyed table that batches of rows are merged into. Read it with ``read``, not by its path.
 
-    ``resolve`` reduces rows to one per key, and must not care about their order or repeats; that
-    is what makes a replayed batch harmless. A merge writes only its own rows, and reading resolves
-    them against the rest. Every ``fold_every`` merges, all is folded into one version again.
+    ``resolve`` reduces rows to one per key, and must not care about their order or repeats; that is
+    what makes a replayed batch harmless. A merge writes only its own rows, as a part that reading
+    resolves against the others. From ``fold_every`` parts on, it also folds in the latest parts of
+    similar size, so a long history is rewritten only once the changes have grown to match it.
     """
 
     def __init__(
@@ -102,34 +143,58 @@ class MergedTable:
         path: str,
         schema: StructType | str,
         resolve: Callable[[DataFrame], DataFrame],
-        fold_every: int = 32,
+        fold_every: int = 16,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._resolve = resolve
         self._fold_every = fold_every
+        self._partition_by = partition_by
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update those for which ``rows`` has something better."""
         parts = self._parts()
+        folded = self._foldable(parts) if len(parts) >= self._fold_every else []
         rows = rows.select(self._schema.names)
-        folding = len(parts) >= self._fold_every
-        if folding:
-            rows = rows.union(self._folder.read(parts, self._schema))
-        with self._folder.new_version(_WHOLE if folding or not parts else _CHANGES) as folder:
-            self._resolve(rows).write.parquet(folder)
-
-    def read(self) -> DataFrame:
-        """The table as of the last complete merge, with one row per key."""
+        if folded:
+            rows = rows.union(self._folder.read(folded, self._schema))
+        follows = _number(next(iter(parts[len(folded) :]), "0"))
+        with self._folder.new_version(f"after{follows}") as draft:
+            self._resolve(rows).write.partitionBy(*self._partition_by).parquet(draft)
+
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """One row per key as of the last complete merge; ``keys`` is a condition on the key."""
         parts = self._parts()
         rows = self._folder.read(parts, self._schema)
+        rows = rows if keys is None else rows.where(keys)
         return self._resolve(rows).select(self._schema.names) if len(parts) > 1 else rows
 
     def _parts(self) -> list[str]:
-        """The last whole version and the changes since."""
-        parts = []
-        for version in self._folder.newest_first():
-            parts.append(version)
-            if version.endswith(_WHOLE):
-                break
+        """The versions that make up the table, newest first. Each names the one it follows."""
+        parts, number = [], self._folder.last_number()
+        while number:
+            parts.append(self._folder.numbered(number))
+            number = int(parts[-1].rpartition("-after")[2])
         return parts
+
+    def _foldable(self, parts: Sequence[str]) -> list[str]:
+        """The newest parts, up to one that is larger than half again all those after it."""
+        sizes = [self._folder.files.size(part) for part in parts]
+        stops = (at for at in range(1, len(parts)) if sizes[at] > 1.5 * sum(sizes[:at]))
+        return parts[: next(stops, len(parts))]
+
+
+def _number(folder: str) -> int:
+    return int(re.search(r"\d+", folder.rpartition("/")[2]).group())
+
+
+def _archive_of(files: Files, path: str) -> str:
+    parent, _, name = files.qualified(path).rpartition("/")
+    return f"{parent}/_versions/{name}"
+
+
+def _is_replaceable(files: Files, path: str) -> bool:
+    if not files.is_folder(path):
+        return False
+    return files.exists(f"{path}/{_MARKER}") or not any(files.find(path, "*"))

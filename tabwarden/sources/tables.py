@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tabwarden.attrition import CODED_FEATURES, STAFF
 from tabwarden.functions.periods import month_start
 from tabwarden.sources.csv_files import read_csv
+from tabwarden.sources.exports import ExportTable
 from tabwarden.sources.files import Files, escape_glob
 from tabwarden.spec import DatasetSpec
 
@@ -69,17 +70,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_found(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet or CSV table with the columns that it really has.
+    """A Parquet or CSV table, file or folder, or the accepted rows of loaded exports.
 
-    Feature tables are read this way: under a declared schema, a lost column would pass for one
-    full of nulls.
+    It has the columns that are really there. Feature tables are read this way: under a declared
+    schema, a lost column would pass for one full of nulls.
     """
-    return read_csv(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    files = Files(spark)
+    if path.lower().endswith(".csv"):
+        return read_csv(spark, path)
+    if not path.endswith(".parquet") and files.is_folder(path):
+        if loaded := ExportTable.at(spark, path):
+            return loaded.rows().drop("file_name", "line_no")
+        if any(files.find(path, "*.{csv,CSV}")):
+            return read_csv(spark, path)
+    return spark.read.parquet(path)
+
+
+def dataset_path(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> str:
+    """Like ``table_path``, but a folder of the table's plain name will do too."""
+    files, folder = Files(spark), f"{data_dir.rstrip('/')}/{spec.table}"
+    path = table_path(data_dir, spec.table)
+    return folder if not files.exists(path) and files.is_folder(folder) else path
 
 
 def read_dataset(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> DataFrame:
     """The labelled table that ``spec`` describes."""
-    return read_as_found(spark, table_path(data_dir, spec.table))
+    return read_as_found(spark, dataset_path(spark, data_dir, spec))
 
 
 def read_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:

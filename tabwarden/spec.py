@@ -13,8 +13,10 @@ class DatasetSpec:
 
     ``table`` is a table name or a file name within the data folder. Columns are numeric or
     categorical by declaration, not by type: a coded integer may well be categorical. Rows that
-    agree in ``key`` are copies of each other; a table may have no key. The last three fields are
-    what an acceptable delivery of the data set looks like.
+    agree in ``key`` are copies of each other; a table may have no key. With ``strict_target``,
+    training refuses a target value that is neither the positive nor the usual negative one;
+    without, it counts them as negative and says so. The last three fields describe an acceptable
+    delivery.
     """
 
     table: str
@@ -26,6 +28,7 @@ class DatasetSpec:
     features_to_drop: tuple[str, ...] = ()
     test_size: float = 0.2
     random_state: int = 75
+    strict_target: bool = False
     expected_columns: tuple[str, ...] = ()
     target_values: tuple[str, ...] = ()
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict, hash=False)

@@ -8,14 +8,13 @@ looks up only the people and the months that it concerns, and matches them by an
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwarden.functions.periods import month_start
-from tabwarden.operators.joins import small_lookup_join
+from tabwarden.operators.joins import among, small_lookup_join
 from tabwarden.operators.labels import OUTCOME_ORDER, with_outcome_within
 from tabwarden.runtime import cached, concurrently
 from tabwarden.sources.files import Files
@@ -25,7 +24,10 @@ from tabwarden.spec import DatasetSpec
 
 @dataclass(frozen=True)
 class _History:
-    """Every row that has arrived, by the month of its ``time``. Readers ignore repeats."""
+    """Every row that has arrived, by the month of its ``time``. Readers ignore repeats.
+
+    Files are sorted by person, so that a lookup of a few people skips most of their pages.
+    """
 
     path: str
     time: str
@@ -33,6 +35,7 @@ class _History:
 
     def append(self, rows: DataFrame) -> None:
         by_month = rows.withColumn("month", month_start(self.time))
+        by_month = by_month.sortWithinPartitions("month", *self.person)
         by_month.write.mode("append").partitionBy("month").parquet(self.path)
 
     def with_stored(
@@ -42,16 +45,17 @@ class _History:
         spark = new.sparkSession
         if not Files(spark).exists(self.path):
             return new.distinct()
-        earliest, latest = partners.select(F.min(first_day), F.max(first_day)).first()
-        if earliest is None:
-            return new.distinct()
+        months = F.sequence(
+            F.trunc(first_day, "month"), F.date_add(first_day, days), F.expr("INTERVAL 1 MONTH")
+        )
+        people = partners.select(*self.person).dropna().distinct()
         in_reach = (
             spark.read.schema(f"{new.schema.toDDL()}, month date")
             .parquet(self.path)
-            .where(F.col("month").between(earliest.replace(day=1), latest + timedelta(days)))
+            .where(among(partners.select(F.explode(months).alias("month")), "month"))
+            .where(among(people, self.person[0]))
             .drop("month")
         )
-        people = partners.select(*self.person).distinct()
         stored = small_lookup_join(in_reach, people, self.person, "left_semi")
         return new.unionByName(stored).distinct()
 

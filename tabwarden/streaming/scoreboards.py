@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabwarden.operators.joins import among
 from tabwarden.operators.metrics import ALL_ROWS
 from tabwarden.operators.ordered import first_places
+from tabwarden.runtime import cached
 from tabwarden.sources.published import MergedTable, publish, read_published
 from tabwarden.sources.tables import SCHEMAS
 from tabwarden.tracking.history import BEST_FIRST, FINISHED, current_values
@@ -48,18 +50,23 @@ class Leaderboard:
             f"{folder}/values",
             f"{SCHEMAS['run_metrics']}, experiment_id bigint, run_name string",
             partial(current_values, keep=["experiment_id", "run_name"]),
+            partition_by=["experiment_id"],
         )
 
     def update(self, metric_log: DataFrame) -> None:
-        """Merge in a piece of the metric log, and publish the leaders anew."""
+        """Merge in a piece of the metric log, and rank anew the experiments that it concerns."""
         logged = current_values(metric_log.where(F.col("metric_name") == self._metric))
-        self._values.merge(logged.join(self._finished, "run_id"))
-        publish(self._leaders(), self._path)
+        with cached(logged.join(self._finished, "run_id")) as changes:
+            self._values.merge(changes)
+            concerned = among(changes, "experiment_id")
+        unchanged = self.read().where(~F.coalesce(concerned, F.lit(False)))
+        publish(self._leaders(concerned).unionByName(unchanged), self._path)
 
     def read(self) -> DataFrame:
-        return read_published(self._spark, self._path, self._leaders().schema)
+        return read_published(self._spark, self._path, self._leaders(F.lit(False)).schema)
 
-    def _leaders(self) -> DataFrame:
-        leaders = first_places(self._values.read(), ["experiment_id"], BEST_FIRST, self._size)
+    def _leaders(self, experiments: Column) -> DataFrame:
+        values = self._values.read(experiments)
+        leaders = first_places(values, ["experiment_id"], BEST_FIRST, self._size)
         value = F.col("metric_value").alias(self._metric)
         return leaders.select("experiment_id", "place", "run_id", "run_name", value)

@@ -197,6 +197,8 @@ class RunHistory:
         if named is None:
             listed = self.experiments.orderBy("experiment_name").take(_NAMES_IN_MESSAGE)
             names = ", ".join(repr(row.experiment_name) for row in listed) or "none"
+            if unlisted := self.experiments.count() - len(listed):
+                names += f" and {unlisted} more, which experiment-readiness lists"
             raise ValueError(f"There is no experiment {experiment_name!r}. Available: {names}")
         state = self.readiness(metric).where(F.col("experiment_id") == named.experiment_id).first()
         if state.verdict != "ready":

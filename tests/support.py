@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -100,6 +100,18 @@ def stopped_at(output: str, occurrence: int = 1) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files on purpose during a block, to show that it reads none of them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def add_file(data_dir: Path | str, table: str, rows: Sequence[Record]) -> None:
     """Add one Parquet file to an input table. Columns that a row lacks are null."""
     folder = Path(data_dir, f"{table}.parquet")

@@ -1,6 +1,7 @@
 import json
 import math
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -8,7 +9,7 @@ from tabwarden.attrition import REHEARSED_SHIFTS, STAFF
 from tabwarden.drift import categorical, numeric, report
 from tabwarden.drift.shifts import AddNoise, Multiply, Overwrite, apply_shifts
 from tabwarden.plans import monitoring, monitoring_sql
-from tests.support import by_sql, stored
+from tests.support import add_file, by_sql, stored
 
 
 def test_numeric_measures_on_a_shifted_copy(table):
@@ -126,3 +127,38 @@ def test_an_input_that_lacks_a_feature_is_refused(spark, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/staff.parquet").drop("age").write.parquet(f"{tmp_path}/rows")
     with pytest.raises(ValueError, match="lacks the columns: age"):
         monitoring.monitor_live_drift(spark, awkward_dir, production_path=f"{tmp_path}/rows")
+
+
+def test_a_trifling_shift_is_significant_but_has_no_effect(spark):
+    reference = spark.range(100_000).selectExpr("id AS x", "id % 2 AS c")
+    production = reference.selectExpr("*", "explode(array(2, 30)) AS percent").selectExpr(
+        "percent", "x + 1000 * percent AS x", "if(x % 100 < percent, 0, c) AS c"
+    )
+
+    def counts(min_effect):
+        tests = {"x": "ks", "c": "chi_square"}
+        sides = reference, production
+        gated = report.gate_by_group(*sides, tests, ["percent"], min_effect=min_effect)
+        return dict(gated.select("percent", "drift_count").collect())
+
+    assert (counts(0.0), counts(0.1)) == ({2: 2, 30: 2}, {2: 0, 30: 2})
+
+
+def test_outside_reports_give_ordered_evidence_and_unbroken_streaks(spark, tmp_path):
+    def snapshot(day, **scores):
+        checks = [dict(check_type="value_drift", feature=f, score=s) for f, s in scores.items()]
+        return dict(snapshot_id=day, run_id="r", taken_at=datetime(2025, 1, day), checks=checks)
+
+    reports = [
+        snapshot(1, age=0.2, pay=0.01),
+        snapshot(2, age=0.01, pay=0.01),
+        snapshot(3, age=0.02, pay=math.nan),
+        snapshot(4, age=0.05, pay=0.03, rate=0.051),
+    ]
+    add_file(tmp_path, "drift_snapshots", reports + reports[-1:])
+    evidence = monitoring.list_drifted_checks(spark, str(tmp_path)).where("snapshot_id = 4")
+    assert sorted(evidence.select("place", "feature", "score", "threshold").collect()) == [
+        (1, "pay", 0.03, 0.05),
+        (2, "age", 0.05, 0.05),
+    ]
+    assert monitoring.persistent_drift(spark, str(tmp_path)).collect() == [("r", "age", 3, 2)]

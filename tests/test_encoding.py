@@ -1,19 +1,17 @@
 import json
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabwarden.attrition import STAFF
 from tabwarden.models.preparation import Preparation
-from tabwarden.operators.categories import TooManyCategories
 from tabwarden.operators.encoding import encode_binary, one_hot, with_bins
 from tabwarden.plans import features, features_sql
-from tabwarden.sources.published import VersionedFolder, read_published
-from tabwarden.spec import DatasetSpec
+from tabwarden.sources.published import read_published
 from tests.made_up import NAN
-from tests.support import assert_same_rows, by_sql, column, settings, stored
+from tests.support import add_file, assert_same_rows, by_sql, column, settings, stored
 
 
 def test_binary_encoding_is_exact_and_never_null(table):
@@ -51,30 +49,46 @@ def test_the_written_wide_table_agrees_with_the_listed_indicators(spark, awkward
     result = features.one_hot_encode(spark, awkward_dir, str(tmp_path))
     listed = dict(result.select("employee_number", "set_indicators").collect())
     indicators = read_published(spark, f"{tmp_path}/indicators").collect()
+    indicators.sort(key=lambda one: (STAFF.categorical.index(one.feature), one.code))
     wide = read_published(spark, f"{tmp_path}/encoded")
     assert wide.columns[:18] == ["employee_number", "attrition", *STAFF.numeric]
     for row in wide.collect():
-        names = [one.name for one in indicators if row[one.column]]
-        assert sorted(names) == sorted(listed[row.employee_number])
+        names = [one.name for one, is_set in zip(indicators, row[18:], strict=True) if is_set]
+        assert names == listed[row.employee_number]
 
 
-def test_categories_too_many_to_collect_are_encoded_all_the_same(spark, awkward_dir, tmp_path):
+def test_the_sparse_layout_is_the_callers_choice(spark, awkward_dir, tmp_path):
     expected = by_sql(awkward_dir, features_sql.ONE_HOT_ENCODE)
-    with settings(spark, {"spark.tabwarden.broadcastValues": "5"}):
-        assert_same_rows(features.one_hot_encode(spark, awkward_dir, str(tmp_path)), expected)
+    with settings(spark, {"spark.tabwarden.listedCategories": "2"}):
+        result = features.one_hot_encode(spark, awkward_dir, str(tmp_path), "sparse")
+    assert_same_rows(result, expected)
+    assert spark.read.parquet(f"{tmp_path}/encoded").columns[18:] == ["set_indicators"]
     names = column(read_published(spark, f"{tmp_path}/indicators"), "name")
     assert sorted(names) == sorted({name for row in expected for name in row["set_indicators"]})
 
 
-def test_a_preparation_copes_with_thousands_of_categories(spark):
-    rows = spark.range(3000).selectExpr("int(id) AS code")
-    spec = DatasetSpec("codes", "target", (), ("code",))
-    encoded = Preparation.fit(rows, spec).features(rows)
-    is_right = f"size({encoded}) = 2999 AND array_position({encoded}, 1D) = code"
-    assert rows.where(is_right).count() == 3000
-    with settings(spark, {"spark.tabwarden.broadcastValues": "2999"}):
-        with pytest.raises(TooManyCategories, match="many of them in code"):
-            Preparation.fit(rows, spec)
+def test_the_layout_does_not_change_with_the_number_of_indicators(spark, tmp_path):
+    add_file(tmp_path, "staff", [{"employee_number": at, "job_level": at} for at in range(1101)])
+    features.one_hot_encode(spark, str(tmp_path), f"{tmp_path}/out")
+    last = spark.read.parquet(f"{tmp_path}/out/encoded").where("employee_number = 1100")
+    assert last.columns[18:] == [f"job_level_{at}" for at in range(1, 1101)]
+    assert last.select("job_level_1099", "job_level_1100").collect() == [(0, 1)]
+
+
+def test_joined_categories_get_the_codes_of_listed_ones(spark, awkward_dir, as_if_huge):
+    rows = spark.read.parquet(f"{awkward_dir}/staff.parquet")
+    spec = STAFF.without(set(STAFF.categorical) - {"job_role", "job_level"})
+
+    def encoded():
+        preparation = Preparation.fit(rows, spec)
+        dense = F.expr(preparation.features(rows, 0.0))
+        both = preparation.with_codes(rows).select(dense, preparation.vector(rows)).collect()
+        assert all(values == vector.toArray().tolist() for values, vector in both)
+        return sorted(values for values, _ in both)
+
+    listed = encoded()
+    with settings(spark, {"spark.tabwarden.listedCategories": "0"}):
+        assert encoded() == listed
 
 
 def test_the_training_table_equals_a_pandas_preparation(spark, awkward_dir, as_if_huge, tmp_path):
@@ -96,9 +110,9 @@ def test_the_training_table_equals_a_pandas_preparation(spark, awkward_dir, as_i
         assert row.label == (row.employee_number in leavers)
         np.testing.assert_allclose(np.array(row.features, float), expected[row.employee_number])
 
-    folder = Path(VersionedFolder(spark, f"{tmp_path}/examples").current())
-    names = json.loads((folder / "_preparation.json").read_text())["feature_names"]
-    assert len(names) == len(examples[0].features)
+    folder = tmp_path / "examples"
+    names = spark.read.parquet(f"{folder}/_preparation/feature_names")
+    assert sorted(column(names, "position")) == list(range(len(examples[0].features)))
     assert json.loads((folder / "_quality.json").read_text())["total_rows"] == len(raw)
     assert (folder / "side=train").is_dir() and (folder / "side=test").is_dir()
 
@@ -108,3 +122,10 @@ def test_preparing_refuses_unknown_drops_and_empty_tables(spark, awkward_dir, em
         features.prepare_training_table(spark, awkward_dir, drop=["shoe_size"])
     with pytest.raises(ValueError, match="no rows"):
         features.prepare_training_table(spark, empty_dir)
+
+
+def test_preparing_refuses_a_target_of_three_values(spark, tmp_path):
+    rows = [{"attrition": value} for value in ("Yes", "No", "yes")]
+    add_file(tmp_path, "staff", rows)
+    with pytest.raises(ValueError, match="attrition has 3"):
+        features.prepare_training_table(spark, str(tmp_path))

@@ -102,3 +102,14 @@ def test_anything_but_a_json_object_is_unreadable(text):
 @given(st.lists(st.none() | st.booleans() | st.integers() | st.text() | st.lists(st.text())))
 def test_lists_come_back_as_the_same_json(values):
     assert flatten_json(json.dumps({"key": values}, indent=3)) == {"key": json.dumps(values)}
+
+
+def test_settings_may_be_nested_to_any_depth():
+    lists, depth = "[" * 30_000 + '1.50, {"k": [], "j": {}}, "x"' + "]" * 30_000, 20_000
+    assert flatten_json(f'{{ "a" : {lists} }} ') == {"a": lists}
+    assert flatten_json('{"a":' * depth + "null" + "}" * depth) == {".".join("a" * depth): "None"}
+
+
+@pytest.mark.parametrize("core", ["1,", "1 2", "{1: 2}", '{"a"}', '{"a": 1,}', "NaN", "1]", "[1"])
+def test_deep_nesting_does_not_excuse_broken_json(core):
+    assert flatten_json('{"a": ' + "[" * 30_000 + core + "]" * 30_000 + "}") is None

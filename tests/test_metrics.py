@@ -2,8 +2,7 @@ import pytest
 
 from tabwarden.operators import metrics
 from tabwarden.plans import evaluation
-from tabwarden.sources.published import VersionedFolder
-from tests.support import area_by_pairs
+from tests.support import add_file, area_by_pairs, stopped_at
 
 SCORED = "label int, prediction int, probability double"
 ROWS = [(1, 1, 0.9), (1, 0, 0.4), (1, 0, 0.2), (0, 1, 0.9), (0, 0, 0.2), (0, 0, 0.1), (0, 0, 0.1)]
@@ -40,6 +39,21 @@ def test_impossible_requests_are_refused(table):
 def test_new_metrics_replace_the_earlier_json(spark, awkward_dir, tmp_path):
     evaluation.evaluate_and_gate_runs(spark, awkward_dir, str(tmp_path))
     evaluation.evaluate_and_gate_runs(spark, awkward_dir, str(tmp_path), {"f1": 2.0})
-    written = spark.read.json(VersionedFolder(spark, f"{tmp_path}/metrics").current())
+    with stopped_at("/metrics/"):
+        evaluation.evaluate_and_gate_runs(spark, awkward_dir, str(tmp_path))
+    written = spark.read.json(f"{tmp_path}/metrics")
     assert "accuracy" not in written.columns
     assert written.where("NOT passed").count() == written.count() == 6
+
+
+def test_a_probability_on_a_cutoff_is_negative_and_the_lowest_best_cutoff_wins(spark, tmp_path):
+    scored = [(1, 0.9), (1, 0.5), (0, 0.3), (0, 0.1), (None, 0.8), (1, None)]
+    rows = [{"run_id": "r", "y_true": label, "y_prob": chance} for label, chance in scored]
+    add_file(tmp_path, "predictions", rows)
+    swept = evaluation.cutoff_sweep(spark, str(tmp_path), [20, 30, 40, 50])
+    assert sorted(swept.select("cutoff_percent", "tp", "fp", "f1", "is_best").collect()) == [
+        (20, 2, 1, 0.8, False),
+        (30, 2, 0, 1.0, True),
+        (40, 2, 0, 1.0, False),
+        (50, 1, 0, 0.6667, False),
+    ]

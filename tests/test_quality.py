@@ -73,10 +73,10 @@ def test_the_fingerprint_ignores_order_and_files(spark, awkward_dir, tmp_path):
     assert (stamp.n_rows, stamp.n_columns) == (len(rows), 35)
 
 
-@pytest.mark.parametrize("limit", ["10000", "5"], ids=["by list", "by join"])
+@pytest.mark.parametrize("limit", ["100", "5"], ids=["by list", "by join"])
 def test_quarantine_loses_no_row(spark, awkward_dir, as_if_huge, tmp_path, limit):
     expected = by_sql(awkward_dir, profiling_sql.QUARANTINE_LIVE_ROWS)
-    with settings(spark, {"spark.tabwarden.broadcastValues": limit}):
+    with settings(spark, {"spark.tabwarden.listedCategories": limit}):
         violations = profiling.quarantine_live_rows(spark, awkward_dir, str(tmp_path))
     assert_same_rows(violations, expected)
 
@@ -84,3 +84,10 @@ def test_quarantine_loses_no_row(spark, awkward_dir, as_if_huge, tmp_path, limit
     offenders = set(column(written.where("status = 'quarantined'"), "request_id"))
     assert offenders == {row["request_id"] for row in expected}
     assert written.count() == len(stored(awkward_dir, "live_rows"))
+
+
+@pytest.mark.parametrize("ignored", [(), ("age",)])
+def test_the_scan_for_quality_finds_the_same_version(spark, awkward_dir, ignored):
+    rows = spark.read.parquet(f"{awkward_dir}/staff.parquet")
+    fused = quality.quality_and_version(rows, ignored).first()
+    assert fused.data_version == quality.fingerprint(rows).first().data_version

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabwarden.operators import sampling
 from tabwarden.operators.sampling import apportion, pick, split
 from tabwarden.plans import features
 from tests.support import add_file, largest_share, stored
@@ -69,6 +70,13 @@ def test_strata_too_many_to_list_are_split_just_as_exactly(spark, as_if_huge):
         assert abs(tested - 1201 * (tested + trained) / 6001) < 1
 
 
+def test_the_choice_is_the_same_whether_strata_are_listed_or_ranked(spark, monkeypatch):
+    rows = spark.range(5003).selectExpr("id % 4900 AS key", "nullif(id % 4900 % 257, 9) AS stratum")
+    ranked = Counter(split(rows, ["key"], "stratum", 0.2, seed=1).collect())
+    monkeypatch.setattr(sampling, "MAX_LISTED_STRATA", 257)
+    assert Counter(split(rows, ["key"], "stratum", 0.2, seed=1).collect()) == ranked
+
+
 @pytest.mark.parametrize("key", ["if(id % 2 = 0, 0, id)", "id % 200"])
 def test_copies_are_written_out_by_many_tasks(spark, key):
     picked = pick(spark.range(200_000).selectExpr(f"{key} AS key"), ["key"], 0.5, seed=1)

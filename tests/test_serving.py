@@ -1,12 +1,14 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tabwarden.attrition import STAFF, SUITE
 from tabwarden.models.retraining import TimeSplit
-from tabwarden.models.upkeep import Policy
+from tabwarden.models.upkeep import Policy, first_model
 from tabwarden.plans import serving
 from tabwarden.sources.published import VersionedFolder
+from tabwarden.sources.tables import read_dataset
 from tests.support import area_by_pairs, column, stored, with_least_accuracy
 
 
@@ -90,18 +92,42 @@ def test_a_signal_must_last_to_trigger_retraining(table, months, trigger):
     assert Policy().trigger(watched.collect()) == trigger
 
 
-def test_a_better_challenger_is_served_once_it_passes_the_gate(spark, learnable_dir, tmp_path):
+def test_a_better_challenger_is_served_and_never_fitted_twice(spark, learnable_dir, tmp_path):
     def upkeep(suite, **policy):
         job = serving.retrain_on_persistent_drift
         return job(spark, learnable_dir, str(tmp_path), suite=suite, **policy).collect()
 
+    def logged():
+        return len(list((tmp_path / "run_log/models").iterdir()))
+
+    outdone = upkeep(with_least_accuracy(0.7), allowed_loss=-0.5)
+    assert len(outdone) == 8 and not outdone[0].replaced and logged() == 2
+
     refused = upkeep(SUITE)
-    assert len(refused) == 8 and refused[0].trigger == "falling_quality"
+    assert refused[0].trigger == "falling_quality" and logged() == 3
     assert refused[0].challenger_score > refused[0].served_score and not refused[0].replaced
+    assert not (tmp_path / "training_rows").exists()
 
-    assert not upkeep(with_least_accuracy(0.7), allowed_loss=-0.5)[0].replaced
-    assert upkeep(with_least_accuracy(0.7))[0].replaced
-    after = upkeep(with_least_accuracy(0.7))
+    assert upkeep(with_least_accuracy(0.7))[0].replaced and logged() == 3
+    after = upkeep(with_least_accuracy(0.7), min_rows=10**6)
     assert [month.month_start.month for month in after] == [6, 7, 8]
     assert after[-1].f1 > refused[-1].f1 and not after[0].replaced
+    assert refused[0].drift_counts and not after[0].drift_counts
     assert len(VersionedFolder(spark, f"{tmp_path}/model").versions()) == 2
+
+
+def test_a_first_model_that_misses_the_gate_is_not_served(spark, learnable_dir, tmp_path):
+    (trial,) = with_least_accuracy(1.0).trials("release")
+    rows = read_dataset(spark, learnable_dir, STAFF)
+    assert [first_model(trial, rows, str(tmp_path))[1] for _ in range(2)] == [False, False]
+    assert VersionedFolder(spark, f"{tmp_path}/model").is_empty()
+    assert len(list((tmp_path / "run_log/models").iterdir())) == 1
+
+
+def test_scores_carry_the_key_of_their_data_set(spark, learnable_dir, model_path, tmp_path):
+    live_rows = spark.read.parquet(f"{learnable_dir}/live_rows.parquet")
+    renamed = live_rows.withColumnRenamed("employee_number", "badge")
+    renamed.write.parquet(f"{tmp_path}/live_rows.parquet")
+    suite = replace(SUITE, dataset={**SUITE.dataset, "key": ["badge"]})
+    scored = serving.score_live_rows(spark, str(tmp_path), model_path=model_path, suite=suite)
+    assert scored.columns == ["request_id", "badge", "probability", "prediction"]

@@ -9,8 +9,18 @@ from tabwarden.plans import ingest, ingest_sql
 from tabwarden.sources.csv_files import read_csv, read_lines
 from tabwarden.sources.files import Files
 from tabwarden.sources.published import MergedTable, VersionedFolder, publish, read_published
+from tabwarden.sources.tables import read_as_found
 from tests.made_up import STAFF_COLUMNS, export_line
-from tests.support import add_file, assert_same_rows, by_sql, column, settings, stopped_at, stored
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by_sql,
+    column,
+    settings,
+    stopped_at,
+    stored,
+    unreadable,
+)
 
 
 def test_csv_tables_get_types_and_missing_tokens(spark, tmp_path):
@@ -23,6 +33,29 @@ def test_csv_tables_get_types_and_missing_tokens(spark, tmp_path):
     assert declared.collect() == [(None, 41), (2.5, None)]
 
 
+def test_a_declared_number_is_read_or_refused_but_never_lost(spark, tmp_path):
+    (tmp_path / "pay.csv").write_text("good,bad\n1e3,lots\n")
+    assert read_csv(spark, str(tmp_path), StructType.fromDDL("good double")).collect() == [(1000,)]
+    with pytest.raises(Exception, match="bad has a value that is no double: lots"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("bad double")).collect()
+    assert read_as_found(spark, str(tmp_path)).collect() == [(1000, "lots")]
+
+
+def test_rejections_are_counted_by_reason(spark, tmp_path):
+    random = Random(0)
+    # All lines but the second are corrupted on purpose.
+    faults = [{"age": "old"}, {}, {"employee_number": "NA"}, {"age": "1,2"}, {"age": "young"}]
+    lines = [export_line(random, STAFF_COLUMNS, **fault) for fault in faults]
+    (tmp_path / "export.csv").write_text("\n".join([",".join(STAFF_COLUMNS), *lines, 'a"b']))
+    summary = ingest.export_rejection_summary(spark, "", csv_path=str(tmp_path))
+    assert sorted(row[1:] for row in summary.collect()) == [
+        ("bad_number in age", 2, 2),
+        ("broken_quoting", 1, 7),
+        ("missing_key employee_number", 1, 4),
+        ("wrong_field_count", 1, 5),
+    ]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 501)))
@@ -68,15 +101,39 @@ def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
     publish(spark.range(2), path)
     with stopped_at("/table/"):
         publish(spark.range(3), path)
+    assert sorted(spark.read.parquet(path).collect()) == [(0,), (1,)]
+    assert read_published(spark, path).count() == 2
+
+
+def test_a_stop_between_the_renames_loses_no_table(spark, tmp_path, monkeypatch):
+    path, rename = f"{tmp_path}/table", Files.rename
+
+    def retire_only(files, source, target):
+        if target == path:
+            raise OSError("stopped by the test")
+        rename(files, source, target)
+
+    publish(spark.range(2), path)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Files, "rename", retire_only)
+        publish(spark.range(3), path)
     assert read_published(spark, path).count() == 2
+    assert publish(spark.range(4), path).count() == 4
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="something other than an earlier output"):
+        publish(spark.range(1), str(tmp_path))
 
 
 def test_the_latest_of_many_versions_is_current(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
-    for _ in range(25):
-        with folder.new_version() as latest:
-            assert latest not in folder.versions()
-        assert folder.current() == latest
+    for number in range(25):
+        with folder.new_version() as draft:
+            folder.files.write_json(f"{draft}/number.json", number)
+            assert len(folder.versions()) == number
+        assert folder.files.read_json(f"{folder.current()}/number.json") == number
 
 
 def test_folding_a_merged_table_keeps_its_content(spark, tmp_path):
@@ -84,8 +141,16 @@ def test_folding_a_merged_table_keeps_its_content(spark, tmp_path):
     for start in range(4):
         merged.merge(spark.range(start, start + 2))
         assert sorted(column(merged.read(), "id")) == list(range(start + 2))
-    kinds = [version.name.rpartition("-")[2] for version in sorted(tmp_path.iterdir())]
-    assert kinds == ["whole", "changes", "whole", "changes"]
+
+
+def test_small_merges_leave_a_long_history_unread(spark, tmp_path):
+    merged = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), 3)
+    merged.merge(spark.range(50_000))
+    with unreadable(tmp_path.glob("version=00000001-*/*.parquet")):
+        for number in range(1, 7):
+            merged.merge(spark.range(-number, 0))
+    assert merged.read().count() == 50_006
+    assert len({Path(name).parent for name in merged.read().inputFiles()}) <= 3
 
 
 def test_a_file_is_replaced_whole_and_a_folder_never(spark, tmp_path):

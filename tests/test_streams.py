@@ -1,12 +1,22 @@
 """Rows arrive out of order over several runs, one of which is stopped before it can commit."""
 
+from datetime import datetime
 from random import Random
 
 import pytest
 
-from tabwarden.plans import serving, streams, streams_sql
+from tabwarden.plans import ingest, serving, streams, streams_sql
+from tabwarden.sources.tables import SCHEMAS
 from tests.made_up import STAFF_COLUMNS, export_line
-from tests.support import add_file, assert_same_rows, by_sql, records, stopped_at, stored
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by_sql,
+    records,
+    stopped_at,
+    stored,
+    unreadable,
+)
 
 
 def arrive(source_dir, data_dir, table, half):
@@ -40,7 +50,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, job,
 
     for table in inputs:
         arrive(awkward_dir, data_dir, table, half=1)
-    with stopped_at(f"/out/{output}/"):
+    with stopped_at(f"/{output}/"):
         job(spark, data_dir, output_dir)
     assert_same_rows(job(spark, data_dir, output_dir), by_sql(awkward_dir, statement))
 
@@ -60,6 +70,9 @@ def test_streamed_scores_equal_batch_scores(spark, learnable_dir, model_path, tm
     data_dir, output_dir = f"{tmp_path}/in", f"{tmp_path}/out"
     arrive(learnable_dir, data_dir, "live_rows", half=0)
     streams.stream_score_live_rows(spark, data_dir, output_dir, model_path=model_path)
+    # As if the job had died after writing its first batch, but before noting that it had.
+    for noted in (tmp_path / "out/checkpoint/commits").iterdir():
+        noted.unlink()
     for half in (1, 0):
         arrive(learnable_dir, data_dir, "live_rows", half)
     streamed = streams.stream_score_live_rows(
@@ -67,3 +80,58 @@ def test_streamed_scores_equal_batch_scores(spark, learnable_dir, model_path, tm
     )
     at_once = serving.score_live_rows(spark, learnable_dir, model_path=model_path)
     assert_same_rows(streamed, records(at_once))
+
+
+def test_an_export_spread_over_batches_loses_no_line(spark, awkward_dir, tmp_path):
+    report = streams.stream_load_exports(spark, awkward_dir, str(tmp_path), files_per_batch=1)
+    expected = by_sql(awkward_dir, streams_sql.STREAM_LOAD_EXPORTS)
+    assert_same_rows(report, expected)
+    rejected = ingest.staff_export_table(spark, str(tmp_path)).rejected_lines()
+    assert rejected.count() == sum(row["rejected_lines"] for row in expected)
+
+
+def test_a_new_export_opens_no_earlier_load(spark, table, tmp_path):
+    exports = ingest.staff_export_table(spark, str(tmp_path))
+    lines = [",".join(STAFF_COLUMNS), export_line(Random(0), STAFF_COLUMNS)]
+
+    def load(*names):
+        rows = [(name, *line) for name in names for line in enumerate(lines, start=1)]
+        exports.load(table(SCHEMAS["export_lines"], rows))
+
+    load("a")
+    load("b")
+    with unreadable(tmp_path.glob("exports/version=00000001-*/*/*.parquet")):
+        load("a", "c")
+    assert sorted(row.file_name for row in exports.rows().collect()) == ["a", "b", "c"]
+
+
+def test_a_revised_value_reranks_only_its_own_experiment(spark, tmp_path):
+    def log(day, **values):
+        fixed = {"metric_name": "f1", "logged_at": datetime(2025, 1, day)}
+        rows = [{"run_id": run, "metric_value": value, **fixed} for run, value in values.items()]
+        add_file(tmp_path, "run_metrics", rows)
+        leaders = streams.stream_leaderboard(spark, str(tmp_path), f"{tmp_path}/out", top_n=1)
+        return sorted(row.run_id for row in leaders.collect())
+
+    runs = zip("abc", (1, 2, 2))
+    rows = [dict(run_id=run, experiment_id=of, run_status="FINISHED") for run, of in runs]
+    add_file(tmp_path, "runs", rows)
+    assert log(1, a=0.5, b=0.9, c=0.6) == ["a", "b"]
+    with unreadable(tmp_path.glob("out/values/*/experiment_id=1/*.parquet")):
+        assert log(2, b=0.1) == ["a", "c"]
+
+
+def test_a_late_outcome_reads_only_the_months_in_its_reach(spark, tmp_path):
+    def outcomes(*months):
+        known = ({"outcome_id": at, "known_at": datetime(2025, at, 20)} for at in months)
+        rows = [{"employee_number": 1, "attrition": "Yes", **one} for one in known]
+        add_file(tmp_path, "outcomes", rows)
+        folders = str(tmp_path), f"{tmp_path}/out"
+        labelled = streams.stream_label_join(spark, *folders, within_days=15)
+        return sorted((row.request_id, row.outcome_id) for row in labelled.collect())
+
+    asked = ({"request_id": at, "observed_at": datetime(2025, at, 10)} for at in range(1, 13))
+    add_file(tmp_path, "live_rows", [{"employee_number": 1, **one} for one in asked])
+    assert outcomes(5) == [(5, 5)]
+    with unreadable(tmp_path.glob("out/requests/month=2025-0[2-9]-01/*.parquet")):
+        assert outcomes(1, 12) == [(1, 1), (5, 5), (12, 12)]

@@ -1,13 +1,14 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tabwarden.attrition import SUITE
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.suite import layered
-from tabwarden.plans import experiments, history
+from tabwarden.plans import experiments, history, ingest
 from tabwarden.sources.published import VersionedFolder
 from tests.support import SMALL_SUITE, add_file, column, stopped_at, stored, with_least_accuracy
 
@@ -102,3 +103,33 @@ def test_dropping_features_shows_what_they_are_worth(spark, learnable_dir, tmp_p
     assert column(history.runs_wide(spark, f"{tmp_path}/run_log"), "run_status") == ["FINISHED"] * 2
     with pytest.raises(ValueError, match="shoe_size"):
         experiments.compare_feature_drops(spark, learnable_dir, groups={"typo": ["shoe_size"]})
+
+
+def test_any_passing_gate_saves_and_each_trial_uses_its_own_table(spark, learnable_dir, tmp_path):
+    staff = spark.read.parquet(f"{learnable_dir}/staff.parquet")
+    staff.write.parquet(f"{tmp_path}/staff.parquet")
+    staff.limit(500).write.parquet(f"{tmp_path}/half.parquet")
+    halved = {"LR": {"configurations": {"half": {"table": "half", "metrics": {"auc_roc": 0.8}}}}}
+    suite = replace(
+        SUITE,
+        models=layered(with_least_accuracy(0.7).models, halved),
+        scenarios={"nightly": {"models": {"LR": ["baseline", "half"]}}},
+    )
+    output = f"{tmp_path}/out"
+    gated = experiments.run_ci_gate(spark, str(tmp_path), output, "nightly", suite=suite)
+    whole, half = gated.collect()
+
+    assert (whole.train_size, whole.auc_roc, half.train_size) == (816, None, 400)
+    assert json.loads((tmp_path / "out/metrics.json").read_text())["auc_roc"] == half.auc_roc > 0.8
+    assert Classifier.load(spark, f"{output}/model").settings["table"] == "half"
+    logged = history.runs_wide(spark, f"{output}/run_log")
+    assert len(set(column(logged, "param_data_version"))) == 2
+
+
+def test_a_model_is_trained_on_the_accepted_rows_of_a_load(spark, small_dir, tmp_path, caplog):
+    data_dir = str(Path(small_dir).with_name("sf0.01"))
+    loaded = ingest.load_staff_exports(spark, data_dir, str(tmp_path))
+    n_odd = loaded.where("attrition NOT IN ('Yes', 'No')").count()
+    gated = experiments.run_ci_gate(spark, str(tmp_path), table="exports").first()
+    assert gated.train_size + gated.test_size == loaded.count()
+    assert n_odd and f"{n_odd} rows have an unexpected attrition" in caplog.text

@@ -1,17 +1,20 @@
 import math
+from dataclasses import replace
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tabwarden.attrition import STAFF, SUITE
 from tabwarden.models.classifier import Classifier
-from tabwarden.models.estimators import build_estimator
+from tabwarden.models.estimators import as_fitted, build_estimator
 from tabwarden.models.preparation import Preparation
-from tabwarden.models.training import checked_spec, split_for_training
+from tabwarden.models.training import TrainingData, check_target, checked_spec, split_for_training
 from tabwarden.plans import training
 from tabwarden.sources.tables import read_dataset
 from tabwarden.spec import DatasetSpec
-from tests.support import SMALL_SUITE, area_by_pairs, column, stored
+from tests.support import SMALL_SUITE, area_by_pairs, column, plan_of, settings, stored
 
 
 @pytest.mark.parametrize(
@@ -72,12 +75,17 @@ def objective(x, y, c, l1, weights):
 def test_published_coefficients_reach_the_optimum(spark, learnable_dir, job, c, l1):
     rows = read_dataset(spark, learnable_dir, STAFF)
     preparation = Preparation.fit(rows, STAFF)
-    encoded = rows.selectExpr(preparation.features(rows, 0.0), "attrition <=> 'Yes'").collect()
+    coded = preparation.with_codes(rows)
+    encoded = coded.selectExpr(preparation.features(rows, 0.0), "attrition <=> 'Yes'").collect()
     x, y = np.array([[1, *row[0]] for row in encoded]), np.array([row[1] for row in encoded], float)
 
     terms = job(spark, learnable_dir).collect()
-    assert [one.term for one in terms] == ["intercept", *preparation.feature_names]
+    names = [name for _, name in sorted(preparation.entries().collect())]
+    assert [one.term for one in terms] == ["intercept", *names]
+    assert names[:16] == STAFF.numeric and "over_time_Yes" in names
     weights = np.array([one.coefficient for one in terms])
+    if l1:
+        assert [one.selected for one in terms] == list(weights != 0) != [True] * len(terms)
     assert terms[0].objective == pytest.approx(objective(x, y, c, l1, weights), rel=1e-9)
     assert terms[0].objective == pytest.approx(least_objective(x, y, c, l1), rel=1e-4)
 
@@ -103,7 +111,7 @@ def test_statistics_can_be_kept_from_seeing_the_test_rows(spark):
     spec = DatasetSpec("rows", "y", ("x",), ("badge",), positive_value=1, key=("id",))
     data = split_for_training(rows, spec, statistics_from_train=True)
     trained_on = sorted(column(data.train, "id"))
-    assert data.preparation.categories["badge"] == list(map(str, trained_on))
+    assert data.preparation.vocabulary.listed["badge"] == list(map(str, trained_on))
     assert data.preparation.medians["x"] == np.median(np.square(trained_on))
 
 
@@ -126,3 +134,40 @@ def test_a_model_type_takes_only_its_own_settings(spark):
     assert build_estimator({**settings, "model_type": "LR"}, n_rows=10).getRegParam() == 0.025
     with pytest.raises(ValueError, match="Unknown model type 'SVM'"):
         build_estimator({"model_type": "SVM"}, n_rows=10)
+
+
+def test_an_open_depth_is_reported_as_the_depth_used():
+    assert as_fitted({"model_type": "GB", "max_depth": None})["max_depth"] == 30
+    assert "max_depth" not in as_fitted({"model_type": "LR"})
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark):
+    columns = "id", "hash(id) % 3 = 0 AS y", "id % 97 AS x", "id % 5 AS c"
+    rows = spark.range(6000).selectExpr(*columns)
+    spec = DatasetSpec("rows", "y", ("x",), ("c",), positive_value=True, key=("id",))
+
+    def scores(cores):
+        with (
+            patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=cores)),
+            settings(spark, {"spark.sql.shuffle.partitions": str(cores)}),
+        ):
+            data = split_for_training(rows.repartition(cores), spec)
+            forest = data.fit(dict(model_type="RF", n_estimators=3, max_depth=4, random_state=1))
+            return sorted(forest.score_examples(data.test).collect())
+
+    assert scores(2) == scores(8)
+
+
+def test_rows_are_shuffled_once_on_their_way_to_a_fit(spark, learnable_dir):
+    with patch.object(TrainingData, "encode") as encode:
+        split_for_training(read_dataset(spark, learnable_dir, STAFF), STAFF)
+    assert plan_of(encode.call_args.args[0]).count("Exchange") == 1
+
+
+def test_odd_spellings_of_the_target_are_counted_or_refused(table):
+    rows = table("y string", ["Yes", "No", "No", "No", "yes", "yes", "N", None])
+    spec = DatasetSpec("rows", "y", (), ())
+    assert check_target(rows, spec) == 3
+    assert check_target(rows, replace(spec, target_values=("Yes", "No", "N"))) == 2
+    with pytest.raises(ValueError, match="3 rows have an unexpected y, such as 'N'"):
+        check_target(rows, replace(spec, strict_target=True))
