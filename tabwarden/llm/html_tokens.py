@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile(r"[A-Za-z][A-Za-z_-]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar says what an element contains, not what it is.
+_ABOUT_CONTENTS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -146,7 +148,8 @@ def _declared(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    named_aside = not _ASIDE_WORDS.isdisjoint(word.lower() for word in _WORD.findall(names))
+    words = _WORD.findall(_ABOUT_CONTENTS.sub("", names))
+    named_aside = not _ASIDE_WORDS.isdisjoint(word.lower() for word in words)
     first_class = values.get("class", "").strip("\"'").split()[:1]
     name = re.sub(r"[-_]\d+", "", first_class[0]) if first_class else "".join(_NAME.findall(names))
     return name, hidden or named_aside

@@ -70,11 +70,12 @@ class LanguageModel:
         return lengths
 
 
-def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 200_000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1 << 20) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` with a non-null ``lang``.
 
-    The model is bounded by ``max_grams`` per language: the rarest grams beyond that are pruned,
-    which leaves their symbols to shorter contexts. A repeated row counts as often as it occurs.
+    The model is bounded by ``max_grams``, of which each language has an equal share. Its rarest
+    grams beyond that are pruned, which leaves their symbols to shorter contexts. A repeated row
+    counts as often as it occurs.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"The order must be 0 to 6 bytes, not {order}")
@@ -88,8 +89,8 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 200_000
     )
     # A gram is never more frequent than its suffix, so pruning whole tiers leaves a tree.
     at_or_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    tiers = counts.groupBy("lang", "tier").count().withColumn("count", at_or_above)
-    tiers = checkpointed(tiers.where(F.col("count") <= max_grams))
+    tiers = checkpointed(counts.groupBy("lang", "tier").count().withColumn("count", at_or_above))
+    tiers = tiers.where(F.col("count") * tiers.select("lang").distinct().count() <= max_grams)
     kept = small_lookup_join(counts, tiers, ["lang", "tier"], "left_semi").toArrow().sort_by("gram")
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = {lang: _tree(kept.filter(pc.field("lang") == lang)) for lang in languages}

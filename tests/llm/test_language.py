@@ -65,7 +65,7 @@ def test_code_lengths_are_exact(model):
 
 
 def test_a_pruned_model_keeps_its_bound_and_is_still_a_code(spark):
-    (tree, _) = fit_language_model(documents(spark, TRAINING), max_grams=120).trees.values()
+    (tree, _) = fit_language_model(documents(spark, TRAINING), max_grams=2 * 120).trees.values()
     assert 60 < sum(len(level.grams) for level in tree) <= 120
     for context in (b" ka", b"kal", b"zza", b"zzz"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
