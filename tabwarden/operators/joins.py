@@ -61,13 +61,19 @@ def lookup_join(
 
 
 def small_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """``lookup_join`` for short lookup rows that are usually few: if a count says so, broadcast.
 
     Spark learns the size of a filtered or aggregated side only after it has begun to shuffle both.
+    A caller who knows ``lookup_rows`` saves the count.
     """
-    if lookup.count() <= broadcast_rows(rows.sparkSession):
+    lookup_rows = lookup.count() if lookup_rows is None else lookup_rows
+    if lookup_rows <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
 
