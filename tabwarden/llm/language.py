@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 # A byte that UTF-8 never uses stands for the void before a text.
 _VOID = 0xFF
 _SLICE_BYTES = 3 << 20
+_GRAMS_AT_ONCE = 4 << 20
 _VERDICT_TYPE = "struct<lang_pred: string, score: double, bits_per_byte: double>"
 
 
@@ -60,13 +61,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
-        grams, bounds = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
         lengths = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits = np.where(distinct & 0xFF == _VOID, 0.0, symbol_bits(tree, distinct))
-            lengths[:, column] = segment_sums(bits[uses], bounds)
+        for grams, bounds in _grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, uses = encoded.dictionary.to_numpy(), np.asarray(encoded.indices, np.intp)
+            for column, tree in enumerate(self.trees.values()):
+                bits = np.where(distinct & 0xFF == _VOID, 0.0, symbol_bits(tree, distinct))
+                lengths[:, column] += segment_sums(bits[uses], bounds)
         return lengths
 
 
@@ -181,20 +182,24 @@ def _tree(counted: pa.Table) -> list[Level]:
     return levels
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all texts, and their bounds. Those whose symbol is the void are no text."""
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts in bounded chunks, each with the texts' bounds within it.
+
+    Grams whose symbol is the void lie between texts, and are no part of them.
+    """
     data, bounds = utf8(texts)
     spaced = np.insert(data, np.repeat(bounds, order), _VOID)
-    grams = eight_bytes_at(spaced, ">")[: len(spaced) - order] >> 8 * (7 - order)
-    return grams.view(np.int64), bounds + order * np.arange(len(bounds))
+    windows = eight_bytes_at(spaced, ">")[: len(spaced) - order]
+    bounds = bounds + order * np.arange(len(bounds))
+    for start in range(0, len(windows), _GRAMS_AT_ONCE):
+        grams = windows[start : start + _GRAMS_AT_ONCE] >> 8 * (7 - order)
+        yield grams.view(np.int64), (bounds - start).clip(0, len(grams))
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches, max_bytes=4 * _SLICE_BYTES):
         for lang in batch["lang"].unique():
-            own = batch.filter(pc.equal(batch["lang"], lang))
-            for part in sliced([own], max_bytes=_SLICE_BYTES):
-                grams, _ = _grams(part["text"], order)
+            for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
                 counted = pc.value_counts(grams[grams & 0xFF != _VOID])
                 columns = [pa.repeat(lang, len(counted)), *counted.flatten()]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])

@@ -137,7 +137,8 @@ def _drawn(rows: DataFrame, columns: list[str], count: int, wanted: int) -> Data
 
 
 def _differences_by_label(labelled: DataFrame, max_pairs: int) -> np.ndarray:
-    """Pairs in which a good text beats a bad one. Each drawn text is used about equally often."""
+    """Pairs in which a good text beats a bad one. Copies of a text are drawn as one."""
+    labelled = checkpointed(labelled.select("good", "features").distinct())
     counts = dict(labelled.groupBy("good").count().collect())
     if len(counts) < 2:
         return np.zeros((0, N_FEATURES))

@@ -57,7 +57,9 @@ def by_the_book(lang, text, order=3):
     return bits
 
 
-def test_code_lengths_are_exact(model):
+@pytest.mark.parametrize("chunk", [7, 1000])
+def test_code_lengths_are_exact_however_texts_are_chunked(model, monkeypatch, chunk):
+    monkeypatch.setattr("tabwarden.llm.language._GRAMS_AT_ONCE", chunk)
     texts = ["", "k", prose("new", 30, syllables=SYLLABLES["aa"]), "Kaung 語 schöne", TRAINING[1][1]]
     expected = [[by_the_book(lang, text) for lang in model.trees] for text in texts]
     assert list(model.trees) == ["aa", "bb"]
