@@ -170,7 +170,7 @@ def split_for_training(
     if statistics_from_train:
         sided = checkpointed(sided)
         preparation = Preparation.fit(sided.where(sampling.IS_TRAIN), spec)
-    coded = _coded_in_place(sided, choice.key, choice.n_rows, preparation)
+    coded = _coded_in_place(sided, choice.key, choice.n_rows, choice.most_copies, preparation)
     return TrainingData.encode(coded, spec.key, preparation, odd_targets)
 
 
@@ -186,9 +186,10 @@ def all_for_training(rows: DataFrame, spec: DatasetSpec) -> TrainingData:
             lambda: Preparation.fit(rows, spec),
         ],
     )
-    placed = sampling.number_copies(rows, key, most_copies, partitions_for(n_rows))
-    sided = with_label(placed, spec).selectExpr("*", "'train' AS side")
-    coded = _coded_in_place(sided, key, n_rows, preparation)
+    labelled = with_label(rows, spec)
+    placed = sampling.number_copies(labelled, key, most_copies, partitions_for(n_rows), "label")
+    sided = placed.selectExpr("*", "'train' AS side")
+    coded = _coded_in_place(sided, key, n_rows, most_copies, preparation)
     return TrainingData.encode(coded, spec.key, preparation, odd_targets)
 
 
@@ -199,11 +200,10 @@ def partitions_for(n_rows: int) -> int:
 
 
 def _coded_in_place(
-    placed: DataFrame, key: Sequence[str], n_rows: int, preparation: Preparation
+    placed: DataFrame, key: Sequence[str], n_rows: int, most_copies: int, preparation: Preparation
 ) -> DataFrame:
     """Add the codes. Rows that a lookup too large to broadcast has moved are placed again."""
     coded = preparation.with_codes(placed)
     if preparation.vocabulary.is_broadcast:
         return coded
-    identity = [*map(quote, key), sampling.COPY_NO, "label"]
-    return coded.repartition(partitions_for(n_rows), *identity).sortWithinPartitions(*identity)
+    return sampling.placed_again(coded, key, most_copies, partitions_for(n_rows), "label")

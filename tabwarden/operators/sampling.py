@@ -183,6 +183,17 @@ def number_copies(
     return _write_out(blocks.sortWithinPartitions(*identity, content, "_start"))
 
 
+def placed_again(
+    numbered: DataFrame, key: Sequence[str], most_copies: int, partitions: int, stratum: str
+) -> DataFrame:
+    """Put rows that a join has moved back where ``number_copies`` had them."""
+    place = [F.col(quote(name)) for name in key]
+    if most_copies > COPIES_PER_BLOCK:
+        place.append(F.expr(f"{COPY_NO} - {COPY_NO} % {COPIES_PER_BLOCK}"))
+    order = map(quote, [*key, stratum, COPY_NO])
+    return numbered.repartition(partitions, *place).sortWithinPartitions(*order)
+
+
 def _label(rows: DataFrame, stratum: str | None) -> str:
     return as_category(*fields_of(rows, [stratum])) if stratum else "string(NULL)"
 

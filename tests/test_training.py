@@ -155,7 +155,11 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark):
             forest = data.fit(dict(model_type="RF", n_estimators=3, max_depth=4, random_state=1))
             return sorted(forest.score_examples(data.test).collect())
 
-    assert scores(2) == scores(8)
+    expected = scores(2)
+    assert scores(8) == expected
+    joined = {"spark.tabwarden.listedCategories": "0", "spark.tabwarden.broadcastRows": "0"}
+    with settings(spark, joined):
+        assert scores(3) == expected
 
 
 def test_rows_are_shuffled_once_on_their_way_to_a_fit(spark, learnable_dir):
