@@ -32,7 +32,7 @@ _COUNTS = ("page", "content", "token", "parent", "is_text", "occurrences", "plac
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
     """``host`` and ``template``, as JSON, for every host with at least ``min_pages`` pages.
 
-    A token is frequent if it is on ``min_pages`` pages and on ``min_share`` of its host's. A host
+    A token is frequent if it is on several pages, and on ``min_share`` of its host's. A host
     therefore has at most ``1 / min_share`` times as many as its average page has tokens.
     """
     hosted = _hosted(pages).where("host != ''")
@@ -45,16 +45,19 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
             F.expr("count(*) AS support"),
             F.expr("sum(hash(page, occurrences)) AS vector"),
             F.expr("min(content) != max(content) AS varied"),
-            F.expr("sum(place) AS place"),
-            F.expr("sum(prose) AS prose"),
+            *(F.sum(name).alias(name) for name in ("occurrences", "place", "prose")),
         )
-        .where(F.col("support") >= min_pages)
+        .where("support > 1")
     )
     sizes = tokens.where("token = 0").selectExpr("host", "support AS n_pages")
-    frequent = small_lookup_join(tokens, sizes, ["host"]).where(
-        F.col("support") >= min_share * F.col("n_pages")
-    )
-    return frequent.groupBy("host").applyInArrow(_deduce, "host string, template string")
+    sized = small_lookup_join(tokens, sizes.where(F.col("n_pages") >= min_pages), ["host"], "inner")
+
+    def deduce(frequent: pa.Table) -> pa.Table:
+        template = Template.deduce(frequent.to_pylist(), min_pages)
+        return pa.table({"host": frequent["host"][:1], "template": [template.to_json()]})
+
+    hosts = sized.where(F.col("support") >= min_share * F.col("n_pages")).groupBy("host")
+    return hosts.applyInArrow(deduce, "host string, template string")
 
 
 def extract_main_text(
@@ -114,11 +117,6 @@ def _page_counts(html: str) -> Iterator[tuple]:
         yield content, token, parent, is_text, occurrences[token], at, prose[token]
 
 
-def _deduce(frequent: pa.Table) -> pa.Table:
-    template = Template.deduce(frequent.to_pylist())
-    return pa.table({"host": frequent["host"][:1], "template": [template.to_json()]})
-
-
 def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
     encoded = templates.dictionary_encode(null_encoding="encode")
     distinct = [Template.from_json(text) for text in encoded.dictionary.to_pylist()]

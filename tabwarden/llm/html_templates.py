@@ -12,13 +12,19 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 from tabwarden.llm.html_tokens import ASIDE_TAGS, Node
 
-# Frequent text is the template's if it comes with its element this often, or fills this much of it.
+# A text is the template's if it comes with its element on this share of pages.
 _FIXED_SHARE = 0.8
+# A slot rotates stock texts if they fill this much of it, unless it has this much of all prose.
+_STOCK_SHARE, _BODY_SHARE = 0.6, 0.25
+# The longest label, such as a name and a date, with which a reader's comment opens.
+_LABEL_CHARS = 40
 # By how much a headline, and by how much an article or main element, raise an element's claim.
 _CUE_FACTOR = 4
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
 
@@ -27,36 +33,47 @@ class Template:
     """A site's classes, the best supported first, each with its tokens in order.
 
     ``weights`` gives, for each element, the characters of prose that its slots hold per page.
+    ``repeating`` are the elements that some page has more than once.
     """
 
     classes: Sequence[Sequence[int]]
     weights: Mapping[int, float]
+    repeating: Sequence[int] = ()
 
     @classmethod
-    def deduce(cls, frequent: Iterable[Mapping]) -> Template:
+    def deduce(cls, frequent: Iterable[Mapping], min_pages: int) -> Template:
         """From the statistics of a site's frequent tokens, as ``html_extraction`` gathers them."""
         tokens = {one["token"]: one for one in frequent}
-        prose = {token: one["prose"] for token, one in tokens.items() if not one["is_text"]}
-        members = [tokens[token] for token in prose]
-        for block in _fixed_blocks(tokens):
-            members.append(block)
-            element = block["parent"]
-            while element:
-                prose[element] -= block["prose"]
-                element = tokens[element]["parent"]
+        elements = [one for one in tokens.values() if not one["is_text"]]
+        elements = [one for one in elements if one["support"] >= min_pages]
+        prose = {one["token"]: one["prose"] for one in elements}
+        # A text that is frequent only because one page is copied is no evidence of a template.
+        texts = [one for one in tokens.values() if one["is_text"] and one["varied"]]
+        texts = [one for one in texts if one["parent"] in prose]
+        rotating, members = _rotating_slots(texts, prose), list(elements)
+        for text in texts:
+            element = text["parent"]
+            needed = max(min_pages, _FIXED_SHARE * tokens[element]["support"])
+            if element in rotating or text["support"] >= needed:
+                members.append(text)
+                while element:
+                    prose[element] -= text["prose"]
+                    element = tokens[element]["parent"]
+        prose |= dict.fromkeys(rotating, 0)
         classes = defaultdict(list)
         for one in sorted(members, key=lambda one: (-one["support"], one["place"], one["token"])):
             classes[one["support"], one["vector"]].append(one["token"])
         weights = {token: size / tokens[token]["support"] for token, size in prose.items()}
-        return cls(list(classes.values()), weights)
+        repeating = sorted(one["token"] for one in elements if one["occurrences"] > one["support"])
+        return cls(list(classes.values()), weights, repeating)
 
     @classmethod
     def from_json(cls, text: str | None) -> Template:
-        classes, weights = json.loads(text) if text else ([], [])
-        return cls(classes, dict(weights))
+        classes, weights, repeating = json.loads(text) if text else ([], [], [])
+        return cls(classes, dict(weights), repeating)
 
     def to_json(self) -> str:
-        return json.dumps([self.classes, sorted(self.weights.items())])
+        return json.dumps([self.classes, sorted(self.weights.items()), self.repeating])
 
     def valid_tokens(self, nodes: Sequence[Node]) -> set[int]:
         """The tokens of the classes that are ordered and nested on this page."""
@@ -87,21 +104,16 @@ class Template:
         return begun[-1][0] if begun else None
 
 
-def _fixed_blocks(tokens: Mapping[int, Mapping]) -> list[Mapping]:
-    """The frequent texts that the template writes, unlike those that some articles merely share.
-
-    A text that is frequent only because one page is copied is no evidence of a template.
-    """
-    blocks = [one for one in tokens.values() if one["is_text"] and one["varied"]]
-    filled = Counter()
-    for block in blocks:
-        filled[block["parent"]] += block["prose"]
-    return [
-        block
-        for block in blocks
-        if block["support"] >= _FIXED_SHARE * tokens[block["parent"]]["support"]
-        or filled[block["parent"]] >= _FIXED_SHARE * tokens[block["parent"]]["prose"]
-    ]
+def _rotating_slots(texts: Iterable[Mapping], prose: Mapping[int, int]) -> set[int]:
+    """The elements that, like advert boxes, mostly show texts which other pages show too."""
+    stock = Counter()
+    for text in texts:
+        stock[text["parent"]] += text["prose"]
+    return {
+        element
+        for element, size in stock.items()
+        if size >= _STOCK_SHARE * prose[element] and prose[element] < _BODY_SHARE * prose[0]
+    }
 
 
 def asides(nodes: Sequence[Node]) -> list[bool]:
@@ -125,62 +137,85 @@ def rolled_up(nodes: Sequence[Node], own: Sequence[int]) -> list[int]:
 
 def main_text(nodes: Sequence[Node], template: Template) -> str:
     """The blocks in the page's main slot. If the template explains them all, it is set aside."""
-    aside, valid = asides(nodes), template.valid_tokens(nodes)
-    blocks = _article(nodes, aside, valid, template.weights) or _article(nodes, aside, (), {})
+    aside = asides(nodes)
+    blocks = _article(nodes, aside, template) or _article(nodes, aside, Template([], {}))
     return "\n\n".join(nodes[at].text for at in blocks)
 
 
-def _article(
-    nodes: Sequence[Node], aside: Sequence[bool], valid: Collection[int], weights: Mapping
-) -> list[int]:
+def _article(nodes: Sequence[Node], aside: Sequence[bool], template: Template) -> list[int]:
+    valid = template.valid_tokens(nodes)
     free = [bool(one.text) and not (out or one.token in valid) for one, out in zip(nodes, aside)]
     prose = rolled_up(nodes, [node.prose * own for node, own in zip(nodes, free)])
-    on_page = Counter()
+    usual, occurrences = defaultdict(int), Counter(node.token for node in nodes)
     for node, size in zip(nodes, prose):
-        on_page[node.token] += size
-    usual = {**on_page, **{token: weights[token] for token in valid if token in weights}}
+        usual[node.token] += size
+    usual |= {token: template.weights[token] for token in valid if token in template.weights}
+    repeated = {token for token, count in occurrences.items() if count > 1}
+    weights = [own if one.token in repeated else usual[one.token] for one, own in zip(nodes, prose)]
 
-    start = _main_slot(nodes, aside, prose, usual)
+    start = _main_slot(nodes, aside, prose, weights)
     stop = next((at for at in range(start + 1, len(nodes)) if nodes[at].parent < start), len(nodes))
-    # A slot that never holds anything but links is a menu, whatever it calls itself.
-    blocks = [at for at in range(start, stop) if free[at] and usual[nodes[nodes[at].parent].token]]
-    headlines = [at for at in range(stop) if nodes[at].text and nodes[nodes[at].parent].tag == "h1"]
+    repeating = repeated.union(template.repeating)
+    blocks = _without_comments(nodes, range(start + 1, stop), free, repeating)
+    # A slot that never holds anything but links or stock texts is furniture, whatever its name.
+    blocks = [at for at in blocks if usual[nodes[nodes[at].parent].token]]
+    headlines = [at for at in range(stop) if nodes[at].text and _holder(nodes, at) == "h1"]
     inside = [at for at in headlines if at > start and (start > 0 or not aside[at])]
     headline = inside[:1] or [at for at in headlines if free[at]][-1:]
     return sorted({*headline, *blocks}) if blocks else []
 
 
+def _holder(nodes: Sequence[Node], at: int) -> str:
+    return nodes[nodes[at].parent].tag
+
+
+def _without_comments(
+    nodes: Sequence[Node], slot: range, free: Sequence[bool], repeating: Collection[int]
+) -> list[int]:
+    """A slot's free blocks, less repeating boxes of a label and a text after its first prose."""
+    box_of = defaultdict(int)
+    for at in slot:
+        is_box = nodes[at].token in repeating and nodes[at].tag in ("article", "div", "li")
+        box_of[at] = box_of[nodes[at].parent] or at * is_box
+    kept, begun = [], False
+    for box, group in groupby((at for at in slot if free[at]), box_of.get):
+        first, *rest = group
+        is_heading = _holder(nodes, first) in _HEADINGS
+        is_label = len(nodes[first].text) <= _LABEL_CHARS and not is_heading
+        others = {nodes[nodes[at].parent].token for at in rest if _holder(nodes, at) != "li"}
+        if not (box and begun and is_label and others - {nodes[nodes[first].parent].token}):
+            kept += [first, *rest]
+            begun = begun or bool(rest) or not is_heading
+    return kept
+
+
 def _main_slot(
-    nodes: Sequence[Node], aside: Sequence[bool], prose: Sequence[int], usual: Mapping[int, float]
+    nodes: Sequence[Node], aside: Sequence[bool], prose: Sequence[int], weights: Sequence[float]
 ) -> int:
     """Descend from the page as long as one element outweighs all its siblings."""
-    children, occurrences = defaultdict(list), Counter(node.token for node in nodes)
+    children = defaultdict(list)
     for at in range(1, len(nodes)):
         if not aside[at]:
             children[nodes[at].parent].append(at)
-    headed, marked = (
-        rolled_up(nodes, [node.tag in tags and not out for node, out in zip(nodes, aside)])
-        for tags in (("h1",), ("article", "main"))
-    )
-
-    def weight(at: int) -> float:
-        return usual[nodes[at].token] if occurrences[nodes[at].token] == 1 else prose[at]
+    headline = rolled_up(nodes, [size * (node.tag == "h1") for node, size in zip(nodes, prose)])
+    landmarks = [node.tag in ("article", "main") and not out for node, out in zip(nodes, aside)]
+    marked = rolled_up(nodes, landmarks)
 
     def claim(at: int) -> float:
-        return weight(at) * _CUE_FACTOR ** (bool(headed[at]) + bool(marked[at]))
+        return weights[at] * _CUE_FACTOR ** (bool(headline[at]) + bool(marked[at]))
 
     at = 0
     while nodes[at].tag != "article":
-        best = max((c for c in children[at] if nodes[c].tag in _CONTAINERS), key=claim, default=0)
+        titles = [c for c in children[at] if 0 < headline[c] == prose[c] and not marked[c]]
+        boxes = (c for c in children[at] if nodes[c].tag in _CONTAINERS and c not in titles[:1])
+        best = max(boxes, key=claim, default=0)
         others = [child for child in children[at] if child != best and prose[child]]
-        if not best or claim(best) <= sum(map(weight, others)):
+        if not best or claim(best) <= sum(weights[child] for child in others):
             break
         # Paragraphs or a headline beside an element, or more of its kind, are one article with it.
-        leads = marked[best] or (headed[best] and nodes[best].tag != "section")
-        flows = ("", "p", "h1") if at else ("", "p")
-        shared = any(nodes[c].tag in flows or nodes[c].token == nodes[best].token for c in others)
-        only_headline = headed[best] and not marked[best] and len(children[best]) < 2 and others
-        if (shared and not leads) or (only_headline and weight(best) <= sum(map(weight, others))):
+        alike = (nodes[c].tag in ("", "p") or nodes[c].token == nodes[best].token for c in others)
+        leads = marked[best] or (headline[best] and nodes[best].tag != "section")
+        if (any(alike) or (at and titles)) and not leads:
             break
         at = best
     return at

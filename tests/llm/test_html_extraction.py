@@ -82,6 +82,18 @@ def test_copies_of_a_page_are_no_template_and_odd_rows_are_kept(table):
         ("<p>Seen</p><p><a href=x>Source</a></p><p hidden>Unseen</p>", "Seen\n\nSource"),
         ("<div class=layout-with-sidebar><p>Story<div class=sidebar>More</div></div>", "Story"),
         ("<form><nav>Home</nav><h1>Head</h1><p>Story</form>", "Head\n\nStory"),
+        (
+            "<article><p>Story</p><div>ann<p>First!</div><div>bo<p>Second!</div></article>",
+            "Story",
+        ),
+        (
+            "<p>List<ul><li>a<ul><li>b</ul><li>c<ul><li>d</ul></ul>",
+            "List\n\na\n\nb\n\nc\n\nd",
+        ),
+        (
+            "<div><div class=x><h1>Head</h1></div><div class=y>Lead</div><div><p>The long story",
+            "Head\n\nLead\n\nThe long story",
+        ),
         ("<article><h1>Only a headline</h1></article>", "Only a headline"),
         ("<header><h1>Site</h1></header><nav><a href=/>Home</a></nav>", ""),
         pytest.param("<div>" * 20_000 + "Deep" + "</x>" * 20_000 + "<a b='", "Deep", id="deep"),
