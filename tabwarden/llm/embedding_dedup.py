@@ -24,7 +24,7 @@ from tabwarden.llm.batches import as_lists, as_matrix
 from tabwarden.llm.links import TALLY_COLUMNS, classes, numbered, tally
 from tabwarden.llm.multi_index import MultiIndex, unit_vectors
 from tabwarden.operators.joins import lookup_join
-from tabwarden.runtime import checkpointed, small_table
+from tabwarden.runtime import checkpointed, shuffle_tasks, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -111,8 +111,11 @@ def _link(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search.threshold)
 
-    tiles = _tiles(nodes, index, depth, search.block_rows).groupBy("label", "size", "cell", "tile")
-    return tiles.applyInArrow(link, TALLY_COLUMNS), recall
+    # Left to itself, Spark would keep the partitioning of the join before, with a cell in one task.
+    tile = ["label", "size", "cell", "tile"]
+    tiles = _tiles(nodes, index, depth, search.block_rows)
+    dealt = tiles.repartition(shuffle_tasks(nodes.sparkSession), *tile)
+    return dealt.groupBy(tile).applyInArrow(link, TALLY_COLUMNS), recall
 
 
 def _sample(nodes: DataFrame, total: int, wanted: int) -> pa.RecordBatch:
