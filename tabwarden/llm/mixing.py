@@ -115,7 +115,7 @@ def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
     """For each source's ``key``: its ``source_size``, ``target``, ``tilt`` and ``cutoffs``."""
     counts = checkpointed(sized.groupBy("key", "size").count())
     tilts = _balance(counts, _targets(counts, mix), mix.max_repeats)
-    levels = (
+    classes = (
         _with_rate(small_lookup_join(sized.where("size > 0"), tilts, ["key"]), mix)
         .groupBy("key", "target", "size_class", "level")
         .agg(
@@ -123,9 +123,14 @@ def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
             F.expr("sum(size * fraction) AS expected"),
             F.expr("sum(if(fraction > 0, size, 0)) AS optional"),
         )
+        .groupBy("key", "target", "size_class")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("certain", "expected", "optional")),
+            F.expr("collect_list(array(level, optional)) AS levels"),
+        )
     )
     columns = f"key {sized.schema['key'].dataType.simpleString()}, cutoffs array<bigint>"
-    cutoffs = levels.groupBy("key").applyInArrow(_cutoffs, columns)
+    cutoffs = classes.groupBy("key").applyInArrow(_cutoffs, columns)
     return checkpointed(tilts.join(cutoffs, "key", "left"))
 
 
@@ -169,9 +174,10 @@ def _balance(counts: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
     )
     source = ["key", "source_size", "target"]
     state = targets.withColumns({"tilt": first_tilt, "low": F.lit(lowest), "high": F.lit(highest)})
+    n_sources = targets.count()
     for _ in range(_MAX_NEWTON_STEPS):
         measured = checkpointed(
-            small_lookup_join(counts, state, ["key"])
+            small_lookup_join(counts, state, ["key"], lookup_rows=n_sources)
             .withColumn("rate", _rate(max_repeats))
             .groupBy(state.columns)
             .agg(
@@ -181,7 +187,7 @@ def _balance(counts: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
             .withColumn("gradient", F.expr("words - target"))
             .withColumn("solved", F.abs("gradient") <= _TOLERANCE * F.col("target"))
         )
-        if not measured.where("NOT solved").count():
+        if measured.where("NOT solved").isEmpty():
             break
         stepped = measured.withColumns(
             {
@@ -218,22 +224,18 @@ def _with_copies(sized: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
     return rated.withColumn("copies", F.expr(copies))
 
 
-def _cutoffs(levels: pa.Table) -> pa.Table:
-    """For one source, the level below which each size class rounds up.
-
-    The table has a row per size class and level at most, however large the source is.
-    """
-    size_class, level, expected, optional = (
-        levels[name].to_numpy() for name in ("size_class", "level", "expected", "optional")
-    )
-    missing = levels["target"][0].as_py() - levels["certain"].to_numpy().sum()
-    cutoffs = np.zeros(size_class.max() + 1, np.int64)
-    for current in np.unique(size_class)[::-1]:
-        own, shorter = size_class == current, size_class < current
-        added = np.bincount(level[own] + 1, optional[own], _DRAW_LEVELS + 1).cumsum()
-        left = missing - added
-        out_of_reach = np.abs(left - left.clip(0, optional[shorter].sum()))
-        off_course = np.abs(left - expected[shorter].sum())
-        cutoffs[current] = np.lexsort((off_course, out_of_reach))[0]
-        missing = left[cutoffs[current]]
-    return pa.table({"key": levels["key"][:1], "cutoffs": [cutoffs]})
+def _cutoffs(source: pa.Table) -> pa.Table:
+    """From a source's size classes, at most 64, the level below which each of them rounds up."""
+    classes = source.sort_by("size_class").to_pylist()
+    missing = classes[0]["target"] - sum(one["certain"] for one in classes)
+    cutoffs = np.zeros(classes[-1]["size_class"] + 1, np.int64)
+    while classes:
+        longest = classes.pop()
+        levels, words = np.array(longest["levels"]).T
+        left = missing - np.bincount(levels + 1, words, _DRAW_LEVELS + 1).cumsum()
+        # What is left must be within reach of the shorter classes, and best what their rates give.
+        out_of_reach = np.abs(left - left.clip(0, sum(one["optional"] for one in classes)))
+        off_course = np.abs(left - round(sum(one["expected"] for one in classes)))
+        cutoff = np.lexsort((off_course, out_of_reach))[0]
+        cutoffs[longest["size_class"]], missing = cutoff, left[cutoff]
+    return pa.table({"key": source["key"][:1], "cutoffs": [cutoffs]})
