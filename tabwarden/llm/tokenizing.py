@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,12 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Stands between words that are encoded in one call, which is twice as fast as a call for each.
 _DIVIDER = "^"
 _WORDS_PER_CALL = 128
-_PROBE = "One  word,\tthen\n\nanother's 12 "
+# Latin letters and closing punctuation. Anything else, such as a special token, is never rewritten.
+_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+) ?([.,;:!?]*)$"
+_PROBE = "One  WORD,\tthen\n\nanother's 12 café.!! He'd; ask? "
+
+# Ids end to end, and how many of them belong to each text or word.
+Ragged = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -71,25 +76,34 @@ class Encoder:
         if not self._by_word:
             yield from (np.array(self.ids(text.as_py()), np.uint32) for text in texts)
             return
-        split = pc.ascii_split_whitespace(texts)
-        text_bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        uses, distinct = words.indices.to_numpy(), words.dictionary
-        calls = range(0, len(distinct), _WORDS_PER_CALL)
-        parts = [self._words(distinct[at : at + _WORDS_PER_CALL].to_pylist()) for at in calls]
-        ids, sizes = (np.concatenate(arrays) for arrays in zip(*parts))
-        starts = bounds_of(sizes)
-        for rows in slices(texts):
-            bounds = text_bounds[rows.start : rows.stop + 1]
-            own = uses[bounds[0] : bounds[-1]]
-            cuts = bounds_of(sizes[own])[bounds[1:-1] - bounds[0]]
-            yield from np.split(ids[ranges(starts[own], sizes[own])], cuts)
+        for ids, sizes in _by_distinct_word(texts, self._spellings):
+            yield from np.split(ids, np.cumsum(sizes)[:-1])
 
     @cached_property
     def _divider(self) -> list[int]:
         return self.ids(_DIVIDER)
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words end to end, and how many each word has."""
+    @cached_property
+    def _rewrites(self) -> list[Callable[[pa.Array], pa.Array]]:
+        """The ways of making more words alike that this tokenizer is seen to be blind to."""
+        words = pa.array(_PROBE.split())
+        return [
+            rewrite
+            for rewrite in (_punctuation_apart, _lower_case)
+            if self.ids(" ".join(rewrite(words).to_pylist())) == self.ids(_PROBE)
+        ]
+
+    def _spellings(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words, among which 'Word,' and 'word' may still share their work."""
+        for rewrite in self._rewrites:
+            words = rewrite(words)
+        return _joined(_by_distinct_word(words, self._words))
+
+    def _words(self, words: pa.Array) -> Ragged:
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        return _joined(map(self._few_words, calls))
+
+    def _few_words(self, words: tuple[str, ...]) -> Ragged:
         if len(self._divider) == 1:
             ids = np.array(self.ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
             divides = ids == self._divider[0]
@@ -98,3 +112,28 @@ class Encoder:
                 return ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
         each = [self.ids(word) for word in words]
         return np.fromiter(chain.from_iterable(each), np.uint32), np.array([*map(len, each)])
+
+
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Iterator[Ragged]:
+    """The ids of the texts, a slice at a time, pieced together from those of their words."""
+    split = pc.ascii_split_whitespace(texts)
+    text_bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+    uses, (ids, sizes) = words.indices.to_numpy(), encode(words.dictionary)
+    starts = bounds_of(sizes)
+    for rows in slices(texts):
+        bounds = text_bounds[rows.start : rows.stop + 1]
+        own = uses[bounds[0] : bounds[-1]]
+        counts = sizes[own]
+        yield ids[ranges(starts[own], counts)], np.diff(bounds_of(counts)[bounds - bounds[0]])
+
+
+def _joined(parts: Iterable[Ragged]) -> Ragged:
+    return tuple(np.concatenate(arrays) for arrays in zip(*parts))
+
+
+def _punctuation_apart(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2")
+
+
+def _lower_case(words: pa.Array) -> pa.Array:
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_lower(words), words)
