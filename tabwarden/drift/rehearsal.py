@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,37 +11,44 @@ from pyspark.sql import DataFrame
 from tabwarden.drift.shifts import Shift, shifted_columns
 from tabwarden.operators.columns import set_columns
 from tabwarden.operators.missing import fill_by_type
-from tabwarden.operators.sampling import COPY_NO, IS_TEST, IS_TRAIN, choose_test_rows
+from tabwarden.operators.sampling import COPY_NO, IS_TEST, IS_TRAIN, Choice, choose_test_rows
 from tabwarden.runtime import cached, concurrently
 from tabwarden.spec import DatasetSpec
 
 
 @dataclass(frozen=True)
 class Rehearsal:
-    """The rows kept as the ``reference``, and a function that makes the ``production`` batch."""
+    """The training rows, ``sided`` by a ``choice``, and the ``shifts`` for the held-out ones."""
 
-    reference: DataFrame
-    production: Callable[[], DataFrame]
-    reference_rows: int
-    production_rows: int
+    sided: DataFrame
+    choice: Choice
+    spec: DatasetSpec
+    shifts: Mapping[str, Shift]
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        held_out = self.choice.n_chosen
+        return {"reference_rows": self.choice.n_rows - held_out, "production_rows": held_out}
+
+    def reference(self) -> DataFrame:
+        return self.sided.where(IS_TRAIN).drop("side", COPY_NO)
+
+    def production(self) -> DataFrame:
+        """The held-out rows, with their gaps filled from among themselves, and then shifted."""
+        held_out, identity = self.sided.where(IS_TEST), [*self.choice.key, COPY_NO]
+        tasks = [
+            lambda: fill_by_type(held_out, self.spec.features),
+            lambda: shifted_columns(held_out, self.shifts, identity, self.spec.random_state),
+        ]
+        return set_columns(*concurrently(held_out.sparkSession, tasks)).drop("side", COPY_NO)
 
 
 @contextmanager
 def rehearse(
     rows: DataFrame, spec: DatasetSpec, shifts: Mapping[str, Shift]
 ) -> Iterator[Rehearsal]:
-    """Split by the raw target, fill the batch's gaps from its own rows, then shift it."""
-    key, seed = spec.key or rows.columns, spec.random_state
-    choice = choose_test_rows(rows, key, spec.target, spec.test_size, seed)
-    sizes = choice.n_rows - choice.n_chosen, choice.n_chosen
+    """Split by the raw target, and keep the rows at hand for the length of a block."""
+    key = spec.key or rows.columns
+    choice = choose_test_rows(rows, key, spec.target, spec.test_size, spec.random_state)
     with cached(choice.with_side(rows)) as sided:
-
-        def production() -> DataFrame:
-            held_out = sided.where(IS_TEST)
-            tasks = [
-                lambda: fill_by_type(held_out, spec.features),
-                lambda: shifted_columns(held_out, shifts, [*key, COPY_NO], seed),
-            ]
-            return set_columns(*concurrently(rows.sparkSession, tasks)).drop("side", COPY_NO)
-
-        yield Rehearsal(sided.where(IS_TRAIN).drop("side", COPY_NO), production, *sizes)
+        yield Rehearsal(sided, choice, spec, shifts)

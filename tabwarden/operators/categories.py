@@ -88,27 +88,28 @@ class Vocabulary:
         return Vocabulary(sizes, modes, self.table.where(F.col("feature").isin([*sizes])), listed)
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add ``_codes``: per column the code of its value, or of the mode; null if unknown.
+        """Add ``_codes``: per column the code of its value, or of the mode; -1 if unknown.
 
         A long list is joined, by broadcast if its size allows and otherwise with hot keys salted.
         """
-        codes, joined = [], rows
+        places, joined = [], rows
         for slot, field in enumerate(fields_of(rows, self.sizes)):
             value = f"coalesce({as_category(field)}, {literal(self.modes[field.name])})"
             if field.name in self.listed:
                 known = array_of(map(literal, self.listed[field.name]), "string")
-                numbers = array_of(["NULL", *map(str, range(self.sizes[field.name]))], "int")
-                codes.append(f"{numbers}[int(array_position({known}, {value}))]")
+                places.append(f"array_position({known}, {value})")
             else:
                 keyed = joined.selectExpr("*", f"{value} AS _category")
                 joined = self._join(keyed, field.name, slot)
-                codes.append(f"_code_{slot}")
-        return joined.selectExpr(*map(quote, rows.columns), f"{array_of(codes, 'int')} AS _codes")
+                places.append(f"_code_{slot} + 1")
+        # The lambda avoids whole-stage code generation, whose one long method runs far slower.
+        codes = f"transform({array_of(places, 'int')}, place -> nvl(place, 0) - 1) AS _codes"
+        return joined.selectExpr(*map(quote, rows.columns), codes)
 
     def unknown(self, rows: DataFrame) -> dict[str, str]:
         """For rows ``with_codes``: whether each column has a value that is not among its own."""
         return {
-            field.name: f"(_codes[{slot}] IS NULL AND NOT {is_missing(field)})"
+            field.name: f"(_codes[{slot}] < 0 AND NOT {is_missing(field)})"
             for slot, field in enumerate(fields_of(rows, self.sizes))
         }
 

@@ -73,13 +73,12 @@ def monitor_holdout_drift(
     with rehearse(read_dataset(spark, data_dir, spec), spec, REHEARSED_SHIFTS) as staged:
         # The batch had its gaps filled before it was shifted.
         tasks = [
-            lambda: Tally.of(staged.reference, spec).filled(),
+            lambda: Tally.of(staged.reference(), spec).filled(),
             lambda: Tally.of(staged.production(), spec),
         ]
         tallies = concurrently(spark, tasks)
         tested = report.tally_report(*tallies, report.standard_tests(spec), threshold)
-        sizes = {"reference_rows": staged.reference_rows, "production_rows": staged.production_rows}
-        sized = set_columns(tested, {name: f"{size}L" for name, size in sizes.items()})
+        sized = set_columns(tested, {name: f"{size}L" for name, size in staged.sizes.items()})
         return _gate_and_write(sized, max_drift_share, report_path).drop("statistic")
 
 
