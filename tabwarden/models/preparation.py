@@ -108,9 +108,10 @@ class Preparation:
         """A row as a dense ``array<double>``. ``fallback`` fills a feature without a median."""
         parts = [self._numbers(rows, fallback)]
         for slot, span in self._indicator_spans():
-            code, size = f"_codes[{slot}]", len(span)
-            one_set = f"array_repeat(0D, {code} - 1), array(1D), array_repeat(0D, {size} - {code})"
-            parts.append(f"if({code} > 0, concat({one_set}), array_repeat(0D, {size}))")
+            # A window on a constant run of zeros with a single 1 in the middle.
+            if size := len(span):
+                run = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
+                parts.append(f"slice({run}, {size + 1} - greatest(_codes[{slot}], 0), {size})")
         return f"concat({', '.join(parts)})"
 
     def missing_count(self, rows: DataFrame) -> str:

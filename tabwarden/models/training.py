@@ -54,12 +54,13 @@ def checked_spec(rows: DataFrame, spec: DatasetSpec) -> DatasetSpec:
     return complete
 
 
-def report_quality(rows: DataFrame, spec: DatasetSpec) -> Row:
+def report_quality(rows: DataFrame, spec: DatasetSpec, versioned: bool = True) -> Row:
     """Log the gaps and duplicates of the columns that training sees, before any cleaning.
 
-    The same scan gives the whole table's ``data_version``.
+    If ``versioned``, the same scan gives the whole table's ``data_version``.
     """
-    quality = quality_and_version(rows, spec.features_to_drop).first()
+    measured = quality_and_version(rows, spec.features_to_drop)
+    quality = (measured if versioned else measured.drop("data_version")).first()
     logger.info(
         "Training data: %d rows, %d missing cells (%s%%), %d duplicate rows",
         quality.total_rows,

@@ -138,7 +138,7 @@ def prepare_training_table(
         [
             lambda: encoding.require_binary(rows, [spec.target]),
             lambda: check_target(rows, spec),
-            lambda: report_quality(rows, spec),
+            lambda: report_quality(rows, spec, versioned=False),
             lambda: Preparation.fit(rows, spec),
             lambda: choose_by_label(rows, spec),
         ],
