@@ -8,8 +8,9 @@
    few at a time, a pair is dropped once it is too unlikely to reach the threshold, and the rest are
    verified on their whole shingle sets.
 
-Pairs exist only inside a tile. No bucket is capped, so n different texts that all resemble each
-other cost n * n / 2 comparisons, spread evenly over tasks.
+Pairs exist only inside a tile, and no bucket is capped. Jaccard distance is a metric, so the texts
+of a crowded cell that lie close to its consensus are a clique, and cost one comparison each instead
+of one per pair. Only the looser members of such a cell are still held against all the others.
 """
 
 from __future__ import annotations
@@ -19,28 +20,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.llm.batches import hash_spans, per_text, utf8
 from tabwarden.llm.documents import document_key, enclosed, id_of, text_or_empty
-from tabwarden.llm.links import TALLY_COLUMNS, classes, numbered, tally
+from tabwarden.llm.links import (
+    CLIQUE_MARGIN,
+    NO_CLIQUE,
+    TALLY_COLUMNS,
+    blocks_to_meet,
+    classes,
+    clique_tallies,
+    in_one_clique,
+    numbered,
+    own_block,
+    tally,
+)
 from tabwarden.llm.minhash import (
     SKETCH_TYPE,
     VALUE_BYTES,
     Similarity,
+    consensus,
     jaccard,
     promising,
     shingle_sets,
     sketch,
 )
-from tabwarden.operators.joins import lookup_join
-from tabwarden.runtime import checkpointed
+from tabwarden.operators.joins import lookup_join, small_lookup_join
+from tabwarden.runtime import checkpointed, small_table
 
 # A tile is two blocks. A block has about this many texts, or fewer if they exceed this many bytes.
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 4 << 20
 
+_CLIQUE_COLUMNS = "node bigint, copies bigint, clique bigint"
+
 
 def jaccard_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -87,8 +102,15 @@ def _classified(docs: DataFrame, similarity: Similarity, block_texts: int) -> Da
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity, looks)
 
-    tiles = _tiles(_cells(nodes, similarity).join(nodes, "node"), texts, block_texts)
-    tallies = tiles.groupBy("cell", "low", "high").applyInArrow(link, TALLY_COLUMNS)
+    load = f"least(greatest(n_bytes, {BLOCK_BYTES // block_texts}), {BLOCK_BYTES}) AS load"
+    members = checkpointed(
+        _cells(nodes, similarity)
+        .join(nodes, "node")
+        .selectExpr("cell", "node", "first AS key", "copies", "bands", "signature", load)
+    )
+    cliques = _cliques(members, texts, similarity)
+    tiles = _tiles(members, cliques, texts).groupBy("cell", "low", "high")
+    tallies = tiles.applyInArrow(link, TALLY_COLUMNS).union(clique_tallies(cliques))
     return lookup_join(sketched.select("key", "digest"), classes(nodes, tallies), ["digest"])
 
 
@@ -118,22 +140,93 @@ def _cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return placed.groupBy("cell", "node").agg(F.bit_or("bands").alias("bands"))
 
 
-def _tiles(members: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes close to the centre of their most crowded cell, with that cell as their ``clique``.
+
+    The centre is the consensus of one block. Any centre gives the same links, a good one sooner.
+    """
+    sizes = members.groupBy("cell").agg(_blocks_for(F.sum("load")).alias("n_blocks"))
+    crowded = checkpointed(sizes.where("n_blocks > 1"))
+    if not (n_crowded := crowded.count()):
+        return small_table(members.sparkSession, [], _CLIQUE_COLUMNS)
+    homes = checkpointed(
+        small_lookup_join(members, crowded, ["cell"], "inner", n_crowded)
+        .groupBy("key", "node", "copies")
+        .agg(F.expr("max(struct(n_blocks, cell)) AS home"))
+    )
+    blocks = checkpointed(
+        small_lookup_join(texts, homes, ["key"], "inner")
+        .dropDuplicates(["key"])
+        .select("home.*", "node", "copies", "text")
+        .withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+    )
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].combine_chunks(), similarity.shingle_words)
+        centre = pa.array([consensus(sets).tobytes()])
+        return block.select(["cell", "n_blocks"])[:1].append_column("centre", centre)
+
+    def keep_close(block: pa.Table, centre: pa.Table) -> pa.Table:
+        close = block.filter(_near_centre(block, centre, similarity))
+        return pa.table({"node": close["node"], "copies": close["copies"], "clique": close["cell"]})
+
+    centres = (
+        blocks.where("block = 0")
+        .groupBy("cell")
+        .applyInArrow(find_centre, "cell bigint, n_blocks bigint, centre binary")
+        .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+    )
+    paired = blocks.groupBy("cell", "block").cogroup(centres.groupBy("cell", "block"))
+    return checkpointed(paired.applyInArrow(keep_close, _CLIQUE_COLUMNS))
+
+
+def _near_centre(block: pa.Table, centre: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Which texts of a block are within half the linking distance of the centre, if it has one."""
+    if not (len(block) and len(centre)):
+        return np.zeros(len(block), bool)
+    sets = shingle_sets(block["text"].combine_chunks(), similarity.shingle_words)
+    sets.append(np.frombuffer(centre["centre"][0].as_py(), np.uint64))
+    alike = jaccard(sets, np.full(len(block), len(block)), np.arange(len(block)))
+    return alike >= (1 + similarity.threshold) / 2 + CLIQUE_MARGIN
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, texts: DataFrame) -> DataFrame:
     """Each member of a cell with its text, once for every tile ``(low, high)`` of its block."""
-    members = checkpointed(members.withColumnRenamed("first", "key").drop("digest"))
-    load = F.greatest(F.lit(1 / block_texts), F.col("n_bytes") / BLOCK_BYTES)
-    sizes = members.groupBy("cell").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("n_blocks"))
+    members = members.join(cliques.drop("copies"), "node", "left").fillna({"clique": NO_CLIQUE})
+    is_large_clique = f"clique != {NO_CLIQUE} AND load > {BLOCK_BYTES}"
+    core_load = F.coalesce("core.load", F.lit(0))
+    sizes = checkpointed(
+        members.groupBy("cell", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("cell")
+        .agg(
+            F.sum("load").alias("load"),
+            F.expr(f"max(struct(load, clique)) FILTER (WHERE {is_large_clique}) AS core"),
+        )
+        .select(
+            "cell",
+            F.col("core.clique").alias("core"),
+            _blocks_for(core_load).alias("n_core"),
+            _blocks_for(F.col("load") - core_load).alias("n_rest"),
+        )
+    )
+    carried = ["block", "node", "copies", "clique", "bands", "signature", "text"]
     return (
-        lookup_join(members, checkpointed(sizes), ["cell"])
+        lookup_join(members, sizes.where("n_rest > 0"), ["cell"], "inner")
         .join(texts, "key")
         .dropDuplicates(["key", "cell"])
-        .withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
+        .withColumn("in_core", F.expr("clique <=> core"))
+        .withColumn("block", own_block("n_rest", "n_core"))
+        .withColumn("other", F.explode(blocks_to_meet("n_rest", "n_core")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cell", "low", "high", "block", "node", "copies", "bands", "signature", "text")
+        .select("cell", "low", "high", *carried)
     )
 
 
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / BLOCK_BYTES)
+
+
 def _link_tile(
     tile: pa.Table, similarity: Similarity, looks: Sequence[tuple[int, int]]
 ) -> pa.Table:
@@ -160,5 +253,7 @@ def _candidates(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarra
     shared = buckets[rows, None] == buckets[columns]
     own_bands = tile["bands"].to_numpy()[rows, None]
     chosen = shared.any(axis=2) & (own_bands >> shared.argmax(axis=2) & 1 == 1)
+    cliques = tile["clique"].to_numpy()
+    chosen &= ~in_one_clique(cliques[rows, None], cliques[columns])
     left, right = np.nonzero(np.triu(chosen, 1) if low == high else chosen)
     return rows[left], columns[right]

@@ -4,19 +4,26 @@ A node stands for all identical copies of an item. Links are found in tiles of b
 tile reports one row per linked node, however many links it found: how many copies the node is
 linked with there, and the smallest node that it reaches there. Those rows span the same components
 as the links themselves.
+
+Nodes within half the linking distance of one centre form a clique: by the triangle inequality, each
+is linked with all the others. Those links are counted without comparing any pair. The largest
+clique of a crowded cell is its core, whose blocks meet those of the rest but never each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.operators.joins import lookup_join
 from tabwarden.runtime import checkpointed
 
 TALLY_COLUMNS = "node bigint, root bigint, links bigint"
+NO_CLIQUE = -1
+# A clique stays this far inside its radius, so that rounding cannot link a pair by mistake.
+CLIQUE_MARGIN = 1e-9
 
 
 def numbered(nodes: DataFrame) -> DataFrame:
@@ -39,6 +46,31 @@ def tally(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.nda
     return report.filter(pa.array(links > 0))
 
 
+def clique_tallies(nodes: DataFrame) -> DataFrame:
+    """What tiles would report of the links within cliques, from ``node, copies, clique``."""
+    members = nodes.where(F.col("clique") != NO_CLIQUE).select("node", "copies", "clique")
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    joined = lookup_join(members, checkpointed(totals), ["clique"])
+    return joined.selectExpr("node", "root", "n - copies AS links")
+
+
+def in_one_clique(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """From the cliques of both ends, which pairs a tile must leave to ``clique_tallies``."""
+    return (left == right) & (left != NO_CLIQUE)
+
+
+def own_block(n_rest: str, n_core: str) -> Column:
+    """The block of a ``node``, given whether it is ``in_core``. The core's blocks come last."""
+    place = "pmod(xxhash64(node), {})".format
+    return F.expr(f"if(in_core, {n_rest} + {place(n_core)}, {place(n_rest)})")
+
+
+def blocks_to_meet(n_rest: str, n_core: str) -> Column:
+    """The blocks that a node shares a tile with: all, or only the rest's if it is ``in_core``."""
+    count = f"int({n_rest} + if(in_core, 0, {n_core}))"
+    return F.expr(f"slice(sequence(0L, {count}), 1, {count})")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one, with the smallest as root.
 

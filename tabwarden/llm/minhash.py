@@ -76,6 +76,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [own[run_starts(own)] for own in ordered]
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have, which for edited copies are the original's."""
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
 def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     """A 128-bit digest of each text's shingle set, and 16 bits of each of its MinHash values."""
     sets = shingle_sets(texts, similarity.shingle_words)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from types import ModuleType
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,5 +37,19 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return small_table(spark, padded, DOCUMENTS).repartition(3)
 
 
+@contextmanager
+def tile_rows(join: ModuleType) -> Iterator[list[int]]:
+    """Records how many rows a similarity join sends into its tiles, which is what it costs."""
+    tiles, counts = join._tiles, []
+
+    def counted(*arguments: object) -> DataFrame:
+        rows = tiles(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    with patch.object(join, "_tiles", counted):
+        yield counts
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))

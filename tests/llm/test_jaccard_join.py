@@ -5,10 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabwarden.llm import jobs, jobs_sql
+from tabwarden.llm import jaccard_join, jobs, jobs_sql
 from tabwarden.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from tabwarden.llm.minhash import Similarity, promising, sketch
-from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from tests.llm.corpus import documents, prose, tile_rows, with_clashing_columns, words
 from tests.support import assert_same_rows
 
 
@@ -47,6 +47,25 @@ def test_every_link_is_counted_once_when_cells_are_cut_into_tiles(spark):
     assert sorted(found.collect()) == by_brute_force(texts)
 
 
+def form_letters(n_letters, n_fields, seed):
+    """Copies of one text, in each of which some words are filled in differently."""
+    chance, form = random.Random(seed), words("form", 150)
+    for _ in range(n_letters):
+        filled = {at: f"x{chance.random()}" for at in chance.sample(range(150), n_fields)}
+        yield " ".join(filled.get(at, word) for at, word in enumerate(form))
+
+
+@pytest.mark.parametrize("n_loose", [0, 12])
+def test_a_tight_family_keeps_every_link_at_a_linear_cost(spark, as_if_huge, n_loose):
+    texts = [*form_letters(400, 1, "tight"), *form_letters(n_loose, 3, "loose")]
+    texts += [*texts[:30], prose("other", 150)]
+    with tile_rows(jaccard_join) as sent:
+        found = jaccard_classes(documents(spark, list(enumerate(texts))), block_texts=16)
+    assert sorted(found.collect()) == by_brute_force(texts)
+    # Holding each block against all others would send every text to 25 tiles.
+    assert sent[0] < 4 * len(texts)
+
+
 def test_the_job_agrees_with_sql(spark, small_dir, over_documents):
     expected = over_documents(jobs_sql.NEAR_COPY_CLASSES)
     assert_same_rows(jobs.find_near_copies(spark, small_dir), expected)
