@@ -6,6 +6,9 @@ visits is the least that reaches the target recall: first for made-up neighbours
 the threshold, then for the true neighbours of a sample, found by brute force over all nodes.
 
 A crowded cell is cut into tiles of bounded size, so none is capped and pairs never leave a task.
+Angles obey the triangle inequality, so a tight group that shows in the sample is a clique, whose
+members are not compared with each other. It counts as one node when the codebooks are fitted, and
+its own links are left out of the recall, where they would hide the misses among the others.
 """
 
 from __future__ import annotations
@@ -21,7 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwarden.llm.batches import as_lists, as_matrix
-from tabwarden.llm.links import TALLY_COLUMNS, classes, numbered, tally
+from tabwarden.llm.links import (
+    CLIQUE_MARGIN,
+    NO_CLIQUE,
+    TALLY_COLUMNS,
+    blocks_to_meet,
+    classes,
+    clique_tallies,
+    in_one_clique,
+    numbered,
+    own_block,
+    tally,
+)
 from tabwarden.llm.multi_index import MultiIndex, unit_vectors
 from tabwarden.operators.joins import lookup_join
 from tabwarden.runtime import checkpointed, shuffle_tasks, small_table
@@ -32,7 +46,9 @@ _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))"
 )
+_CELL = ("label", "size", "cell")
 _SAMPLE_PER_CENTRE = 32
+_SAMPLE_PER_CLIQUE = 4
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,39 @@ class Search:
             raise ValueError("The threshold and the target recall must lie in (0, 1]")
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The ``centres`` of groups of near copies, and the ``kinds`` (label and length) they are of.
+
+    Any two nodes that have a cosine of ``reach`` with the same centre are linked.
+    """
+
+    centres: np.ndarray
+    kinds: np.ndarray
+    reach: float
+
+    @classmethod
+    def find(cls, sample: pa.RecordBatch, threshold: float) -> Crowds:
+        """Take the sample's densest neighbourhoods, one after the other."""
+        vectors, kinds = _whole_unit_vectors(sample), sample["kind"].to_numpy()
+        linked = (vectors @ vectors.T >= threshold) & (kinds[:, None] == kinds)
+        seeds, sums = [], np.zeros_like(vectors)
+        while (sizes := linked.sum(axis=1)).max() >= _SAMPLE_PER_CLIQUE:
+            seeds.append(sizes.argmax())
+            members = np.flatnonzero(linked[seeds[-1]])
+            sums[seeds[-1]], linked[:, members] = vectors[members].sum(axis=0), False
+        centres = sums[seeds] / np.linalg.norm(sums[seeds], axis=1, keepdims=True)
+        return cls(centres, kinds[seeds], math.cos(math.acos(threshold) / 2) + CLIQUE_MARGIN)
+
+    def cliques(self, vectors: pa.Array, kinds: pa.Array) -> np.ndarray:
+        """The number of the first centre that reaches each node."""
+        if not len(self.centres):
+            return np.full(len(vectors), NO_CLIQUE)
+        reached = unit_vectors(vectors, self.centres.shape[1]) @ self.centres.T >= self.reach
+        reached &= kinds.to_numpy()[:, None] == self.kinds
+        return np.where(reached.any(axis=1), reached.argmax(axis=1), NO_CLIQUE)
+
+
 def embedding_classes(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """For every row of ``vec_id``, ``embedding`` and ``label``: its links and its component.
 
@@ -100,22 +149,25 @@ def _link(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
     wanted = min(max(_SAMPLE_PER_CENTRE * n_centres, search.recall_queries), search.max_sample)
     sample = _sample(nodes, total, wanted)
     width = int(np.bincount(sample["embedding"].value_lengths().to_numpy()).argmax())
+    crowds = Crowds.find(sample[: search.recall_queries], search.threshold)
+    sample = _one_per_clique(sample, crowds)
     index = MultiIndex.fit(unit_vectors(sample["embedding"], width), n_centres)
 
     queries = sample[: search.recall_queries]
     depth = _depth_at_threshold(index, unit_vectors(queries["embedding"], width), search)
-    while (recall := _recall(nodes, index, depth, queries, search)) < search.target_recall:
+    while (recall := _recall(nodes, index, crowds, depth, queries, search)) < search.target_recall:
         depth *= 2
     logger.info("Visiting %d of %d cells gives a recall of %.4f", depth, index.n_cells, recall)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search.threshold)
 
+    routed = checkpointed(_routed(nodes, index, crowds, depth))
     # Left to itself, Spark would keep the partitioning of the join before, with a cell in one task.
-    tile = ["label", "size", "cell", "tile"]
-    tiles = _tiles(nodes, index, depth, search.block_rows)
-    dealt = tiles.repartition(shuffle_tasks(nodes.sparkSession), *tile)
-    return dealt.groupBy(tile).applyInArrow(link, TALLY_COLUMNS), recall
+    tile = [*_CELL, "tile"]
+    dealt = _tiles(routed, search.block_rows).repartition(shuffle_tasks(nodes.sparkSession), *tile)
+    tallies = dealt.groupBy(tile).applyInArrow(link, TALLY_COLUMNS)
+    return tallies.union(clique_tallies(routed)), recall
 
 
 def _sample(nodes: DataFrame, total: int, wanted: int) -> pa.RecordBatch:
@@ -125,6 +177,18 @@ def _sample(nodes: DataFrame, total: int, wanted: int) -> pa.RecordBatch:
     return sample.select("node", "kind", "embedding").toArrow().combine_chunks().to_batches()[0]
 
 
+def _one_per_clique(sample: pa.RecordBatch, crowds: Crowds) -> pa.RecordBatch:
+    cliques = crowds.cliques(sample["embedding"], sample["kind"])
+    kept = cliques == NO_CLIQUE
+    kept[np.unique(cliques, return_index=True)[1]] = True
+    return sample.filter(kept)
+
+
+def _whole_unit_vectors(nodes: pa.RecordBatch) -> np.ndarray:
+    width = int(nodes["embedding"].value_lengths().to_numpy().max())
+    return unit_vectors(nodes["embedding"], width)
+
+
 def _depth_at_threshold(index: MultiIndex, queries: np.ndarray, search: Search) -> int:
     """The visits needed to find neighbours at the threshold, in random directions."""
     queries = np.repeat(queries, 4, axis=0)
@@ -141,11 +205,16 @@ def _depth_at_threshold(index: MultiIndex, queries: np.ndarray, search: Search)
 
 
 def _recall(
-    nodes: DataFrame, index: MultiIndex, depth: int, queries: pa.RecordBatch, search: Search
+    nodes: DataFrame,
+    index: MultiIndex,
+    crowds: Crowds,
+    depth: int,
+    queries: pa.RecordBatch,
+    search: Search,
 ) -> float:
-    """The share of the queries' true neighbours that live in cells they visit; 1 without any."""
-    width = int(queries["embedding"].value_lengths().to_numpy().max())
-    asked = unit_vectors(queries["embedding"], width)
+    """Of the queries' true neighbours beyond their cliques, the share that they visit, or 1."""
+    asked = _whole_unit_vectors(queries)
+    width, asked_cliques = asked.shape[1], crowds.cliques(queries["embedding"], queries["kind"])
     asked_nodes, asked_kinds = queries["node"].to_numpy(), queries["kind"].to_numpy()
     visited = index.nearest_cells(unit_vectors(queries["embedding"], index.width), depth)
 
@@ -156,6 +225,8 @@ def _recall(
                 close = asked @ unit_vectors(block["embedding"], width).T >= search.threshold
                 close &= asked_kinds[:, None] == block["kind"].to_numpy()
                 close &= asked_nodes[:, None] != block["node"].to_numpy()
+                cliques = crowds.cliques(block["embedding"], block["kind"])
+                close &= ~in_one_clique(asked_cliques[:, None], cliques)
                 query, other = np.nonzero(close)
                 homes = index.nearest_cells(unit_vectors(block["embedding"], index.width), 1)
                 true += len(query)
@@ -175,45 +246,68 @@ def _visits(visited: np.ndarray, visitors: np.ndarray, cells: np.ndarray) -> np.
     return found
 
 
-def _tiles(nodes: DataFrame, index: MultiIndex, depth: int, block_rows: int) -> DataFrame:
-    """Each node in every tile where it ``lives`` or ``visits``; it visits its own cell too.
-
-    A cell's tiles form a grid, of blocks of its residents by blocks of its visitors.
-    """
+def _routed(nodes: DataFrame, index: MultiIndex, crowds: Crowds, depth: int) -> DataFrame:
+    """Each node with its ``clique`` and its ``route``: the cells that it visits, its own first."""
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
+    def route(vectors: pa.Array) -> pa.Array:
         return as_lists(index.nearest_cells(unit_vectors(vectors, index.width), depth))
 
-    routed = nodes.select(
-        "node", "copies", "label", "embedding", nearest_cells("embedding").alias("route")
+    @F.arrow_udf("bigint")
+    def clique(vectors: pa.Array, kinds: pa.Array) -> pa.Array:
+        return pa.array(crowds.cliques(vectors, kinds))
+
+    routed = nodes.withColumns({"route": route("embedding"), "clique": clique("embedding", "kind")})
+    return routed.select("node", "copies", "label", "embedding", "route", "clique")
+
+
+def _tiles(routed: DataFrame, block_rows: int) -> DataFrame:
+    """Each node in every tile where it ``lives`` or ``visits``.
+
+    A cell's tiles form a grid, of blocks of its residents by blocks of its visitors. The corner in
+    which the core would meet itself is left out.
+    """
+    visits = routed.selectExpr("*", "size(embedding) AS size", "posexplode(route) AS (step, cell)")
+    row, column = own_block("rest_rows", "core_rows"), own_block("rest_columns", "core_columns")
+    width = F.expr("rest_columns + core_columns")
+    visiting = F.transform(blocks_to_meet("rest_rows", "core_rows"), lambda at: at * width + column)
+    at_home = F.transform(
+        blocks_to_meet("rest_columns", "core_columns"), lambda at: F.col("row") * width + at
+    )
+    is_home = F.col("step") == 0
+    tiles = F.when(is_home, F.array_union(visiting, at_home)).otherwise(visiting)
+    return (
+        lookup_join(visits, checkpointed(_grids(visits, block_rows)), _CELL, "inner")
+        .withColumn("in_core", F.expr("clique <=> core"))
+        .withColumn("row", F.when(is_home, row))
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("lives", F.expr("tile DIV (rest_columns + core_columns) <=> row"))
+        .withColumn("visits", F.col("tile") % width == column)
+        .select(*_CELL, "tile", "lives", "visits", "node", "copies", "clique", "embedding", "route")
     )
-    visits = checkpointed(routed).selectExpr(
-        "*", "size(embedding) AS size", "posexplode(route) AS (step, cell)"
+
+
+def _grids(visits: DataFrame, block_rows: int) -> DataFrame:
+    """For each cell where nodes can meet: its ``core``, and the blocks of that and of the rest."""
+    largest = (
+        "max(struct(visitors, residents, clique)) "
+        f"FILTER (WHERE clique != {NO_CLIQUE} AND visitors > {block_rows}) AS core"
     )
-    cell = ["label", "size", "cell"]
-    grids = checkpointed(
-        visits.groupBy(cell)
+    return (
+        visits.groupBy(*_CELL, "clique")
         .agg(F.expr("count_if(step = 0) AS residents"), F.expr("count(*) AS visitors"))
+        .groupBy(*_CELL)
+        .agg(*(F.sum(name).alias(name) for name in ("residents", "visitors")), F.expr(largest))
         .where("residents > 0 AND visitors > 1")
-        .select(
-            *cell,
-            F.ceil(F.col("residents") / block_rows).alias("n_rows"),
-            F.ceil(F.col("visitors") / block_rows).alias("n_columns"),
+        .selectExpr(
+            *_CELL,
+            "core.clique AS core",
+            f"ceil(nvl(core.residents, 0) / {block_rows}) AS core_rows",
+            f"ceil(nvl(core.visitors, 0) / {block_rows}) AS core_columns",
+            f"ceil((residents - nvl(core.residents, 0)) / {block_rows}) AS rest_rows",
+            f"ceil((visitors - nvl(core.visitors, 0)) / {block_rows}) AS rest_columns",
         )
     )
-    own_column = "sequence(own_column, n_rows * n_columns - 1, n_columns)"
-    own_row = "sequence(own_row * n_columns, (own_row + 1) * n_columns - 1)"
-    tiles = f"if(step = 0, array_union({own_column}, {own_row}), {own_column})"
-    return (
-        lookup_join(visits, grids, cell, "inner")
-        .withColumn("own_row", F.expr("pmod(xxhash64(node), n_rows)"))
-        .withColumn("own_column", F.expr("pmod(xxhash64(node), n_columns)"))
-        .withColumn("tile", F.explode(F.expr(tiles)))
-        .withColumn("lives", F.expr("step = 0 AND tile DIV n_columns = own_row"))
-        .withColumn("visits", F.expr("tile % n_columns = own_column"))
-        .select(*cell, "tile", "lives", "visits", "node", "copies", "embedding", "route")
-    )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -224,4 +318,6 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right, routes = visitors[left], residents[right], as_matrix(tile["route"])
     # Two nodes that visit each other meet twice, and only the visit of the smaller one counts.
     counted = (left < right) | ~_visits(routes, right, routes[left, 0])
+    cliques = tile["clique"].to_numpy()
+    counted &= ~in_one_clique(cliques[left], cliques[right])
     return tally(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[counted], right[counted])

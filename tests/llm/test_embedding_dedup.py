@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pytest
 
+from tabwarden.llm import embedding_dedup
 from tabwarden.llm.embedding_dedup import Search, embedding_classes
 from tabwarden.llm.multi_index import MultiIndex
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import tile_rows, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
@@ -48,6 +50,26 @@ def test_recall_against_brute_force_and_no_link_twice_or_below_the_threshold(tab
     assert np.mean([row.component_id == reached[row.vec_id].argmax() for row in found]) > 0.99
 
 
+@pytest.mark.parametrize(("n_loose", "cell_rows"), [(0, 64), (16, 8), (16, 10_000)])
+def test_a_tight_crowd_keeps_every_link_at_a_linear_cost(table, n_loose, cell_rows):
+    random = np.random.default_rng(4)
+    spread = np.array([0.03] * 1600 + [0.2] * n_loose)
+    vectors = 1 + spread[:, None] * random.normal(size=(len(spread), 32))
+    vectors = np.concatenate([vectors, vectors[:50]])
+    labels = np.arange(len(vectors)) % 2
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    search = Search(target_recall=1, cell_rows=cell_rows, block_rows=10)
+    with tile_rows(embedding_dedup) as sent:
+        found = sorted(embedding_classes(table(VECTORS, rows).repartition(3), search).collect())
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    assert [row.n_links for row in found] == list(linked.sum(axis=1) - 1)
+    assert [row.component_id for row in found[:1600]] == list(labels[:1600])
+    # A full grid would send every vector to 159 tiles of its own cell alone.
+    assert sent[0] <= n_loose * len(rows)
+
+
 def test_odd_vectors_link_with_nothing(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
