@@ -66,6 +66,12 @@ def test_a_tight_family_keeps_every_link_at_a_linear_cost(spark, as_if_huge, n_l
     assert sent[0] < 4 * len(texts)
 
 
+def test_blocks_so_small_that_some_stay_empty_lose_no_link(spark):
+    texts = [f"{prose(family, 80)} x{copy}" for family in range(12) for copy in range(3)]
+    found = jaccard_classes(documents(spark, list(enumerate(texts))), block_texts=1)
+    assert sorted(found.collect()) == by_brute_force(texts)
+
+
 def test_the_job_agrees_with_sql(spark, small_dir, over_documents):
     expected = over_documents(jobs_sql.NEAR_COPY_CLASSES)
     assert_same_rows(jobs.find_near_copies(spark, small_dir), expected)
