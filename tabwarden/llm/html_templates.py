@@ -33,12 +33,14 @@ class Template:
     """A site's classes, the best supported first, each with its tokens in order.
 
     ``weights`` gives, for each element, the characters of prose that its slots hold per page.
-    ``repeating`` are the elements that some page has more than once.
+    ``repeating`` are the elements that some page has more than once, and ``regular`` the others
+    that nearly every page has.
     """
 
     classes: Sequence[Sequence[int]]
     weights: Mapping[int, float]
-    repeating: Sequence[int] = ()
+    repeating: frozenset[int] = frozenset()
+    regular: frozenset[int] = frozenset()
 
     @classmethod
     def deduce(cls, frequent: Iterable[Mapping], min_pages: int) -> Template:
@@ -64,16 +66,19 @@ class Template:
         for one in sorted(members, key=lambda one: (-one["support"], one["place"], one["token"])):
             classes[one["support"], one["vector"]].append(one["token"])
         weights = {token: size / tokens[token]["support"] for token, size in prose.items()}
-        repeating = sorted(one["token"] for one in elements if one["occurrences"] > one["support"])
-        return cls(list(classes.values()), weights, repeating)
+        repeating = {one["token"] for one in elements if one["occurrences"] > one["support"]}
+        most_pages = _FIXED_SHARE * tokens[0]["support"]
+        regular = {one["token"] for one in elements if one["support"] >= most_pages} - repeating
+        return cls(list(classes.values()), weights, frozenset(repeating), frozenset(regular))
 
     @classmethod
     def from_json(cls, text: str | None) -> Template:
-        classes, weights, repeating = json.loads(text) if text else ([], [], [])
-        return cls(classes, dict(weights), repeating)
+        classes, weights, *elements = json.loads(text) if text else ([], [])
+        return cls(classes, dict(weights), *map(frozenset, elements))
 
     def to_json(self) -> str:
-        return json.dumps([self.classes, sorted(self.weights.items()), self.repeating])
+        unordered = (self.weights.items(), self.repeating, self.regular)
+        return json.dumps([self.classes, *map(sorted, unordered)])
 
     def valid_tokens(self, nodes: Sequence[Node]) -> set[int]:
         """The tokens of the classes that are ordered and nested on this page."""
@@ -137,32 +142,118 @@ def rolled_up(nodes: Sequence[Node], own: Sequence[int]) -> list[int]:
 
 def main_text(nodes: Sequence[Node], template: Template) -> str:
     """The blocks in the page's main slot. If the template explains them all, it is set aside."""
-    aside = asides(nodes)
-    blocks = _article(nodes, aside, template) or _article(nodes, aside, Template([], {}))
+    blocks = _Reading(nodes, template).article() or _Reading(nodes, Template([], {})).article()
     return "\n\n".join(nodes[at].text for at in blocks)
 
 
-def _article(nodes: Sequence[Node], aside: Sequence[bool], template: Template) -> list[int]:
-    valid = template.valid_tokens(nodes)
-    free = [bool(one.text) and not (out or one.token in valid) for one, out in zip(nodes, aside)]
-    prose = rolled_up(nodes, [node.prose * own for node, own in zip(nodes, free)])
-    usual, occurrences = defaultdict(int), Counter(node.token for node in nodes)
-    for node, size in zip(nodes, prose):
-        usual[node.token] += size
-    usual |= {token: template.weights[token] for token in valid if token in template.weights}
-    repeated = {token for token, count in occurrences.items() if count > 1}
-    weights = [own if one.token in repeated else usual[one.token] for one, own in zip(nodes, prose)]
-
-    start = _main_slot(nodes, aside, prose, weights)
-    stop = next((at for at in range(start + 1, len(nodes)) if nodes[at].parent < start), len(nodes))
-    repeating = repeated.union(template.repeating)
-    blocks = _without_comments(nodes, range(start + 1, stop), free, repeating)
-    # A slot that never holds anything but links or stock texts is furniture, whatever its name.
-    blocks = [at for at in blocks if usual[nodes[nodes[at].parent].token]]
-    headlines = [at for at in range(stop) if nodes[at].text and _holder(nodes, at) == "h1"]
-    inside = [at for at in headlines if at > start and (start > 0 or not aside[at])]
-    headline = inside[:1] or [at for at in headlines if free[at]][-1:]
-    return sorted({*headline, *blocks}) if blocks else []
+class _Reading:
+    """A page held against a template. A block is ``free`` if it is no aside's and no class's."""
+
+    def __init__(self, nodes: Sequence[Node], template: Template) -> None:
+        self.nodes, self.template, self.aside = nodes, template, asides(nodes)
+        valid = template.valid_tokens(nodes)
+        shown = [bool(node.text) and not aside for node, aside in zip(nodes, self.aside)]
+        self.free = [own and node.token not in valid for node, own in zip(nodes, shown)]
+        self.fixed_texts = rolled_up(nodes, [own != free for own, free in zip(shown, self.free)])
+        self.prose = rolled_up(nodes, [node.prose * own for node, own in zip(nodes, self.free)])
+        occurrences = Counter(node.token for node in nodes)
+        self.repeated = {token for token, count in occurrences.items() if count > 1}
+        self.usual, self.children = defaultdict(int), defaultdict(list)
+        for at, node in enumerate(nodes):
+            self.usual[node.token] += self.prose[at]
+            if at and not self.aside[at]:
+                self.children[node.parent].append(at)
+        self.usual |= {token: template.weights[token] for token in template.weights.keys() & valid}
+        self.is_headline = self._headlines()
+
+    def article(self) -> list[int]:
+        """The article's blocks, with its headline."""
+        nodes, start = self.nodes, self._main_slot()
+        after = (at for at in range(start + 1, len(nodes)) if nodes[at].parent < start)
+        stop, appended = next(after, len(nodes)), self._appendices(start)
+        for at in range(start + 1, stop):
+            if nodes[at].parent in appended:
+                appended.add(at)
+        slot = [at for at in range(start + 1, stop) if at not in appended]
+        blocks = _without_comments(nodes, slot, self.free, self.repeated | self.template.repeating)
+        # A slot that never holds anything but links or stock texts is furniture, whatever its name.
+        blocks = [at for at in blocks if self.usual[nodes[nodes[at].parent].token]]
+        texts = (at for at in range(stop) if nodes[at].text)
+        headlines = [at for at in texts if self.is_headline[nodes[at].parent]]
+        inside = [at for at in headlines if at > start and (start > 0 or not self.aside[at])]
+        headline = inside[:1] or [at for at in headlines if self.free[at]][-1:]
+        return sorted({*headline, *blocks}) if blocks else []
+
+    def _headlines(self) -> list[bool]:
+        """Which nodes are an h1 or, if none has words of its own, the template's first such h2."""
+        filled = [node for node, size in zip(self.nodes, self.prose) if size]
+        second = [one for one in filled if one.tag == "h2" and one.token in self.template.regular]
+        if second and all(node.tag != "h1" for node in filled):
+            return [node is second[0] for node in self.nodes]
+        return [node.tag == "h1" for node in self.nodes]
+
+    def _main_slot(self) -> int:
+        """Descend from the page as long as one element outweighs all its siblings."""
+        nodes, prose = self.nodes, self.prose
+        headline = rolled_up(nodes, [size * own for size, own in zip(prose, self.is_headline)])
+        landmarks = (node.tag in ("article", "main") for node in nodes)
+        marked = rolled_up(nodes, [own and not aside for own, aside in zip(landmarks, self.aside)])
+
+        def claim(at: int) -> float:
+            return self._weight(at) * _CUE_FACTOR ** (bool(headline[at]) + bool(marked[at]))
+
+        at = 0
+        while nodes[at].tag != "article":
+            children = self.children[at]
+            titles = [c for c in children if 0 < headline[c] == prose[c] and not marked[c]]
+            boxes = (c for c in children if nodes[c].tag in _CONTAINERS and c not in titles[:1])
+            best = max(boxes, key=claim, default=0)
+            others = [child for child in children if child != best and prose[child]]
+            if not best or claim(best) <= sum(map(self._weight, others)):
+                break
+            # Paragraphs or a headline beside an element, or more of its kind, are of its article.
+            alike = [nodes[c].token == nodes[best].token for c in others]
+            beside = any(alike) or any(nodes[c].tag in ("", "p") for c in others) or (at and titles)
+            leads = marked[best] or (headline[best] and nodes[best].tag != "section")
+            if beside and not leads:
+                break
+            # A headline with its lead may be followed by the body in a box of its own.
+            heavier = (c for c in others if c > best and self._weight(c) > self._weight(best))
+            if not marked[best] and any(map(self._is_plain_prose, heavier)):
+                break
+            at = best
+        return at
+
+    def _appendices(self, slot: int) -> set[int]:
+        """The template's boxes, such as comments or a sidebar, after a slot's last paragraph.
+
+        A box that usually outweighs those paragraphs is none: it is the body, and they its lead.
+        """
+        nodes, children = self.nodes, self.children[slot]
+        body = [at for at in children if self._is_paragraph(at) or self._is_plain_prose(at)]
+        weight = sum(self.usual[token] for token in {nodes[at].token for at in body})
+        later = children[children.index(body[-1]) + 1 :] if body else []
+        lighter = (at for at in later if self.usual[nodes[at].token] < weight)
+        boxes = (at for at in lighter if nodes[at].tag in ("div", "section"))
+        return {
+            at
+            for at in boxes
+            if nodes[at].token in self.template.regular
+            or (self.fixed_texts[at] and nodes[at].token not in self.template.repeating)
+        }
+
+    def _is_paragraph(self, at: int) -> bool:
+        node = self.nodes[at]
+        return node.tag == "p" and node.token in self.template.repeating and self.prose[at] > 0
+
+    def _is_plain_prose(self, at: int) -> bool:
+        """Whether an element holds a run of paragraphs, and no label of the template."""
+        return not self.fixed_texts[at] and any(map(self._is_paragraph, self.children[at]))
+
+    def _weight(self, at: int) -> float:
+        """The prose that an element usually has, or its own if the page has several like it."""
+        token = self.nodes[at].token
+        return self.prose[at] if token in self.repeated else self.usual[token]
 
 
 def _holder(nodes: Sequence[Node], at: int) -> str:
@@ -170,7 +261,7 @@ def _holder(nodes: Sequence[Node], at: int) -> str:
 
 
 def _without_comments(
-    nodes: Sequence[Node], slot: range, free: Sequence[bool], repeating: Collection[int]
+    nodes: Sequence[Node], slot: Sequence[int], free: Sequence[bool], repeating: Collection[int]
 ) -> list[int]:
     """A slot's free blocks, less repeating boxes of a label and a text after its first prose."""
     box_of = defaultdict(int)
@@ -187,35 +278,3 @@ def _without_comments(
             kept += [first, *rest]
             begun = begun or bool(rest) or not is_heading
     return kept
-
-
-def _main_slot(
-    nodes: Sequence[Node], aside: Sequence[bool], prose: Sequence[int], weights: Sequence[float]
-) -> int:
-    """Descend from the page as long as one element outweighs all its siblings."""
-    children = defaultdict(list)
-    for at in range(1, len(nodes)):
-        if not aside[at]:
-            children[nodes[at].parent].append(at)
-    headline = rolled_up(nodes, [size * (node.tag == "h1") for node, size in zip(nodes, prose)])
-    landmarks = [node.tag in ("article", "main") and not out for node, out in zip(nodes, aside)]
-    marked = rolled_up(nodes, landmarks)
-
-    def claim(at: int) -> float:
-        return weights[at] * _CUE_FACTOR ** (bool(headline[at]) + bool(marked[at]))
-
-    at = 0
-    while nodes[at].tag != "article":
-        titles = [c for c in children[at] if 0 < headline[c] == prose[c] and not marked[c]]
-        boxes = (c for c in children[at] if nodes[c].tag in _CONTAINERS and c not in titles[:1])
-        best = max(boxes, key=claim, default=0)
-        others = [child for child in children[at] if child != best and prose[child]]
-        if not best or claim(best) <= sum(weights[child] for child in others):
-            break
-        # Paragraphs or a headline beside an element, or more of its kind, are one article with it.
-        alike = (nodes[c].tag in ("", "p") or nodes[c].token == nodes[best].token for c in others)
-        leads = marked[best] or (headline[best] and nodes[best].tag != "section")
-        if (any(alike) or (at and titles)) and not leads:
-            break
-        at = best
-    return at

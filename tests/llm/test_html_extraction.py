@@ -49,6 +49,39 @@ def test_the_template_tells_articles_from_unlabelled_furniture(table, as_if_huge
     assert all(alone(page) != text for page, text in zip(pages, texts))
 
 
+# Made-up layouts, in none of which a name or a tag says what is the article.
+LAYOUTS = {
+    "flat": "<h1>{title}</h1>{lead}{rest}<div class=a>{signed}</div><div class=b>{teaser}</div>",
+    "boxes": "<div><h2>{title}</h2>{lead}{rest}</div><div><h3>Talk</h3>{plain}</div>",
+    "table": "<table><tr><td><h2>{title}</h2>{lead}{rest}<td>{teaser}<tr><td>{signed}</table>",
+    "inside": "<article><h1>{title}</h1>{lead}{rest}<section><h3>Talk</h3>{plain}</article>",
+    "split": "<div class=a><h1>{title}</h1>{lead}</div><div class=b>{rest}</div><div>{teaser}",
+    "folded": "<div><h1>{title}</h1>{lead}<div class=a>{rest}</div><div>{teaser}</div></div>",
+    "chatty": "<div class=a><h2>{title}</h2>{lead}{rest}</div><div>{signed}{signed}{signed}</div>",
+}
+
+
+def test_articles_are_found_whole_and_alone_in_many_layouts(table):
+    rows, expected = [], {}
+    for number in range(40):
+        title, lead, *rest = blocks = [prose((number, at), 30) for at in range(3 + number % 4)]
+        comments = [prose((number, at, "comment"), 25) for at in range(number % 5)]
+        fields = {
+            "title": title,
+            "lead": f"<p>{lead}</p>",
+            "rest": "".join(f"<p>{block}</p>" for block in rest),
+            "plain": "".join(f"<p>{one}</p>" for one in comments),
+            "signed": "".join(f"<div>{prose(one, 2)}<p>{one}</p></div>" for one in comments),
+            "teaser": f"<p>{prose((number, 'teaser'), 20)}</p>",
+        }
+        for name, layout in LAYOUTS.items():
+            url = f"https://{name}.example/{number}"
+            rows.append((len(rows), url, layout.format(**fields)))
+            expected[url] = "\n\n".join(blocks)
+    found = extract_main_text(table(PAGES, rows)).collect()
+    assert {row.url: row.text for row in found} == expected
+
+
 def test_copies_of_a_page_are_no_template_and_odd_rows_are_kept(table):
     page = "<div><h1>Title</h1><p>Only story.</p></div>"
     long = [prose(at, 20) for at in range(10_000)]
