@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. The operators' docstrings say what becomes of
-null, empty and repeated rows; a stage that is given no rows returns none.
+null, empty and repeated rows; a stage that is given no rows returns none. The stages that send
+texts to Python make the session's Arrow batches small, which bounds memory and changes no result.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwarden.llm.batches import limit_batches
 from tabwarden.llm.jaccard_join import keep_one_per_class
 from tabwarden.llm.jobs import END_ID, SOURCE_WEIGHTS, TOKENIZER
 from tabwarden.llm.language import fit_language_model, keep_identified
@@ -27,16 +29,19 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts and texts without a letter go. A null ``lang`` is no reason to go, but if no document
     names a language, none can be identified and none stays.
     """
+    limit_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines seen before, drop documents that had nothing else, and recount the rest."""
+    limit_batches(spark)
     return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of copies and near copies, one with the smallest id."""
+    limit_batches(spark)
     return keep_one_per_class(docs)
 
 
@@ -47,6 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give the pieces of sequences of 2048 ids."""
+    limit_batches(spark)
     return pack_documents(docs, load_vocabulary(spark, TOKENIZER, by_word=True), END_ID)
 
 

@@ -5,21 +5,43 @@ Segments of a flat array are described by ``bounds``: segment i is ``bounds[i]:b
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times the size of their text, so batches are taken in slices.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on send Python small batches, unless the session has chosen their size itself.
+
+    Every task holds several copies of a batch outside the heap. At Spark's default size, those of
+    whole texts take much of an executor's overhead memory.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of rows that each hold less than ``max_bytes`` of text before their last row."""
     _, bounds = utf8(texts)
@@ -32,7 +54,9 @@ def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of a text column."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column], max_bytes))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch[column], max_bytes))
+        release_memory()
 
 
 def per_text(
@@ -41,7 +65,9 @@ def per_text(
     """A column function that applies ``function`` to slices of texts, none of which is null."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_bytes)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)
 

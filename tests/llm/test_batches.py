@@ -4,8 +4,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabwarden.llm.batches import find_words, hash_spans, slices, utf8
+from tabwarden.llm.batches import BATCH_SETTING, find_words, hash_spans, limit_batches, slices, utf8
 from tabwarden.llm.minhash import shingle_sets
+from tests import support
 
 TEXTS = st.lists(st.text("ab\0é \n\t\x0b\x1c\xa0", max_size=40), min_size=1, max_size=6)
 
@@ -34,3 +35,20 @@ def test_a_slice_ends_after_a_long_text():
     texts = pa.array(["a", "b" * 5000, "c", "d"])
     assert list(slices(texts, 1000)) == [slice(0, 2), slice(2, 4)]
     assert list(slices(texts[:0])) == []
+
+
+def test_batches_are_small_unless_the_session_chose_their_size(spark):
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000 + int(id)) AS text")
+
+    def largest_batch():
+        sizes = texts.mapInArrow(
+            lambda batches: (pa.record_batch({"n": [len(one)]}) for one in batches), "n bigint"
+        )
+        return max(support.column(sizes, "n"))
+
+    with support.settings(spark, {BATCH_SETTING: "64m"}):
+        limit_batches(spark)
+        assert largest_batch() == 200
+        spark.conf.unset(BATCH_SETTING)
+        limit_batches(spark)
+        assert largest_batch() < 50
