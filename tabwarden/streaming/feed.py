@@ -11,7 +11,7 @@ from tabwarden.functions.sql import count_true, is_missing, is_outside
 from tabwarden.operators.cells import category_counts
 from tabwarden.operators.columns import fields_of, keep_columns
 from tabwarden.spec import DatasetSpec
-from tabwarden.streaming.runner import collapse_copies, first_deliveries
+from tabwarden.streaming.runner import first_deliveries
 
 
 def daily_quality(live_rows: DataFrame, spec: DatasetSpec, late_after_hours: int) -> DataFrame:
@@ -32,11 +32,11 @@ def daily_quality(live_rows: DataFrame, spec: DatasetSpec, late_after_hours: int
         "to_date(coalesce(observed_at, received_at)) AS event_date",
         *(f"{counter} AS {name}" for name, counter in per_request.items()),
     )
-    arrivals = collapse_copies(counters, "request_id")
-    requests = arrivals.drop("deliveries").dropDuplicates(["request_id"])
+    requests = first_deliveries(counters, "request_id")
+    arrivals = counters.selectExpr("event_date", "1 AS deliveries")
     percentage = rounded_ratio("100 * total_nulls", f"{len(spec.features)} * total_rows", 2)
     return (
-        requests.unionByName(arrivals.select("event_date", "deliveries"), allowMissingColumns=True)
+        requests.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("event_date")
         .agg(*(F.sum(name).alias(name) for name in (*per_request, "deliveries")))
         .selectExpr(
