@@ -43,25 +43,19 @@ def for_each_batch(
     run(stream.sparkSession, writer, folder, interval)
 
 
-def collapse_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` within each Arrow batch, and count its copies in ``deliveries``.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however late it comes again. The state holds the keys and nothing else.
 
-    Deduplicating a stream has no map-side step of its own, so without this a row that is
-    redelivered millions of times would travel to a single task millions of times.
+    Deduplicating a stream has no map-side step of its own, so copies are first dropped within each
+    Arrow batch. Otherwise a row redelivered millions of times would travel to one task as often.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch[key].to_numpy(zero_copy_only=False)
-            _, first, copies = np.unique(keys, return_index=True, return_counts=True)
-            yield batch.take(first).append_column("deliveries", pa.array(copies, pa.int64()))
-
-    return stream.mapInArrow(collapse, f"{stream.schema.toNullable().toDDL()}, deliveries bigint")
+            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first)
 
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once, however late it comes again. The state holds the keys and nothing else."""
-    return collapse_copies(stream, key).drop("deliveries").dropDuplicates([key])
+    return stream.mapInArrow(collapse, stream.schema.toNullable().toDDL()).dropDuplicates([key])
 
 
 @contextmanager
