@@ -2,23 +2,24 @@
 
 The first scan counts tokens. A token's occurrence vector over a host's pages is summed up in one
 order-free hash, so the counts combine before the shuffle, and a host with a third of all pages
-costs what its pages cost. Only its frequent tokens meet in one task. The second scan applies the
-templates.
+costs what its pages cost. Classes are formed by grouping on that hash. A class's tokens all stand
+on one page, so no task gathers a host. The last scan holds each page against its own classes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tabwarden.llm.batches import sliced
 from tabwarden.llm.documents import text_or_empty
-from tabwarden.llm.html_templates import Template, asides, main_text, rolled_up
+from tabwarden.llm.html_templates import FIXED_SHARE, Template, asides, main_text, rolled_up
 from tabwarden.llm.html_tokens import page_nodes
 from tabwarden.operators.joins import lookup_join, small_lookup_join
 from tabwarden.runtime import checkpointed
@@ -26,38 +27,47 @@ from tabwarden.runtime import checkpointed
 BROADCAST_BYTES = 32 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
-_COUNTS = ("page", "content", "token", "parent", "is_text", "occurrences", "place", "prose")
+_SUMS = ("occurrences", "place", "prose", "page_prose")
+_COUNTS = ("page", "content", "token", "parent", "is_text", *_SUMS)
+# A slot rotates stock texts if they fill this much of it, unless it fills this much of its pages.
+_STOCK_SHARE, _BODY_SHARE = 0.6, 0.25
+# What a class takes in a worker's memory besides its text.
+_ENTRY_BYTES = 250
+_CACHED_TEMPLATES = 64
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
-    """``host`` and ``template``, as JSON, for every host with at least ``min_pages`` pages.
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """A row per class: its ``host``, its first ``token`` and its ``members`` as JSON.
 
-    A token is frequent if it is on several pages, and on ``min_share`` of its host's. A host
-    therefore has at most ``1 / min_share`` times as many as its average page has tokens.
+    An element or a fixed text must be on ``min_pages`` pages, and a stock text on two, however
+    many other pages the host has.
     """
-    hosted = _hosted(pages).where("host != ''")
     columns = ", ".join(["host string", *(f"{name} bigint" for name in _COUNTS)])
     tokens = checkpointed(
-        hosted.select("host", "html", F.xxhash64("page_id", "url", "html").alias("page"))
+        _hosted(pages)
+        .where("host != ''")
+        .select("host", "html", "page")
         .mapInArrow(_count_tokens, columns)
         .groupBy("host", "token", "parent", "is_text")
         .agg(
             F.expr("count(*) AS support"),
-            F.expr("sum(hash(page, occurrences)) AS vector"),
+            F.expr("xxhash64(sum(hash(page, occurrences)), min(page)) AS vector"),
             F.expr("min(content) != max(content) AS varied"),
-            *(F.sum(name).alias(name) for name in ("occurrences", "place", "prose")),
+            *(F.sum(name).alias(name) for name in _SUMS),
         )
-        .where("support > 1")
+        # A text that is frequent only because one page is copied is no evidence of a template.
+        .where(f"if(is_text = 1, varied, support >= {max(min_pages, 2)})")
+    )
+    elements = tokens.where("is_text = 0")
+    texts = checkpointed(_template_texts(tokens.where("is_text = 1"), elements, min_pages))
+    member = F.struct("place", "token", "support", "weight", "repeating")
+    return (
+        _weighed(elements, texts)
+        .unionByName(texts, allowMissingColumns=True)
+        .groupBy("host", "support", "vector")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .selectExpr("host", "members[0].token AS token", "to_json(members) AS members")
     )
-    sizes = tokens.where("token = 0").selectExpr("host", "support AS n_pages")
-    sized = small_lookup_join(tokens, sizes.where(F.col("n_pages") >= min_pages), ["host"], "inner")
-
-    def deduce(frequent: pa.Table) -> pa.Table:
-        template = Template.deduce(frequent.to_pylist(), min_pages)
-        return pa.table({"host": frequent["host"][:1], "template": [template.to_json()]})
-
-    hosts = sized.where(F.col("support") >= min_share * F.col("n_pages")).groupBy("host")
-    return hosts.applyInArrow(deduce, "host string, template string")
 
 
 def extract_main_text(
@@ -68,7 +78,7 @@ def extract_main_text(
     The text is the article's blocks, headline included, in page order and joined by blank lines,
     with character references decoded and white space collapsed. Without ``templates`` they are
     deduced from the pages. They are broadcast if they fit ``broadcast_bytes``, and otherwise joined
-    with large hosts salted.
+    with the pages' tokens, which takes one more scan and shuffles the pages.
 
     A page without a template, because its host is small or its URL null, is judged by its own
     markup. Null html, or a page without an article, gives an empty text. Long pages are read whole.
@@ -76,18 +86,98 @@ def extract_main_text(
     are ignored, and no rows give no rows.
     """
     templates = checkpointed(deduce_templates(pages) if templates is None else templates)
-    (size,) = templates.selectExpr("sum(octet_length(host) + octet_length(template))").first()
-    if (size or 0) <= broadcast_bytes:
-        matched = _hosted(pages).join(F.broadcast(templates), "host", "left")
-    else:
-        matched = lookup_join(_hosted(pages), templates, ["host"])
-    text = F.arrow_udf(_extract, "string")("html", "template")
-    return matched.select("page_id", "url", text.alias("text"))
+    entry_bytes = F.octet_length("host") + F.octet_length("members") + _ENTRY_BYTES
+    (size,), hosted = templates.agg(F.sum(entry_bytes)).first(), _hosted(pages)
+    if (size or 0) > broadcast_bytes:
+        matched = lookup_join(hosted, _page_templates(hosted, templates), ["host", "page"])
+        text = F.arrow_udf(_extract_joined, "string")("html", "template")
+        return matched.select("page_id", "url", text.alias("text"))
+
+    classes = {}
+    for host, token, members in templates.select("host", "token", "members").collect():
+        classes.setdefault(host, {})[token] = members
+
+    @F.arrow_udf("string")
+    def extract(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        return _extract(htmls, hosts, classes)
+
+    return hosted.select("page_id", "url", extract("html", "host").alias("text"))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
-    return pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
+    hosted = pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
+    return hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))
+
+
+def _template_texts(texts: DataFrame, elements: DataFrame, min_pages: int) -> DataFrame:
+    """The texts that are fixed, or the stock of a ``rotating`` slot such as an advert box."""
+    slot = ["host", "parent"]
+    slots = elements.selectExpr(
+        "host",
+        "token AS parent",
+        "prose AS slot_prose",
+        f"greatest({min_pages}, {FIXED_SHARE} * support) AS needed",
+        f"prose >= {_BODY_SHARE} * page_prose AS in_body",
+    )
+    # What always comes with a passage of the body, like a reprint's headline, is of that article.
+    reprinted = F.bool_or(F.expr("in_body AND support < needed"))
+    texts = checkpointed(
+        small_lookup_join(texts, slots, slot, "inner")
+        .withColumn("reprinted", reprinted.over(Window.partitionBy("host", "support", "vector")))
+        .where("support >= needed OR NOT reprinted")
+    )
+    rotating = checkpointed(
+        texts.where("NOT in_body")
+        .groupBy(*slot)
+        .agg(F.expr(f"sum(prose) >= {_STOCK_SHARE} * max(slot_prose) AS rotating"))
+        .where("rotating")
+    )
+    return small_lookup_join(texts, rotating, slot).where("rotating OR support >= needed")
+
+
+def _weighed(elements: DataFrame, texts: DataFrame) -> DataFrame:
+    """The elements with their ``weight``: the prose per page that ``texts`` leave unexplained."""
+    key = ["host", "token"]
+    sums = checkpointed(
+        texts.groupBy("host", F.col("parent").alias("token")).agg(
+            F.expr("sum(prose) AS explained"), F.expr("bool_or(rotating) AS rotating")
+        )
+    )
+    # Each pass hands the sums to an ancestor, and then looks twice as far up.
+    links = elements.where("token != 0").selectExpr(*key, "parent AS above")
+    while n_links := links.count():
+        handed = small_lookup_join(sums, links, key, "inner", n_links)
+        handed = handed.selectExpr("host", "above AS token", "explained", "false AS rotating")
+        sums = checkpointed(
+            sums.unionByName(handed)
+            .groupBy(*key)
+            .agg(F.expr("sum(explained) AS explained"), F.expr("bool_or(rotating) AS rotating"))
+        )
+        onward = links.toDF("host", "above", "beyond")
+        links = small_lookup_join(links, onward, ["host", "above"], "inner", n_links)
+        links = checkpointed(links.selectExpr(*key, "beyond AS above"))
+    weight = F.expr("if(rotating, 0, prose - nvl(explained, 0)) / support")
+    return small_lookup_join(elements, sums, key).withColumns(
+        {"weight": weight, "repeating": F.expr("occurrences > support")}
+    )
+
+
+def _page_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """``host``, ``page`` and ``template``: the classes that begin on the page, as JSON."""
+
+    @F.arrow_udf("array<bigint>")
+    def tokens(htmls: pa.Array) -> pa.Array:
+        distinct = [list({node.token for node in page_nodes(html.as_py())}) for html in htmls]
+        return pa.array(distinct, pa.list_(pa.int64()))
+
+    listed = checkpointed(hosted.select("host", "page", tokens("html").alias("tokens")))
+    uses = listed.selectExpr("host", "page", "explode(tokens) AS token")
+    return (
+        lookup_join(uses, templates, ["host", "token"], "inner")
+        .groupBy("host", "page")
+        .agg(F.expr("concat('[', array_join(collect_set(members), ','), ']') AS template"))
+    )
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +204,21 @@ def _page_counts(html: str) -> Iterator[tuple]:
         prose[node.token] += size
     for token, at in first.items():
         parent, is_text = nodes[nodes[at].parent].token, int(not nodes[at].tag)
-        yield content, token, parent, is_text, occurrences[token], at, prose[token]
+        yield content, token, parent, is_text, occurrences[token], at, prose[token], prose[0]
+
+
+def _extract(
+    pages: pa.Array, hosts: pa.Array, classes: Mapping[str, Mapping[int, str]]
+) -> pa.Array:
+    parsed, texts = lru_cache(_CACHED_TEMPLATES)(Template.from_json), []
+    for html, host in zip(pages, hosts.to_pylist()):
+        nodes, known = page_nodes(html.as_py()), classes.get(host, {})
+        own = sorted({node.token for node in nodes if node.token in known})
+        texts.append(main_text(nodes, parsed(f"[{','.join(map(known.get, own))}]")))
+    return pa.array(texts, pa.string())
 
 
-def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    encoded = templates.dictionary_encode(null_encoding="encode")
-    distinct = [Template.from_json(text) for text in encoded.dictionary.to_pylist()]
-    pairs = zip(pages, encoded.indices.to_pylist())
-    texts = [main_text(page_nodes(html.as_py()), distinct[at]) for html, at in pairs]
+def _extract_joined(pages: pa.Array, templates: pa.Array) -> pa.Array:
+    parsed, pairs = lru_cache(_CACHED_TEMPLATES)(Template.from_json), zip(pages, templates)
+    texts = [main_text(page_nodes(html.as_py()), parsed(own.as_py())) for html, own in pairs]
     return pa.array(texts, pa.string())

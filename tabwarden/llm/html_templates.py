@@ -1,4 +1,4 @@
-"""Deduce a site's template from how its tokens occur, and read the article out of its slots.
+"""Hold a page against its site's template, and read the article out of the slots.
 
 Tokens that a template writes together occur equally often on every page. Tokens with the same
 occurrence vector therefore form an equivalence class. A class is valid on a page if its tokens come
@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
 from tabwarden.llm.html_tokens import ASIDE_TAGS, Node
 
-# A text is the template's if it comes with its element on this share of pages.
-_FIXED_SHARE = 0.8
-# A slot rotates stock texts if they fill this much of it, unless it has this much of all prose.
-_STOCK_SHARE, _BODY_SHARE = 0.6, 0.25
+# A text is fixed if it comes with its element on this share of pages, and an element regular if it
+# comes with its layout as often.
+FIXED_SHARE = 0.8
 # The longest label, such as a name and a date, with which a reader's comment opens.
 _LABEL_CHARS = 40
 # By how much a headline, and by how much an article or main element, raise an element's claim.
@@ -30,55 +29,34 @@ _CONTAINERS = frozenset("article center div form main section table tbody td tr"
 
 @dataclass(frozen=True)
 class Template:
-    """A site's classes, the best supported first, each with its tokens in order.
+    """The classes that bear on a page, the best supported first, each with its tokens in order.
 
-    ``weights`` gives, for each element, the characters of prose that its slots hold per page.
-    ``repeating`` are the elements that some page has more than once, and ``regular`` the others
-    that nearly every page has.
+    For each element, ``weights`` gives the characters of prose that its slots hold per page, and
+    ``supports`` the number of its pages. ``repeating`` are those that some page has more than once.
     """
 
     classes: Sequence[Sequence[int]]
     weights: Mapping[int, float]
     repeating: frozenset[int] = frozenset()
-    regular: frozenset[int] = frozenset()
-
-    @classmethod
-    def deduce(cls, frequent: Iterable[Mapping], min_pages: int) -> Template:
-        """From the statistics of a site's frequent tokens, as ``html_extraction`` gathers them."""
-        tokens = {one["token"]: one for one in frequent}
-        elements = [one for one in tokens.values() if not one["is_text"]]
-        elements = [one for one in elements if one["support"] >= min_pages]
-        prose = {one["token"]: one["prose"] for one in elements}
-        # A text that is frequent only because one page is copied is no evidence of a template.
-        texts = [one for one in tokens.values() if one["is_text"] and one["varied"]]
-        texts = [one for one in texts if one["parent"] in prose]
-        rotating, members = _rotating_slots(texts, prose), list(elements)
-        for text in texts:
-            element = text["parent"]
-            needed = max(min_pages, _FIXED_SHARE * tokens[element]["support"])
-            if element in rotating or text["support"] >= needed:
-                members.append(text)
-                while element:
-                    prose[element] -= text["prose"]
-                    element = tokens[element]["parent"]
-        prose |= dict.fromkeys(rotating, 0)
-        classes = defaultdict(list)
-        for one in sorted(members, key=lambda one: (-one["support"], one["place"], one["token"])):
-            classes[one["support"], one["vector"]].append(one["token"])
-        weights = {token: size / tokens[token]["support"] for token, size in prose.items()}
-        repeating = {one["token"] for one in elements if one["occurrences"] > one["support"]}
-        most_pages = _FIXED_SHARE * tokens[0]["support"]
-        regular = {one["token"] for one in elements if one["support"] >= most_pages} - repeating
-        return cls(list(classes.values()), weights, frozenset(repeating), frozenset(regular))
+    supports: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str | None) -> Template:
-        classes, weights, *elements = json.loads(text) if text else ([], [])
-        return cls(classes, dict(weights), *map(frozenset, elements))
-
-    def to_json(self) -> str:
-        unordered = (self.weights.items(), self.repeating, self.regular)
-        return json.dumps([self.classes, *map(sorted, unordered)])
+        """From a list of classes, each as ``html_extraction`` writes it."""
+        found = json.loads(text or "[]")
+        found.sort(key=lambda own: (-own[0]["support"], own[0]["place"], own[0]["token"]))
+        elements = [one for members in found for one in members if "weight" in one]
+        return cls(
+            [[one["token"] for one in members] for members in found],
+            {one["token"]: one["weight"] for one in elements},
+            frozenset(one["token"] for one in elements if one["repeating"]),
+            {one["token"]: one["support"] for one in elements},
+        )
+
+    def regular(self, body: int) -> set[int]:
+        """The elements that come once, on nearly as many pages as the element ``body`` or more."""
+        most_pages = FIXED_SHARE * self.supports.get(body, 0)
+        return {token for token, n in self.supports.items() if n >= most_pages} - self.repeating
 
     def valid_tokens(self, nodes: Sequence[Node]) -> set[int]:
         """The tokens of the classes that are ordered and nested on this page."""
@@ -109,18 +87,6 @@ class Template:
         return begun[-1][0] if begun else None
 
 
-def _rotating_slots(texts: Iterable[Mapping], prose: Mapping[int, int]) -> set[int]:
-    """The elements that, like advert boxes, mostly show texts which other pages show too."""
-    stock = Counter()
-    for text in texts:
-        stock[text["parent"]] += text["prose"]
-    return {
-        element
-        for element, size in stock.items()
-        if size >= _STOCK_SHARE * prose[element] and prose[element] < _BODY_SHARE * prose[0]
-    }
-
-
 def asides(nodes: Sequence[Node]) -> list[bool]:
     """Which nodes lie in a declared aside. A wrapper of the headline and most prose is none."""
     prose = rolled_up(nodes, [node.prose for node in nodes])
@@ -164,6 +130,7 @@ class _Reading:
             if at and not self.aside[at]:
                 self.children[node.parent].append(at)
         self.usual |= {token: template.weights[token] for token in template.weights.keys() & valid}
+        self.regular = template.regular(self._body())
         self.is_headline = self._headlines()
 
     def article(self) -> list[int]:
@@ -184,10 +151,17 @@ class _Reading:
         headline = inside[:1] or [at for at in headlines if self.free[at]][-1:]
         return sorted({*headline, *blocks}) if blocks else []
 
+    def _body(self) -> int:
+        """The template's heaviest element with free text. The pages that have it are one layout."""
+        nodes = self.nodes
+        holders = (nodes[node.parent].token for node, free in zip(nodes, self.free) if free)
+        known = (token for token in holders if token in self.template.weights)
+        return max(known, key=self.template.weights.get, default=0)
+
     def _headlines(self) -> list[bool]:
         """Which nodes are an h1 or, if none has words of its own, the template's first such h2."""
         filled = [node for node, size in zip(self.nodes, self.prose) if size]
-        second = [one for one in filled if one.tag == "h2" and one.token in self.template.regular]
+        second = [one for one in filled if one.tag == "h2" and one.token in self.regular]
         if second and all(node.tag != "h1" for node in filled):
             return [node is second[0] for node in self.nodes]
         return [node.tag == "h1" for node in self.nodes]
@@ -238,7 +212,7 @@ class _Reading:
         return {
             at
             for at in boxes
-            if nodes[at].token in self.template.regular
+            if nodes[at].token in self.regular
             or (self.fixed_texts[at] and nodes[at].token not in self.template.repeating)
         }
 

@@ -20,7 +20,7 @@ UNLABELLED = """<html><body><div class="k1"><div class="k2">{motto}</div>
 <div class="k6">{comments}</div></div></body></html>"""
 
 
-def unlabelled_page(number):
+def unlabelled_page(number, n_adverts=2):
     blocks = [prose((number, at), 5 + 20 * (number % 3)) for at in range(2 + number % 4)]
     if number % 3 == 0:
         blocks.append("Several articles quote this line.")
@@ -29,7 +29,7 @@ def unlabelled_page(number):
         motto=prose("motto", 300),
         teaser=prose(("teaser", number), 6),
         title=blocks[0],
-        advert=prose(("advert", number % 2), 12),
+        advert=prose(("advert", number % n_adverts), 12),
         paragraphs="".join(f"<p>{block}</p>" for block in blocks[1:]),
         comments="".join(f"<div><p>{prose((at, number, 1), 25)}</div>" for at in range(number % 5)),
     )
@@ -82,6 +82,39 @@ def test_articles_are_found_whole_and_alone_in_many_layouts(table):
     assert {row.url: row.text for row in found} == expected
 
 
+def wrong_on_one_host(table, cases, **options):
+    """The numbers of the pairs of page and article for which another text comes out."""
+    rows = [(at, f"https://large.example/{at}", page) for at, (page, _) in enumerate(cases)]
+    found = sorted(extract_main_text(table(PAGES, rows).repartition(3), **options).collect())
+    return [row.page_id for row, (_, text) in zip(found, cases, strict=True) if row.text != text]
+
+
+def story_page(layout, number, **fields):
+    title, *rest = blocks = [prose((layout, number, at), 30 if at else 8) for at in range(4)]
+    body = "".join(f"<p>{block}</p>" for block in rest)
+    return layout.format(title=title, body=body, **fields), "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_layouts_on_a_fiftieth_of_a_host_keep_their_templates(table, broadcast_bytes):
+    boxed = "<div class=z><h2>{title}</h2>{body}<div>{teaser}</div></div>"
+    cases = [unlabelled_page(at) for at in range(60)]
+    cases += [story_page(boxed, at, teaser=prose((at, "teaser"), 20)) for at in range(60)]
+    cases += [story_page("<article><h1>{title}</h1>{body}</article>", at) for at in range(2880)]
+    assert wrong_on_one_host(table, cases, broadcast_bytes=broadcast_bytes) == []
+
+
+@pytest.mark.parametrize("n_adverts", [25, 250])
+def test_adverts_go_however_many_rotate(table, n_adverts):
+    assert wrong_on_one_host(table, [unlabelled_page(at, n_adverts) for at in range(1000)]) == []
+
+
+def test_reprinted_articles_keep_their_headlines(table):
+    layout = "<div class=a><h1>{title}</h1>{body}</div><div class=b>{teaser}</div>"
+    cases = [story_page(layout, at // 4, teaser=prose((at, "teaser"), 9)) for at in range(200)]
+    assert wrong_on_one_host(table, cases) == []
+
+
 def test_copies_of_a_page_are_no_template_and_odd_rows_are_kept(table):
     page = "<div><h1>Title</h1><p>Only story.</p></div>"
     long = [prose(at, 20) for at in range(10_000)]
