@@ -15,7 +15,7 @@ from tabwarden.llm.batches import limit_batches
 from tabwarden.llm.jaccard_join import keep_one_per_class
 from tabwarden.llm.jobs import END_ID, SOURCE_WEIGHTS, TOKENIZER
 from tabwarden.llm.language import fit_language_model, keep_identified
-from tabwarden.llm.line_dedup import remove_repeated_lines
+from tabwarden.llm.line_dedup import MIN_COPIES, remove_repeated_lines
 from tabwarden.llm.mixing import Mix, cyclic_weights, mix_documents
 from tabwarden.llm.packing import pack_documents
 from tabwarden.llm.tokenizing import load_vocabulary
@@ -34,9 +34,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines seen before, drop documents that had nothing else, and recount the rest."""
+    """Cut runs and frequent lines seen before, drop emptied documents, and recount the rest."""
     limit_batches(spark)
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    trimmed = remove_repeated_lines(docs, min_copies=MIN_COPIES)
+    return trimmed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tabwarden.llm.exact_dedup import exact_duplicates
 from tabwarden.llm.html_extraction import extract_main_text
 from tabwarden.llm.jaccard_join import jaccard_classes
 from tabwarden.llm.language import fit_language_model, identify_languages
-from tabwarden.llm.line_dedup import MIN_LINES, MIN_WORDS, repeated_line_report
+from tabwarden.llm.line_dedup import MIN_COPIES, MIN_LINES, MIN_WORDS, repeated_line_report
 from tabwarden.llm.minhash import Similarity
 from tabwarden.llm.mixing import Mix, cyclic_weights, mix_report
 from tabwarden.llm.packing import pack_documents
@@ -58,10 +58,15 @@ def mix_sources(
 
 
 def dedup_lines(
-    spark: SparkSession, data_dir: str, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
-    """Give every document without the runs of lines that occur earlier in the corpus."""
-    return repeated_line_report(_read(spark, data_dir, "documents"), min_lines, min_words)
+    """Give every document without the runs and frequent lines that occur earlier in the corpus."""
+    docs = _read(spark, data_dir, "documents")
+    return repeated_line_report(docs, min_lines, min_words, min_copies)
 
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:

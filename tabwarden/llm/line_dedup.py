@@ -12,13 +12,16 @@ occurrence of every line stays, and a document can repeat itself.
 3. The rest are extended both ways, to the edges of the windows that chose them. Positions that
    still agree are grouped and held against the first of the group, never against each other.
 4. The later windows, which overlap to form the maximal repeated runs, are deleted.
+
+Boilerplate is often too short to be such a run. Given ``min_copies``, every short line is a window
+of its own too, which counts if the whole corpus has that line at least so often.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -36,17 +39,21 @@ from tabwarden.runtime import checkpointed
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_COPIES = 10
 
 # ``near`` holds the line hashes around a fingerprint. A window is ``size`` of them after the first
-# ``skip``, and spans the document's lines ``first`` to ``last``.
+# ``skip``, and spans the document's lines ``first`` to ``last``. A ``short`` one is no whole run.
 _POSITIONS = (
     f"key {KEY_TYPE}, fingerprint bigint, near array<bigint>, "
-    "windows array<struct<skip: int, size: int, first: int, last: int>>"
+    "windows array<struct<skip: int, size: int, first: int, last: int, short: boolean>>"
 )
 
 
 def repeated_line_report(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_copies: int | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``removed_lines`` and ``kept``.
 
@@ -55,15 +62,18 @@ def repeated_line_report(
     texts under one id are ordered by their hash. Rows that repeat both id and text are one
     document, and get the same result. Other columns are ignored, and no rows give no rows.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_words)
+    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_words, min_copies)
     return cleaned.select("row.doc_id", "text", "removed_lines", "kept")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_copies: int | None = None,
 ) -> DataFrame:
     """The rows that ``repeated_line_report`` keeps, with their remaining text and all columns."""
-    kept = _cleaned(docs, min_lines, min_words).where("kept")
+    kept = _cleaned(docs, min_lines, min_words, min_copies).where("kept")
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -83,7 +93,7 @@ def winnow(
     return chosen
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_lines: int, min_words: int, min_copies: int | None) -> DataFrame:
     if min(min_lines, min_words) < 1:
         raise ValueError("A run must have at least one line and one word")
     remaining = F.expr(
@@ -92,7 +102,7 @@ def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     untouched = F.col("removed_lines").isNull()
     return (
         enclosed(docs, key=document_key())
-        .join(_later_lines(docs, min_lines, min_words), "key", "left")
+        .join(_later_lines(docs, min_lines, min_words, min_copies), "key", "left")
         .withColumn("lines", F.when(~untouched, F.split("row.text", "\n")))
         .withColumn("text", F.coalesce(F.array_join(remaining, "\n"), F.col("row.text")))
         .withColumn("kept", untouched | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
@@ -100,24 +110,32 @@ def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
-def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _later_lines(
+    docs: DataFrame, min_lines: int, min_words: int, min_copies: int | None
+) -> DataFrame:
     """``key`` and ``removed_lines`` of the documents that repeat an earlier run."""
     schema = StructType.fromDDL(_POSITIONS)
-    select = partial(
-        _positions, row_type=to_arrow_type(schema), min_lines=min_lines, min_words=min_words
+    fingerprints = partial(
+        _fingerprints, min_lines=min_lines, min_words=min_words, short_lines=min_copies is not None
     )
+    select = partial(_positions, row_type=to_arrow_type(schema), fingerprints=fingerprints)
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     positions = checkpointed(texts.mapInArrow(select, schema))
     shared = checkpointed(positions.groupBy("fingerprint").count().where("count > 1"))
     extended = checkpointed(
         lookup_join(positions, shared, ["fingerprint"], "left_semi")
         .selectExpr("key", "near", "inline(windows)")
-        .selectExpr("slice(near, skip + 1, size) AS run", "struct(key, first) AS place", "last")
+        .selectExpr(
+            "slice(near, skip + 1, size) AS run", "struct(key, first) AS place", "last", "short"
+        )
     )
+    # Repeated rows are one document, so a line's copies are its distinct places.
+    copies = F.expr("count(DISTINCT if(short, place, NULL)) AS copies")
     earliest = checkpointed(
-        extended.groupBy("run")
-        .agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
-        .where("n > 1")
+        extended.groupBy("run", "short")
+        .agg(F.min("place").alias("earliest"), F.count("*").alias("n"), copies)
+        .where(F.when(F.col("short"), F.col("copies") >= min_copies).otherwise(F.col("n") > 1))
+        .select("run", "earliest")
     )
     return (
         lookup_join(extended, earliest, ["run"], "inner")
@@ -129,18 +147,20 @@ def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 
 def _positions(
-    batches: Iterable[pa.RecordBatch], row_type: pa.DataType, min_lines: int, min_words: int
+    batches: Iterable[pa.RecordBatch], row_type: pa.DataType, fingerprints: Callable
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         rows = [
             (key, *position)
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist())
-            for position in _fingerprints(text, min_lines, min_words)
+            for position in fingerprints(text)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple]:
+def _fingerprints(
+    text: bytes, min_lines: int, min_words: int, short_lines: bool
+) -> Iterator[tuple]:
     lines = text.split(b"\n")
     numbers, hashes, word_counts = [], [], []
     for number, line in enumerate(lines):
@@ -149,7 +169,15 @@ def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple
             hashes.append(xxh3_64_intdigest(b" ".join(words)) - 2**63)
             word_counts.append(len(words))
     numbers.append(len(lines))
-    for at, windows in winnow(hashes, word_counts, min_lines, min_words).items():
-        low, high = windows[0][0], max(stop for _, stop in windows)
-        spans = [(i - low, j - i, numbers[i], numbers[j] - 1) for i, j in windows]
-        yield hashes[at], hashes[low:high], spans
+    chosen = winnow(hashes, word_counts, min_lines, min_words)
+    for at, fingerprint in enumerate(hashes):
+        windows = dict.fromkeys(chosen.get(at, ()), False)
+        if short_lines:
+            windows.setdefault((at, at + 1), True)
+        if windows:
+            low, high = min(start for start, _ in windows), max(stop for _, stop in windows)
+            spans = [
+                (i - low, j - i, numbers[i], numbers[j] - 1, short)
+                for (i, j), short in windows.items()
+            ]
+            yield fingerprint, hashes[low:high], spans

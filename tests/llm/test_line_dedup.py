@@ -3,6 +3,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
+from tabwarden.llm import jobs
 from tabwarden.llm.line_dedup import remove_repeated_lines, repeated_line_report, winnow
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -51,6 +53,17 @@ def test_every_run_that_counts_is_covered_by_windows_inside_it(lines):
             assert set().union(*inside) == set(range(start, stop) if counted else ())
 
 
+def test_short_lines_go_once_the_corpus_has_ten_of_them(spark, tmp_path):
+    rows = [(at, f"Heading\nStory {at}\nShare this\nSign up") for at in range(9)]
+    rows += [rows[0], (9, "Share  this\nStory 9\nSign up")]
+    expected = [rows[0]] * 2 + [(at, f"Heading\nStory {at}") for at in range(1, 9)]
+    docs, folder = documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    staged = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    for found in (jobs.dedup_lines(spark, folder), staged):
+        assert sorted(row[:2] for row in found.collect()) == [*expected, (9, "Story 9")]
+
+
 def test_odd_rows_and_other_columns_survive(spark):
     passage, endless = prose("passage", 51), "\n".join(f"line {no}" for no in range(20_000))
     rows = [
