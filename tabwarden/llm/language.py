@@ -11,6 +11,7 @@ A gram is a number whose lowest byte is the symbol, with its context above it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ from tabwarden.llm.documents import text_or_empty
 from tabwarden.operators.joins import small_lookup_join
 from tabwarden.runtime import checkpointed
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # A byte that UTF-8 never uses stands for the void before a text.
@@ -74,9 +77,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1 << 20) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` with a non-null ``lang``.
 
-    The model is bounded by ``max_grams``, of which each language has an equal share. Its rarest
-    grams beyond that are pruned, which leaves their symbols to shorter contexts. A repeated row
-    counts as often as it occurs.
+    Every gram is kept unless all languages together have more than ``max_grams``. Then the largest
+    share equally what the others leave, and a warning says how many of their rarest grams are
+    pruned, which leaves those symbols to shorter contexts. A repeated row counts each time.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"The order must be 0 to 6 bytes, not {order}")
@@ -91,8 +94,11 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1 << 20
     # A gram is never more frequent than its suffix, so pruning whole tiers leaves a tree.
     at_or_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
     tiers = checkpointed(counts.groupBy("lang", "tier").count().withColumn("count", at_or_above))
-    tiers = tiers.where(F.col("count") * tiers.select("lang").distinct().count() <= max_grams)
+    sizes = [size for _, size in tiers.groupBy("lang").max("count").collect()]
+    tiers = tiers.where(F.col("count") <= _largest_share(sizes, max_grams))
     kept = small_lookup_join(counts, tiers, ["lang", "tier"], "left_semi").toArrow().sort_by("gram")
+    if pruned := sum(sizes) - len(kept):
+        logger.warning("Pruned %d of %d grams to fit max_grams=%d", pruned, sum(sizes), max_grams)
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = {lang: _tree(kept.filter(pc.field("lang") == lang)) for lang in languages}
     return LanguageModel(order, trees)
@@ -158,6 +164,15 @@ def symbol_bits(tree: Sequence[Level], grams: np.ndarray) -> np.ndarray:
     return bits + pending * np.log2(256 - len(tree[0].grams))
 
 
+def _largest_share(sizes: Sequence[int], room: int) -> int:
+    """The most grams that one language may keep, once the smaller ones have all that they need."""
+    for served, size in enumerate(sorted(sizes)):
+        if size > (share := room // (len(sizes) - served)):
+            return share
+        room -= size
+    return max(sizes, default=0)
+
+
 def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.searchsorted(ordered, values).clip(max=len(ordered) - 1)
     return at, ordered[at] == values

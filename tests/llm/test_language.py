@@ -74,6 +74,21 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_code(spark):
         assert np.exp2(-symbol_bits(tree, grams)).sum() == pytest.approx(1)
 
 
+def test_grams_are_pruned_only_when_all_together_exceed_the_bound(spark, caplog):
+    docs = documents(spark, TRAINING + [(100 + at, "x", f"stray {at}") for at in range(24)])
+
+    def sizes(**options):
+        trees = fit_language_model(docs, **options).trees
+        return {lang: sum(len(level.grams) for level in tree) for lang, tree in trees.items()}
+
+    whole = sizes()
+    total = sum(whole.values())
+    assert sizes(max_grams=total) == whole and "Pruned" not in caplog.text
+    pruned = sizes(max_grams=total - 1)
+    assert [lang for lang in whole if pruned[lang] != whole[lang]] == [max(whole, key=whole.get)]
+    assert f"Pruned {total - sum(pruned.values())} of {total} grams" in caplog.text
+
+
 def test_odd_texts_are_identified_whole_or_rejected(spark, model):
     turning = f"{prose(1, 2000, syllables=SYLLABLES['aa'])} {TRAINING[1][1] * 8000}"
     rows = [(1, None), (2, ""), (3, "12 !"), (4, turning), (5, "これは何語ですか")]
