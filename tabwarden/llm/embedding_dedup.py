@@ -56,7 +56,8 @@ class Search:
     """What to link, how completely, and the sizes that bound memory.
 
     The codebooks aim at ``cell_rows`` nodes of the largest label per cell, and are fitted on at
-    most ``max_sample`` nodes. Recall is measured on ``recall_queries`` of those.
+    most ``max_sample`` nodes. Recall is measured on ``recall_queries`` of those, and on one in
+    ``recall_every`` of all other nodes, in blocks of about as many. Each block scans all nodes.
     """
 
     threshold: float = 0.98
@@ -65,10 +66,13 @@ class Search:
     max_sample: int = 65_536
     recall_queries: int = 1024
     block_rows: int = 1024
+    recall_every: int = 100
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.target_recall <= 1):
             raise ValueError("The threshold and the target recall must lie in (0, 1]")
+        if self.recall_every < 1:
+            raise ValueError("recall_every must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -110,6 +114,7 @@ def embedding_classes(vectors: DataFrame, search: Search = Search()) -> DataFram
     The result has ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach),
     ``kept`` (whether that is its own) and the index's ``measured_recall``. Two rows are linked only
     if their labels and lengths are equal and their cosine in doubles is at least the threshold.
+    The recall is null if brute force found no pair to measure it on.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or has a
     null or non-finite component. Repeated rows are linked, and get the same result. A null id names
@@ -138,11 +143,11 @@ def embedding_classes(vectors: DataFrame, search: Search = Search()) -> DataFram
     )
 
 
-def _link(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
+def _link(nodes: DataFrame, search: Search) -> tuple[DataFrame, float | None]:
     """The tiles' reports, and the recall measured against brute force."""
     total, largest = nodes.groupBy("kind").count().agg(F.sum("count"), F.max("count")).first()
     if not total:
-        return small_table(nodes.sparkSession, [], TALLY_COLUMNS), 1.0
+        return small_table(nodes.sparkSession, [], TALLY_COLUMNS), None
     n_centres = math.ceil(
         min(math.sqrt(largest / search.cell_rows), search.max_sample / _SAMPLE_PER_CENTRE)
     )
@@ -155,9 +160,15 @@ def _link(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
 
     queries = sample[: search.recall_queries]
     depth = _depth_at_threshold(index, unit_vectors(queries["embedding"], width), search)
-    while (recall := _recall(nodes, index, crowds, depth, queries, search)) < search.target_recall:
+    while True:
+        blocks = _query_blocks(nodes, total, queries, crowds, search)
+        counts = [_neighbours(nodes, index, crowds, depth, block, search) for block in blocks]
+        true, found = map(sum, zip(*counts))
+        recall = found / true if true else None
+        if recall is None or recall >= search.target_recall:
+            break
         depth *= 2
-    logger.info("Visiting %d of %d cells gives a recall of %.4f", depth, index.n_cells, recall)
+    logger.info("Visiting %d of %d cells finds %d of %d pairs", depth, index.n_cells, found, true)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search.threshold)
@@ -204,15 +215,29 @@ def _depth_at_threshold(index: MultiIndex, queries: np.ndarray, search: Search)
         depth *= 4
 
 
-def _recall(
+def _query_blocks(
+    nodes: DataFrame, total: int, first: pa.RecordBatch, crowds: Crowds, search: Search
+) -> Iterator[pa.RecordBatch]:
+    """``first``, then one in ``recall_every`` of the other nodes, fetched a block at a time."""
+    yield first
+    n_blocks = math.ceil(total / search.recall_every / search.recall_queries)
+    others = nodes.where(~F.col("node").isin(first["node"].to_pylist()))
+    lot = F.pmod(F.col("digest")[1], F.lit(n_blocks * search.recall_every))
+    for number in range(n_blocks):
+        block = others.where(lot == number).orderBy("digest").select(first.column_names).toArrow()
+        if len(block):
+            yield _one_per_clique(block.combine_chunks().to_batches()[0], crowds)
+
+
+def _neighbours(
     nodes: DataFrame,
     index: MultiIndex,
     crowds: Crowds,
     depth: int,
     queries: pa.RecordBatch,
     search: Search,
-) -> float:
-    """Of the queries' true neighbours beyond their cliques, the share that they visit, or 1."""
+) -> tuple[int, int]:
+    """How many true neighbours the queries have beyond their cliques, and how many they visit."""
     asked = _whole_unit_vectors(queries)
     width, asked_cliques = asked.shape[1], crowds.cliques(queries["embedding"], queries["kind"])
     asked_nodes, asked_kinds = queries["node"].to_numpy(), queries["kind"].to_numpy()
@@ -235,7 +260,7 @@ def _recall(
 
     counts = nodes.select(queries.column_names).mapInArrow(count, "true bigint, found bigint")
     true, found = counts.groupBy().sum().first()
-    return found / true if true else 1.0
+    return true, found
 
 
 def _visits(visited: np.ndarray, visitors: np.ndarray, cells: np.ndarray) -> np.ndarray:

@@ -70,6 +70,27 @@ def test_a_tight_crowd_keeps_every_link_at_a_linear_cost(table, n_loose, cell_ro
     assert sent[0] <= n_loose * len(rows)
 
 
+def test_recall_is_null_without_a_pair_to_measure_it_on(table):
+    rows = [(at, vector, 0) for at, vector in enumerate(np.eye(8).tolist())]
+    found = embedding_classes(table(VECTORS, rows)).collect()
+    assert [row.measured_recall for row in found] == [None] * 8
+
+
+def test_recall_queries_grow_with_the_table_in_bounded_blocks(table, monkeypatch):
+    neighbours, blocks = embedding_dedup._neighbours, []
+
+    def recorded(nodes, index, crowds, depth, queries, search):
+        blocks.append(queries["node"].to_pylist())
+        return neighbours(nodes, index, crowds, depth, queries, search)
+
+    monkeypatch.setattr(embedding_dedup, "_neighbours", recorded)
+    vectors = np.random.default_rng(5).normal(size=(4800, 32)).tolist()
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors)]
+    embedding_classes(table(VECTORS, rows), Search(recall_queries=16))
+    asked = [node for block in blocks for node in block]
+    assert len(asked) == len(set(asked)) >= 48 and max(map(len, blocks)) <= 32
+
+
 def test_odd_vectors_link_with_nothing(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
