@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tabwarden.attrition import STAFF
-from tabwarden.models import blocks, diagnostics, forest
+from tabwarden.models import blocks, boosting, diagnostics, forest
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.training import split_for_training
 from tabwarden.plans import training
@@ -109,10 +109,27 @@ def test_parameters_out_of_range_are_refused(both):
         both[0].fit(dict(model_type="RF", criterion="chance"))
 
 
-@pytest.mark.parametrize("model_type", ["RF"])
+@pytest.mark.parametrize("model_type", ["RF", "GB"])
 def test_rows_of_one_label_all_get_that_label(both, model_type):
     stayers, n_stayers = both[0].examples.where("label = 0"), both[0].train_counts[0]
     data = replace(both[0], examples=stayers, train_counts={0: n_stayers})
     classifier = data.fit(dict(model_type=model_type, n_estimators=2, max_depth=2))
     (probability,) = set(scores(classifier, data).values())
     assert 0 <= probability < 0.5
+
+
+def test_boosting_and_its_stage_curve_equal_spark_mls(both):
+    chosen = dict(model_type="GB", n_estimators=10, learning_rate=0.2, min_samples_leaf=30)
+    with patch.object(boosting, "STAGES_PER_CHECKPOINT", 8):
+        ours, theirs = (data.fit(chosen) for data in both)
+    assert ours.in_blocks and not theirs.in_blocks
+    assert scores(ours, both[0]) == pytest.approx(scores(theirs, both[1]))
+    assert diagnostics.importances(ours) == pytest.approx(diagnostics.importances(theirs))
+    curves = [diagnostics.stage_curve(*pair).collect() for pair in zip((ours, theirs), both)]
+    assert np.array(curves[0]) == pytest.approx(np.array(curves[1]))
+
+
+def test_boosting_that_blocks_cannot_do_is_left_to_spark_ml(both):
+    chosen = dict(model_type="GB", n_estimators=2, max_features="sqrt", random_state=1)
+    curves = [diagnostics.stage_curve(data.fit(chosen), data).collect() for data in both]
+    assert np.array(curves[0]) == pytest.approx(np.array(curves[1]))
