@@ -16,7 +16,7 @@ from tabwarden.models.training import all_for_training, split_for_training
 from tabwarden.operators.columns import keep_columns
 from tabwarden.operators.joins import lookup_join
 from tabwarden.operators.labels import with_label, with_latest_outcome
-from tabwarden.runtime import concurrently
+from tabwarden.runtime import checkpointed, concurrently
 from tabwarden.spec import DatasetSpec
 from tabwarden.tracking.run_log import RunLog
 
@@ -53,9 +53,12 @@ class TimeSplit:
         return cls(test_from, test, earlier)
 
     def extend(self, training_rows: DataFrame) -> DataFrame:
-        """The original training rows together with the earlier requests."""
+        """The original training rows together with the earlier requests.
+
+        Training reads its rows many times, so the join that finds the requests is made only once.
+        """
         shared = [name for name in training_rows.columns if name in self.earlier.columns]
-        added = keep_columns(self.earlier, shared)
+        added = checkpointed(keep_columns(self.earlier, shared))
         return training_rows.unionByName(added, allowMissingColumns=True)
 
 

@@ -11,10 +11,10 @@ from tabwarden.attrition import STAFF
 from tabwarden.models import blocks, boosting, diagnostics, forest
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.training import split_for_training
-from tabwarden.plans import training
+from tabwarden.plans import experiments, history, training
 from tabwarden.sources.tables import read_dataset
 from tabwarden.spec import DatasetSpec
-from tests.support import SMALL_SUITE, area_by_pairs, settings
+from tests.support import SMALL_SUITE, area_by_pairs, column, settings
 
 AS_IF_LARGE = {"spark.tabwarden.vectorFitRows": "0"}
 
@@ -109,7 +109,7 @@ def test_parameters_out_of_range_are_refused(both):
         both[0].fit(dict(model_type="RF", criterion="chance"))
 
 
-@pytest.mark.parametrize("model_type", ["RF", "GB"])
+@pytest.mark.parametrize("model_type", ["RF", "GB", "LR"])
 def test_rows_of_one_label_all_get_that_label(both, model_type):
     stayers, n_stayers = both[0].examples.where("label = 0"), both[0].train_counts[0]
     data = replace(both[0], examples=stayers, train_counts={0: n_stayers})
@@ -133,3 +133,22 @@ def test_boosting_that_blocks_cannot_do_is_left_to_spark_ml(both):
     chosen = dict(model_type="GB", n_estimators=2, max_features="sqrt", random_state=1)
     curves = [diagnostics.stage_curve(data.fit(chosen), data).collect() for data in both]
     assert np.array(curves[0]) == pytest.approx(np.array(curves[1]))
+
+
+@pytest.mark.parametrize("more", [{}, {"l1_ratio": 1.0, "C": 0.05}, {"class_weight": "balanced"}])
+def test_a_regression_reaches_spark_mls_optimum_in_few_passes(both, more):
+    compact, vectors = (data.without(["d"]) for data in both)
+    chosen = dict(model_type="LR", tol=1e-12, **more)
+    ours, theirs = compact.fit({**chosen, "max_iter": 6}), vectors.fit({**chosen, "max_iter": 500})
+    assert ours.in_blocks and not theirs.in_blocks
+    assert scores(ours, compact) == pytest.approx(scores(theirs, vectors), abs=1e-5)
+    found = diagnostics.coefficients(ours, compact.train).collect()
+    expected = diagnostics.coefficients(theirs, vectors.train).collect()
+    assert [one.term for one in found] == [one.term for one in expected]
+    assert [one[1:] for one in found] == [pytest.approx(one[1:], abs=1e-4) for one in expected]
+    assert [one.coefficient == 0 for one in found] == [one.coefficient == 0 for one in expected]
+
+
+def test_a_large_regression_generalises_and_survives_saving(spark, learnable_dir, tmp_path):
+    job = training.train_logistic_regression
+    assert_generalises_and_survives_saving(spark, job, learnable_dir, tmp_path)

@@ -9,7 +9,7 @@ from tabwarden.models.upkeep import Policy, first_model
 from tabwarden.plans import serving
 from tabwarden.sources.published import VersionedFolder
 from tabwarden.sources.tables import read_dataset
-from tests.support import area_by_pairs, column, stored, with_least_accuracy
+from tests.support import area_by_pairs, column, plan_of, stored, with_least_accuracy
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +131,11 @@ def test_scores_carry_the_key_of_their_data_set(spark, learnable_dir, model_path
     suite = replace(SUITE, dataset={**SUITE.dataset, "key": ["badge"]})
     scored = serving.score_live_rows(spark, str(tmp_path), model_path=model_path, suite=suite)
     assert scored.columns == ["request_id", "badge", "probability", "prediction"]
+
+
+def test_added_training_rows_are_not_joined_anew_for_every_pass(table):
+    rows = [(1, date(2025, 1, 1)), (2, date(2025, 1, 1)), (2, date(2025, 5, 1))]
+    split = TimeSplit.of(table("employee_number int, month_start date", rows), STAFF, 3)
+    extended = split.extend(table("employee_number int", [7]))
+    assert "Join" not in plan_of(extended)
+    assert sorted(column(extended, "employee_number")) == [1, 7]
