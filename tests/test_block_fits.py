@@ -152,3 +152,8 @@ def test_a_regression_reaches_spark_mls_optimum_in_few_passes(both, more):
 def test_a_large_regression_generalises_and_survives_saving(spark, learnable_dir, tmp_path):
     job = training.train_logistic_regression
     assert_generalises_and_survives_saving(spark, job, learnable_dir, tmp_path)
+
+
+def test_large_boosted_trees_generalise_and_survive_saving(spark, learnable_dir, tmp_path):
+    job = training.train_gradient_boosting
+    assert_generalises_and_survives_saving(spark, job, learnable_dir, tmp_path)
