@@ -19,6 +19,7 @@ from tabwarden.drift.rules import MAX_DRIFT_SHARE
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.retraining import TimeSplit, logged_or_trained
 from tabwarden.models.suite import Trial
+from tabwarden.models.sweep import assess
 from tabwarden.operators.metrics import evaluate
 from tabwarden.sources.published import publish
 from tabwarden.sources.tables import read_as_found
@@ -147,7 +148,7 @@ def challenge(
     rows = split.extend(original_rows)
     challenger, passed = logged_or_trained(trial, rows, split.test, _log(spark, folder))
     old, new = (
-        evaluate(model.score(split.test), {policy.metric: None}).first()[policy.metric]
+        assess(model.score(split.test), {policy.metric: None})[policy.metric]
         for model in (served.classifier, challenger)
     )
     wins = passed and None not in (old, new) and new >= old - policy.allowed_loss

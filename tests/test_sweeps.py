@@ -4,10 +4,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabwarden.attrition import SUITE
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.suite import layered
+from tabwarden.models.sweep import assess
 from tabwarden.plans import experiments, history, ingest
 from tabwarden.sources.published import VersionedFolder
 from tests.support import SMALL_SUITE, add_file, column, stopped_at, stored, with_least_accuracy
@@ -133,3 +135,17 @@ def test_a_model_is_trained_on_the_accepted_rows_of_a_load(spark, small_dir, tmp
     gated = experiments.run_ci_gate(spark, str(tmp_path), table="exports").first()
     assert gated.train_size + gated.test_size == loaded.count()
     assert n_odd and f"{n_odd} rows have an unexpected attrition" in caplog.text
+
+
+def test_rows_are_scored_once_for_all_metrics(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(number):
+        calls.add(1)
+        return number / 10
+
+    scored = spark.range(10).withColumn("probability", score("id"))
+    scored = scored.selectExpr("*", "int(id > 5) AS label", "int(probability > 0.5) AS prediction")
+    found = assess(scored, {"f1": None, "auc_roc": None})
+    assert (found.f1, found.auc_roc, calls.value) == (1, 1, 10)
