@@ -157,3 +157,13 @@ def test_a_large_regression_generalises_and_survives_saving(spark, learnable_dir
 def test_large_boosted_trees_generalise_and_survive_saving(spark, learnable_dir, tmp_path):
     job = training.train_gradient_boosting
     assert_generalises_and_survives_saving(spark, job, learnable_dir, tmp_path)
+
+
+def test_a_large_suite_fits_and_logs_every_model_type_on_blocks(spark, learnable_dir, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        run = experiments.run_experiment_suite
+        results = run(spark, learnable_dir, str(tmp_path), suite=SMALL_SUITE).collect()
+    assert {(row.train_size, row.test_size, row.n_features) for row in results} == {(816, 205, 22)}
+    assert all(row.accuracy > 0.75 and row.f1 > 0.35 for row in results)
+    assert column(history.runs_wide(spark, f"{tmp_path}/run_log"), "run_status") == ["FINISHED"] * 4
+    assert len(list(tmp_path.glob("run_log/models/**/model.npz"))) == 4
