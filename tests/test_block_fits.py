@@ -1,5 +1,6 @@
 """Fits on the compact examples of a large table, held against Spark ML's on the same rows."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tabwarden.attrition import STAFF
-from tabwarden.models import blocks, boosting, diagnostics, forest
+from tabwarden.models import blocks, boosting, diagnostics, forest, trees
 from tabwarden.models.classifier import Classifier
 from tabwarden.models.training import split_for_training
 from tabwarden.plans import experiments, history, training
@@ -167,3 +168,68 @@ def test_a_large_suite_fits_and_logs_every_model_type_on_blocks(spark, learnable
     assert all(row.accuracy > 0.75 and row.f1 > 0.35 for row in results)
     assert column(history.runs_wide(spark, f"{tmp_path}/run_log"), "run_status") == ["FINISHED"] * 4
     assert len(list(tmp_path.glob("run_log/models/**/model.npz"))) == 4
+
+
+def arrays_of(classifier):
+    return {name: values.tolist() for name, values in vars(classifier.model).items()}
+
+
+def test_forests_of_one_nursery_grow_each_level_once_and_stay_the_same(both):
+    alone, shared = both[0], replace(both[0], nursery=forest.Nursery())
+    base = dict(model_type="RF", n_estimators=2, max_depth=3, max_features="5", random_state=1)
+    changes = [{}, {"max_depth": 1}, {"max_depth": 4}, {"n_estimators": 3}]
+    changes += [{"max_depth": 2, "class_weight": "balanced"}, {"max_depth": 1, "random_state": 2}]
+    with patch.object(forest, "_deepen", wraps=forest._deepen) as deepen:
+        found = [arrays_of(shared.fit(base | more)) for more in changes]
+    assert sum(len(call.args[2]) for call in deepen.call_args_list) == 6 + 0 + 2 + 3 + 4 + 2
+    assert found == [arrays_of(alone.fit(base | more)) for more in changes]
+
+
+@pytest.mark.parametrize(
+    "n_bins",
+    [[2] * 5, [9, 1, 32], [32, 1, 7, *[2] * 68], [5, *[2] * 150], [*[255] * 5, 2]],
+    ids=["flags", "bins", "spare_flags", "three_words", "too_many_cuts"],
+)
+def test_counts_by_sets_of_rows_equal_counts_row_by_row(n_bins):
+    random, n_bins = np.random.default_rng(0), np.array(n_bins)
+    copies, flags = forest._copies_by_draw(1.0, bootstrap=True), forest._flag_numbers(n_bins)
+    grower = forest._Grower(n_bins, flags, 3, copies, np.ones((2, 1)), False, 1, seed=7)
+    sizes = {(0, 0): 1, (1, 0): 1501, (1, 1): 640, (2, 0): 1999}
+    bins = {name: random.integers(n_bins, size=(n, len(n_bins))) for name, n in sizes.items()}
+    made = [(own.astype("u1"), random.integers(2, size=len(own)), at) for at, own in bins.items()]
+    with patch.object(forest, "PART_ROWS", 2200):
+        parts = list(grower.joined(grower.block(*block) for block in made))
+    sapling = grower.root(0)
+    while len(sapling[2]) and sapling[0] < 12:
+        depth, nodes, opened, candidates = sapling
+        expected = np.zeros((2, len(nodes), 3, n_bins.max()), int)
+        entries = np.zeros((len(nodes), 3), int)
+        entries[opened] = candidates
+        for own, labels, name in made:
+            draws = np.random.default_rng([7, 0, 0, *name]).integers(2**16, None, len(own), "u2")
+            starts = np.arange(len(own)) * len(n_bins)
+            reached = trees.descend(own, starts, nodes["entry"], nodes["cut"], nodes["left"], depth)
+            for slot, values in enumerate(np.take_along_axis(own, entries[reached], axis=1).T):
+                np.add.at(expected, (labels, reached, slot, values), copies[draws])
+        expected = expected[:, opened][:, np.arange(n_bins.max()) < n_bins[candidates, None]]
+        assert np.array_equal(grower.count(0, sapling, parts), expected)
+        sapling = grower.split(0, sapling, expected)
+    assert sapling[0] >= 5
+
+
+def test_a_settled_worker_leaves_its_modules_out_of_garbage_collection(spark):
+    settle = blocks.settle_worker
+
+    def searched(_):
+        settle()
+        return len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(searched).first() <= blocks._MANY_OBJECTS
+
+
+@pytest.mark.parametrize("more", [{}, {"subsample": 0.8}])
+def test_boosting_is_the_same_however_its_work_is_dealt(both, more):
+    chosen = dict(model_type="GB", n_estimators=3, random_state=1, **more)
+    expected = arrays_of(both[0].fit(chosen))
+    with patch.object(blocks, "MIN_TASK_ROWS", 1):
+        assert arrays_of(both[0].fit(chosen)) == expected
