stream_label_join: guard only busy people against skew

Symptom: Every batch was deduplicated with all its features, checkpointed and read back three times before a request got its label.
Evidence: On 790,948 input rows it ran 15 stages, shuffled 221 MB and took 19.5 CPU s and 0.28 GB of disk, though no person had enough rows to need splitting.
Fix: One sample of the cached batch finds the people with very many rows, and only theirs take those passes. All others go straight to the window, and the merge drops their copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 453 s, shuffle 2.25 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 9.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 327 MB; at 6 GB of input CPU 2208 -> 1439 s, shuffle 13.37 -> 8.82 GB, spill 5.91 -> 3.29 GB, read 46.71 -> 40.15 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 572 -> 454 s, shuffle 2.25 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 9.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 327 MB.

@@ -96,12 +96,14 @@ def as_of_join(
     row_id: str,
     as_of: str,
     event_order: Sequence[str],
+    large: bool = True,
 ) -> DataFrame:
     """Add ``event``: the last event of a row's key at or before the time expression ``as_of``.
 
     ``event_order`` names the events' time column and then the columns that break ties; together
     they must tell a key's events apart, as ``row_id`` must its rows. Rows and events are laid on
-    one timeline, so no pair of them is ever formed.
+    one timeline, so no pair of them is ever formed. If no key is ``large``, both are read only
+    once and may hold copies; each copy of a row gets the same event.
     """
     details = [*event_order, *(name for name in events.columns if name not in (key, *event_order))]
     event_time = event_order[0]
@@ -115,7 +117,8 @@ def as_of_join(
     )
     timeline = happened.unionByName(asked, allowMissingColumns=True)
     order = ["_at", "_event IS NULL", "_event", "_id"]
-    matched = with_running(timeline, ["_key"], order, {"event": max_before("_event")})
+    last_event = {"event": max_before("_event")}
+    matched = with_running(timeline, ["_key"], order, last_event, large, always_cut=True)
     return matched.where("_event IS NULL").select("_row.*", "event")
 
 

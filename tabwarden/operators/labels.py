@@ -53,12 +53,12 @@ def with_latest_outcome(requests: DataFrame, outcomes: DataFrame, spec: DatasetS
 
 
 def with_outcome_within(
-    requests: DataFrame, outcomes: DataFrame, spec: DatasetSpec, days: int
+    requests: DataFrame, outcomes: DataFrame, spec: DatasetSpec, days: int, large: bool = True
 ) -> DataFrame:
     """The requests with an outcome that became known within ``days`` of their observation.
 
     Each gets the latest such outcome, as ``outcome_id``, ``known_at``, the target and ``label``.
-    Neither input may hold copies.
+    The inputs may hold copies only if no person's rows are a ``large`` group; see ``as_of_join``.
     """
     (person,) = spec.key
     known = outcomes.select(person, *OUTCOME_ORDER, spec.target).dropna(subset=[spec.target])
@@ -69,6 +69,7 @@ def with_outcome_within(
         row_id="request_id",
         as_of=f"observed_at + INTERVAL {int(days)} DAYS",
         event_order=OUTCOME_ORDER,
+        large=large,
     )
     in_time = matched.where("event.known_at >= observed_at").select(*requests.columns, "event.*")
     return with_label(in_time, spec)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -60,24 +60,34 @@ def is_large(*tables: DataFrame) -> bool:
     return rows.count() > shard_rows(rows.sparkSession)
 
 
+def large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups that ``with_running`` might cut, by a sample. The others suit a plain window."""
+    smallest_shard = _shard_size(rows.sparkSession, 1)
+    sampled = rows.select(*by).sample(fraction=min(1.0, SAMPLES_PER_SHARD / smallest_shard), seed=0)
+    sizes = sampled.groupBy(*by).agg(F.expr("count(*) AS _sampled"))
+    return sizes.where(f"_sampled >= {SAMPLES_PER_SHARD}").drop("_sampled")
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, Running],
     large: bool = True,
+    always_cut: bool = False,
 ) -> DataFrame:
     """Add ``aggregates`` over the groups ``by``, ascending by the expressions ``order``.
 
     ``order`` must tell all rows of a group apart. A caller who knows that no group is ``large``,
-    by construction or from ``is_large`` on the source table, gets a plain window.
+    by construction or from ``is_large`` on the source table, gets a plain window. So does a table
+    of up to ``shard_rows``, unless ``always_cut`` is set.
     """
     if not large:
         return rows.withColumns(_windows(by, order, aggregates))
 
     # Sample, carries and windows each read the rows, which would otherwise be computed thrice.
     rows = checkpointed(rows)
-    sharded = _with_shard(rows, by, order)
+    sharded = _with_shard(rows, by, order, always_cut)
     if sharded is None:
         return rows.withColumns(_windows(by, order, aggregates))
     keys, carried = [*by, "_shard"], _carries(sharded, by, aggregates)
@@ -148,15 +158,20 @@ def _with_carry(name: str, aggregate: Running) -> Column:
     return F.coalesce(carry + own, own) if aggregate.function == "sum" else F.greatest(carry, own)
 
 
-def _with_shard(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _shard_size(spark: SparkSession, count: int) -> float:
+    return max(min(shard_rows(spark), fair_share(spark, count) / 4), 2 * count / MAX_CUTS)
+
+
+def _with_shard(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], always_cut: bool
+) -> DataFrame | None:
     """Add ``_shard``, the number of cuts at or below a row; None if no group needs cutting."""
-    limit, count = shard_rows(rows.sparkSession), rows.count()
-    if count <= limit:
+    count = rows.count()
+    if count <= (0 if always_cut else shard_rows(rows.sparkSession)):
         return None
     key = F.struct(*(F.expr(part).alias(f"part_{at}") for at, part in enumerate([*by, *order])))
     keyed = rows.withColumn("_sort_key", key)
-    shard_size = max(min(limit, fair_share(rows.sparkSession, count) / 4), 2 * count / MAX_CUTS)
-    fraction = min(1.0, SAMPLES_PER_SHARD / shard_size)
+    fraction = min(1.0, SAMPLES_PER_SHARD / _shard_size(rows.sparkSession, count))
     chosen = (
         keyed.sample(fraction=fraction, seed=0)
         .withColumn("_no", F.row_number().over(Window.partitionBy(*by).orderBy("_sort_key")))

@@ -8,6 +8,7 @@ looks up only the people and the months that it concerns, and matches them by an
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql.types import StructType
 from tabwarden.functions.periods import month_start
 from tabwarden.operators.joins import among, small_lookup_join
 from tabwarden.operators.labels import OUTCOME_ORDER, with_outcome_within
-from tabwarden.runtime import cached, concurrently
+from tabwarden.operators.ordered import large_groups
+from tabwarden.runtime import cached, checkpointed, concurrently
 from tabwarden.sources.files import Files
 from tabwarden.sources.published import MergedTable
 from tabwarden.spec import DatasetSpec
@@ -40,11 +42,14 @@ class _History:
 
     def with_stored(
         self, new: DataFrame, partners: DataFrame, first_day: Column, days: int
-    ) -> DataFrame:
-        """``new`` and the stored rows of the partners' people, for ``days`` from ``first_day``."""
+    ) -> tuple[DataFrame, DataFrame]:
+        """``new`` and the stored rows of the partners' people, for ``days`` from ``first_day``.
+
+        Also gives those stored rows alone. The history is searched once for both.
+        """
         spark = new.sparkSession
         if not Files(spark).exists(self.path):
-            return new.distinct()
+            return new, new.limit(0)
         months = F.sequence(
             F.trunc(first_day, "month"), F.date_add(first_day, days), F.expr("INTERVAL 1 MONTH")
         )
@@ -56,8 +61,8 @@ class _History:
             .where(among(people, self.person[0]))
             .drop("month")
         )
-        stored = small_lookup_join(in_reach, people, self.person, "left_semi")
-        return new.unionByName(stored).distinct()
+        stored = checkpointed(small_lookup_join(in_reach, people, self.person, "left_semi"))
+        return new.unionByName(stored), stored
 
 
 class LabelJoin:
@@ -91,21 +96,41 @@ class LabelJoin:
         with cached(arrivals):
             requests = arrivals.where("request IS NOT NULL").select("request.*")
             outcomes = arrivals.where("outcome IS NOT NULL").select("outcome.*")
-            labels = with_outcome_within(
-                self._requests.with_stored(requests, outcomes, F.date_sub("known_at", days), days),
-                self._outcomes.with_stored(outcomes, requests, F.to_date("observed_at"), days),
-                self._spec,
-                days,
+            all_requests, stored_requests = self._requests.with_stored(
+                requests, outcomes, F.date_sub("known_at", days), days
             )
+            all_outcomes, stored_outcomes = self._outcomes.with_stored(
+                outcomes, requests, F.to_date("observed_at"), days
+            )
+            # This write fills the cache. Jobs that began beside it would each read the source.
+            self._outcomes.append(outcomes)
+            busy = self._is_busy(arrivals, stored_requests, stored_outcomes)
+            labels = self._labels(all_requests, all_outcomes, busy)
             concurrently(
                 arrivals.sparkSession,
-                [
-                    lambda: self.labelled.merge(labels),
-                    lambda: self._requests.append(requests),
-                    lambda: self._outcomes.append(outcomes),
-                ],
+                [lambda: self.labelled.merge(labels), lambda: self._requests.append(requests)],
             )
 
+    def _is_busy(self, arrivals: DataFrame, *stored: DataFrame) -> Column:
+        """A filter for the people who may have more rows to match than one task should take."""
+        (person,) = self._spec.key
+        either = F.coalesce(F.col("request")[person], F.col("outcome")[person])
+        people = arrivals.select(either.alias(person))
+        for rows in stored:
+            people = people.union(rows.select(person))
+        return among(large_groups(people, [person]).dropna(), person)
+
+    def _labels(self, requests: DataFrame, outcomes: DataFrame, busy: Column) -> DataFrame:
+        """The labelled requests, with copies that the merge drops.
+
+        Only the rows of ``busy`` people take the extra passes that spread a person over tasks.
+        Copies cannot be spread, so theirs are dropped first.
+        """
+        match = partial(with_outcome_within, spec=self._spec, days=self._days)
+        plain = match(requests.where(~busy), outcomes.where(~busy), large=False)
+        spread = match(requests.where(busy).distinct(), outcomes.where(busy).distinct())
+        return plain.unionByName(spread)
+
 
 def _with_latest_label(rows: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("request_id").orderBy(*map(F.desc, OUTCOME_ORDER))

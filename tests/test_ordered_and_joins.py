@@ -71,3 +71,12 @@ def test_as_of_join_takes_the_last_event_at_or_before(table):
     events = table("who string, at int, no int", [("a", 5, 1), ("a", 5, 2), ("a", 7, 0)])
     joined = as_of_join(rows, events, "who", "id", "t", ["at", "no"])
     assert dict(joined.select("id", "event").collect()) == {1: None, 2: (5, 2), 3: (7, 0), 4: None}
+
+
+def test_as_of_join_spreads_a_large_key_even_if_it_is_all_of_a_small_table(spark):
+    rows = spark.range(4000).selectExpr("id", "0 AS who", "id AS t")
+    events = spark.range(0, 4000, 10).selectExpr("0 AS who", "id AS at")
+    with settings(spark, {"spark.tabwarden.shardRows": "5000"}):
+        joined = as_of_join(rows, events, "who", "id", "t", ["at"]).where("event.at = t - t % 10")
+    assert joined.count() == 4000
+    assert largest_share(joined) < 0.35

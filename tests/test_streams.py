@@ -1,11 +1,13 @@
 """Rows arrive out of order over several runs, one of which is stopped before it can commit."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
+from tabwarden.operators import joins, ordered
 from tabwarden.plans import ingest, serving, streams, streams_sql
+from tabwarden.runtime import checkpointed
 from tabwarden.sources.tables import SCHEMAS
 from tests.made_up import STAFF_COLUMNS, export_line
 from tests.support import (
@@ -135,3 +137,56 @@ def test_a_late_outcome_reads_only_the_months_in_its_reach(spark, tmp_path):
     assert outcomes(5) == [(5, 5)]
     with unreadable(tmp_path.glob("out/requests/month=2025-0[2-9]-01/*.parquet")):
         assert outcomes(1, 12) == [(1, 1), (5, 5), (12, 12)]
+
+
+def day(number):
+    return datetime(2025, 1, 1) + timedelta(days=number)
+
+
+def add_requests(data_dir, rows):
+    columns = ("request_id", "employee_number", "observed_at")
+    add_file(data_dir, "live_rows", [dict(zip(columns, row)) for row in rows])
+
+
+def add_outcomes(data_dir, rows):
+    columns = ("outcome_id", "employee_number", "known_at", "attrition")
+    add_file(data_dir, "outcomes", [dict(zip(columns, row)) for row in rows])
+
+
+@pytest.mark.parametrize(("listed_people", "spread_rows"), [(200, 62), (1, 262)])
+def test_only_busy_people_take_the_extra_passes(
+    spark, as_if_huge, tmp_path, monkeypatch, listed_people, spread_rows
+):
+    def counted(rows):
+        rows = checkpointed(rows)
+        sizes.append(rows.count())
+        return rows
+
+    sizes = []
+    monkeypatch.setattr(ordered, "checkpointed", counted)
+    monkeypatch.setattr(joins, "MAX_PUSHED_VALUES", listed_people)
+    quiet = [(at, at, day(at)) for at in range(100, 200)]
+    busy = [(at, 1, day(10 * at)) for at in range(30)]
+    redelivered = [(50, 2, day(0))] * 60
+    add_requests(tmp_path, quiet + busy + redelivered)
+    add_outcomes(tmp_path, [(*row, "Yes") for row in quiet + busy + redelivered])
+    labelled = streams.stream_label_join(spark, str(tmp_path))
+    assert_same_rows(labelled, by_sql(tmp_path, streams_sql.STREAM_LABEL_JOIN))
+    assert sizes == [spread_rows]
+
+
+def test_nulls_copies_and_reused_ids_give_one_label_per_request(spark, tmp_path):
+    def labels():
+        return sorted(streams.stream_label_join(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    copies = [(1, 1, day(0))] * 2
+    reused_id = [(2, 2, day(0)), (2, 3, day(0))]
+    add_requests(tmp_path, [*copies, *reused_id, (3, None, day(0)), (4, 1, None)])
+    known = [(1, 1, day(5), "Yes"), (2, 2, day(6), "Yes"), (3, 3, day(7), "")]
+    unusable = [(4, None, day(8), "No"), (5, 1, None, "No"), (6, 1, day(9), None)]
+    add_outcomes(tmp_path, known * 2 + unusable)
+    assert labels() == [(1, 1, 1, 1), (2, 3, 3, 0)]
+
+    add_requests(tmp_path, [])
+    add_outcomes(tmp_path, [*known, (7, 1, day(120), "No"), (8, 1, day(121), "Yes")])
+    assert labels() == [(1, 1, 7, 0), (2, 3, 3, 0)]
