@@ -120,7 +120,8 @@ def stream_run_metrics(
         .where(metrics.HAS_PREDICTION)
         .select("prediction_id", "run_id", "label", "prediction")
     )
-    counts = metrics.confusion_counts(runner.first_deliveries(usable, "prediction_id"), ["run_id"])
+    once = runner.first_deliveries(usable, "prediction_id", ["run_id", "label", "prediction"])
+    counts = metrics.confusion_counts(once, ["run_id"])
     gated = metrics.with_gate(metrics.with_metrics(counts), thresholds).drop("failure_text")
     table = running_metrics_table(spark, f"{folder}/run_metrics", gated.schema)
     runner.for_each_batch(gated, table.merge, folder, interval, "update")

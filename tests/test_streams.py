@@ -2,19 +2,22 @@
 
 from datetime import datetime, timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from tabwarden.operators import joins, ordered
+from tabwarden.operators import joins, metrics, ordered
 from tabwarden.plans import ingest, serving, streams, streams_sql
 from tabwarden.runtime import checkpointed
 from tabwarden.sources.tables import SCHEMAS
+from tabwarden.streaming import runner
 from tests.made_up import STAFF_COLUMNS, export_line
 from tests.support import (
     add_file,
     assert_same_rows,
     by_sql,
     records,
+    settings,
     stopped_at,
     stored,
     unreadable,
@@ -190,3 +193,32 @@ def test_nulls_copies_and_reused_ids_give_one_label_per_request(spark, tmp_path)
     add_requests(tmp_path, [])
     add_outcomes(tmp_path, [*known, (7, 1, day(120), "No"), (8, 1, day(121), "Yes")])
     assert labels() == [(1, 1, 7, 0), (2, 3, 3, 0)]
+
+
+def add_predictions(data_dir, rows):
+    columns = ("prediction_id", "run_id", "y_true", "y_pred")
+    add_file(data_dir, "predictions", [dict(zip(columns, row)) for row in rows])
+
+
+def test_alike_predictions_are_shuffled_side_by_side(spark, tmp_path):
+    rows = [(at, f"run {at % 5}", at % 2, int(at % 3 == 0)) for at in range(60)]
+    add_predictions(tmp_path, rows * 2)
+    with patch.object(metrics, "confusion_counts", wraps=metrics.confusion_counts) as counts:
+        streams.stream_run_metrics(spark, str(tmp_path))
+    counted, arrived = counts.call_args.args[0], []
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        runner.for_each_batch(counted, lambda batch: arrived.extend(batch.collect()), str(tmp_path))
+    assert arrived == sorted(rows, key=lambda row: row[1:])
+
+
+def test_the_first_usable_row_of_a_repeated_or_null_id_is_counted(spark, tmp_path):
+    def counts():
+        result = streams.stream_run_metrics(spark, str(tmp_path), f"{tmp_path}/out")
+        return {row.run_id: (row.tp, row.fp, row.fn, row.tn) for row in result.collect()}
+
+    reused_ids = [(1, "b", 1, 1), (1, "a", 0, 0), (2, "b", None, 1), (2, "b", 0, 1)]
+    odd = [(None, "", 1, 0), (None, "", 0, 0), (3, None, 0, 0), (4, "c", 2, 1)]
+    expected = {"b": (1, 1, 0, 0), "": (0, 0, 1, 0), None: (0, 0, 0, 1)}
+    for delivery in (reused_ids + odd, [], odd[::-1] + reused_ids[::-1]):
+        add_predictions(tmp_path, delivery)
+        assert counts() == expected
