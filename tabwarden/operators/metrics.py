auc_by_run: shuffle scored rows once, by probability range

Symptom: The exact area under the ROC curve shuffled 54.5 MB for a table of 42 MB.
Evidence: Counting equal probabilities left 1.6 million tallies of 2.5 million rows. They were shuffled to be summed (26.5 MB), checkpointed, read four times and shuffled again to be ordered (24.8 MB).
Fix: Large tables are cut into ranges by a sample and shuffled once; each range counts its own pairs and passes on one row. Very frequent probabilities, and tables that are mostly ties, are still counted before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 361 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 1168 -> 695 s, shuffle 4.60 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.17 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 504 -> 403 MB; with hot keys, at 1 GB of input CPU 384 -> 376 s, shuffle 0.66 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,7 +16,7 @@ from tabwarden.functions.rounding import leading_bits, rounded_ratio
 from tabwarden.functions.sql import array_of, literal
 from tabwarden.operators.columns import require_choice
 from tabwarden.operators.joins import small_lookup_join
-from tabwarden.operators.ordered import is_large, sum_before, with_running
+from tabwarden.operators.ordered import dealt_by_shard, is_large, sum_before, with_running
 from tabwarden.runtime import checkpointed
 
 Thresholds = Mapping[str, float | None]
@@ -112,12 +112,17 @@ def area_under_roc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Pairs are counted, not formed: each distinct probability is credited with the negatives below
     it. Gives ``n_positive``, ``n_negative``, ``auc_exact`` and the rounded ``auc_roc``, which are
     null if a class is absent.
+
+    A large table of mostly distinct probabilities would have nearly as many tallies as rows, and
+    shuffle them twice. It is tallied by ranges of probabilities instead.
     """
-    tallies = scored.where(HAS_PROBABILITY).groupBy(*by, "probability").agg(*_class_counts())
+    usable, large = scored.where(HAS_PROBABILITY), is_large(scored)
+    ranges = _range_tallies(usable, by) if large else None
+    tallies = _value_tallies(usable, by) if ranges is None else ranges
     return (
-        with_running(tallies, by, ["probability"], _NEGATIVES_BELOW, is_large(scored))
+        with_running(tallies, by, ["probability"], _NEGATIVES_BELOW, large and ranges is None)
         .groupBy(*by)
-        .agg(*_pair_counts(halves_within="1"))
+        .agg(*_pair_counts(halves_within="1", lead="0" if ranges is None else "coalesce(_lead, 0)"))
         .selectExpr(
             *by,
             "n_positive",
@@ -217,13 +222,42 @@ def _class_counts() -> list[Column]:
     return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def _pair_counts(halves_within: str) -> list[Column]:
+def _value_tallies(usable: DataFrame, by: Sequence[str]) -> DataFrame:
+    return usable.groupBy(*by, "probability").agg(*_class_counts())
+
+
+def _range_tallies(usable: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """Class counts of ranges that begin at ``probability``; None if most rows are tied.
+
+    ``_lead`` is how many more of a range's own pairs are ranked rightly than wrongly. A probability
+    too frequent for one task is a range by itself, and has none.
+    """
+    dealt = dealt_by_shard(usable, by, ["probability"])
+    if dealt is None:
+        return None
+    sharded, ties = dealt
+    in_order = Window.partitionBy(*by, "_shard").orderBy("probability")
+    at_or_below = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    negatives, positives = (F.expr(f"count_if(label = {one})").over(at_or_below) for one in (0, 1))
+    # A tied pair is counted from both of its ends, and cancels out.
+    lead = F.when(F.col("label") == 1, negatives).otherwise(-positives)
+    lowest = F.expr("min(probability) AS probability")
+    return (
+        sharded.withColumn("_lead", lead)
+        .groupBy(*by, "_shard")
+        .agg(lowest, *_class_counts(), F.expr("sum(_lead) AS _lead"))
+        .unionByName(_value_tallies(ties, by), allowMissingColumns=True)
+    )
+
+
+def _pair_counts(halves_within: str, lead: str = "0") -> list[Column]:
     """Pairs are counted in halves, for the ties, and as decimals, since they outgrow a bigint.
 
-    ``halves_within`` is what a positive wins against a negative of its own tally.
+    ``halves_within`` is what a positive wins against a negative of its own tally, and ``lead``
+    what the tally wins besides.
     """
     halves = f"2 * negatives_below + {halves_within} * negatives"
-    won = f"CAST(positives AS decimal(16, 0)) * ({halves})"
+    won = f"CAST(positives AS decimal(16, 0)) * ({halves}) + {lead}"
     return [
         F.expr("coalesce(sum(positives), 0) AS n_positive"),
         F.expr("coalesce(sum(negatives), 0) AS n_negative"),

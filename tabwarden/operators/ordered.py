@@ -8,6 +8,8 @@ and the result does not depend on where they fall.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -16,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwarden.runtime import checkpointed, fair_share, shard_rows
+from tabwarden.runtime import checkpointed, fair_share, shard_rows, small_table
 
 SAMPLES_PER_SHARD = 16
 # Beyond this many cuts, shards grow instead of multiplying.
 MAX_CUTS = 100_000
+# The sort key whose parts are all null, as JSON.
+_LOWEST_KEY = "{}"
 
 # Up to this many rows per group, Spark prunes a ranking in every map task before the shuffle.
 _PRUNED_RANK_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -119,6 +123,41 @@ def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: in
     return placed.withColumn("place", F.col("place").cast("int")).drop("group_size")
 
 
+def dealt_by_shard(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame] | None:
+    """Shuffle rows by group and ``_shard``, a shard's worth to a task. They may tie in ``order``.
+
+    Gives those rows and, apart and unshuffled, the rows of ties that would fill a shard. Such a tie
+    lies between two shards. Gives None if counting tied rows would more than halve the table: then
+    it is cheaper to do so, and to go on ``with_running``.
+    """
+    spark, keyed = rows.sparkSession, _with_sort_key(rows, by, order)
+    # One scan draws a share of the rows and, by their hash, the same share of the distinct keys.
+    one_in = max(1, int(_shard_size(spark, 1) / SAMPLES_PER_SHARD))
+    drawn = keyed.select(
+        *by,
+        "_sort_key",
+        (F.rand(seed=1) < 1 / one_in).alias("_row_drawn"),
+        (F.xxhash64(*map(F.expr, [*by, *order])) % one_in == 0).alias("_key_drawn"),
+    )
+    sample = checkpointed(drawn.where("_row_drawn OR _key_drawn"))
+    n_rows, n_keys = sample.selectExpr(
+        "count_if(_row_drawn)", "approx_count_distinct(_sort_key) FILTER (WHERE _key_drawn)"
+    ).first()
+    if not 0 < n_rows <= 2 * n_keys:
+        return None
+
+    drawn_per_shard = _shard_size(spark, n_rows * one_in) / one_in
+    cuts = [_LOWEST_KEY, *_cuts(sample.where("_row_drawn"), by, drawn_per_shard)]
+    repeated = [[cut] for cut, times in Counter(cuts).items() if times > 1]
+    key = F.from_json("cut", keyed.schema["_sort_key"].dataType).alias("_sort_key")
+    frequent = F.broadcast(small_table(spark, repeated, "cut string").select(key))
+    ties = keyed.join(frequent, "_sort_key", "left_semi").drop("_sort_key")
+    others = _between_cuts(keyed.join(frequent, "_sort_key", "left_anti"), cuts)
+    return others.repartition(math.ceil(n_rows / drawn_per_shard), *by, "_shard"), ties
+
+
 def _windows(
     by: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> dict[str, Column]:
@@ -169,20 +208,29 @@ def _with_shard(
     count = rows.count()
     if count <= (0 if always_cut else shard_rows(rows.sparkSession)):
         return None
+    keyed = _with_sort_key(rows, by, order)
+    cuts = _cuts(keyed, by, _shard_size(rows.sparkSession, count))
+    return _between_cuts(keyed, cuts) if cuts else None
+
+
+def _with_sort_key(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     key = F.struct(*(F.expr(part).alias(f"part_{at}") for at, part in enumerate([*by, *order])))
-    keyed = rows.withColumn("_sort_key", key)
-    fraction = min(1.0, SAMPLES_PER_SHARD / _shard_size(rows.sparkSession, count))
+    return rows.withColumn("_sort_key", key)
+
+
+def _cuts(keyed: DataFrame, by: Sequence[str], rows_apart: float) -> list[str]:
+    """Ascending sort keys, as JSON, that lie about ``rows_apart`` within each group."""
     chosen = (
-        keyed.sample(fraction=fraction, seed=0)
+        keyed.sample(fraction=min(1.0, SAMPLES_PER_SHARD / rows_apart), seed=0)
         .withColumn("_no", F.row_number().over(Window.partitionBy(*by).orderBy("_sort_key")))
         .where(f"_no % {SAMPLES_PER_SHARD} = 0")
         .orderBy("_sort_key")
         .select(F.to_json("_sort_key"))
     )
-    cuts = [cut for (cut,) in chosen.take(MAX_CUTS)]
-    if not cuts:
-        return None
+    return [cut for (cut,) in chosen.take(MAX_CUTS)]
+
 
+def _between_cuts(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     # A binary search with one projection per level. As JSON, the cuts suit keys of any type.
     cut_list = ArrayType(keyed.schema["_sort_key"].dataType)
     searched = keyed.withColumn("_shard", F.lit(0))

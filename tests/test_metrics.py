@@ -1,8 +1,12 @@
+import math
+import re
+from random import Random
+
 import pytest
 
 from tabwarden.operators import metrics
 from tabwarden.plans import evaluation
-from tests.support import add_file, area_by_pairs, stopped_at
+from tests.support import AS_IF_HUGE, add_file, area_by_pairs, plan_of, settings, stopped_at
 
 SCORED = "label int, prediction int, probability double"
 ROWS = [(1, 1, 0.9), (1, 0, 0.4), (1, 0, 0.2), (0, 1, 0.9), (0, 0, 0.2), (0, 0, 0.1), (0, 0, 0.1)]
@@ -57,3 +61,43 @@ def test_a_probability_on_a_cutoff_is_negative_and_the_lowest_best_cutoff_wins(s
         (40, 2, 0, 1.0, False),
         (50, 1, 0, 0.6667, False),
     ]
+
+
+def shuffle_keys(rows):
+    """The key columns of each shuffle in the plan, in the order in which they run."""
+    found = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
+    return [re.sub(r"#\d+L?", "", keys) for keys in reversed(found)]
+
+
+@pytest.mark.parametrize("n_runs", [2, 500])
+def test_distinct_probabilities_are_shuffled_once(spark, as_if_huge, n_runs):
+    scored = spark.range(1000).selectExpr(
+        f"id % {n_runs} AS run", "int(id % 3 = 0) AS label", "id / 1000 AS probability"
+    )
+    # The second shuffle moves one row per shard.
+    assert shuffle_keys(metrics.area_under_roc(scored, ["run"])) == ["run, _shard", "run"]
+
+
+@pytest.mark.parametrize("by", [["run"], []])
+def test_the_area_is_the_same_by_ranges_as_by_values(spark, table, by):
+    random = Random(0)
+    runs = ["hot", "hot", None, "", "one class"]
+    odd = [0.5, 0.5, 0.5, 0.0, -0.0, -3.0, math.inf, math.nan, None]
+    rows = [("one row", 1, 0.5), ("unusable", 1, None)]
+    for _ in range(2000):
+        run, chance = random.choice(runs), random.random()
+        label = 0 if run == "one class" else random.choice([0, 0, 0, 1, 1, 2, None])
+        probability = random.choice([chance, chance, chance, round(chance, 2), random.choice(odd)])
+        rows.append((run, label, probability))
+    scored = table("run string, label int, probability double", rows + rows[:100])
+    by_values = metrics.area_under_roc(scored, by).collect()
+    with settings(spark, AS_IF_HUGE):
+        by_ranges = metrics.area_under_roc(scored, by)
+        assert "_lead" in plan_of(by_ranges)
+        assert sorted(by_ranges.collect(), key=repr) == sorted(by_values, key=repr)
+
+
+def test_a_large_table_without_usable_rows_has_no_area(table, as_if_huge):
+    scored = table("run string, label int, probability double", [("r", 1, None)] * 100)
+    assert metrics.area_under_roc(scored, ["run"]).collect() == []
+    assert metrics.area_under_roc(scored).collect() == [(0, 0, None, None)]

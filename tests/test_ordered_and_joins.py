@@ -80,3 +80,16 @@ def test_as_of_join_spreads_a_large_key_even_if_it_is_all_of_a_small_table(spark
         joined = as_of_join(rows, events, "who", "id", "t", ["at"]).where("event.at = t - t % 10")
     assert joined.count() == 4000
     assert largest_share(joined) < 0.35
+
+
+def test_a_group_is_dealt_to_many_tasks_and_a_frequent_tie_to_none(spark):
+    rows = spark.range(1500).selectExpr("0 AS g", "if(id % 3 = 0, 600, id) AS n")
+    with settings(spark, {"spark.tabwarden.shardRows": "1000"}):
+        dealt, ties = ordered.dealt_by_shard(rows, ["g"], ["n"])
+    assert ties.collect() == [(0, 600)] * 500
+    assert dealt.count() == 1000
+    assert largest_share(dealt) < 0.3
+
+
+def test_rows_that_mostly_tie_are_left_to_be_counted_first(spark):
+    assert ordered.dealt_by_shard(spark.range(1000).selectExpr("id % 100 AS n"), [], ["n"]) is None
